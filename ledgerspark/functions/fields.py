@@ -53,7 +53,8 @@ def number(text: str, data_type: str) -> str:
 def needs_rounding(text: str, scale: int) -> str:
     """Whether a number has a digit other than zero beyond ``scale`` decimal places."""
     pattern = rf"\.[0-9]{{{scale}}}0*[1-9]"
-    return f"({text} RLIKE {literal(pattern)})"
+    is_long = f"contains({text}, '.') AND octet_length(substring_index({text}, '.', -1)) > {scale}"
+    return f"({is_long} AND {text} RLIKE {literal(pattern)})"
 
 
 def shortest_spelling(text: str) -> str:
@@ -69,7 +70,9 @@ def iso_date(text: str) -> str:
 def day_first_date(text: str, separator: str) -> str:
     """A real day written as day, month and four-digit year, else null."""
     pattern = rf"\A[0-9]{{1,2}}[{separator}][0-9]{{1,2}}[{separator}](?!0000)[0-9]{{4}}\z"
-    parts = ", ".join(f"split_part({text}, {literal(separator)}, {part})" for part in (3, 2, 1))
+    mark = literal(separator)
+    month = f"substring_index(substring_index({text}, {mark}, 2), {mark}, -1)"
+    parts = f"substring_index({text}, {mark}, -1), {month}, substring_index({text}, {mark}, 1)"
     day = f"try_cast(concat_ws('-', {parts}) AS date)"
     return f"CASE WHEN {text} RLIKE {literal(pattern)} THEN {day} END"
 

@@ -96,9 +96,9 @@ def split_fields(record: str, separator: str) -> str:
 
 def csv_field(text: str, separator: str) -> str:
     """Text as a CSV field: quoted only if it holds a separator, a quote or a line break."""
-    special = literal(rf'[{separator}"\r\n]')
+    special = " OR ".join(f"contains({text}, {literal(mark)})" for mark in f'{separator}"\r\n')
     quoted = f"""concat('"', replace({text}, '"', '""'), '"')"""
-    return f"coalesce(if({text} RLIKE {special}, {quoted}, {text}), '')"
+    return f"coalesce(if({special}, {quoted}, {text}), '')"
 
 
 def column_names(header: str, separator: str) -> str:

@@ -90,6 +90,11 @@ def load_extracts(
     return {extract.name: loaded.get(extract.name, 0) for extract in extracts}
 
 
+def load_table(warehouse: Warehouse, folder: str, extract: Extract) -> int:
+    """Load one extract of ``folder``, setting invalid records aside. Returns its good records."""
+    return load_extracts(warehouse, folder, [extract], set_aside=True)[extract.name]
+
+
 @dataclass(frozen=True)
 class _Batch:
     """An extract that has been read and judged."""

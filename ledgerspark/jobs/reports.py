@@ -37,19 +37,33 @@ def fill_report(warehouse: Warehouse, report_date: date, *, strict: bool = False
     before it changes the report. Returns the rows written.
     """
     period = Period.reported_on(report_date)
-    with warehouse.log.run(REPORT_TASK, report_note(period)) as run:
-        accounts, chart = warehouse.read(ACCOUNTS), warehouse.read(CHART)
-        doubtful = sorted(number for (number,) in doubtful_chapters(chart, accounts, period).collect())
-        if doubtful:
-            finding = f"null or conflicting chapters for ledger accounts {', '.join(doubtful)}"
-            if strict:
-                raise ConstraintError(finding)
+
+    def review_chapters() -> None:
+        found = doubtful_chapters(warehouse.read(CHART), warehouse.read(ACCOUNTS), period)
+        numbers = sorted(number for (number,) in found.collect())
+        finding = f"null or conflicting chapters for ledger accounts {', '.join(numbers)}"
+        if numbers and strict:
+            raise ConstraintError(finding)
+        if numbers:
             logger.warning("%s", finding)
-        turnover = warehouse.read(TURNOVER, period.days())
-        balances = warehouse.read(BALANCES, [period.eve, period.last])
-        lines = trial_balance.account_lines(accounts, chart, turnover, balances, period)
+
+    def store() -> int:
+        figures = trial_balance.figures_from_marts(
+            warehouse.read(TURNOVER, period.days()),
+            warehouse.read(BALANCES, [period.eve, period.last]),
+            period,
+        )
+        accounts, chart = warehouse.read(ACCOUNTS), warehouse.read(CHART)
+        lines = trial_balance.account_lines(accounts, chart, figures, period)
         report = trial_balance.trial_balance(lines, period)
-        run.rows_loaded = warehouse.replace_days(REPORT, report, [period.last])[period.last]
+        return warehouse.replace_days(REPORT, report, [period.last])[period.last]
+
+    with warehouse.log.run(REPORT_TASK, report_note(period)) as run:
+        if strict:
+            review_chapters()
+            run.rows_loaded = store()
+        else:
+            run.rows_loaded, _ = in_parallel(warehouse.spark, store, review_chapters)
     return run.rows_loaded
 
 

@@ -21,6 +21,15 @@ def summarize(rows: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFra
     return rows.groupBy(*map(F.expr, keys)).agg(*map(F.expr, aggregates))
 
 
+def computed_once(rows: DataFrame) -> DataFrame:
+    """The same rows, with each column evaluated once however often later filters refer to it.
+
+    The optimizer copies a column's expression into every filter that it pushes down, which
+    multiplies the cost of parsing. It pushes no such filter through a generator.
+    """
+    return rows.selectExpr("inline(array(struct(*)))")
+
+
 def no_rows(spark: SparkSession, table: Table) -> DataFrame:
     """An empty frame with the table's columns, which the optimizer knows to be empty."""
     nulls = (f"CAST(NULL AS {field.type}) AS {field.name}" for field in table.fields)

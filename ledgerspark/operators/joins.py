@@ -8,7 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerspark.runtime import materialize
+from ledgerspark.runtime import materialize, shuffle_partitions
 
 BROADCAST_ROWS_SETTING = "spark.ledgerspark.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 2_000_000
@@ -91,7 +91,7 @@ class RepeatedJoin:
         if self._salting is None:
             self._salting = _Salting(self._facts, self._keys)
             keys = self._salting.keys
-            spread = self._salting.spread(self._facts).repartition(_partitions(spark), *keys)
+            spread = self._salting.spread(self._facts).repartition(shuffle_partitions(spark), *keys)
             self._spread = spread.sortWithinPartitions(*keys).persist()
             self._spread.count()
         return self._salting.join(self._spread, rows)
@@ -108,7 +108,7 @@ class _Salting:
         sample = facts.select(*keys).sample(_SAMPLE_FRACTION, seed=0)
         counts = materialize(sample.groupBy(*keys).count(), "key-sample")
         share = F.col("count") / counts.agg(F.sum("count")).scalar()
-        ways = F.ceil(share * 2 * _partitions(facts.sparkSession)).cast("int")
+        ways = F.ceil(share * 2 * shuffle_partitions(facts.sparkSession)).cast("int")
         self._busy = counts.select(*keys, ways.alias("_ways")).where("_ways > 1")
         self._plain_keys = list(keys)
         self.keys = [*keys, "_salt"]
@@ -141,7 +141,3 @@ def _join(
     condition = " AND ".join([*(f"{a} = {b}" for a, b in renamed.items()), f"({where})"])
     joined = facts.join(rows.withColumnsRenamed(renamed), F.expr(condition), how)
     return joined.drop(*renamed.values())
-
-
-def _partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.operators.frames import summarize
-from ledgerspark.runtime import materialize
+from ledgerspark.runtime import materialize, shuffle_partitions
 from ledgerspark.schema import TOTAL
 
 
@@ -47,8 +47,8 @@ def running_totals(rows: DataFrame, group: str, order: Sequence[str], amount: st
         "slices",
     )
     sorted_by = ", ".join(f"{column} NULLS LAST" for column in order)
-    so_far = f"OVER (PARTITION BY _slice, {group} ORDER BY {sorted_by} ROWS UNBOUNDED PRECEDING)"
-    within = sliced.selectExpr(
+    so_far = f"OVER (PARTITION BY {group}, _slice ORDER BY {sorted_by} ROWS UNBOUNDED PRECEDING)"
+    within = sliced.repartitionById(shuffle_partitions(rows.sparkSession), "_slice").selectExpr(
         "*", f"row_number() {so_far} AS _row_no", f"sum({amount}) {so_far} AS _total"
     )
     carried = F.broadcast(_carried_over(sliced, group, amount))

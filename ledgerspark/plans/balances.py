@@ -24,6 +24,7 @@ from ledgerspark.plans.valuation import Valuation
 from ledgerspark.schema import BALANCE_AMOUNTS, MONEY
 
 _SPAN_COLUMNS = ("account_rk", "open_since", "valid_to", "char_type", "currency_rk", "is_rub")
+_ROUBLE_TURNOVER = ("debet_amount_rub", "credit_amount_rub")
 
 
 def opening_balances(
@@ -69,6 +70,7 @@ def movements(opening: DataFrame, turnover: DataFrame, valuation: Valuation) ->
     posted = turnover.selectExpr(
         *_SPAN_COLUMNS,
         "on_date",
+        *_ROUBLE_TURNOVER,
         f"{money.movement('char_type', 'debet_amount', 'credit_amount')} AS moved",
         f"{money.movement('char_type', 'debet_amount_rub', 'credit_amount_rub')} AS moved_rub",
     )
@@ -80,12 +82,15 @@ def balance_spans(moves: DataFrame) -> DataFrame:
     """Balances as spans of days, ``valid_from`` through ``valid_to``, with nothing in between.
 
     The opening day has its own span. No span crosses a month end or a change of version, and all
-    but the opening one carry the day's ``char_type``, ``currency_rk`` and ``is_rub``. An account
-    has at most two movements a day, so the window is bounded by the calendar.
+    but the opening one carry the day's ``char_type``, ``currency_rk`` and ``is_rub``, and the
+    rouble turnover of their first day, if any. An account has at most two movements a day, so the
+    window is bounded by the calendar.
     """
-    in_run = "PARTITION BY account_rk, open_since ORDER BY on_date"
+    in_run = "PARTITION BY account_rk, open_since ORDER BY on_date, moved NULLS FIRST"
     so_far = f"OVER ({in_run} ROWS UNBOUNDED PRECEDING)"
-    return moves.selectExpr(
+    # Partitioned by account alone, the spans need no further shuffle for any work per account.
+    by_account = moves.repartition("account_rk")
+    return by_account.selectExpr(
         "account_rk",
         "on_date AS valid_from",
         f"least(valid_to, date_sub(lead(on_date) OVER ({in_run}), 1)) AS valid_to",
@@ -94,6 +99,7 @@ def balance_spans(moves: DataFrame) -> DataFrame:
         "char_type",
         "currency_rk",
         "is_rub",
+        *_ROUBLE_TURNOVER,
     ).where("valid_from <= valid_to")
 
 

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from ledgerspark.functions import fields
-from ledgerspark.operators.frames import summarize
+from ledgerspark.operators.frames import computed_once, summarize
 from ledgerspark.schema import Extract, Field
 
 DUPLICATE, UNDATED, INVALID, GOOD = FATES = ("duplicate", "undated", "invalid", "good")
@@ -40,9 +40,10 @@ def parse(records: DataFrame, extract: Extract, *also: str) -> DataFrame:
         *further,
         *also,
     )
-    return typed.selectExpr(
+    told = typed.selectExpr(
         "*", *(f"{_untold(field, extract)} AS {field.name}_text" for field in extract.fields)
-    ).drop(*(f"{name}_raw" for name in extract.columns))
+    )
+    return computed_once(told.drop(*(f"{name}_raw" for name in extract.columns)))
 
 
 def compared_columns(parsed: DataFrame, extract: Extract) -> list[str]:

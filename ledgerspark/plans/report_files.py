@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from ledgerspark.functions import fields, money, text
 from ledgerspark.functions.literals import literal
-from ledgerspark.operators.frames import summarize, union_all
+from ledgerspark.operators.frames import computed_once, summarize, union_all
 from ledgerspark.schema import FIGURE_TOTAL, FIGURES, MEASURES, REPORT, REPORT_SEPARATOR, Field
 
 VALID = "valid"
@@ -48,7 +48,7 @@ def parse_records(files: DataFrame, quoted_line_breaks: bool = False) -> DataFra
     split = text.csv_records if quoted_line_breaks else text.lines
     described = [column for column in files.columns if column != "content"]
     values = (f"{_value(field, at)} AS {field.name}" for at, field in enumerate(REPORT.fields))
-    return (
+    return computed_once(
         files.selectExpr("*", f"{text.is_utf8('content')} AS is_utf8")
         .selectExpr("*", f"if(is_utf8, {split(text.utf8_text('content'))}, NULL) AS lines")
         .selectExpr(*described, "is_utf8", "explode_outer(slice(lines, 2, size(lines))) AS record")

@@ -40,10 +40,8 @@ def report_lines(accounts: DataFrame, chart: DataFrame, period: Period) -> DataF
     )
 
 
-def account_lines(
-    accounts: DataFrame, chart: DataFrame, turnover: DataFrame, balances: DataFrame, period: Period
-) -> DataFrame:
-    """Each account's share of the trial balance, from rows of the turnover and balance marts."""
+def figures_from_marts(turnover: DataFrame, balances: DataFrame, period: Period) -> DataFrame:
+    """Each account's four measures for the period, from rows of the two marts."""
     eve, last = literal(period.eve), literal(period.last)
     moved = turnover.where(period.covers("on_date")).selectExpr(
         "account_rk", "debet_amount_rub AS turn_deb", "credit_amount_rub AS turn_cre"
@@ -53,9 +51,30 @@ def account_lines(
         f"CASE on_date WHEN {eve} THEN balance_out_rub END AS balance_in",
         f"CASE on_date WHEN {last} THEN balance_out_rub END AS balance_out",
     )
-    figures = summarize(
-        union_all([moved, held]), ["account_rk"], *(f"sum({name}) AS {name}" for name in MEASURES)
+    sums = (f"sum({name}) AS {name}" for name in MEASURES)
+    return summarize(union_all([moved, held]), ["account_rk"], *sums)
+
+
+def figures_from_movements(moves: DataFrame, period: Period) -> DataFrame:
+    """The same measures in one pass over the period's movements, with no daily balances.
+
+    The closing balance is the sum of the run of days in force that lasts to the period's end.
+    """
+    runs = summarize(
+        moves,
+        ["account_rk", "open_since"],
+        f"sum(if(on_date < {literal(period.first)}, moved_rub, NULL)) AS balance_in",
+        "sum(debet_amount_rub) AS turn_deb",
+        "sum(credit_amount_rub) AS turn_cre",
+        f"if(max(valid_to) = {literal(period.last)}, sum(moved_rub), NULL) AS balance_out",
     )
+    return summarize(runs, ["account_rk"], *(f"sum({name}) AS {name}" for name in MEASURES))
+
+
+def account_lines(
+    accounts: DataFrame, chart: DataFrame, figures: DataFrame, period: Period
+) -> DataFrame:
+    """Each account's share of the trial balance: its ``figures`` under each of its report lines."""
     return (
         report_lines(accounts, chart, period)
         .join(figures, "account_rk", "left")
@@ -74,29 +93,27 @@ def trial_balance(lines: DataFrame, period: Period) -> DataFrame:
 
 
 def month_to_date(
-    accounts: DataFrame, chart: DataFrame, turnover: DataFrame, spans: DataFrame, month: Period
+    accounts: DataFrame, chart: DataFrame, spans: DataFrame, month: Period
 ) -> DataFrame:
-    """The month-to-date report for every day of ``month``, from turnover and balance spans.
+    """The month-to-date report for every day of ``month``, from its balance spans.
 
-    Accounts are not multiplied by days. Each change in an account's figures is booked once, on
-    its day or on the day the account enters a report row, and only the rows' sums are carried on.
+    Accounts are not multiplied by days. Spans that count for the same report row on the same days
+    are added up first, and only those sums are laid out over the days.
     """
-    first = literal(month.first)
-    moved = turnover.selectExpr(
-        "account_rk", "on_date", "debet_amount_rub AS turn_deb", "credit_amount_rub AS turn_cre"
-    )
-    held = spans.selectExpr(
-        "account_rk",
-        f"stack(2, valid_from, if(valid_from < {first}, balance_out_rub, NULL), balance_out_rub,"
-        " date_add(valid_to, 1), NULL, -balance_out_rub) AS (on_date, balance_in, balance_out)",
+    alike = summarize(
+        spans.drop("is_rub").join(report_lines(accounts, chart, month), "account_rk"),
+        [*_REPORT_ROW, "is_rub", "greatest(valid_from, counted_from) AS shown_from", "valid_to"],
+        "sum(balance_out_rub) AS balance",
+        "sum(debet_amount_rub) AS turn_deb",
+        "sum(credit_amount_rub) AS turn_cre",
     )
-    changes = summarize(
-        union_all([moved, held]).join(report_lines(accounts, chart, month), "account_rk"),
-        [*_REPORT_ROW, "is_rub", "greatest(on_date, counted_from) AS booked_on"],
-        *(f"sum({name}) AS {name}" for name in MEASURES),
+    days = alike.selectExpr("*", f"explode(sequence(shown_from, {literal(month.last)})) AS to_date")
+    shares = days.selectExpr(
+        "*",
+        f"if(valid_to = {literal(month.eve)}, balance, NULL) AS balance_in",
+        "if(to_date <= valid_to, balance, NULL) AS balance_out",
     )
-    later_days = f"explode(sequence(booked_on, {literal(month.last)})) AS to_date"
-    return _report_rows(changes.where(month.covers("booked_on")).selectExpr("*", later_days), month)
+    return _report_rows(shares, month)
 
 
 def rollup(report: DataFrame, chart: DataFrame) -> DataFrame:

@@ -10,14 +10,9 @@ from ledgerspark.plans.valuation import Valuation
 from ledgerspark.schema import MONEY
 
 
-def leg_sums(postings: DataFrame) -> DataFrame:
-    """Per ``on_date`` and ``account_rk``, the sums of the credit and of the debit legs.
-
-    Null amounts count 0. ``null_sum`` marks a day whose legs are all on one side and all null.
-    Legs are summed in each task before the shuffle, and nothing is joined to them, so from here
-    on the busiest account has one row per day like any other.
-    """
-    legs = union_all(
+def leg_amounts(postings: DataFrame) -> DataFrame:
+    """One row per leg, with its amount in ``credit_amount`` or ``debet_amount`` by its side."""
+    return union_all(
         postings.selectExpr(
             "oper_date AS on_date",
             f"{side}_account_rk AS account_rk",
@@ -26,8 +21,17 @@ def leg_sums(postings: DataFrame) -> DataFrame:
         )
         for side in ("credit", "debet")
     )
+
+
+def leg_sums(postings: DataFrame) -> DataFrame:
+    """Per ``on_date`` and ``account_rk``, the sums of the credit and of the debit legs.
+
+    Null amounts count 0. ``null_sum`` marks a day whose legs are all on one side and all null.
+    Legs are summed in each task before the shuffle, and nothing is joined to them, so from here
+    on the busiest account has one row per day like any other.
+    """
     return summarize(
-        legs,
+        leg_amounts(postings),
         ["on_date", "account_rk"],
         f"{money.total('credit_amount')} AS credit_amount",
         f"{money.total('debet_amount')} AS debet_amount",

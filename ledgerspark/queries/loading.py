@@ -72,15 +72,10 @@ def load_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(attempts)
 
 
-def load_one(books: Books, warehouse: Warehouse, extract: Extract) -> None:
-    """Load one extract of the next delivery from CSV, with invalid records set aside."""
-    loading.load_extracts(warehouse, books.delivery([extract]), [extract], set_aside=True)
-
-
 def _loaded_table(spark: SparkSession, data_dir: str, extract: Extract) -> DataFrame:
     books = Books(spark, data_dir)
     warehouse = books.working_copy()
-    load_one(books, warehouse, extract)
+    loading.load_table(warehouse, books.delivery([extract]), extract)
     return warehouse.read(extract.table)
 
 

@@ -6,10 +6,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerspark.jobs import marts
+from ledgerspark.jobs import loading, marts
 from ledgerspark.periods import Period
 from ledgerspark.plans import account_audit, valuation
-from ledgerspark.queries.loading import load_one
 from ledgerspark.queries.quarter import (
     BUSINESS_DAY,
     JANUARY,
@@ -19,7 +18,7 @@ from ledgerspark.queries.quarter import (
     posting_valuation,
     seeded_warehouse,
 )
-from ledgerspark.runtime import materialize
+from ledgerspark.runtime import in_parallel, materialize
 from ledgerspark.schema import (
     BALANCE_AMOUNTS,
     BALANCES,
@@ -52,7 +51,8 @@ def account_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill both marts for January, and show each day's balances beside its turnover."""
-    warehouse = filled_warehouse(Books(spark, data_dir), JANUARY)
+    warehouse = seeded_warehouse(Books(spark, data_dir))
+    marts.backfill(warehouse, JANUARY)
     balances = warehouse.read(BALANCES, JANUARY.days())
     return warehouse.read(TURNOVER).join(balances, list(BALANCES.key), "right")
 
@@ -60,8 +60,10 @@ def backfill_marts(spark: SparkSession, data_dir: str) -> DataFrame:
 def restate_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload the postings, recompute the January days affected, and list the balances that moved."""
     books = Books(spark, data_dir)
-    warehouse = filled_warehouse(books, JANUARY)
-    load_one(books, warehouse, POSTING_EXTRACT)
+    warehouse, folder = in_parallel(
+        spark, lambda: filled_warehouse(books, JANUARY), lambda: books.delivery([POSTING_EXTRACT])
+    )
+    loading.load_table(warehouse, folder, POSTING_EXTRACT)
     changed = marts.days_to_restate(warehouse, books.postings, JANUARY)
     affected = Period(changed[0], JANUARY.last).days() if changed else []
     old_names = {name: f"old_{name}" for name in BALANCE_AMOUNTS}
@@ -76,8 +78,12 @@ def replace_turnover_days(spark: SparkSession, data_dir: str) -> DataFrame:
     books = Books(spark, data_dir)
     warehouse = books.working_copy()
     posting_days = sorted(day for (day,) in books.postings.select("oper_date").distinct().collect())
-    marts.fill_turnover(warehouse, posting_days)
-    load_one(books, warehouse, POSTING_EXTRACT)
+    _, folder = in_parallel(
+        spark,
+        lambda: marts.fill_turnover(warehouse, posting_days),
+        lambda: books.delivery([POSTING_EXTRACT]),
+    )
+    loading.load_table(warehouse, folder, POSTING_EXTRACT)
     marts.fill_turnover(warehouse, CORRECTED_DAYS.days())
     return warehouse.read(TURNOVER)
 
@@ -85,10 +91,12 @@ def replace_turnover_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def reseed_opening_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seed the balance mart, load late snapshots and seed again, marking the rows ``added``."""
     books = Books(spark, data_dir)
-    warehouse = seeded_warehouse(books)
+    warehouse, folder = in_parallel(
+        spark, lambda: seeded_warehouse(books), lambda: books.delivery([SNAPSHOT_EXTRACT])
+    )
     # Seeding only adds files, and this frame keeps to those it lists now.
     first = warehouse.read(BALANCES).selectExpr(*BALANCES.key, "false AS added")
-    load_one(books, warehouse, SNAPSHOT_EXTRACT)
+    loading.load_table(warehouse, folder, SNAPSHOT_EXTRACT)
     marts.seed_balances(warehouse, OPENING_DAY)
     return warehouse.read(BALANCES).join(first, list(BALANCES.key), "left").fillna({"added": True})
 

@@ -12,6 +12,7 @@ from ledgerspark.periods import Period
 from ledgerspark.plans import balances
 from ledgerspark.plans.turnover import daily_turnover
 from ledgerspark.plans.valuation import Valuation
+from ledgerspark.runtime import in_parallel
 from ledgerspark.sources.books import Books
 from ledgerspark.sources.warehouse import Warehouse
 
@@ -33,10 +34,9 @@ def all_turnover(books: Books) -> DataFrame:
 
 @dataclass(frozen=True)
 class PlannedMarts:
-    """A period's turnover and balance movements, straight from the detail tables."""
+    """A period's balance movements, straight from the detail tables."""
 
     valuation: Valuation
-    turnover: DataFrame
     moves: DataFrame
 
     @classmethod
@@ -45,7 +45,7 @@ class PlannedMarts:
         valuation = Valuation.over(period, books.accounts, books.rates)
         opening = balances.opening_balances(books.snapshots, books.accounts, valuation, period.eve)
         turnover = daily_turnover(books.postings.where(period.covers("oper_date")), valuation)
-        return cls(valuation, turnover, balances.movements(opening, turnover, valuation))
+        return cls(valuation, balances.movements(opening, turnover, valuation))
 
     def spans(self) -> DataFrame:
         """The balance spans, those of the opening day included."""
@@ -64,7 +64,12 @@ def seeded_warehouse(books: Books) -> Warehouse:
 
 
 def filled_warehouse(books: Books, period: Period) -> Warehouse:
-    """A working copy whose marts are seeded and filled, in one step, for ``period``."""
-    warehouse = seeded_warehouse(books)
-    marts.backfill(warehouse, period, step_days=len(period))
+    """A working copy whose marts are seeded and filled for ``period``."""
+    warehouse = books.working_copy()
+    in_parallel(
+        books.spark,
+        lambda: marts.seed_balances(warehouse, OPENING_DAY),
+        lambda: marts.fill_turnover(warehouse, period.days()),
+    )
+    marts.fill_balances(warehouse, period)
     return warehouse

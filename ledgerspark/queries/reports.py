@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerspark.jobs import closing, reports
 from ledgerspark.periods import Period
 from ledgerspark.plans import trial_balance
 from ledgerspark.queries.quarter import JANUARY, QUARTER, PlannedMarts, filled_warehouse
+from ledgerspark.runtime import in_parallel
 from ledgerspark.schema import REPORT, REPORT_COPY
 from ledgerspark.sources import report_csv
 from ledgerspark.sources.books import Books
@@ -17,8 +20,8 @@ from ledgerspark.sources.warehouse import Warehouse
 def reported_warehouse(books: Books, period: Period) -> Warehouse:
     """A working copy with the marts of ``period`` and a stored report for each of its months."""
     warehouse = filled_warehouse(books, period)
-    for month in period.months():
-        reports.fill_report(warehouse, month.report_date)
+    fills = (partial(reports.fill_report, warehouse, m.report_date) for m in period.months())
+    in_parallel(books.spark, *fills)
     return warehouse
 
 
@@ -49,8 +52,8 @@ def month_end_close(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _january_lines(books: Books, marts: PlannedMarts) -> DataFrame:
-    balances = marts.balances_on(JANUARY.eve, JANUARY.last)
-    return trial_balance.account_lines(books.accounts, books.chart, marts.turnover, balances, JANUARY)
+    figures = trial_balance.figures_from_movements(marts.moves, JANUARY)
+    return trial_balance.account_lines(books.accounts, books.chart, figures, JANUARY)
 
 
 def f101_account_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,10 +65,8 @@ def f101_account_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def f101_month_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The month-to-date trial balance for every day of January."""
     books = Books(spark, data_dir)
-    marts = PlannedMarts.of(books, JANUARY)
-    return trial_balance.month_to_date(
-        books.accounts, books.chart, marts.turnover, marts.spans(), JANUARY
-    )
+    spans = PlannedMarts.of(books, JANUARY).spans()
+    return trial_balance.month_to_date(books.accounts, books.chart, spans, JANUARY)
 
 
 def f101_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

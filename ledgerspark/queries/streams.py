@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerspark.periods import Period
 from ledgerspark.queries.quarter import JANUARY, QUARTER, seeded_warehouse
+from ledgerspark.runtime import in_parallel
 from ledgerspark.schema import ACCOUNT_EXTRACT, BALANCES, POSTING_EXTRACT, REPORT, TURNOVER
 from ledgerspark.sources.books import Books
+from ledgerspark.sources.warehouse import Warehouse
 from ledgerspark.streaming import extracts, marts, reports
 from ledgerspark.streaming.replay import as_stream
 
@@ -19,11 +22,17 @@ def stream_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(TURNOVER)
 
 
+def _seeded_with_postings(books: Books, period: Period) -> tuple[Warehouse, DataFrame]:
+    warehouse, postings = in_parallel(
+        books.spark, lambda: seeded_warehouse(books), lambda: as_stream(books.postings)
+    )
+    return warehouse, postings.where(period.covers("oper_date"))
+
+
 def stream_account_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account's balance at the end of the quarter, kept current as postings arrive."""
     books = Books(spark, data_dir)
-    warehouse = seeded_warehouse(books)
-    postings = as_stream(books.postings).where(QUARTER.covers("oper_date"))
+    warehouse, postings = _seeded_with_postings(books, QUARTER)
     marts.follow_postings(warehouse, postings, closing_of=QUARTER).awaitTermination()
     return warehouse.read(BALANCES, [QUARTER.last]).drop("on_date")
 
@@ -31,8 +40,7 @@ def stream_account_balances(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_f101(spark: SparkSession, data_dir: str) -> DataFrame:
     """January's provisional trial balance, kept current as its postings arrive."""
     books = Books(spark, data_dir)
-    warehouse = seeded_warehouse(books)
-    postings = as_stream(books.postings).where(JANUARY.covers("oper_date"))
+    warehouse, postings = _seeded_with_postings(books, JANUARY)
     marts.follow_postings(warehouse, postings, report_of=JANUARY).awaitTermination()
     return warehouse.read(REPORT)
 

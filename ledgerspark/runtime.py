@@ -16,6 +16,11 @@ from pyspark.sql import functions as F
 from ledgerspark.errors import LedgerError
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path not used before, inside the shared folder that ``spark.checkpoint.dir`` names.
 

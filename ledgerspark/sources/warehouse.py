@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import threading
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict
 from datetime import date
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.literals import literals
-from ledgerspark.operators.constraints import breaches_as_errors, enforce, forbid
+from ledgerspark.operators.constraints import breaches_as_errors, conform, enforce, forbid
 from ledgerspark.operators.frames import no_rows
 from ledgerspark.schema import RUNS, Table
 from ledgerspark.sources.files import Files
@@ -25,9 +26,9 @@ class Warehouse:
 
     Replacing a whole table writes its next generation and then publishes it by adding the table's
     declaration, so a failed or stopped write leaves the table as it was. Earlier generations are
-    never removed here. Single days are replaced in place, by Spark's partition overwrite. Every
-    write checks the table's constraints before it changes anything. A table takes one writer at a
-    time.
+    never removed here. Single days are replaced in place, by Spark's partition overwrite. A
+    write checks the table's constraints before it changes anything, unless it merely *adopts* the
+    rows. Writers may work side by side on different tables, or on different days of one.
 
     ``origins`` maps tables to Parquet paths that stand in for them until they are first written.
     Those paths are only read, so this gives a private copy of existing tables at no cost.
@@ -41,6 +42,7 @@ class Warehouse:
         self.files = Files(spark, root)
         self.log = RunLog(spark, f"{self.root}/{RUNS.layer}/run_entries")
         self._origins = dict(origins or {})
+        self._first_write = threading.Lock()
 
     def create(self, *tables: Table) -> None:
         """Create, empty, those of ``tables`` that do not exist."""
@@ -107,9 +109,9 @@ class Warehouse:
         """Add rows whose keys the table lacks. Returns their number."""
         return self._write(table, enforce(rows, table), self._owned(table), "append", "count(*)")
 
-    def overwrite_partitions(self, table: Table, rows: DataFrame) -> int:
-        """Replace the partitions that ``rows`` fall in, and no others. Returns their number."""
-        return self._write(table, enforce(rows, table), self._owned(table), "overwrite", "count(*)")
+    def adopt_partitions(self, table: Table, rows: DataFrame) -> int:
+        """Replace the partitions that checked ``rows`` fall in. Returns the number of rows."""
+        return self._write(table, conform(rows, table), self._owned(table), "overwrite", "count(*)")
 
     def replace_days(self, table: Table, rows: DataFrame, days: Sequence[date]) -> dict[date, int]:
         """Replace exactly ``days``, even by no rows. Returns the rows written for each."""
@@ -146,11 +148,10 @@ class Warehouse:
 
     def _owned(self, table: Table) -> str:
         """The table's folder inside the warehouse, made now if it has none."""
-        if self.generation(table) is None:
-            if table in self._origins:
+        with self._first_write:
+            if table in self._origins and self.generation(table) is None:
                 self.adopt(table, self.read(table))
-            else:
-                self.create(table)
+            self.create(table)
         return self.location(table)
 
     def _publish(self, table: Table, path: str) -> None:

@@ -11,7 +11,7 @@ from ledgerspark.operators.constraints import conform
 from ledgerspark.operators.frames import no_rows, summarize, union_all
 from ledgerspark.periods import Period
 from ledgerspark.plans import balances, trial_balance
-from ledgerspark.plans.turnover import leg_sums, value_sums
+from ledgerspark.plans.turnover import leg_amounts, value_sums
 from ledgerspark.plans.valuation import Valuation
 from ledgerspark.runtime import in_parallel
 from ledgerspark.schema import (
@@ -67,15 +67,16 @@ def _add_turnover(batch: Batch) -> DataFrame:
     anew. The rouble amounts are thus rounded once, wherever the batch boundaries fall.
     """
     warehouse = batch.warehouse
+    days = [day for (day,) in batch.rows.select("oper_date").distinct().collect()]
     stored, valuation = in_parallel(
         warehouse.spark,
-        lambda: batch.touched(TURNOVER, batch.rows.selectExpr("oper_date AS on_date")),
-        lambda: Valuation.for_postings(batch.rows, warehouse.read(ACCOUNTS), warehouse.read(RATES)),
+        lambda: warehouse.read(TURNOVER, days),
+        lambda: Valuation.for_days(days, warehouse.read(ACCOUNTS), warehouse.read(RATES)),
     )
     before = stored.selectExpr("*", *(f"{name} AS old_{name}" for name in TURNOVER_AMOUNTS))
     added_up = ["credit_amount", "debet_amount", *(f"old_{name}" for name in TURNOVER_AMOUNTS)]
     sums = summarize(
-        union_all([before, leg_sums(batch.rows)]),
+        union_all([before, leg_amounts(batch.rows)]),
         TURNOVER.key,
         *(f"{money.total(name)} AS {name}" for name in added_up),
     )
@@ -92,26 +93,20 @@ def _add_turnover(batch: Batch) -> DataFrame:
 def _add_to_closing_balances(
     batch: Batch, change: DataFrame, period: Period, valuation: Valuation
 ) -> None:
-    _, moves = _uncounted(batch, change, period, valuation)
+    moves = _uncounted(batch, change, period, valuation)
     _stage_sum(batch, BALANCES, balances.balances_on(moves, [period.last]), period, BALANCE_AMOUNTS)
 
 
 def _add_to_report(batch: Batch, change: DataFrame, period: Period, valuation: Valuation) -> None:
-    turnover, moves = _uncounted(batch, change, period, valuation)
-    lines = trial_balance.account_lines(
-        batch.warehouse.read(ACCOUNTS),
-        batch.warehouse.read(CHART),
-        turnover,
-        balances.balances_on(moves, [period.eve, period.last]),
-        period,
-    )
+    moves = _uncounted(batch, change, period, valuation)
+    figures = trial_balance.figures_from_movements(moves, period)
+    accounts, chart = batch.warehouse.read(ACCOUNTS), batch.warehouse.read(CHART)
+    lines = trial_balance.account_lines(accounts, chart, figures, period)
     _stage_sum(batch, REPORT, trial_balance.trial_balance(lines, period), period, FIGURES)
 
 
-def _uncounted(
-    batch: Batch, change: DataFrame, period: Period, valuation: Valuation
-) -> tuple[DataFrame, DataFrame]:
-    """The turnover and movements that the period's stored figures do not yet reflect.
+def _uncounted(batch: Batch, change: DataFrame, period: Period, valuation: Valuation) -> DataFrame:
+    """The movements that the period's stored figures do not yet reflect.
 
     For the first batch that includes the opening balances and any turnover already in the mart.
     """
@@ -121,7 +116,7 @@ def _uncounted(
         turnover = turnover.unionByName(warehouse.read(TURNOVER, period.days()))
         opening = warehouse.read(BALANCES, [period.eve])
     in_force = valuation.with_account(turnover, skewed=False)
-    return turnover, balances.movements(opening, in_force, valuation)
+    return balances.movements(opening, in_force, valuation)
 
 
 def _stage_sum(

@@ -2,16 +2,24 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 
 from ledgerspark.runtime import scratch_path
 
+_MIN_FILES_PER_BATCH = 4
+
 
 def as_stream(rows: DataFrame, batches: int = 3) -> DataFrame:
-    """The same rows as a file stream that delivers them, in no order, in about ``batches`` parts."""
+    """The same rows as a file stream that delivers them in about ``batches`` parts.
+
+    Nothing is shuffled: each task cuts its rows into files, and a batch takes its share of those.
+    """
     spark = rows.sparkSession
     path = scratch_path(spark, "replay")
-    files_per_batch = max(rows.rdd.getNumPartitions(), 1)
-    rows.repartition(batches * files_per_batch).write.parquet(path)
-    reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    rows_per_file = math.ceil(rows.count() / (batches * _MIN_FILES_PER_BATCH))
+    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
+    file_count = len(spark.read.schema(rows.schema).parquet(path).inputFiles())
+    reader = spark.readStream.schema(rows.schema)
+    return reader.option("maxFilesPerTrigger", math.ceil(file_count / batches)).parquet(path)

@@ -14,6 +14,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerspark.operators.constraints import breaches_as_errors, column_rules, forbid
 from ledgerspark.runtime import in_parallel
 from ledgerspark.schema import Field, Table
 from ledgerspark.sources.warehouse import Warehouse
@@ -45,12 +46,13 @@ class Batch:
     def stage(self, table: Table, rows: DataFrame) -> DataFrame:
         """Put by the new content of some partitions of ``table``, and return it as stored there."""
         path = f"{self.staging}/{table.name}"
-        rows.write.mode("overwrite").parquet(path)
+        with breaches_as_errors():
+            forbid(rows, column_rules(table), table.columns).write.mode("overwrite").parquet(path)
         return self.warehouse.spark.read.schema(rows.schema).parquet(path)
 
     def refuse(self, table: Table, rows: DataFrame) -> None:
         """Keep ``rows`` in a :func:`refused_table`, in place of any from an earlier attempt."""
-        self.warehouse.overwrite_partitions(table, rows.selectExpr("*", f"{self.id} AS batch_id"))
+        self.warehouse.adopt_partitions(table, rows.selectExpr("*", f"{self.id} AS batch_id"))
 
 
 def start(
@@ -73,7 +75,7 @@ def start(
 
     def copy_in(table: Table) -> None:
         staged = spark.read.schema(table.ddl).parquet(f"{staging}/{table.name}")
-        warehouse.overwrite_partitions(table, staged)
+        warehouse.adopt_partitions(table, staged)
 
     def apply(rows: DataFrame, batch_id: int) -> None:
         if not files.exists(mark) or files.read_text(mark) != str(batch_id):
