@@ -41,6 +41,12 @@ def present(text: str) -> str:
     return f"CASE WHEN {text} NOT IN ({literals(MISSING_WORDS)}) THEN {text} END"
 
 
+def surplus(values: str, width: int) -> str:
+    """The fields of an array beyond its first ``width``, missing ones as null; null if none."""
+    beyond = f"transform(slice({values}, {width + 1}, size({values})), extra -> {present('extra')})"
+    return f"CASE WHEN size({values}) > {width} THEN {beyond} END"
+
+
 def number(text: str, data_type: str) -> str:
     """A plain decimal number rounded to ``data_type``; null if it is none or does not fit."""
     value = f"try_cast({text} AS {data_type})"

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Row
 
 from ledgerspark.operators.constraints import breach_counts, conform
 from ledgerspark.runtime import in_parallel
-from ledgerspark.schema import TABLES, Table
+from ledgerspark.schema import RUNS, TABLES, Table
 from ledgerspark.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -36,3 +36,10 @@ def move_in(warehouse: Warehouse, existing: Mapping[Table, DataFrame]) -> list[R
     for breach in found:
         logger.warning("%s: %s in %d rows", *breach)
     return found
+
+
+def register_views(warehouse: Warehouse) -> None:
+    """Let ``spark.sql`` read each table, as it stands now, under its plain name."""
+    for table in TABLES:
+        rows = warehouse.runs() if table == RUNS else warehouse.read(table)
+        rows.createOrReplaceTempView(table.name)

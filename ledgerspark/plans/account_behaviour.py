@@ -21,6 +21,7 @@ from ledgerspark.runtime import cached, in_parallel, materialize_measured
 _IS_DEBIT = f"side = '{DEBIT}'"
 _SIZE = "coalesce(abs(CAST(amount AS double)), 0)"
 _TRAITS = ("debits", "credits", "counterparties", "mean_size")
+_ROUNDING_NOISE = 1e-12
 
 
 def account_segments(postings: DataFrame, segments: int = 8, attempts: int = 3) -> DataFrame:
@@ -29,8 +30,8 @@ def account_segments(postings: DataFrame, segments: int = 8, attempts: int = 3)
     Accounts are described by the logarithms of their debit legs, credit legs, counterparties and
     mean leg size, each standardised. The tightest of several ``attempts`` is kept.
     """
-    points, account_count = _standardised(_account_traits(postings))
-    centres = _best_centres(points, segments, attempts) if account_count else [[0.0] * len(_TRAITS)]
+    points, differ = _standardised(_account_traits(postings))
+    centres = _best_centres(points, segments, attempts) if differ else [[0.0] * len(_TRAITS)]
     distances = f"array({', '.join(_squared_distance(map(literal, c)) for c in centres)})"
     labelled = points.selectExpr("*", f"{distances} AS distances").selectExpr(
         "*", "CAST(array_position(distances, array_min(distances)) - 1 AS int) AS segment"
@@ -100,19 +101,17 @@ def _account_traits(postings: DataFrame) -> DataFrame:
     )
 
 
-def _standardised(traits: DataFrame) -> tuple[DataFrame, int]:
-    """The traits with mean 0 and deviation 1, or all 0 if constant, and the number of accounts."""
-    moments = ", ".join(f"array(avg({name}), stddev_pop({name}))" for name in _TRAITS)
-    stored, (account_count, *found) = materialize_measured(
-        traits, "traits", f"struct(count(*), {moments})"
-    )
-    scaled = (
-        f"({name} - {literal(mean)}) / {literal(deviation)} AS {name}"
-        if deviation and deviation > 1e-12
-        else f"0D AS {name}"
-        for name, (mean, deviation) in zip(_TRAITS, found)
-    )
-    return stored.selectExpr("account_rk", "leg_count", *scaled), account_count
+def _standardised(traits: DataFrame) -> tuple[DataFrame, bool]:
+    """Each trait with mean 0 and deviation 1, or 0 if constant, and whether any is not."""
+    moments = ", ".join(f"'{name}', array(avg({name}), stddev_pop({name}))" for name in _TRAITS)
+    stored, found = materialize_measured(traits, "traits", f"map({moments})")
+    varying = {
+        name: f"({name} - {literal(mean)}) / {literal(deviation)}"
+        for name, (mean, deviation) in found.items()
+        if deviation and deviation > _ROUNDING_NOISE
+    }
+    scaled = (f"{varying.get(name, '0D')} AS {name}" for name in _TRAITS)
+    return stored.selectExpr("account_rk", "leg_count", *scaled), bool(varying)
 
 
 def _best_centres(points: DataFrame, segments: int, attempts: int) -> list[list[float]]:

@@ -21,7 +21,7 @@ _HLL_BITS = 14
 _RANK_ACCURACY = 1000
 # Below this size a double tells every cent apart.
 _EXACT_AS_DOUBLE = 10**13
-# The sketches of all input partitions are merged in this many tasks before the last merge.
+# The sketches of all input partitions are merged into this many, and not in a single task.
 _MERGE_TASKS = 256
 
 
@@ -45,27 +45,20 @@ def active_accounts(postings: DataFrame, trailing_days: int = 30) -> DataFrame:
 def busy_accounts(postings: DataFrame, share: float = 0.001) -> DataFrame:
     """Every account with at least ``share`` of all legs, and none with under half of that.
 
-    A frequent-items sketch that tracks *m* items is off by less than 2.7 / *m* of all legs. Here
-    that is under a quarter of ``share``, so the line can be drawn at three quarters of it.
+    A frequent-items sketch that tracks *m* items overcounts by under 2.7 / *m* of its legs, and
+    omits only accounts with under twice that. The counts of several sketches thus add up to within
+    a quarter of ``share``, and the line is drawn at three quarters of it.
     """
-    tracked = math.ceil(11 / share)
+    tracked, total_legs = math.ceil(22 / share), 2 * postings.count()
     legs = posting_legs(postings).selectExpr(
         "account_rk", f"spark_partition_id() % {_MERGE_TASKS} AS part"
     )
-    parts = summarize(
-        legs,
-        ["part"],
-        f"approx_top_k_accumulate(account_rk, {tracked}) AS sketch",
-        "count(*) AS legs",
-    )
-    merged = f"approx_top_k_combine(sketch, {tracked})"
+    parts = summarize(legs, ["part"], f"approx_top_k(account_rk, {tracked}, {tracked}) AS leaders")
+    leaders = parts.selectExpr("inline(leaders) AS (account_rk, legs)")
     return (
-        parts.selectExpr(
-            f"approx_top_k_estimate({merged}, {math.ceil(2 / share)}) AS leaders",
-            "sum(legs) AS total_legs",
-        )
-        .selectExpr("inline(leaders) AS (account_rk, leg_estimate)", "total_legs")
-        .where(f"leg_estimate >= {literal(0.75 * share)} * total_legs")
+        summarize(leaders, ["account_rk"], "sum(legs) AS leg_estimate")
+        .where(f"leg_estimate >= {math.ceil(0.75 * share * total_legs)}")
+        .selectExpr("*", f"{total_legs}L AS total_legs")
     )
 
 

@@ -8,6 +8,7 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerspark import schema
+from ledgerspark.functions import fields
 from ledgerspark.runtime import in_parallel, scratch_path
 from ledgerspark.schema import Extract, Field, Table
 from ledgerspark.sources.extract_csv import write_extract
@@ -109,15 +110,13 @@ class Books:
         """The records of one extract of the next delivery."""
         if extract in STAGING_TABLES:
             return as_records(self.read(STAGING_TABLES[extract]))
-        width = len(extract.columns)
-        beyond = f"slice(field_values, {width + 1}, size(field_values))"
         return (
             self.read(STAGED_LOOKUPS)
             .where(f"table_name = '{extract.name}'")
             .selectExpr(
                 "line_no",
                 *(f"get(field_values, {at}) AS {name}" for at, name in enumerate(extract.columns)),
-                f"if(size(field_values) > {width}, {beyond}, NULL) AS surplus",
+                f"{fields.surplus('field_values', len(extract.columns))} AS surplus",
             )
         )
 

@@ -77,8 +77,7 @@ def read_extract(spark: SparkSession, path: str, extract: Extract) -> DataFrame
 
     # Spark hands over the whole record when it has fewer or more fields than the header.
     delivered = text.split_fields(value(r"rtrim('\r\n', misshapen)"), EXTRACT_SEPARATOR)
-    beyond = f"filter({delivered}, (field, at) -> at >= {len(names)})"
-    surplus = f"nullif(transform({beyond}, field -> {fields.present('field')}), array())"
+    surplus = fields.surplus(delivered, len(names))
     unlisted = [fields.present(value(name)) for name in names if name not in extract.columns]
     return rows.selectExpr(
         # Order matters only where a later record replaces an earlier one with the same key.
