@@ -35,13 +35,24 @@ def movement(char_type: str, debit: str, credit: str) -> str:
     return f"if({is_active(char_type)}, {debit} - {credit}, {credit} - {debit})"
 
 
-def in_roubles(amount: str, rate: str = "rate", data_type: str = MONEY) -> str:
-    """``amount`` times ``rate``, rounded once to cents with halves away from zero.
+def in_roubles(amount: str, rate: str, data_type: str = MONEY) -> str:
+    """``amount`` times ``rate``, rounded once to cents, halves away from zero. No rate means 1.
 
     ``amount`` must be no wider than a money column: a wider product loses decimal places, and
     would be rounded twice.
     """
-    return f"CAST({amount} * {rate} AS {data_type})"
+    converted = f"CAST({amount} * {rate} AS {data_type})"
+    return f"if({rate} IS NULL, CAST({amount} AS {data_type}), {converted})"
+
+
+def sum_in_cents(amount: str) -> str:
+    """Aggregate: the exact sum of a money column, nulls counting 0, or null if it overflows one.
+
+    Whole cents are added as 64-bit integers, which hold nine times more than a money column and
+    are much faster than the wide decimals of a plain sum.
+    """
+    cents = f"try_sum(coalesce(CAST({amount} * 100 AS bigint), 0))"
+    return f"CAST(try_cast({cents} AS decimal(18,0)) * 0.01 AS {MONEY})"
 
 
 def total(amount: str, where: str | None = None, data_type: str = TOTAL) -> str:

@@ -24,6 +24,17 @@ from ledgerspark.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
+REFUSED_FILES = Table(
+    "refused",
+    "extract_files",
+    (
+        Field("file_id", "bigint", required=True),
+        Field("delivery_id", "bigint", required=True),
+        Field("table_name", "string", required=True),
+        Field("missing_columns", "string", required=True),
+    ),
+)
+
 
 def refused_table(extract: Extract) -> Table:
     """Where the invalid records of an extract are kept, with the run that refused them."""
@@ -35,6 +46,13 @@ def refused_table(extract: Extract) -> Table:
     return Table("refused", extract.name, fields)
 
 
+def keep_refused_files(warehouse: Warehouse, refused: DataFrame) -> None:
+    """Store the list of inbox files that lack columns, and tell where it is."""
+    if count := warehouse.replace(REFUSED_FILES, refused):
+        location = warehouse.location(REFUSED_FILES)
+        logger.warning("%d extract files lack columns; each is listed in %s", count, location)
+
+
 def report_fates(extract_name: str, fates: Counter[str]) -> None:
     """Tell how many records of an extract were read and how many met each fate."""
     level = logging.INFO if fates[GOOD] == fates.total() else logging.WARNING
@@ -108,11 +126,12 @@ class _Batch:
         if table.key:
             rows = upsert(warehouse.read(table), rows, table.key, "line_no")
         # Judging has checked the new rows, and an upsert cannot repeat a key.
-        warehouse.adopt(table, rows.select(*table.columns))
+        warehouse.adopt(table, rows)
 
     def keep_invalid(self, warehouse: Warehouse, run_id: int) -> None:
         invalid = cleaning.refusals(self.judged.where(f"fate = '{INVALID}'"), self.extract)
-        warehouse.append(refused_table(self.extract), invalid.selectExpr("*", f"{run_id} AS run_id"))
+        stamped = invalid.selectExpr("*", f"{run_id} AS run_id")
+        warehouse.append(refused_table(self.extract), stamped)
 
 
 def _count_fates(judged: DataFrame) -> Counter[str]:

@@ -133,7 +133,7 @@ def days_to_restate(warehouse: Warehouse, previous: DataFrame, period: Period) -
 
 
 def restate(warehouse: Warehouse, changed: Sequence[date], through: date) -> None:
-    """Recompute the turnover of the ``changed`` days, and the balances from the first of them on."""
+    """Recompute the turnover of the ``changed`` days, and the balances from the first one on."""
     if changed:
         fill_turnover(warehouse, changed)
         fill_balances(warehouse, Period(min(changed), through))

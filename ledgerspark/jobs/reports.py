@@ -112,11 +112,11 @@ def import_inbox(warehouse: Warehouse, inbox: DataFrame) -> int | None:
     def log_the_others() -> None:
         others = verdicts if last_valid is None else verdicts.where(f"file_id != {last_valid}")
         valid = f"verdict = '{VALID}'"
+        fate = f"if({valid}, ' is superseded', concat(' is refused: ', verdict))"
         outcomes = others.selectExpr(
             f"if({valid}, '{SUCCESS}', '{FAILED}') AS status",
             f"if({valid}, record_count, NULL) AS rows_loaded",
-            f"concat('file_id=', file_id, if({valid}, ' is superseded', ' is refused: ' || verdict))"
-            " AS note",
+            f"concat('file_id=', file_id, {fate}) AS note",
         )
         warehouse.log.record(IMPORT_TASK, outcomes)
 
@@ -131,5 +131,4 @@ def import_inbox(warehouse: Warehouse, inbox: DataFrame) -> int | None:
 
 
 def _replace_copy(warehouse: Warehouse, valid_records: DataFrame) -> int:
-    rows = valid_records.where("field_count IS NOT NULL").selectExpr(*REPORT_COPY.columns)
-    return warehouse.adopt(REPORT_COPY, rows)
+    return warehouse.replace(REPORT_COPY, valid_records.where("field_count IS NOT NULL"))

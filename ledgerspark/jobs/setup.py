@@ -8,7 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, Row
 
-from ledgerspark.operators.constraints import breach_counts, conform
+from ledgerspark.operators.constraints import breach_counts
 from ledgerspark.runtime import in_parallel
 from ledgerspark.schema import RUNS, TABLES, Table
 from ledgerspark.sources.warehouse import Warehouse
@@ -29,7 +29,7 @@ def move_in(warehouse: Warehouse, existing: Mapping[Table, DataFrame]) -> list[R
 
     results = in_parallel(
         warehouse.spark,
-        *(partial(warehouse.adopt, table, conform(rows, table)) for table, rows in existing.items()),
+        *(partial(warehouse.adopt, table, rows) for table, rows in existing.items()),
         *(partial(breaches, table) for table in existing),
     )
     found = [breach for of_table in results[len(existing) :] for breach in of_table]

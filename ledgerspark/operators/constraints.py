@@ -56,13 +56,13 @@ def forbid(rows: DataFrame, rules: Mapping[str, str], shown: Sequence[str]) -> D
     return rows.where(f"assert_true({rule} IS NULL, {message}) IS NULL")
 
 
-def enforce(rows: DataFrame, table: Table, check_key: bool = True) -> DataFrame:
+def enforce(rows: DataFrame, table: Table) -> DataFrame:
     """``rows`` in the table's layout, failing on the first that breaks one of its constraints.
 
     The key check needs no shuffle if the rows are already partitioned by part of the key.
     """
     rows, rules = conform(rows, table), column_rules(table)
-    if table.key and check_key:
+    if table.key:
         key = ", ".join(table.key)
         rows = rows.selectExpr("*", f"row_number() OVER (PARTITION BY {key} ORDER BY 1) AS _copy")
         rules["repeated key"] = "_copy > 1"

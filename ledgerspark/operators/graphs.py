@@ -34,7 +34,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
             f"if(xxhash64(source, {len(merges)}) < xxhash64(target, {len(merges)}), source, target)"
             " AS choice",
         )
-        first = summarize(choices, ["label"], f"min_by(choice, xxhash64(choice, {len(merges)})) AS merged")
+        earliest = f"min_by(choice, xxhash64(choice, {len(merges)})) AS merged"
+        first = summarize(choices, ["label"], earliest)
         merged, node_count = materialize_measured(first, "merges", "count(*)")
         merge = Lookup(merged, ["label"], node_count)
         contracted = _relabel(_relabel(links, "source", merge, links), "target", merge, links)
@@ -59,7 +60,7 @@ def _relabel(rows: DataFrame, column: str, merge: Lookup, stored: DataFrame) ->
     label = f"{column} AS label"
     joined = merge.attach(rows.selectExpr("*", label), "left", keys_like=stored.selectExpr(label))
     return joined.selectExpr(
-        *(f"coalesce(merged, {name}) AS {name}" if name == column else name for name in rows.columns)
+        *(f"coalesce(merged, {c}) AS {c}" if c == column else c for c in rows.columns)
     )
 
 
@@ -85,18 +86,17 @@ def page_rank(edges: DataFrame, steps: int, damping: float = 0.85) -> DataFrame:
     # An empty share to itself keeps a node that receives nothing among the rows.
     shares = materialize(shares.union(nodes.selectExpr("source", "source", "0D")), "shares")
 
-    received, total = nodes.selectExpr("source", "0D AS received"), 0.0
+    def scores(received: DataFrame, total: float | None) -> DataFrame:
+        common = (1 - (total or 0)) / max(node_count, 1)
+        return received.selectExpr("source", f"received + {literal(common)} AS score")
+
+    ranks = scores(nodes.selectExpr("source", "0 AS received"), 0)
     with RepeatedJoin(shares, ["source"]) as graph:
         for _ in range(steps):
-            common = (1 - total) / max(node_count, 1)
-            sent = summarize(
-                graph.join(received, node_count),
-                ["target AS source"],
-                f"sum((received + {literal(common)}) * share) AS received",
-            )
-            received, total = materialize_measured(sent, "ranks", "coalesce(sum(received), 0)")
-    common = (1 - total) / max(node_count, 1)
-    return received.selectExpr("source AS node", f"received + {literal(common)} AS score")
+            sent = graph.join(ranks, node_count)
+            received = summarize(sent, ["target AS source"], "sum(score * share) AS received")
+            ranks = scores(*materialize_measured(received, "ranks", "sum(received)"))
+    return ranks.withColumnRenamed("source", "node")
 
 
 def earliest_arrivals(edges: DataFrame, origins: DataFrame) -> DataFrame:

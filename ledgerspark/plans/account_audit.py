@@ -71,7 +71,7 @@ def reference_issues(accounts: DataFrame, currencies: DataFrame, chart: DataFram
     """One row per version and way in which it contradicts the chart or the currency table."""
     sides = current_chart(chart, "characteristic", "true AS ledger_listed")
     codes = Lookup(
-        summarize(currencies, ["currency_rk"], "collect_set(currency_code) AS listed_codes"),
+        summarize(currencies, ["currency_rk"], "collect_set(currency_code) AS codes"),
         ["currency_rk"],
         currencies.count(),
     )
@@ -79,8 +79,8 @@ def reference_issues(accounts: DataFrame, currencies: DataFrame, chart: DataFram
         "unknown_ledger": "ledger_listed IS NULL",
         "bad_char_type": f"char_type NOT IN ({literals([money.ACTIVE, money.PASSIVE])})",
         "side_mismatch": "characteristic != char_type",
-        "unknown_currency": "listed_codes IS NULL",
-        "code_mismatch": "size(listed_codes) > 0 AND NOT array_contains(listed_codes, currency_code)",
+        "unknown_currency": "codes IS NULL",
+        "code_mismatch": "size(codes) > 0 AND NOT array_contains(codes, currency_code)",
     }
     found = ", ".join(f"if({applies}, '{issue}', NULL)" for issue, applies in issues.items())
     versions = accounts.selectExpr("*", _LEDGER_ACCOUNT)

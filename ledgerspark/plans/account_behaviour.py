@@ -50,7 +50,8 @@ def predict_sides(postings: DataFrame, accounts: DataFrame, test_every: int = 5)
     learns how the mix of debits and credits, by number and by size, tells the two sides apart.
     """
     sides = f"WHEN {literal(money.ACTIVE)} THEN 1 WHEN {literal(money.PASSIVE)} THEN 0"
-    labels = summarize(accounts, ["account_rk"], f"max_by(CASE char_type {sides} END, {START}) AS label")
+    latest_side = f"max_by(CASE char_type {sides} END, {START}) AS label"
+    labels = summarize(accounts, ["account_rk"], latest_side)
     behaviour = summarize(
         posting_legs(postings),
         ["account_rk"],

@@ -100,7 +100,8 @@ def anomaly_scores(valued_postings: DataFrame) -> DataFrame:
 
 def _pair_profiles(postings: DataFrame, bank: Row) -> Lookup:
     def blended(own_sum: str, prior: float | None) -> str:
-        return f"({own_sum} + {_PRIOR_POSTINGS} * {literal(prior)}) / (count(*) + {_PRIOR_POSTINGS})"
+        weight = _PRIOR_POSTINGS
+        return f"({own_sum} + {weight} * {literal(prior)}) / (count(*) + {weight})"
 
     day_shares = ", ".join(
         blended(f"count_if(day_kind = {kind})", bank.day_shares[kind]) for kind in _DAY_KINDS
@@ -124,7 +125,8 @@ def _couples(postings: DataFrame) -> Lookup:
     for account, total in zip(_ACCOUNTS, ("paid", "received")):
         totals = summarize(couples, [account], f"sum(dealings) AS {total}")
         with_totals = Lookup(totals, [account], couple_count).attach(with_totals, keys_like=couples)
-    surprise = f"ln((least(paid, received) + {_PRIOR_POSTINGS}) / dealings) AS counterparty_surprise"
+    chances = f"least(paid, received) + {_PRIOR_POSTINGS}"
+    surprise = f"ln(({chances}) / dealings) AS counterparty_surprise"
     return Lookup(with_totals.selectExpr(*_ACCOUNTS, surprise), _ACCOUNTS, couple_count)
 
 

@@ -48,7 +48,7 @@ def fx_revaluation(balances: DataFrame, valuation: Valuation) -> DataFrame:
     Where no rate is quoted the value is unknown, and is not taken at 1.
     """
     foreign = valuation.with_account(balances, skewed=False).where("NOT is_rub")
-    revalued = money.in_roubles("balance_out", "quoted_rate", TOTAL)
+    revalued = f"CAST(balance_out * quoted_rate AS {TOTAL})"
     return valuation.with_rate(foreign).selectExpr(
         "on_date",
         "account_rk",
@@ -138,6 +138,7 @@ def reconcile_snapshots(snapshots: DataFrame, spans: DataFrame) -> DataFrame:
         "balance_out AS snapshot_balance",
         "mart_balance",
         f"CAST(balance_out - mart_balance AS {TOTAL}) AS difference",
-        "CASE WHEN mart_balance IS NULL THEN 'no_mart_row' WHEN balance_out IS NULL THEN 'no_amount'"
+        "CASE WHEN mart_balance IS NULL THEN 'no_mart_row'"
+        " WHEN balance_out IS NULL THEN 'no_amount'"
         " WHEN balance_out = mart_balance THEN 'equal' ELSE 'different' END AS status",
     )

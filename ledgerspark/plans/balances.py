@@ -48,7 +48,7 @@ def opening_balances(
         "on_date",
         "account_rk",
         "balance_out",
-        f"{money.in_roubles('balance_out')} AS balance_out_rub",
+        f"{money.in_roubles('balance_out', 'quoted_rate')} AS balance_out_rub",
     )
 
 

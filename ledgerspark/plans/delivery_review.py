@@ -51,7 +51,7 @@ def upsert_changes(stored: DataFrame, records: DataFrame, extract: Extract) -> D
     differing = ", ".join(f"if({name} <=> stored.{name}, NULL, '{name}')" for name in others)
     return (
         latest.join(before, key, "left")
-        .selectExpr(*key, "line_no", f"if(stored IS NULL, NULL, concat_ws(',', {differing})) AS diff")
+        .selectExpr("*", f"if(stored IS NULL, NULL, concat_ws(',', {differing})) AS diff")
         .selectExpr(
             *key,
             "line_no",

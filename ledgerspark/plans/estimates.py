@@ -63,7 +63,7 @@ def busy_accounts(postings: DataFrame, share: float = 0.001) -> DataFrame:
 
 
 def amount_quantiles(valued_legs: DataFrame) -> DataFrame:
-    """Per ledger account and side, rouble amounts that occur at about the ranks of ``QUANTILES``."""
+    """Per ledger account and side, rouble amounts that occur near the ranks of ``QUANTILES``."""
     group = ["ledger_account", "side"]
     legs = valued_legs.where("amount IS NOT NULL").select(*group, "amount_rub")
     ranks = ", ".join(map(str, QUANTILES.values()))

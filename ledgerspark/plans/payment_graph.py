@@ -24,7 +24,7 @@ def flow_rank(postings: DataFrame, steps: int = 20) -> DataFrame:
 
 
 def unknown_funds(postings: DataFrame, accounts: DataFrame) -> DataFrame:
-    """The accounts that money from unknown accounts could have reached, how soon and how directly."""
+    """The accounts that money from unknown ones could have reached, how soon and how directly."""
     paid = postings.where("debet_amount > 0 AND debet_account_rk != credit_account_rk")
     transfers = materialize(paid.selectExpr(*_ENDS, "oper_date AS on_date").distinct(), "transfers")
     payers = transfers.selectExpr("explode(array(source, target)) AS node").distinct()

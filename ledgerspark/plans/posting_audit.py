@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from ledgerspark.functions import money
 from ledgerspark.operators.frames import summarize, union_all
+from ledgerspark.operators.joins import Lookup
 from ledgerspark.operators.running import running_totals
 from ledgerspark.operators.versions import START, with_version_counts
 from ledgerspark.plans.turnover import leg_sums
 from ledgerspark.plans.valuation import DEBIT
 from ledgerspark.runtime import materialize
-from ledgerspark.schema import POSTINGS
+from ledgerspark.schema import LEG_VALUE, POSTINGS
 
 
 def double_entry(valued_postings: DataFrame, tolerance: str = "1.00") -> DataFrame:
@@ -31,7 +32,7 @@ def double_entry(valued_postings: DataFrame, tolerance: str = "1.00") -> DataFra
 
 def dropped_legs(postings: DataFrame, accounts: DataFrame) -> DataFrame:
     """The account-days that never reach the turnover mart, and the ``reason``."""
-    days = with_version_counts(leg_sums(postings), accounts, "account_rk")
+    days = with_version_counts(leg_sums(postings, money.total), accounts, "account_rk")
     return days.where("version_count = 0").selectExpr(
         "on_date AS oper_date",
         "account_rk",
@@ -79,6 +80,41 @@ def rate_fallbacks(turnover: DataFrame, rates: DataFrame) -> DataFrame:
     )
 
 
+def rate_spikes(turnover: DataFrame, rates: DataFrame, factor: int = 3) -> DataFrame:
+    """Per day and currency, the turnover converted at a rate that looks like a misplaced point.
+
+    Such a rate is at least ``factor`` times above, or below, both the quote before and the one
+    after it. ``overstated_rub`` is what the turnover gains by it over the quote before.
+    """
+    in_order = f"OVER (PARTITION BY currency_rk ORDER BY {START})"
+    spikes = (
+        rates.where("reduced_cource > 0")
+        .selectExpr(
+            "currency_rk",
+            f"{START} AS rate_start",
+            "reduced_cource AS rate",
+            f"lag(reduced_cource) {in_order} AS previous_rate",
+            f"lead(reduced_cource) {in_order} AS next_rate",
+        )
+        .where(
+            f"(rate >= {factor} * previous_rate AND rate >= {factor} * next_rate)"
+            f" OR ({factor} * rate <= previous_rate AND {factor} * rate <= next_rate)"
+        )
+    )
+    exposed = Lookup(spikes, ["currency_rk", "rate_start"], rates.count()).attach(turnover)
+    at_previous = " + ".join(
+        money.in_roubles(amount, "previous_rate", LEG_VALUE)
+        for amount in ("debet_amount", "credit_amount")
+    )
+    return summarize(
+        exposed.selectExpr("*", "debet_amount_rub + credit_amount_rub AS turnover_rub"),
+        ["on_date", "currency_rk", "rate", "previous_rate"],
+        "count(*) AS account_count",
+        f"{money.total('turnover_rub')} AS turnover_rub",
+        f"{money.total(f'turnover_rub - ({at_previous})')} AS overstated_rub",
+    )
+
+
 def reversals(postings: DataFrame, within_days: int = 5) -> DataFrame:
     """The distinct postings that a mirror posting undoes on the same day or soon after.
 

@@ -57,19 +57,23 @@ def parse_records(files: DataFrame, quoted_line_breaks: bool = False) -> DataFra
     )
 
 
-def verdicts(records: DataFrame) -> DataFrame:
-    """Per file of :func:`parse_records`, its first fault or ``valid``, and its ``record_count``."""
+def verdicts(records: DataFrame, *also: str) -> DataFrame:
+    """Per file of :func:`parse_records`, its first fault or ``valid``, and its ``record_count``.
+
+    ``also`` names further columns of the files to keep.
+    """
+    described = ["file_id", *also, "is_utf8"]
     has_null = " OR ".join(f"{column} IS NULL" for column in REPORT.columns)
     keys = summarize(
         records,
-        ["file_id", "is_utf8", *REPORT.key],
+        [*described, *REPORT.key],
         "count(field_count) AS copies",
         f"bool_or(field_count != {len(REPORT.fields)}) AS bad_field_count",
         f"bool_or(field_count IS NOT NULL AND ({has_null})) AS bad_value",
     )
     return summarize(
         keys,
-        ["file_id", "is_utf8"],
+        described,
         "CASE WHEN NOT is_utf8 THEN 'bad_encoding'"
         " WHEN bool_or(bad_field_count) THEN 'bad_field_count'"
         " WHEN bool_or(bad_value) THEN 'bad_value'"
@@ -80,7 +84,20 @@ def verdicts(records: DataFrame) -> DataFrame:
 
 def of_valid_files(records: DataFrame) -> DataFrame:
     """The rows of :func:`parse_records` whose file has no fault."""
-    return records.join(verdicts(records).where(f"verdict = '{VALID}'"), "file_id", "semi")
+    return records.join(_valid_files(records), "file_id", "semi")
+
+
+def of_latest_revisions(rows: DataFrame, files: DataFrame) -> DataFrame:
+    """The ``rows`` of those ``files`` that were sent last under their name in their delivery."""
+    latest = summarize(files, ["delivery_id", "file_name"], "max(file_id) AS file_id")
+    return rows.join(latest, "file_id", "semi")
+
+
+def consolidate(records: DataFrame) -> DataFrame:
+    """Per report key, the sums over the latest valid revision of every file, and ``file_count``."""
+    kept = of_latest_revisions(records.where("field_count IS NOT NULL"), _valid_files(records))
+    sums = (f"CAST(sum({name}) AS {FIGURE_TOTAL}) AS {name}" for name in FIGURES)
+    return summarize(kept, REPORT.key, "count(*) AS file_count", *sums)
 
 
 def broken_identities(valid: DataFrame) -> DataFrame:
@@ -98,10 +115,10 @@ def revision_changes(records: DataFrame) -> DataFrame:
 
     ``records`` come from :func:`parse_records`, with each file's ``delivery_id`` and ``file_name``.
     """
-    files = of_valid_files(records).select("file_id", "delivery_id", "file_name").distinct()
     previous = "lag(file_id) OVER (PARTITION BY delivery_id, file_name ORDER BY file_id)"
     sides = (
-        files.selectExpr("file_id AS newer", f"{previous} AS older")
+        _valid_files(records)
+        .selectExpr("file_id AS newer", f"{previous} AS older")
         .where("older IS NOT NULL")
         .selectExpr("*", "explode(array(newer, older)) AS file_id")
     )
@@ -130,10 +147,14 @@ def revision_changes(records: DataFrame) -> DataFrame:
     )
 
 
+def _valid_files(records: DataFrame) -> DataFrame:
+    return verdicts(records, "delivery_id", "file_name").where(f"verdict = '{VALID}'")
+
+
 def _value(field: Field, position: int) -> str:
     delivered = f"get(delivered, {position})"
     if field.type == "date":
         return fields.iso_date(delivered)
     if field.type == "string":
-        return f"if({delivered} != '' AND length({delivered}) <= {field.max_length}, {delivered}, NULL)"
+        return f"if(length({delivered}) > {field.max_length}, NULL, nullif({delivered}, ''))"
     return fields.number(delivered, field.type)

@@ -36,7 +36,9 @@ def report_lines(accounts: DataFrame, chart: DataFrame, period: Period) -> DataF
     )
     listed = current_chart(chart, "chapter").attach(versions).where("chapter IS NOT NULL")
     return summarize(
-        listed.repartition("account_rk"), [*_LINE_KEY, "chapter"], "min(counted_from) AS counted_from"
+        listed.repartition("account_rk"),
+        [*_LINE_KEY, "chapter"],
+        "min(counted_from) AS counted_from",
     )
 
 

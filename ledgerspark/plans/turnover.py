@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from ledgerspark.functions import money
 from ledgerspark.operators.frames import summarize, union_all
 from ledgerspark.plans.valuation import Valuation
-from ledgerspark.schema import MONEY
 
 
 def leg_amounts(postings: DataFrame) -> DataFrame:
@@ -23,7 +24,7 @@ def leg_amounts(postings: DataFrame) -> DataFrame:
     )
 
 
-def leg_sums(postings: DataFrame) -> DataFrame:
+def leg_sums(postings: DataFrame, add_up: Callable[[str], str] = money.sum_in_cents) -> DataFrame:
     """Per ``on_date`` and ``account_rk``, the sums of the credit and of the debit legs.
 
     Null amounts count 0. ``null_sum`` marks a day whose legs are all on one side and all null.
@@ -33,8 +34,8 @@ def leg_sums(postings: DataFrame) -> DataFrame:
     return summarize(
         leg_amounts(postings),
         ["on_date", "account_rk"],
-        f"{money.total('credit_amount')} AS credit_amount",
-        f"{money.total('debet_amount')} AS debet_amount",
+        f"{add_up('credit_amount')} AS credit_amount",
+        f"{add_up('debet_amount')} AS debet_amount",
         "count(*) AS leg_count",
         "min(is_debit) = max(is_debit)"
         " AND count(coalesce(credit_amount, debet_amount)) = 0 AS null_sum",
@@ -45,13 +46,17 @@ def value_sums(sums: DataFrame, valuation: Valuation) -> DataFrame:
     """Keep the day sums of accounts in force, and convert each at its day's rate.
 
     The result has the columns of the turnover mart, those of the account's span and the rate.
+    Computing it fails if the sum of such an account has overflowed.
     """
     amounts = ("credit_amount", "debet_amount")
-    valued = valuation.with_rate(valuation.with_account(sums, skewed=False))
-    return valued.selectExpr(
+    overflow = "raise_error(concat('turnover of account ', account_rk, ' overflows on ', on_date))"
+    in_force = valuation.with_account(sums, skewed=False).selectExpr(
         f"* EXCEPT ({', '.join(amounts)})",
-        *(f"CAST({name} AS {MONEY}) AS {name}" for name in amounts),
-        *(f"{money.in_roubles(f'CAST({name} AS {MONEY})')} AS {name}_rub" for name in amounts),
+        *(f"coalesce({name}, {overflow}) AS {name}" for name in amounts),
+    )
+    return valuation.with_rate(in_force).selectExpr(
+        "*",
+        *(f"{money.in_roubles(name, 'quoted_rate')} AS {name}_rub" for name in amounts),
         "bit_get(contested_days, day(on_date)) = 1 AS several_versions",
     )
 

@@ -18,6 +18,8 @@ from ledgerspark.schema import LEG_VALUE, RATE
 
 CREDIT, DEBIT = "credit", "debit"
 
+_APPLIED_RATE = f"coalesce(quoted_rate, CAST(1 AS {RATE})) AS rate"
+
 
 def account_spans(accounts: DataFrame, months: Sequence[Period]) -> DataFrame:
     """Each account's attributes over the spans of days on which they hold.
@@ -73,7 +75,8 @@ class Valuation:
         )
         months = sorted(Period.month_of(start) for (start,) in found)
         return cls(
-            _account_lookup(accounts, version_count, months), _rate_lookup(rates, rate_count, months)
+            _account_lookup(accounts, version_count, months),
+            _rate_lookup(rates, rate_count, months),
         )
 
     @classmethod
@@ -82,7 +85,8 @@ class Valuation:
         version_count, rate_count = in_parallel(accounts.sparkSession, accounts.count, rates.count)
         months = by_month(days)
         return cls(
-            _account_lookup(accounts, version_count, months), _rate_lookup(rates, rate_count, months)
+            _account_lookup(accounts, version_count, months),
+            _rate_lookup(rates, rate_count, months),
         )
 
     def with_account(
@@ -103,9 +107,8 @@ class Valuation:
         )
 
     def with_rate(self, facts: DataFrame) -> DataFrame:
-        """Add the ``rate`` of ``currency_rk`` on ``on_date``, which is 1 where none is quoted."""
-        quoted = self.rates.attach(facts, "left")
-        return quoted.selectExpr("*", f"coalesce(quoted_rate, CAST(1 AS {RATE})) AS rate")
+        """Add the ``rate_start`` and ``quoted_rate`` of ``currency_rk`` on ``on_date``, if any."""
+        return self.rates.attach(facts, "left")
 
 
 def _account_lookup(accounts: DataFrame, version_count: int, months: Sequence[Period]) -> Lookup:
@@ -143,8 +146,8 @@ def valued_legs(postings: DataFrame, valuation: Valuation) -> DataFrame:
         "ledger_account",
         "currency_rk",
         "amount",
-        "rate",
-        f"{money.in_roubles('amount', data_type=LEG_VALUE)} AS amount_rub",
+        _APPLIED_RATE,
+        f"{money.in_roubles('amount', 'quoted_rate', LEG_VALUE)} AS amount_rub",
     )
 
 
@@ -158,7 +161,7 @@ def valued_postings(postings: DataFrame, valuation: Valuation) -> DataFrame:
         keys = ("oper_date AS on_date", f"{side}_account_rk AS account_rk")
         keyed = valued.selectExpr("*", *keys)
         known = valuation.with_account(keyed, "left", keys_like=postings.selectExpr(*keys))
-        value = money.in_roubles(f"{side}_amount", data_type=LEG_VALUE)
+        value = money.in_roubles(f"{side}_amount", "quoted_rate", LEG_VALUE)
         valued = valuation.with_rate(known).selectExpr(
             *valued.columns,
             f"ledger_account AS {side}_ledger",
@@ -177,7 +180,7 @@ def daily_rates(accounts: DataFrame, rates: DataFrame, period: Period) -> DataFr
             "currency_rk",
             "on_date",
             "rate_start",
-            f"coalesce(quoted_rate, CAST(1 AS {RATE})) AS rate",
+            _APPLIED_RATE,
             "quoted_rate IS NULL AS defaulted",
         )
     )

@@ -89,7 +89,8 @@ negative AS (
     FROM balances WHERE {IN_QUARTER} AND balance_out < 0
 )
 SELECT account_rk, min(on_date) AS first_day, max(on_date) AS last_day, count(*) AS day_count,
-       min(balance_out) AS lowest_balance, first(on_date ORDER BY balance_out, on_date) AS lowest_day
+       min(balance_out) AS lowest_balance,
+       first(on_date ORDER BY balance_out, on_date) AS lowest_day
 FROM negative GROUP BY account_rk, spell
 """
 

@@ -34,6 +34,12 @@ def rate_fallback_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     return posting_audit.rate_fallbacks(all_turnover(books), books.rates)
 
 
+def rate_spike_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The turnover that was converted at a rate far out of line with its neighbours."""
+    books = Books(spark, data_dir)
+    return posting_audit.rate_spikes(all_turnover(books), books.rates)
+
+
 def reversal_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The postings undone within five days, which inflate the turnover of both their accounts."""
     return posting_audit.reversals(Books(spark, data_dir).postings)

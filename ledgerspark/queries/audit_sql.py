@@ -51,6 +51,27 @@ SELECT *, (SELECT arg_max(reduced_cource, data_actual_date) FROM rates AS r
 FROM exposed AS e
 """
 
+RATE_SPIKES = f"""
+{WITH_TURNOVER},
+quotes AS (
+    SELECT currency_rk, data_actual_date AS rate_start,
+           lag(reduced_cource) OVER history AS previous_rate,
+           lead(reduced_cource) OVER history AS next_rate
+    FROM rates WHERE reduced_cource > 0
+    WINDOW history AS (PARTITION BY currency_rk ORDER BY data_actual_date)
+)
+SELECT on_date, currency_rk, rate, previous_rate, count(*) AS account_count,
+       sum(debet_amount_rub) + sum(credit_amount_rub) AS turnover_rub,
+       turnover_rub - sum(round(debet_amount::DECIMAL(20,2) * previous_rate, 2))
+           - sum(round(credit_amount::DECIMAL(20,2) * previous_rate, 2)) AS overstated_rub
+FROM turnover
+JOIN account_days USING (on_date, account_rk)
+JOIN quotes USING (currency_rk, rate_start)
+WHERE (rate >= 3 * previous_rate AND rate >= 3 * next_rate)
+   OR (3 * rate <= previous_rate AND 3 * rate <= next_rate)
+GROUP BY on_date, currency_rk, rate, previous_rate
+"""
+
 REVERSALS = """
 WITH candidates AS (
     SELECT * FROM ft_posting_f
@@ -73,7 +94,8 @@ laid_out AS (
     FROM valued_legs WHERE side = 'debit' AND amount_rub > 0
 ),
 draws AS (
-    SELECT n::INT AS draw_no, ((2 * n - 1) * (SELECT max(reach) FROM laid_out) + 1999) // 2000 AS cent
+    SELECT n::INT AS draw_no,
+           ((2 * n - 1) * (SELECT max(reach) FROM laid_out) + 1999) // 2000 AS cent
     FROM generate_series(1, 1000) AS numbers (n)
 )
 SELECT draw_no, on_date AS oper_date, account_rk AS debet_account_rk,
@@ -85,7 +107,8 @@ SNAPSHOT_RECONCILIATION = f"""
 {WITH_MARTS}
 SELECT on_date, account_rk, s.balance_out AS snapshot_balance, b.balance_out AS mart_balance,
        s.balance_out::DECIMAL(38,2) - b.balance_out AS difference,
-       CASE WHEN b.balance_out IS NULL THEN 'no_mart_row' WHEN s.balance_out IS NULL THEN 'no_amount'
+       CASE WHEN b.balance_out IS NULL THEN 'no_mart_row'
+            WHEN s.balance_out IS NULL THEN 'no_amount'
             WHEN difference = 0 THEN 'equal' ELSE 'different' END AS status
 FROM snapshots AS s LEFT JOIN balances AS b USING (on_date, account_rk) WHERE {IN_QUARTER}
 """
@@ -100,7 +123,8 @@ WITH reached AS (
     GROUP BY ALL
 )
 SELECT account_rk, data_actual_date,
-       CASE WHEN ends < data_actual_date THEN 'inverted' WHEN data_actual_date <= reach THEN 'overlap'
+       CASE WHEN ends < data_actual_date THEN 'inverted'
+            WHEN data_actual_date <= reach THEN 'overlap'
             WHEN data_actual_date > reach + 1 THEN 'gap' END AS issue,
        CASE issue WHEN 'overlap' THEN least(ends, reach) - data_actual_date + 1
             WHEN 'gap' THEN data_actual_date - reach - 1 END AS day_count
@@ -135,7 +159,9 @@ WITH cuts AS (
     UNION
     SELECT account_rk, data_actual_end_date + 1 FROM md_account_d
 ),
-stretches AS (SELECT *, lead(cut) OVER (PARTITION BY account_rk ORDER BY cut) AS next_cut FROM cuts),
+stretches AS (
+    SELECT *, lead(cut) OVER (PARTITION BY account_rk ORDER BY cut) AS next_cut FROM cuts
+),
 decided AS (
     SELECT s.*, a.account_number, a.char_type, a.currency_rk, a.currency_code
     FROM stretches AS s

@@ -2,18 +2,13 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerspark.jobs import reports
+from ledgerspark.jobs import loading, reports
 from ledgerspark.plans import inbox, report_files
-from ledgerspark.runtime import materialize_measured
 from ledgerspark.schema import REPORT_COPY
 from ledgerspark.sources.books import Books
 
-logger = logging.getLogger(__name__)
-
 
 def detect_file_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The encoding of every received file, and how much Cyrillic text depends on it."""
@@ -27,11 +22,9 @@ def refused_extract_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_extract_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all extract files in declared column order. Refused files are reported."""
-    files = inbox.extract_files(Books(spark, data_dir).inbox)
-    refused, count = materialize_measured(inbox.refused_files(files), "refused-files", "count(*)")
-    if count:
-        folder = refused.inputFiles()[0].rpartition("/")[0]
-        logger.warning("%d extract files lack columns; each is listed in %s", count, folder)
+    books = Books(spark, data_dir)
+    files = inbox.extract_files(books.inbox)
+    loading.keep_refused_files(books.working_copy(), inbox.refused_files(files))
     return inbox.extract_records(files)
 
 
@@ -60,6 +53,11 @@ def f101_revision_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_files.revision_changes(_report_records(spark, data_dir))
 
 
+def consolidated_branch_f101(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The branches' trial balances added up, each report in its latest valid revision."""
+    return report_files.consolidate(_report_records(spark, data_dir))
+
+
 def import_f101(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report's copy after every report file has been offered to it, in the order sent."""
     books = Books(spark, data_dir)

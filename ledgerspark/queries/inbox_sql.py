@@ -89,3 +89,12 @@ FULL JOIN (SELECT * FROM revisions JOIN cells ON source_id = file_id) AS n
     USING (file_id, previous_file_id, to_date, ledger_account, characteristic, column_name)
 WHERE o.figure IS DISTINCT FROM n.figure
 """
+
+CONSOLIDATED_REPORT = f"""
+{WITH_REPORT_FILES}
+SELECT to_date, ledger_account, characteristic, count(*) AS file_count,
+       {", ".join(f"sum({name}) AS {name}" for name in FIGURES)}
+FROM valid
+WHERE file_id IN (SELECT max(file_id) FROM valid_files GROUP BY delivery_id, file_name)
+GROUP BY ALL
+"""

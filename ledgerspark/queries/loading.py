@@ -35,7 +35,7 @@ def create_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
         return rows.selectExpr(
             f"'{table.layer}' AS schema_name",
             f"'{table.name}' AS table_name",
-            f"{len(rows.columns)} AS column_count",
+            f"{len(warehouse.stored_columns(table))} AS column_count",
             "count(*) AS row_count",
         )
 
@@ -49,7 +49,7 @@ def check_stored_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the whole delivery as it is, then with invalid records set aside, and tell the outcomes."""
+    """The outcomes of loading the whole delivery: as it is, then with invalid records set aside."""
     books = Books(spark, data_dir)
     warehouse, folder = books.working_copy(), books.delivery()
     attempts = []

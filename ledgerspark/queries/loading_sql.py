@@ -58,7 +58,8 @@ _BREACHES = [
     ),
 ]
 CONSTRAINT_BREACHES = _UNION.join(
-    f"SELECT '{table.name}' AS table_name, '{rule}' AS rule, {count} AS breach_count FROM {table.name}"
+    f"SELECT '{table.name}' AS table_name, '{rule}' AS rule, {count} AS breach_count"
+    f" FROM {table.name}"
     for table, rule, count in _BREACHES
 )
 
@@ -132,7 +133,8 @@ compared AS (
                if(n.account_number != s.account_number, 'account_number', NULL),
                if(n.char_type != s.char_type, 'char_type', NULL),
                if(n.currency_rk != s.currency_rk, 'currency_rk', NULL),
-               if(n.currency_code != s.currency_code, 'currency_code', NULL)), '') AS changed_columns
+               if(n.currency_code != s.currency_code, 'currency_code', NULL)
+           ), '') AS changed_columns
     FROM latest AS n LEFT JOIN md_account_d AS s USING (data_actual_date, account_rk)
 )
 SELECT data_actual_date, account_rk, line_no,

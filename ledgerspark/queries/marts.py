@@ -58,7 +58,7 @@ def backfill_marts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def restate_marts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reload the postings, recompute the January days affected, and list the balances that moved."""
+    """Reload the postings, recompute the January days affected, and list the balances moved."""
     books = Books(spark, data_dir)
     warehouse, folder = in_parallel(
         spark, lambda: filled_warehouse(books, JANUARY), lambda: books.delivery([POSTING_EXTRACT])

@@ -52,7 +52,9 @@ SELECT *, true FROM second_seeding ANTI JOIN first_seeding USING (account_rk)
 """
 
 DAILY_RATES = f"""
-WITH known AS (SELECT currency_rk FROM md_exchange_rate_d UNION SELECT currency_rk FROM md_account_d),
+WITH known AS (
+    SELECT currency_rk FROM md_exchange_rate_d UNION SELECT currency_rk FROM md_account_d
+),
 wanted AS (SELECT * FROM known, {days("2017-12-31", "2018-03-31")})
 SELECT w.currency_rk, w.on_date, r.data_actual_date AS rate_start,
        coalesce(r.reduced_cource, 1)::DECIMAL(18,8) AS rate, r.reduced_cource IS NULL AS defaulted

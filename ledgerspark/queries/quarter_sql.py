@@ -79,12 +79,12 @@ def problem(field: Field, extract: Extract) -> str:
 
 
 def judged(extract: Extract) -> str:
-    """``<table>_judged``: every delivered record, raw and typed, with its ``copies`` and ``fate``."""
+    """``<table>_judged``: each delivered record, raw and typed, with ``copies`` and ``fate``."""
     name, columns = extract.name, extract.columns
     if extract in STAGING_TABLES:
         source = f"SELECT line_no, [{', '.join(columns)}] AS f FROM {STAGING_TABLES[extract].name}"
     else:
-        source = f"SELECT line_no, field_values AS f FROM lookup_extract WHERE table_name = '{name}'"
+        source = f"SELECT *, field_values AS f FROM lookup_extract WHERE table_name = '{name}'"
     raw = ", ".join(f"f[{at}] AS raw_{column}" for at, column in enumerate(columns, start=1))
     problems = ", ".join(problem(field, extract) for field in extract.fields)
     return f"""
@@ -223,7 +223,8 @@ def balances(prefix: str = "") -> str:
            (if(c.has_row, c.balance_out, 0) + if(d.char_type = {ACTIVE}, 1, -1)
                * coalesce(t.debet_amount::DECIMAL(20,2) - t.credit_amount, 0))::DECIMAL(18,2),
            (if(c.has_row, c.balance_out_rub, 0) + if(d.char_type = {ACTIVE}, 1, -1)
-               * coalesce(t.debet_amount_rub::DECIMAL(20,2) - t.credit_amount_rub, 0))::DECIMAL(18,2)
+               * coalesce(t.debet_amount_rub::DECIMAL(20,2) - t.credit_amount_rub, 0)
+           )::DECIMAL(18,2)
     FROM {prefix}carried AS c
     LEFT JOIN open_days AS d ON d.account_rk = c.account_rk AND d.on_date = c.on_date + 1
     LEFT JOIN {prefix}turnover AS t ON t.account_rk = c.account_rk AND t.on_date = c.on_date + 1

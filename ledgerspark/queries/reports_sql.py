@@ -74,7 +74,8 @@ _WRITTEN_FIELDS = ", ".join(
         "from_date",
         "to_date",
         *(
-            f"""if(regexp_matches({name}, '[,"\\r\\n]'), '"' || replace({name}, '"', '""') || '"', {name})"""
+            f"""if(regexp_matches({name}, '[,"\\r\\n]'),
+                '"' || replace({name}, '"', '""') || '"', {name})"""
             for name in ("chapter", "ledger_account", "characteristic")
         ),
         *(f"regexp_replace({name}::VARCHAR, '0{{1,7}}$', '')" for name in FIGURES),
@@ -103,7 +104,8 @@ placed AS (
     FROM report AS r JOIN latest_chart AS c USING (ledger_account)
 )
 SELECT CASE grouping(chapter, section, account_group)
-           WHEN 0 THEN 'group' WHEN 1 THEN 'section' WHEN 3 THEN 'chapter' ELSE 'total' END AS level,
+           WHEN 0 THEN 'group' WHEN 1 THEN 'section' WHEN 3 THEN 'chapter' ELSE 'total'
+       END AS level,
        if(chapter IS NULL, '*', concat_ws('/', chapter, section, account_group)) AS node,
        characteristic, count(*) AS report_rows,
        {", ".join(f"sum({measure}_total) AS {measure}" for measure in MEASURES)}

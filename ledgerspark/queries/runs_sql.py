@@ -19,7 +19,8 @@ FROM computed AS c
 """
 
 RUN_SUMMARY = """
-SELECT make_timestamp(epoch_us(started_at))::DATE AS run_day, dag_id, task_id, count(*) AS run_count,
+SELECT make_timestamp(epoch_us(started_at))::DATE AS run_day, dag_id, task_id,
+       count(*) AS run_count,
        count(*) FILTER (lower(status) = 'success') AS succeeded,
        count(*) FILTER (lower(status) = 'failed') AS failed,
        run_count - succeeded - failed AS unfinished,

@@ -30,7 +30,11 @@ STAGING_TABLES = {
 STAGED_LOOKUPS = Table(
     "in",
     "lookup_extract",
-    (_LINE_NO, Field("table_name", "string", required=True), Field("field_values", "array<string>")),
+    (
+        _LINE_NO,
+        Field("table_name", "string", required=True),
+        Field("field_values", "array<string>"),
+    ),
 )
 INBOX = Table(
     "in",

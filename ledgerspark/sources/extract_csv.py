@@ -30,7 +30,7 @@ class Dialect(NamedTuple):
 
 
 def detect_dialect(spark: SparkSession, path: str) -> Dialect | None:
-    """Find an extract's dialect in one parallel pass over its lines; ``None`` if it has no lines."""
+    """Find an extract's dialect in one parallel pass over its lines; ``None`` if it has none."""
     lines = spark.read.text(path)
     open_quote = """contains(value, '"') AND regexp_count(value, '"') % 2 = 1"""
     encoding, has_breaks = lines.selectExpr(

@@ -11,6 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerspark.errors import LedgerError
 from ledgerspark.functions.literals import literals
 from ledgerspark.operators.constraints import breaches_as_errors, conform, enforce, forbid
 from ledgerspark.operators.frames import no_rows
@@ -45,10 +46,21 @@ class Warehouse:
         self._first_write = threading.Lock()
 
     def create(self, *tables: Table) -> None:
-        """Create, empty, those of ``tables`` that do not exist."""
+        """Create, empty, those of ``tables`` that do not exist. The others must be as declared."""
         for table in tables:
-            if table not in self._origins and self.generation(table) is None:
+            stored = self.stored_columns(table)
+            if stored is None and table not in self._origins:
                 self._publish(table, self._next_path(table))
+            elif stored not in (None, {field.name: field.type for field in table.fields}):
+                raise LedgerError(f"{table} exists with other columns: {stored}")
+
+    def stored_columns(self, table: Table) -> dict[str, str] | None:
+        """The names and types of the columns with which the table was last published."""
+        number = self.generation(table)
+        if number is None:
+            return None
+        declaration = self.files.read_text(f"{self._path(table, number)}/{_DECLARATION}")
+        return {field["name"]: field["type"] for field in json.loads(declaration)["fields"]}
 
     def generation(self, table: Table) -> int | None:
         """The number of the table's latest published generation, if it has one."""
@@ -91,17 +103,14 @@ class Warehouse:
         """One row per job run: the history that was moved in, and all runs logged since."""
         return self.read(RUNS).unionByName(self.log.read())
 
-    def replace(self, table: Table, rows: DataFrame, check_key: bool = True) -> int:
-        """Replace the whole table by ``rows``, which may derive from it. Returns their number.
-
-        Rows that are unique by construction can do without ``check_key``, which may shuffle them.
-        """
-        return self.adopt(table, enforce(rows, table, check_key))
+    def replace(self, table: Table, rows: DataFrame) -> int:
+        """Replace the whole table by ``rows``, which may derive from it. Returns their number."""
+        return self.adopt(table, enforce(rows, table))
 
     def adopt(self, table: Table, rows: DataFrame) -> int:
-        """Like :meth:`replace` for rows in the table's layout, taken as they are, unchecked."""
+        """Like :meth:`replace`, for rows that are already checked or are wanted as they are."""
         path = self._next_path(table)
-        written = self._write(table, rows, path, "errorifexists", "count(*)")
+        written = self._write(table, conform(rows, table), path, "errorifexists", "count(*)")
         self._publish(table, path)
         return written
 

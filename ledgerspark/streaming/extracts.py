@@ -57,7 +57,8 @@ def follow_posting_records(
 
     def merge(batch: Batch) -> None:
         with cached(cleaning.parse(batch.rows, POSTING_EXTRACT)) as parsed:
-            invalid = cleaning.refusals(parsed.where(f"NOT {undated} AND {faulty}"), POSTING_EXTRACT)
+            dated = parsed.where(f"NOT {undated}")
+            invalid = cleaning.refusals(dated.where(faulty), POSTING_EXTRACT)
             valid = parsed.where(f"NOT {faulty}").selectExpr("*", "false AS withdrawn")
             merged = summarize(
                 union_all([batch.touched(RECEIVED_POSTINGS, valid), valid]),
@@ -93,7 +94,8 @@ def follow_account_records(
     def merge(batch: Batch) -> None:
         with cached(cleaning.parse(batch.rows, ACCOUNT_EXTRACT)) as parsed:
             invalid = cleaning.refusals(parsed.where(faulty), ACCOUNT_EXTRACT)
-            valid = parsed.where(f"NOT {faulty}").selectExpr(*ACCOUNTS.columns, "line_no", _START_YEAR)
+            sound = parsed.where(f"NOT {faulty}")
+            valid = sound.selectExpr(*ACCOUNTS.columns, "line_no", _START_YEAR)
             if batch.id == 0:
                 stored = warehouse.read(ACCOUNTS).selectExpr("*", _START_YEAR)
             else:

@@ -74,19 +74,18 @@ def _add_turnover(batch: Batch) -> DataFrame:
         lambda: Valuation.for_days(days, warehouse.read(ACCOUNTS), warehouse.read(RATES)),
     )
     before = stored.selectExpr("*", *(f"{name} AS old_{name}" for name in TURNOVER_AMOUNTS))
-    added_up = ["credit_amount", "debet_amount", *(f"old_{name}" for name in TURNOVER_AMOUNTS)]
     sums = summarize(
         union_all([before, leg_amounts(batch.rows)]),
         TURNOVER.key,
-        *(f"{money.total(name)} AS {name}" for name in added_up),
-    )
-    valued = value_sums(sums, valuation).selectExpr(
-        *TURNOVER.columns, *(f"{name} - old_{name} AS added_{name}" for name in TURNOVER_AMOUNTS)
+        *(f"{money.sum_in_cents(name)} AS {name}" for name in ("credit_amount", "debet_amount")),
+        *(f"coalesce(max(old_{name}), 0) AS old_{name}" for name in TURNOVER_AMOUNTS),
     )
+    old_amounts = (f"old_{name}" for name in TURNOVER_AMOUNTS)
+    valued = value_sums(sums, valuation).selectExpr(*TURNOVER.columns, *old_amounts)
     return (
         batch.stage(TURNOVER, valued)
-        .where(" OR ".join(f"added_{name} != 0" for name in TURNOVER_AMOUNTS))
-        .selectExpr(*TURNOVER.key, *(f"added_{name} AS {name}" for name in TURNOVER_AMOUNTS))
+        .where(" OR ".join(f"{name} != old_{name}" for name in TURNOVER_AMOUNTS))
+        .selectExpr(*TURNOVER.key, *(f"{n} - old_{n} AS {n}" for n in TURNOVER_AMOUNTS))
     )
 
 

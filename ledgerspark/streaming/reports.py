@@ -48,14 +48,14 @@ def follow_report_files(
     def merge(batch: Batch) -> None:
         with cached(report_files.parse_records(batch.rows)) as records:
             stored = batch.touched(BRANCH_REPORTS, records)
-            verdicts = report_files.verdicts(records)
-            valid = records.join(verdicts.where(f"verdict = '{VALID}'"), "file_id", "semi")
-            offered = stored.union(valid.selectExpr(*BRANCH_REPORTS.columns))
-            latest = summarize(offered, ["delivery_id", "file_name"], "max(file_id) AS file_id")
+            valid = report_files.of_valid_files(records).selectExpr(*BRANCH_REPORTS.columns)
+            offered = stored.union(valid)
+            kept = report_files.of_latest_revisions(offered, files=offered)
+            faulty = report_files.verdicts(records).where(f"verdict != '{VALID}'")
             in_parallel(
                 warehouse.spark,
-                lambda: batch.stage(BRANCH_REPORTS, offered.join(latest, "file_id", "semi")),
-                lambda: batch.refuse(REFUSED_REPORTS, verdicts.where(f"verdict != '{VALID}'")),
+                lambda: batch.stage(BRANCH_REPORTS, kept),
+                lambda: batch.refuse(REFUSED_REPORTS, faulty),
             )
 
     return runner.start(warehouse, "report_files", files, [BRANCH_REPORTS], merge, trigger)

@@ -20,9 +20,12 @@ ACCOUNTS = [-(2**63), -3, 0, *range(1, 25), 2**63 - 1]
 UNKNOWN_ACCOUNTS = [900, 901, 902]
 LEDGERS = ["10101", "10102", "20202", "30303", "404", "00404", " 1010", "99999"]
 SIDES = [ACTIVE, PASSIVE] * 4 + ["A", ACTIVE.lower(), ",", '"', "\n", "\N{BANKNOTE WITH EURO SIGN}"]
+CURRENCY_CODES = ["810", "643", "840", "84"]
+STATUSES = ["success", "SUCCESS", "SucCess"] * 3 + ["Failed", "success\n", "running", None]
 
 JUNK = [
-    *(None, "", "NA", "null", "#N/A N/A", " NA", " ", "\t7", "7\n", "1e3", "1,5", ".5", "5.", "--1"),
+    *(None, "", "NA", "null", "#N/A N/A", " NA", " "),
+    *("\t7", "7\n", "1e3", "1,5", ".5", "5.", "--1"),
     *('a;"b"', '"', '""', "x\r\ny", "x\ry", "\\", '\\"', "\0", "٣", "\ufeff1", "ж" * 200, "9" * 25),
 ]
 ODD_NUMBERS = ["-0", "+0.000", "0", "007", " 7 ", "7.0", "6.5", "-6.5", "7.004", "7.005", "-7.005"]
@@ -50,12 +53,12 @@ def generate(seed: int) -> dict[str, list]:
         ],
         "md_account_d": [
             (start, end or date.max, account, random.choice(LEDGERS) + random.choice(["", "77"]))
-            + (random.choice(SIDES), random.randint(1, 4), random.choice(["810", "643", "840", "84"]))
+            + (random.choice(SIDES), random.randint(1, 4), random.choice(CURRENCY_CODES))
             for account in ACCOUNTS
             for start, end in _intervals(random, 40 if account == BUSY_ACCOUNT else 4)
         ],
         "md_currency_d": [
-            (currency, start, end, random.choice(["810", "840", None]), random.choice(["USD", None]))
+            (currency, start, end, *map(random.choice, (["810", "840", None], ["USD", None])))
             for currency in (1, 2, 3)
             for start, end in _intervals(random, 3)
         ],
@@ -68,14 +71,14 @@ def generate(seed: int) -> dict[str, list]:
             chart_row(10101, "A", section_number=1, ledger1_account=101, characteristic=ACTIVE),
             chart_row(10101, "B", 20, ledger_account_name="later", is_loan=1, pair_account="10102"),
             chart_row(10102, ",", end_date=jan(3), ledger_account_name="expired"),
-            chart_row(20202, "A", section_number=2, characteristic=PASSIVE, ledger_account_name="x"),
+            chart_row(20202, section_number=2, characteristic=PASSIVE, ledger_account_name="x"),
             chart_row(20202, None, -50),
             chart_row(30303, "A", section_number=1, ledger1_account=303),
             chart_row(404, "A", ledger_account_name="short"),
             chart_row(1010177, "A"),
         ],
         **{
-            table.name: [(3 * at - 50, *fields) for at, fields in enumerate(_records(random, e, 300))]
+            table.name: [(3 * at - 50, *row) for at, row in enumerate(_records(random, e, 300))]
             for e, table in STAGING_TABLES.items()
         },
         "lookup_extract": [(at, *row) for at, row in enumerate(lookups)],
@@ -130,7 +133,8 @@ def _field(random: Random, field: Field, extract: Extract) -> str | None:
         return random.choice(ODD_CODES)
     if field.type == "string":
         known = {"account_number": LEDGERS, "char_type": SIDES, "currency_code": ["810", "036"]}
-        return random.choice(known.get(field.name, ["я" * field.max_length, '"; '[: field.max_length]]))
+        longest = ["я" * field.max_length, '"; '[: field.max_length]]
+        return random.choice(known.get(field.name, longest))
     if field.name == "ledger_account":
         return random.choice(LEDGERS)
     odd = ODD_NUMBERS[:-1] if field.type == schema.RATE else ODD_NUMBERS
@@ -205,15 +209,17 @@ def _inbox(random: Random) -> list[tuple]:
 
 def _run(random: Random, run_id: int) -> tuple:
     day = random.randint(0, 25)
-    started = datetime(2018, 1, 1, tzinfo=timezone.utc) + timedelta(hours=8 * day + random.randint(0, 9))
+    hours = 8 * day + random.randint(0, 9)
+    started = datetime(2018, 1, 1, tzinfo=timezone.utc) + timedelta(hours=hours)
     finished = started + timedelta(microseconds=random.choice([-1, 0, 0, 10**6 + 1]))
+    note = f"on_date={jan(day)}"
     return (
         run_id,
         random.choice(["fill_dm"] * 9 + ["FILL_DM"]),
         random.choice(["dm_account_turnover", "dm_account_balance", "dm_f101_round"]),
         started,
         random.choice([finished] * 9 + [None]),
-        random.choice(["success", "SUCCESS", "SucCess"] * 3 + ["Failed", "success\n", "running", None]),
+        random.choice(STATUSES),
         random.choice([None, 0, 12]),
-        random.choice([f"on_date={jan(day)}"] * 9 + [f"on_date={jan(day)} ", "on_date=2018-1-1", None]),
+        random.choice([note] * 9 + [f"{note} ", "on_date=2018-1-1", None]),
     )

@@ -125,7 +125,8 @@ def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:
 
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """Compare rows in any order: exactly, except for floating-point values."""
-    actual, expected = ([tuple(map(_comparable, row)) for row in side] for side in (actual, expected))
+    actual = [tuple(map(_comparable, row)) for row in actual]
+    expected = [tuple(map(_comparable, row)) for row in expected]
     if any(isinstance(value, float) for row in expected for value in row):
         for found, wanted in zip(sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)):
             close = tuple(pytest.approx(v, rel=1e-9) if isinstance(v, float) else v for v in wanted)

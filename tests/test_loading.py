@@ -93,7 +93,9 @@ def test_hand_kept_columns_survive_and_names_arrive_intact(warehouse, deliver):
     ]
 
 
-@pytest.mark.parametrize("lines", [[], [POSTING_HEADER], ["short;header"], [POSTING_HEADER, "x;1;2;3;3"]])
+@pytest.mark.parametrize(
+    "lines", [[], [POSTING_HEADER], ["short;header"], [POSTING_HEADER, "x;1;2;3;3"]]
+)
 def test_an_extract_without_good_records_leaves_its_table_alone(warehouse, deliver, lines):
     fill(warehouse, postings=[posting(1, 1, 2, 5)])
     assert set(load_extracts(warehouse, deliver(POSTINGS, *lines)).values()) == {0}
@@ -115,7 +117,8 @@ def test_invalid_records_fail_the_load_unless_they_are_set_aside(warehouse, deli
     with pytest.raises(RefusedFileError, match="2 in ft_balance_f.csv"):
         load_extracts(warehouse, folder)
     assert warehouse.read(SNAPSHOTS).isEmpty()
-    refused = warehouse.read(refused_table(schema.SNAPSHOT_EXTRACT)).join(warehouse.runs(), "run_id")
+    kept = warehouse.read(refused_table(schema.SNAPSHOT_EXTRACT))
+    refused = kept.join(warehouse.runs(), "run_id")
     assert rows_of(refused, "reason", "field_values") == [
         ("account_rk: missing; balance_out: bad_number", ["1.1.2018", None, "1", "1,5"]),
         ("surplus_fields", ["1.1.2018", "3", "1", "1.00", "a;b"]),

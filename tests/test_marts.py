@@ -35,7 +35,7 @@ def test_turnover_is_converted_at_the_days_rate_and_rounded_once(warehouse):
         warehouse,
         accounts=[version(1, currency=DOLLAR)],
         rates=[rate(1, 31, "1.3"), rate(10, 12, "1.5"), rate(20, 20, None)],
-        postings=[posting(day, 1, UNKNOWN, a) for day, (amounts, _) in cases.items() for a in amounts],
+        postings=[posting(day, 1, UNKNOWN, amount) for day in cases for amount in cases[day][0]],
     )
     marts.fill_turnover(warehouse, [jan(day) for day in cases])
     expected = [(jan(day), Decimal(in_roubles)) for day, (_, in_roubles) in cases.items()]
@@ -62,10 +62,21 @@ def test_doubtful_turnover_is_reported_or_fails_a_strict_run(
     assert rows_of(warehouse.runs(), "status", "rows_loaded") == [("FAILED", None), ("SUCCESS", 1)]
 
 
-def test_overflow_fails_the_day(warehouse):
-    fill(warehouse, accounts=[version(1)], postings=[posting(1, 1, 1, 9 * 10**15)] * 2)
-    with pytest.raises(PySparkException, match="OUT_OF_RANGE"):
+@pytest.mark.parametrize("copies", [2, 21])
+def test_overflow_fails_the_day_of_an_account_in_force(warehouse, copies):
+    huge = [posting(1, 1, 1, 9 * 10**15), posting(2, UNKNOWN, UNKNOWN, 9 * 10**15)]
+    fill(warehouse, accounts=[version(1)], postings=huge * copies)
+    with pytest.raises(PySparkException, match="account 1 overflows on 2018-01-01"):
         marts.fill_turnover(warehouse, [jan(1)])
+    assert marts.fill_turnover(warehouse, [jan(2)]) == {jan(2): 0}
+
+
+def test_the_largest_amounts_are_summed_exactly(warehouse):
+    largest = Decimal("9999999999999999.99")
+    amounts = [largest, largest, -largest, "-0.01"]
+    fill(warehouse, accounts=[version(1)], postings=[posting(1, 1, UNKNOWN, a) for a in amounts])
+    marts.fill_turnover(warehouse, [jan(1)])
+    assert rows_of(warehouse.read(TURNOVER), "debet_amount_rub") == [(largest - Decimal("0.01"),)]
 
 
 def test_seeding_takes_the_accounts_currency_and_never_overwrites(warehouse):
@@ -141,7 +152,8 @@ def test_restating_rewrites_only_what_a_reload_changed(warehouse):
     postings = [posting(day, 1, UNKNOWN, 10) for day in (1, 2, 3)]
     fill(warehouse, accounts=[version(1)], postings=[*postings, (jan(4), UNKNOWN, 1, 5, None)])
     marts.backfill(warehouse, period)
-    untouched = files_of(warehouse, BALANCES, jan(1)), files_of(warehouse, TURNOVER, jan(3))
+    earlier_balances = files_of(warehouse, BALANCES, jan(1))
+    unchanged_turnover = files_of(warehouse, TURNOVER, jan(3))
     previous = warehouse.read(POSTINGS)
     fill(warehouse, postings=[postings[2], postings[0], (jan(4), UNKNOWN, 1, None, 5)])
 
@@ -150,4 +162,5 @@ def test_restating_rewrites_only_what_a_reload_changed(warehouse):
     assert changed == [jan(2), jan(4)]
     assert rows_of(warehouse.read(TURNOVER), "on_date") == [(jan(1),), (jan(3),), (jan(4),)]
     assert rows_of(warehouse.read(BALANCES), "balance_out") == [(10,), (10,), (20,), (25,)]
-    assert (files_of(warehouse, BALANCES, jan(1)), files_of(warehouse, TURNOVER, jan(3))) == untouched
+    assert files_of(warehouse, BALANCES, jan(1)) == earlier_balances
+    assert files_of(warehouse, TURNOVER, jan(3)) == unchanged_turnover

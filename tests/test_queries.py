@@ -66,11 +66,13 @@ STATEMENTS = {
     inbox.check_f101_files: inbox_sql.REPORT_VERDICTS,
     inbox.f101_file_identities: inbox_sql.BROKEN_IDENTITIES,
     inbox.f101_revision_diff: inbox_sql.REVISION_CHANGES,
+    inbox.consolidated_branch_f101: inbox_sql.CONSOLIDATED_REPORT,
     inbox.import_f101: inbox_sql.LAST_VALID_REPORT,
     audit.double_entry_check: audit_sql.DOUBLE_ENTRY,
     audit.dropped_legs: audit_sql.DROPPED_LEGS,
     audit.check_turnover_constraints: audit_sql.TURNOVER_BREACHES,
     audit.rate_fallback_exposure: audit_sql.RATE_FALLBACKS,
+    audit.rate_spike_exposure: audit_sql.RATE_SPIKES,
     audit.reversal_matches: audit_sql.REVERSALS,
     audit.monetary_unit_sample: audit_sql.MONETARY_UNIT_SAMPLE,
     audit.snapshot_reconciliation: audit_sql.SNAPSHOT_RECONCILIATION,

@@ -29,7 +29,11 @@ def test_a_changed_account_counts_in_full_in_each_class(warehouse):
     fill(
         warehouse,
         chart=[chart_row()],
-        accounts=[version(1, 1, 19), version(1, 20, 25, currency=DOLLAR), version(2, ledger="55555")],
+        accounts=[
+            version(1, 1, 19),
+            version(1, 20, 25, currency=DOLLAR),
+            version(2, ledger="55555"),
+        ],
         balances=[(jan(0), 1, 1, 100), (jan(15), 1, 1, 130), (jan(0), 2, 1, 1)],
         turnover=[(jan(3), 1, 0, 0, 1, 30), (jan(22), 1, 0, 0, 1, 5)],
     )
@@ -45,7 +49,7 @@ def test_a_changed_account_counts_in_full_in_each_class(warehouse):
 def test_doubtful_chapters_are_reported_or_fail_a_strict_run(warehouse, caplog):
     fill(
         warehouse,
-        chart=[chart_row(), chart_row(chapter="B", start=200), chart_row(20202, None), chart_row(9, None)],
+        chart=[chart_row(), chart_row(10101, "B", 200), chart_row(20202, None), chart_row(9, None)],
         accounts=[version(1), version(2, ledger="20202")],
     )
     with pytest.raises(ConstraintError, match="accounts 10101, 20202$"):
@@ -64,7 +68,11 @@ def test_an_export_is_one_exact_file_that_imports_back(warehouse, tmp_path):
     assert reports.export_report(warehouse, jan(2), str(path)) == 0
     assert path.read_bytes() == f"{HEADER}\n".encode()
     assert reports.export_report(warehouse, jan(31), str(path)) == 3
-    lines = [report_line(side='"\n"'), report_line(figure="1200.0"), report_line("20202", '""""', "-0.5")]
+    lines = [
+        report_line(side='"\n"'),
+        report_line(figure="1200.0"),
+        report_line("20202", '""""', "-0.5"),
+    ]
     assert path.read_bytes() == "\n".join([HEADER, *lines, ""]).encode()
     assert list(path.parent.iterdir()) == [path]
 
@@ -103,7 +111,10 @@ def test_a_faulty_file_is_refused_whole(warehouse, tmp_path, verdict, last_line)
 
 def test_every_file_of_the_inbox_is_logged(spark, warehouse):
     contents = [report_line("1"), report_line("2"), "too,short"]
-    files = [(at, 1, "f101_x.csv", None, f"{HEADER}\n{c}".encode()) for at, c in enumerate(contents)]
+    files = [
+        (file_id, 1, "f101_x.csv", None, f"{HEADER}\n{content}".encode())
+        for file_id, content in enumerate(contents)
+    ]
     assert reports.import_inbox(warehouse, frame(spark, INBOX, files)) == 1
     assert rows_of(warehouse.read(REPORT_COPY)) == [report_row("2")]
     assert rows_of(warehouse.runs(), "note", "status", "rows_loaded") == [

@@ -10,7 +10,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from ledgerspark import Period
-from ledgerspark.schema import ACCOUNT_EXTRACT, BALANCES, POSTING_EXTRACT, POSTINGS, REPORT, TURNOVER
+from ledgerspark.schema import (
+    ACCOUNT_EXTRACT,
+    BALANCES,
+    POSTING_EXTRACT,
+    POSTINGS,
+    REPORT,
+    TURNOVER,
+)
 from ledgerspark.sources.books import INBOX, STAGING_TABLES, as_records
 from ledgerspark.streaming import extracts, marts, reports
 from tests.support import DOLLAR, arrow_table, chart_row, fill, jan, posting, rate, rows_of, version
@@ -77,7 +84,8 @@ def test_a_late_repeat_withdraws_a_posting_for_good(warehouse, arrive):
     def record(line_no: int, amount: str, day: str = "1-1-2018") -> tuple:
         return (line_no, day, "1", "2", amount, "5")
 
-    assert follow(record(1, "10"), record(2, "11"), record(3, "x"), record(4, "1", "never")) == [1, 2]
+    faulty = [record(3, "x"), record(4, "1", day="never")]
+    assert follow(record(1, "10"), record(2, "11"), *faulty) == [1, 2]
     assert follow(record(5, "+10.0"), record(6, "11.001")) == [2, 6]
     assert follow(record(7, "10")) == [2, 6]
     refused = warehouse.read(extracts.REFUSED_POSTINGS)

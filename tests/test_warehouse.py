@@ -55,7 +55,8 @@ def test_a_write_that_stops_before_it_is_published_is_not_seen(spark, warehouse,
         stopped.setattr(warehouse.files, "write_text", lambda path, text: None)
         fill(warehouse, accounts=[version(2)])
     assert rows_of(warehouse.read(ACCOUNTS)) == [version(1)]
-    warehouse.replace(ACCOUNTS, warehouse.read(ACCOUNTS).union(frame(spark, ACCOUNTS, [version(3)])))
+    more = warehouse.read(ACCOUNTS).union(frame(spark, ACCOUNTS, [version(3)]))
+    warehouse.replace(ACCOUNTS, more)
     assert rows_of(warehouse.read(ACCOUNTS)) == [version(1), version(3)]
 
 
@@ -64,7 +65,8 @@ def test_days_are_replaced_even_by_nothing_and_figures_default_to_zero(spark, wa
     keys_only = frame(spark, {"on_date": "date", "account_rk": "int"}, [(jan(1), 7), (jan(1), 8)])
     written = warehouse.replace_days(BALANCES, keys_only, [jan(1), jan(2), jan(4)])
     assert written == {jan(1): 2, jan(2): 0, jan(4): 0}
-    assert rows_of(warehouse.read(BALANCES)) == [(jan(1), 7, 0, 0), (jan(1), 8, 0, 0), (jan(3), 1, 5, 5)]
+    expected = [(jan(1), 7, 0, 0), (jan(1), 8, 0, 0), (jan(3), 1, 5, 5)]
+    assert rows_of(warehouse.read(BALANCES)) == expected
 
 
 def test_a_failed_replacement_keeps_every_day(spark, warehouse):
@@ -107,7 +109,8 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
 def test_a_run_is_logged_before_its_work_and_after_it(warehouse):
     shown = ("status", "rows_loaded", "note")
     with warehouse.log.run(LOAD_TASK, "first") as run:
-        assert rows_of(warehouse.runs(), "finished_at", *shown) == [(None, "STARTED", None, "first")]
+        unfinished = warehouse.runs().where("finished_at IS NULL")
+        assert rows_of(unfinished, *shown) == [("STARTED", None, "first")]
         run.rows_loaded = 3
     with pytest.raises(OSError, match="disk"), warehouse.log.run(LOAD_TASK, "second") as run:
         run.rows_loaded = 4
