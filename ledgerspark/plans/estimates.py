@@ -6,7 +6,6 @@ import math
 
 from pyspark.sql import DataFrame
 
-from ledgerspark.functions.literals import literal
 from ledgerspark.operators.frames import summarize
 from ledgerspark.operators.joins import Lookup
 from ledgerspark.plans.valuation import posting_legs

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerspark.operators.frames import summarize
 from ledgerspark.plans import report_files
 from ledgerspark.plans.report_files import VALID
 from ledgerspark.runtime import cached, in_parallel
