@@ -71,7 +71,7 @@ def load_extracts(
     """Load the extracts of ``folder`` under one log entry. Returns the good records per table.
 
     Postings have no key and are replaced whole; the other tables are upserted. An extract that is
-    absent or has no good record leaves its table alone. All extracts are judged before any table
+    absent or has no good record leaves its table alone. All extracts are assessed before any table
     changes, and an invalid record fails the load unless ``set_aside`` lets the rest go ahead;
     either way it is kept in :func:`refused_table`. ``keep_one`` keeps one copy of a repeated
     record instead of none. Loading again, also after a stop, ends in the same tables.
@@ -79,18 +79,18 @@ def load_extracts(
     spark = warehouse.spark
     with warehouse.log.run(LOAD_TASK, folder) as run, ExitStack() as caches:
 
-        def judge(extract: Extract) -> _Batch | None:
+        def assess(extract: Extract) -> _Batch | None:
             records = read_extract(spark, f"{folder}/{extract.file_name}", extract)
             if records is None:
                 logger.warning("%s is absent or empty, and is skipped", extract.file_name)
                 return None
-            judged = caches.enter_context(cached(cleaning.judge(records, extract, keep_one)))
-            batch = _Batch(extract, judged, _count_fates(judged))
+            assessed = caches.enter_context(cached(cleaning.assess(records, extract, keep_one)))
+            batch = _Batch(extract, assessed, _count_fates(assessed))
             report_fates(extract.name, batch.fates)
             return batch
 
-        judged = in_parallel(spark, *(partial(judge, extract) for extract in extracts))
-        batches = [batch for batch in judged if batch is not None]
+        assessed = in_parallel(spark, *(partial(assess, extract) for extract in extracts))
+        batches = [batch for batch in assessed if batch is not None]
         faulty = [batch for batch in batches if batch.fates[INVALID]]
         refused = bool(faulty) and not set_aside
         loading = [] if refused else [batch for batch in batches if batch.fates[GOOD]]
@@ -115,28 +115,29 @@ def load_table(warehouse: Warehouse, folder: str, extract: Extract) -> int:
 
 @dataclass(frozen=True)
 class _Batch:
-    """An extract that has been read and judged."""
+    """An extract that has been read and assessed."""
 
     extract: Extract
-    judged: DataFrame
+    assessed: DataFrame
     fates: Counter[str]
 
     def store(self, warehouse: Warehouse) -> None:
-        table, rows = self.extract.table, cleaning.good_rows(self.judged, self.extract)
+        table, rows = self.extract.table, cleaning.good_rows(self.assessed, self.extract)
         if table.key:
             rows = upsert(warehouse.read(table), rows, table.key, "line_no")
-        # Judging has checked the new rows, and an upsert cannot repeat a key.
+        # Assessing has checked the new rows, and an upsert cannot repeat a key.
         warehouse.adopt(table, rows)
 
     def keep_invalid(self, warehouse: Warehouse, run_id: int) -> None:
-        invalid = cleaning.refusals(self.judged.where(f"fate = '{INVALID}'"), self.extract)
+        invalid = cleaning.refusals(self.assessed.where(f"fate = '{INVALID}'"), self.extract)
         stamped = invalid.selectExpr("*", f"{run_id} AS run_id")
         warehouse.append(refused_table(self.extract), stamped)
 
 
-def _count_fates(judged: DataFrame) -> Counter[str]:
+def _count_fates(assessed: DataFrame) -> Counter[str]:
     fates: Counter[str] = Counter()
-    for fate, distinct, records in summarize(judged, ["fate"], "count(*)", "sum(copies)").collect():
+    counts = summarize(assessed, ["fate"], "count(*)", "sum(copies)")
+    for fate, distinct, records in counts.collect():
         fates[fate] += distinct
         fates[DUPLICATE] += records - distinct
     return fates

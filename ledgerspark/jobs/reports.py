@@ -88,9 +88,9 @@ def import_report(warehouse: Warehouse, path: str) -> int:
         warehouse.create(REPORT_COPY)
         file = report_csv.read_file(warehouse.spark, path)
         records = report_files.parse_records(file, quoted_line_breaks=True)
-        for judged in report_files.verdicts(records).collect():
-            if judged.verdict != VALID:
-                raise RefusedFileError(f"{path} is refused: {judged.verdict}")
+        for assessed in report_files.verdicts(records).collect():
+            if assessed.verdict != VALID:
+                raise RefusedFileError(f"{path} is refused: {assessed.verdict}")
         run.rows_loaded = _replace_copy(warehouse, records)
     return run.rows_loaded
 
@@ -98,7 +98,7 @@ def import_report(warehouse: Warehouse, path: str) -> int:
 def import_inbox(warehouse: Warehouse, inbox: DataFrame) -> int | None:
     """Leave the report's copy as importing every report file of the inbox in turn would.
 
-    Each valid file replaces the whole copy, so all files are judged at once and only the last
+    Each valid file replaces the whole copy, so all files are assessed at once and only the last
     valid one is written. Every file gets its log entry. Returns the id of the file imported.
     """
     warehouse.create(REPORT_COPY)

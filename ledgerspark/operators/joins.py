@@ -97,19 +97,26 @@ class RepeatedJoin:
         return self._salting.join(self._spread, rows)
 
 
-class _Salting:
-    """Splits each key that would fill over half a shuffle partition into pieces that do not.
+def busy_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that would fill over half a shuffle partition, and the ``_ways`` to split each.
 
-    There are fewer than two such keys per shuffle partition, so their list is safe to broadcast.
-    It comes from a stored sample, so that both sides of a join see the same list.
+    There are fewer than two such keys per shuffle partition, so they are safe to broadcast or
+    collect. They come from a sample, and a mistake costs only balance.
     """
+    counts = facts.select(*keys).sample(_SAMPLE_FRACTION, seed=0).groupBy(*keys).count()
+    halves = 2 * shuffle_partitions(facts.sparkSession)
+    return (
+        counts.withColumn("sampled", counts.selectExpr("sum(count)").scalar())
+        .selectExpr(*keys, f"CAST(ceil({halves} * count / sampled) AS int) AS _ways")
+        .where("_ways > 1")
+    )
+
+
+class _Salting:
+    """Splits the :func:`busy_keys` of a join. Their list is stored, so both sides see the same."""
 
     def __init__(self, facts: DataFrame, keys: Sequence[str]) -> None:
-        sample = facts.select(*keys).sample(_SAMPLE_FRACTION, seed=0)
-        counts = materialize(sample.groupBy(*keys).count(), "key-sample")
-        share = F.col("count") / counts.agg(F.sum("count")).scalar()
-        ways = F.ceil(share * 2 * shuffle_partitions(facts.sparkSession)).cast("int")
-        self._busy = counts.select(*keys, ways.alias("_ways")).where("_ways > 1")
+        self._busy = materialize(busy_keys(facts, keys), "busy-keys")
         self._plain_keys = list(keys)
         self.keys = [*keys, "_salt"]
 

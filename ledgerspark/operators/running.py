@@ -1,4 +1,4 @@
-"""Order-dependent operators: unbroken runs of days, and running totals over groups of any size."""
+"""Order-dependent operators, none of which sorts a group of unbounded size in one task."""
 
 from __future__ import annotations
 
@@ -7,10 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerspark.functions.literals import literals
 from ledgerspark.operators.frames import summarize
+from ledgerspark.operators.joins import busy_keys
 from ledgerspark.runtime import materialize, shuffle_partitions
 from ledgerspark.schema import TOTAL
 
+EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+
 
 def with_run_start(
     spans: DataFrame, key: str, same: Sequence[str] = (), name: str = "run_start"
@@ -31,42 +35,77 @@ def with_run_start(
     return marked.selectExpr(*spans.columns, f"max(_break) {in_order} AS {name}")
 
 
+def with_predecessor(
+    rows: DataFrame, group: Sequence[str], serial: str, name: str, block_bits: int = 16
+) -> DataFrame:
+    """Add the next lower value, within the row's group, of the unique integer column ``serial``.
+
+    A group is cut into blocks of ``2**block_bits`` values. Rows are sorted only within their
+    block, and the first of a block takes the last value of the block before.
+    """
+    block, groups = [*group, "_block"], ", ".join(group)
+    blocked = rows.selectExpr("*", f"shiftright({serial}, {block_bits}) AS _block")
+    links = summarize(blocked, block, f"max({serial}) AS _last").selectExpr(
+        *block, f"lag(_last) OVER (PARTITION BY {groups} ORDER BY _block) AS _link"
+    )
+    within = f"lag({serial}) OVER (PARTITION BY {groups}, _block ORDER BY {serial})"
+    linked = blocked.join(links, block)
+    return linked.selectExpr(*rows.columns, f"coalesce({within}, _link) AS {name}")
+
+
 def running_totals(rows: DataFrame, group: str, order: Sequence[str], amount: str) -> DataFrame:
     """Add ``row_no`` and ``running_total`` of the expression ``amount`` within each group.
 
-    Rows are taken in ascending ``order``, nulls last, and ties in any order. A window would sort
-    each group in one task. Here the rows are cut into evenly filled slices of the overall order,
-    each slice is totalled alone, and a group that crosses a cut carries its totals over.
+    ``group`` is a column without nulls. Rows are taken in ascending ``order``, nulls last, and ties
+    in any order. An ordinary group is totalled by a plain window. The busy ones are cut into evenly
+    filled slices of the overall order, each of which is totalled alone, and a group that crosses a
+    cut carries its totals over.
     """
-    sort_key = [F.asc_nulls_last(column) for column in (group, *order)]
-    # The cuts come from a sample, so the slices are stored before they are read twice.
-    sliced = materialize(
-        rows.selectExpr("*", "spark_partition_id() AS _origin")
-        .repartitionByRange(*sort_key, "_origin")
-        .selectExpr(*rows.columns, "spark_partition_id() AS _slice"),
-        "slices",
+    busy = literals(row[group] for row in busy_keys(rows, [group]).collect())
+    if not busy:
+        return _totals_within(rows, [group], order, amount)
+    ordinary = _totals_within(rows.where(f"{group} NOT IN ({busy})"), [group], order, amount)
+    sliced = _slices(rows.where(f"{group} IN ({busy})"), [group, *order])
+    one_per_task = sliced.repartitionById(shuffle_partitions(rows.sparkSession), "_slice")
+    return ordinary.union(
+        _totals_within(one_per_task, [group, "_slice"], order, amount)
+        .join(F.broadcast(_carried_over(sliced, group, amount)), ["_slice", group], "left")
+        .selectExpr(
+            *rows.columns,
+            "row_no + coalesce(_rows_before, 0)",
+            f"CAST(running_total + coalesce(_total_before, 0) AS {TOTAL})",
+        )
     )
+
+
+def _totals_within(
+    rows: DataFrame, partition: Sequence[str], order: Sequence[str], amount: str
+) -> DataFrame:
     sorted_by = ", ".join(f"{column} NULLS LAST" for column in order)
-    so_far = f"OVER (PARTITION BY {group}, _slice ORDER BY {sorted_by} ROWS UNBOUNDED PRECEDING)"
-    within = sliced.repartitionById(shuffle_partitions(rows.sparkSession), "_slice").selectExpr(
-        "*", f"row_number() {so_far} AS _row_no", f"sum({amount}) {so_far} AS _total"
+    so_far = f"PARTITION BY {', '.join(partition)} ORDER BY {sorted_by} ROWS UNBOUNDED PRECEDING"
+    return rows.selectExpr(
+        "*",
+        f"count(*) OVER ({so_far}) AS row_no",
+        f"CAST(sum({amount}) OVER ({so_far}) AS {TOTAL}) AS running_total",
     )
-    carried = F.broadcast(_carried_over(sliced, group, amount))
-    return within.join(carried, ["_slice", group], "left").selectExpr(
-        *rows.columns,
-        "_row_no + coalesce(_rows_before, 0) AS row_no",
-        f"CAST(_total + coalesce(_total_before, 0) AS {TOTAL}) AS running_total",
+
+
+def _slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The rows with the number of their ``_slice``. Even equal rows are spread over slices.
+
+    The cuts come from a sample, so the result is stored, and every reader sees the same cuts.
+    """
+    ranged = rows.selectExpr("*", "spark_partition_id() AS _origin").repartitionByRange(
+        *map(F.asc_nulls_last, order), "_origin"
     )
+    return materialize(ranged.selectExpr(*rows.columns, "spark_partition_id() AS _slice"), "slices")
 
 
 def _carried_over(sliced: DataFrame, group: str, amount: str) -> DataFrame:
     """What earlier slices hold of each slice's first and last group: two rows per slice at most."""
     parts = summarize(sliced, ["_slice", group], "count(*) AS _rows", f"sum({amount}) AS _sum")
     part = f"struct({group}, _rows, _sum)"
-    before = (
-        f"OVER (PARTITION BY {group} ORDER BY _slice"
-        " ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    )
+    before = f"OVER (PARTITION BY {group} ORDER BY _slice {EARLIER_ROWS})"
     return (
         summarize(parts, ["_slice"], f"array_distinct(array(min({part}), max({part}))) AS _ends")
         .selectExpr("_slice", "inline(_ends)")

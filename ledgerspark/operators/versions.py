@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 
 from ledgerspark.functions.literals import literal
 from ledgerspark.operators.frames import summarize, union_all
+from ledgerspark.operators.running import EARLIER_ROWS
 from ledgerspark.operators.upsert import latest_per_key
 from ledgerspark.periods import Period
 
@@ -21,7 +22,6 @@ START = "data_actual_date"
 END = "data_actual_end_date"
 
 _OPEN_END = literal(date.max)
-_EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 # Blocks of 2**22 days are longer than the whole calendar from year 1 to year 9999.
 _TOP_LEVEL = 22
@@ -68,7 +68,7 @@ def monthly_spans(versions: DataFrame, key: str, months: Sequence[Period]) -> Da
         .selectExpr("*", "shiftleft(2L, _last) - shiftleft(1L, _first) AS _days")
     )
     key_month = f"PARTITION BY {key}, month"
-    later = f"{key_month} ORDER BY {START} DESC {_EARLIER_ROWS}"
+    later = f"{key_month} ORDER BY {START} DESC {EARLIER_ROWS}"
     from_here = "shiftright(_owned, _day)"
     span_length = f"bit_count({from_here} & ~({from_here} + 1))"
     return (
@@ -133,7 +133,7 @@ def lifetime_spans(versions: DataFrame, key: str) -> DataFrame:
             START,
             "_end",
             f"struct({START}, _end, _row) AS _version",
-            f"max(_end) OVER ({in_order} {_EARLIER_ROWS}) AS _reach",
+            f"max(_end) OVER ({in_order} {EARLIER_ROWS}) AS _reach",
             f"lead({START}) OVER ({in_order}) AS _next_start",
         )
     )

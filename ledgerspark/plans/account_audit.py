@@ -10,7 +10,7 @@ from ledgerspark.functions import money
 from ledgerspark.functions.literals import literals
 from ledgerspark.operators.frames import summarize
 from ledgerspark.operators.joins import Lookup
-from ledgerspark.operators.running import with_run_start
+from ledgerspark.operators.running import EARLIER_ROWS, with_run_start
 from ledgerspark.operators.versions import END, START, in_force_during, lifetime_spans, version_on
 from ledgerspark.periods import Period
 from ledgerspark.plans.chart import current_chart
@@ -49,9 +49,7 @@ def version_issues(accounts: DataFrame) -> DataFrame:
     A version's reach is the latest end among the account's earlier versions, inverted ones aside.
     """
     inverted = f"{END} < {START}"
-    earlier = (
-        f"PARTITION BY account_rk ORDER BY {START} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    )
+    earlier = f"PARTITION BY account_rk ORDER BY {START} {EARLIER_ROWS}"
     return (
         accounts.selectExpr("*", f"max(if({inverted}, NULL, {END})) OVER ({earlier}) AS reach")
         .where(f"{inverted} OR datediff({START}, reach) != 1")

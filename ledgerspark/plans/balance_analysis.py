@@ -106,7 +106,7 @@ def unchanged_intervals(spans: DataFrame) -> DataFrame:
 
 
 def dormant_accounts(
-    balances: DataFrame, postings: DataFrame, day: date, idle_days: int = 60
+    balances: DataFrame, postings: DataFrame, day: date, idle_days: int
 ) -> DataFrame:
     """Those of the ``balances`` of ``day`` whose account had no leg in the last ``idle_days``."""
     legs = posting_legs(postings).where(f"on_date <= {literal(day)}")

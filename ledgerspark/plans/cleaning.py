@@ -63,11 +63,11 @@ def is_faulty(extract: Extract) -> str:
     return f"(surplus IS NOT NULL OR {' OR '.join(faults)})"
 
 
-def judge(records: DataFrame, extract: Extract, keep_one: bool = False) -> DataFrame:
+def assess(records: DataFrame, extract: Extract, keep_one: bool = False) -> DataFrame:
     """One parsed row per distinct record, with its ``copies`` and ``fate``.
 
     ``line_no`` and ``last_line_no`` are those of the first and last copy. By default no copy of a
-    repeated record survives. ``keep_one`` treats repeats as retransmissions and judges the first.
+    repeated record survives. ``keep_one`` treats repeats as retransmissions and assesses the first.
     Copies are merged in each task before the shuffle, so any number of them is harmless.
     """
     parsed = parse(records, extract)
@@ -86,14 +86,14 @@ def judge(records: DataFrame, extract: Extract, keep_one: bool = False) -> DataF
     )
 
 
-def good_rows(judged: DataFrame, extract: Extract) -> DataFrame:
-    """The ``line_no`` and typed fields of the judged records that load."""
-    return judged.where(f"fate = '{GOOD}'").selectExpr("line_no", *extract.columns)
+def good_rows(assessed: DataFrame, extract: Extract) -> DataFrame:
+    """The ``line_no`` and typed fields of the assessed records that load."""
+    return assessed.where(f"fate = '{GOOD}'").selectExpr("line_no", *extract.columns)
 
 
 def clean(records: DataFrame, extract: Extract, keep_one: bool = False) -> DataFrame:
     """The ``line_no`` and typed fields of the records that load."""
-    return good_rows(judge(records, extract, keep_one), extract)
+    return good_rows(assess(records, extract, keep_one), extract)
 
 
 def refusals(parsed: DataFrame, extract: Extract) -> DataFrame:
@@ -113,7 +113,7 @@ def record_fates(records: DataFrame, extract: Extract) -> DataFrame:
 
     The fates are joined back by line number, so the copies of a record never meet in one task.
     """
-    first_copies = judge(records, extract).select("line_no", "fate")
+    first_copies = assess(records, extract).select("line_no", "fate")
     return (
         records.select("line_no")
         .join(first_copies, "line_no", "left")

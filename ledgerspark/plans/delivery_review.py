@@ -16,7 +16,7 @@ from ledgerspark.schema import POSTING_EXTRACT, POSTINGS, TOTAL, Extract
 def duplicate_postings(records: DataFrame) -> DataFrame:
     """Each group of repeated posting records, with the debit amount lost when all are dropped."""
     return (
-        cleaning.judge(records, POSTING_EXTRACT)
+        cleaning.assess(records, POSTING_EXTRACT)
         .where("copies > 1")
         .selectExpr(
             "line_no AS first_line_no",

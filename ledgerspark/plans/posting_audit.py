@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ledgerspark.functions import money
 from ledgerspark.operators.frames import summarize, union_all
@@ -12,7 +11,7 @@ from ledgerspark.operators.running import running_totals
 from ledgerspark.operators.versions import START, with_version_counts
 from ledgerspark.plans.turnover import leg_sums
 from ledgerspark.plans.valuation import DEBIT
-from ledgerspark.runtime import materialize
+from ledgerspark.runtime import materialize_measured
 from ledgerspark.schema import LEG_VALUE, POSTINGS
 
 
@@ -152,9 +151,9 @@ def monetary_unit_sample(valued_legs: DataFrame, draws: int = 1000) -> DataFrame
     """A systematic sample of debit legs, with chances in proportion to their rouble value.
 
     The values are laid end to end and the middle of each of ``draws`` equal stretches is drawn.
-    How many draws fall within a running total follows by arithmetic, so nothing is joined.
+    How many draws fall within a running total follows by arithmetic, without a range join.
     """
-    legs = materialize(
+    legs, day_span = materialize_measured(
         valued_legs.where(f"side = '{DEBIT}' AND amount_rub > 0").selectExpr(
             "oper_date",
             "account_rk AS debet_account_rk",
@@ -163,20 +162,26 @@ def monetary_unit_sample(valued_legs: DataFrame, draws: int = 1000) -> DataFrame
             "amount_rub",
         ),
         "debit-legs",
+        "datediff(max(oper_date), min(oper_date)) + 1",
     )
-    laid_out = running_totals(
-        legs.selectExpr("*", "0 AS population"), "population", legs.columns, "amount_rub"
+    # These windows hold one row per calendar day.
+    days = summarize(legs, ["oper_date"], "sum(amount_rub) AS value").selectExpr(
+        "oper_date",
+        "sum(value) OVER (ORDER BY oper_date) - value AS earlier_days",
+        "sum(value) OVER () AS whole",
     )
+    within_days = running_totals(legs, "oper_date", legs.columns[1:], "amount_rub")
 
-    def draws_within(value: str) -> str:
-        return f"CAST(({value} * {2 * draws} + whole) DIV (whole * 2) AS int)"
+    def draws_within(reach: str) -> str:
+        return f"CAST((({reach}) * {2 * draws} + whole) DIV (whole * 2) AS int)"
 
     return (
-        laid_out.withColumn("whole", legs.agg(F.sum("amount_rub")).scalar())
+        Lookup(days, ["oper_date"], day_span)
+        .attach(within_days)
         .selectExpr(
             *legs.columns,
-            f"{draws_within('(running_total - amount_rub)')} + 1 AS first_draw",
-            f"{draws_within('running_total')} AS last_draw",
+            f"{draws_within('earlier_days + running_total - amount_rub')} + 1 AS first_draw",
+            f"{draws_within('earlier_days + running_total')} AS last_draw",
         )
         .where("first_draw <= last_draw")
         .selectExpr("explode(sequence(first_draw, last_draw)) AS draw_no", *legs.columns)

@@ -7,10 +7,14 @@ from pyspark.sql import DataFrame
 from ledgerspark.functions import fields, money, text
 from ledgerspark.functions.literals import literal
 from ledgerspark.operators.frames import computed_once, summarize, union_all
+from ledgerspark.operators.running import with_predecessor
 from ledgerspark.schema import FIGURE_TOTAL, FIGURES, MEASURES, REPORT, REPORT_SEPARATOR, Field
 
 VALID = "valid"
 
+# Files that agree in these columns are revisions of one report.
+_REVISED = ("delivery_id", "file_name")
+
 
 def csv_lines(report: DataFrame) -> DataFrame:
     """One period of the report as the lines of its file: the header, then the rows in order.
@@ -89,7 +93,7 @@ def of_valid_files(records: DataFrame) -> DataFrame:
 
 def of_latest_revisions(rows: DataFrame, files: DataFrame) -> DataFrame:
     """The ``rows`` of those ``files`` that were sent last under their name in their delivery."""
-    latest = summarize(files, ["delivery_id", "file_name"], "max(file_id) AS file_id")
+    latest = summarize(files, _REVISED, "max(file_id) AS file_id")
     return rows.join(latest, "file_id", "semi")
 
 
@@ -115,12 +119,11 @@ def revision_changes(records: DataFrame) -> DataFrame:
 
     ``records`` come from :func:`parse_records`, with each file's ``delivery_id`` and ``file_name``.
     """
-    previous = "lag(file_id) OVER (PARTITION BY delivery_id, file_name ORDER BY file_id)"
+    files = _valid_files(records).selectExpr(*_REVISED, "file_id AS newer")
     sides = (
-        _valid_files(records)
-        .selectExpr("file_id AS newer", f"{previous} AS older")
+        with_predecessor(files, _REVISED, "newer", name="older")
         .where("older IS NOT NULL")
-        .selectExpr("*", "explode(array(newer, older)) AS file_id")
+        .selectExpr("newer", "older", "explode(array(newer, older)) AS file_id")
     )
     figures = f"array({', '.join(FIGURES)})"
     matched = summarize(
@@ -148,7 +151,7 @@ def revision_changes(records: DataFrame) -> DataFrame:
 
 
 def _valid_files(records: DataFrame) -> DataFrame:
-    return verdicts(records, "delivery_id", "file_name").where(f"verdict = '{VALID}'")
+    return verdicts(records, *_REVISED).where(f"verdict = '{VALID}'")
 
 
 def _value(field: Field, position: int) -> str:

@@ -60,34 +60,36 @@ class Valuation:
     @classmethod
     def over(cls, period: Period, accounts: DataFrame, rates: DataFrame) -> Valuation:
         """For the days of ``period``. Rates reach back one day more, for the opening balances."""
-        version_count, rate_count = in_parallel(accounts.sparkSession, accounts.count, rates.count)
-        return cls(
-            _account_lookup(accounts, version_count, period.months()),
-            _rate_lookup(rates, rate_count, period.with_eve().months()),
-        )
-
-    @classmethod
-    def for_postings(cls, postings: DataFrame, accounts: DataFrame, rates: DataFrame) -> Valuation:
-        """For the calendar months that have postings, so a stray date costs one month more."""
-        starts = postings.selectExpr("trunc(oper_date, 'month')").distinct()
-        found, version_count, rate_count = in_parallel(
-            accounts.sparkSession, starts.collect, accounts.count, rates.count
-        )
-        months = sorted(Period.month_of(start) for (start,) in found)
-        return cls(
-            _account_lookup(accounts, version_count, months),
-            _rate_lookup(rates, rate_count, months),
-        )
+        return cls._resolve(accounts, period.months(), rates, period.with_eve().months())
 
     @classmethod
     def for_days(cls, days: Iterable[date], accounts: DataFrame, rates: DataFrame) -> Valuation:
         """For some days, which may lie far apart."""
-        version_count, rate_count = in_parallel(accounts.sparkSession, accounts.count, rates.count)
         months = by_month(days)
-        return cls(
-            _account_lookup(accounts, version_count, months),
-            _rate_lookup(rates, rate_count, months),
-        )
+        return cls._resolve(accounts, months, rates, months)
+
+    @classmethod
+    def for_postings(cls, postings: DataFrame, accounts: DataFrame, rates: DataFrame) -> Valuation:
+        """For the days that have postings."""
+        return cls.for_days(posting_days(postings), accounts, rates)
+
+    @classmethod
+    def _resolve(
+        cls,
+        accounts: DataFrame,
+        account_months: Sequence[Period],
+        rates: DataFrame,
+        rate_months: Sequence[Period],
+    ) -> Valuation:
+        def account_lookup() -> Lookup:
+            bound = max_spans(accounts.count(), account_months)
+            return Lookup(account_spans(accounts, account_months), ["account_rk", "month"], bound)
+
+        def rate_lookup() -> Lookup:
+            bound = rates.count() * sum(map(len, rate_months))
+            return Lookup(quoted_rates(rates, rate_months), ["currency_rk", "on_date"], bound)
+
+        return cls(*in_parallel(accounts.sparkSession, account_lookup, rate_lookup))
 
     def with_account(
         self,
@@ -111,14 +113,9 @@ class Valuation:
         return self.rates.attach(facts, "left")
 
 
-def _account_lookup(accounts: DataFrame, version_count: int, months: Sequence[Period]) -> Lookup:
-    bound = max_spans(version_count, months)
-    return Lookup(account_spans(accounts, months), ["account_rk", "month"], bound)
-
-
-def _rate_lookup(rates: DataFrame, rate_count: int, months: Sequence[Period]) -> Lookup:
-    bound = rate_count * sum(map(len, months))
-    return Lookup(quoted_rates(rates, months), ["currency_rk", "on_date"], bound)
+def posting_days(postings: DataFrame) -> list[date]:
+    """The days that have postings, in order. The calendar bounds their number."""
+    return sorted(day for (day,) in postings.select("oper_date").distinct().collect())
 
 
 def posting_legs(postings: DataFrame) -> DataFrame:

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerspark.periods import ONE_DAY, Period
 from ledgerspark.plans import balance_analysis, turnover_analysis
 from ledgerspark.plans.valuation import valued_postings
 from ledgerspark.queries.quarter import QUARTER, PlannedMarts, all_turnover, posting_valuation
 from ledgerspark.sources.books import Books
 
+IDLE_DAYS = 60
+
 
 def monthly_account_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's rouble turnover per month, with the change on the month before."""
@@ -68,5 +71,7 @@ def fx_revaluation(spark: SparkSession, data_dir: str) -> DataFrame:
 def dormant_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts open at the quarter's end that have been idle for sixty days."""
     books = Books(spark, data_dir)
-    closing = PlannedMarts.of(books, QUARTER).balances_on(QUARTER.last)
-    return balance_analysis.dormant_accounts(closing, books.postings, QUARTER.last)
+    # A dormant account has no later postings, so its balance follows from the earlier ones.
+    earlier = Period(QUARTER.first, QUARTER.last - IDLE_DAYS * ONE_DAY)
+    closing = PlannedMarts.of(books, QUARTER, posted=earlier).balances_on(QUARTER.last)
+    return balance_analysis.dormant_accounts(closing, books.postings, QUARTER.last, IDLE_DAYS)

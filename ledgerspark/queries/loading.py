@@ -112,8 +112,8 @@ def load_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fate of every delivered record. Also reports how many of each extract met each fate."""
     books = Books(spark, data_dir)
-    judged = union_all(cleaning.record_fates(books.records(e), e) for e in EXTRACTS)
-    fates = materialize(judged, "fates")
+    assessed = union_all(cleaning.record_fates(books.records(e), e) for e in EXTRACTS)
+    fates = materialize(assessed, "fates")
     counts = summarize(fates, ["table_name", "fate"], "count(*)").collect()
     for extract in EXTRACTS:
         own = Counter({fate: count for name, fate, count in counts if name == extract.name})

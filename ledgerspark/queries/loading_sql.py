@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from ledgerspark import schema
-from ledgerspark.queries.quarter_sql import judged, loaded, problem
+from ledgerspark.queries.quarter_sql import assessed, loaded, problem
 from ledgerspark.schema import EXTRACTS, POSTING_EXTRACT, Extract
 
 _UNION = "\nUNION ALL\n"
-_WITH_JUDGED = "WITH " + ",".join(map(judged, EXTRACTS))
+_WITH_JUDGED = "WITH " + ",".join(map(assessed, EXTRACTS))
 _HANDED_OVER = (*schema.DETAIL_TABLES, schema.RUNS)
 
 
@@ -66,7 +66,7 @@ CONSTRAINT_BREACHES = _UNION.join(
 _EXTRACT_COUNTS = _UNION.join(
     f"""SELECT '{e.name}' AS table_name, count(*) FILTER (fate = 'good') AS good,
         count(*) FILTER (fate = 'invalid') AS invalid, (SELECT count(*) FROM {e.name}) AS before,
-        (SELECT count(*) FROM {e.name}_loaded) AS afterwards FROM {e.name}_judged"""
+        (SELECT count(*) FROM {e.name}_loaded) AS afterwards FROM {e.name}_assessed"""
     for e in EXTRACTS
 )
 LOAD_ATTEMPTS = f"""
@@ -80,12 +80,12 @@ SELECT 2, table_name, 'SUCCESS', good, afterwards FROM counts
 """
 
 RECORD_FATES = _WITH_JUDGED + _UNION.join(
-    f" SELECT '{e.name}' AS table_name, line_no, fate FROM {e.name}_judged" for e in EXTRACTS
+    f" SELECT '{e.name}' AS table_name, line_no, fate FROM {e.name}_assessed" for e in EXTRACTS
 )
 
 _FINDINGS = _UNION.join(
     f"""SELECT '{e.name}' AS table_name, line_no, '{name}' AS column_name, {found} AS problem,
-        {raw} AS raw_value FROM {e.name}_judged WHERE fate = 'invalid'"""
+        {raw} AS raw_value FROM {e.name}_assessed WHERE fate = 'invalid'"""
     for e in EXTRACTS
     for name, found, raw in [
         *((field.name, problem(field, e), f"raw_{field.name}") for field in e.fields),
@@ -97,7 +97,7 @@ FIELD_PROBLEMS = f"{_WITH_JUDGED} SELECT * FROM ({_FINDINGS}) WHERE problem IS N
 REPEATED_KEYS = _WITH_JUDGED + _UNION.join(
     f""" SELECT '{name}' AS table_name, {key_id} AS key_id, {key_date} AS key_date,
         count(*) AS row_count, min(line_no) AS first_line_no, max(line_no) AS last_line_no
-        FROM {name}_judged WHERE fate = 'good' GROUP BY ALL HAVING count(*) > 1"""
+        FROM {name}_assessed WHERE fate = 'good' GROUP BY ALL HAVING count(*) > 1"""
     for name, key_id, key_date in [
         ("ft_balance_f", "account_rk", "on_date"),
         ("md_account_d", "account_rk", "data_actual_date"),
@@ -108,22 +108,22 @@ REPEATED_KEYS = _WITH_JUDGED + _UNION.join(
 )
 
 DUPLICATE_POSTINGS = f"""
-WITH {judged(POSTING_EXTRACT)}
+WITH {assessed(POSTING_EXTRACT)}
 SELECT first_line_no, max(line_no) AS last_line_no, copies, oper_date,
        sum(debet_amount) AS lost_debet_amount
-FROM ft_posting_f_judged WHERE copies > 1 GROUP BY ALL
+FROM ft_posting_f_assessed WHERE copies > 1 GROUP BY ALL
 """
 
 FIRST_POSTING_COPIES = f"""
-WITH {judged(POSTING_EXTRACT)}
+WITH {assessed(POSTING_EXTRACT)}
 SELECT line_no, {", ".join(POSTING_EXTRACT.columns)}
-FROM ft_posting_f_judged WHERE line_no = first_line_no AND own_fate = 'good'
+FROM ft_posting_f_assessed WHERE line_no = first_line_no AND own_fate = 'good'
 """
 
 ACCOUNT_CHANGES = f"""
-WITH {judged(schema.ACCOUNT_EXTRACT)},
+WITH {assessed(schema.ACCOUNT_EXTRACT)},
 latest AS (
-    SELECT * FROM md_account_d_judged WHERE fate = 'good'
+    SELECT * FROM md_account_d_assessed WHERE fate = 'good'
     QUALIFY line_no = max(line_no) OVER (PARTITION BY data_actual_date, account_rk)
 ),
 compared AS (
@@ -145,11 +145,12 @@ FROM compared
 """
 
 POSTING_DIFFERENCES = f"""
-WITH {judged(POSTING_EXTRACT)},
+WITH {assessed(POSTING_EXTRACT)},
 both_sides AS (
     SELECT *, true AS is_stored FROM ft_posting_f
     UNION ALL
-    SELECT {", ".join(POSTING_EXTRACT.columns)}, false FROM ft_posting_f_judged WHERE fate = 'good'
+    SELECT {", ".join(POSTING_EXTRACT.columns)}, false
+    FROM ft_posting_f_assessed WHERE fate = 'good'
 )
 SELECT * EXCLUDE (is_stored), count(*) FILTER (is_stored) AS stored_copies,
        count(*) FILTER (NOT is_stored) AS delivered_copies

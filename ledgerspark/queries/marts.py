@@ -77,10 +77,9 @@ def replace_turnover_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The turnover mart of all days, after three of them are recomputed from reloaded postings."""
     books = Books(spark, data_dir)
     warehouse = books.working_copy()
-    posting_days = sorted(day for (day,) in books.postings.select("oper_date").distinct().collect())
     _, folder = in_parallel(
         spark,
-        lambda: marts.fill_turnover(warehouse, posting_days),
+        lambda: marts.fill_turnover(warehouse, valuation.posting_days(books.postings)),
         lambda: books.delivery([POSTING_EXTRACT]),
     )
     loading.load_table(warehouse, folder, POSTING_EXTRACT)

@@ -66,6 +66,6 @@ def account_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_account_side(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How likely each account is to be active, judged by its postings alone."""
+    """How likely each account is to be active, going by its postings alone."""
     books = Books(spark, data_dir)
     return account_behaviour.predict_sides(books.postings, books.accounts)

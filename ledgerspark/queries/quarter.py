@@ -17,7 +17,8 @@ from ledgerspark.sources.books import Books
 from ledgerspark.sources.warehouse import Warehouse
 
 QUARTER = Period(date(2018, 1, 1), date(2018, 3, 31))
-JANUARY, FEBRUARY, MARCH = QUARTER.months()
+JANUARY = Period.month_of(QUARTER.first)
+MARCH = Period.month_of(QUARTER.last)
 OPENING_DAY = QUARTER.eve
 BUSINESS_DAY = date(2018, 1, 18)
 
@@ -40,11 +41,15 @@ class PlannedMarts:
     moves: DataFrame
 
     @classmethod
-    def of(cls, books: Books, period: Period) -> PlannedMarts:
-        """Plan the marts of ``period``, opened by the snapshots of the day before."""
+    def of(cls, books: Books, period: Period, posted: Period | None = None) -> PlannedMarts:
+        """Plan the marts of ``period``, opened by the snapshots of the day before.
+
+        With ``posted``, only the postings of that part of the period are read.
+        """
+        postings = books.postings.where((posted or period).covers("oper_date"))
         valuation = Valuation.over(period, books.accounts, books.rates)
         opening = balances.opening_balances(books.snapshots, books.accounts, valuation, period.eve)
-        turnover = daily_turnover(books.postings.where(period.covers("oper_date")), valuation)
+        turnover = daily_turnover(postings, valuation)
         return cls(valuation, balances.movements(opening, turnover, valuation))
 
     def spans(self) -> DataFrame:

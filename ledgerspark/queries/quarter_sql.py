@@ -78,8 +78,8 @@ def problem(field: Field, extract: Extract) -> str:
     return f"CASE WHEN {present(f'raw_{name}')} IS NULL THEN {missing} WHEN {fault} END"
 
 
-def judged(extract: Extract) -> str:
-    """``<table>_judged``: each delivered record, raw and typed, with ``copies`` and ``fate``."""
+def assessed(extract: Extract) -> str:
+    """``<table>_assessed``: each delivered record, raw and typed, with ``copies`` and ``fate``."""
     name, columns = extract.name, extract.columns
     if extract in STAGING_TABLES:
         source = f"SELECT line_no, [{', '.join(columns)}] AS f FROM {STAGING_TABLES[extract].name}"
@@ -97,7 +97,7 @@ def judged(extract: Extract) -> str:
                || [{present("extra")} FOR extra IN surplus] AS identity
     FROM {name}_raw
 ),
-{name}_judged AS MATERIALIZED (
+{name}_assessed AS MATERIALIZED (
     SELECT *, count(*) OVER (PARTITION BY identity) AS copies,
            min(line_no) OVER (PARTITION BY identity) AS first_line_no,
            CASE WHEN {f"{extract.dated_by} IS NULL" if extract.dated_by else "false"} THEN 'undated'
@@ -111,10 +111,10 @@ def judged(extract: Extract) -> str:
 def loaded(extract: Extract, good: str = "fate = 'good'") -> str:
     """``<table>_loaded``: the stored table after the delivered records that are ``good`` load."""
     name, table = extract.name, extract.table
-    delivered = f"SELECT {', '.join(extract.columns)} FROM {name}_judged WHERE {good}"
+    delivered = f"SELECT {', '.join(extract.columns)} FROM {name}_assessed WHERE {good}"
     if not table.key:
         merged = f"{delivered} UNION ALL SELECT * FROM {name} WHERE NOT EXISTS ({delivered})"
-        return f"{judged(extract)},\n{name}_loaded AS ({merged})"
+        return f"{assessed(extract)},\n{name}_loaded AS ({merged})"
     key = ", ".join(table.key)
     columns = ", ".join(
         f"if(fresh.{table.key[0]} IS NULL, stored.{column}, fresh.{column}) AS {column}"
@@ -122,7 +122,7 @@ def loaded(extract: Extract, good: str = "fate = 'good'") -> str:
         else f"stored.{column}"
         for column in table.columns
     )
-    return f"""{judged(extract)},
+    return f"""{assessed(extract)},
 {name}_loaded AS (
     SELECT {columns}
     FROM ({delivered} QUALIFY line_no = max(line_no) OVER (PARTITION BY {key})) AS fresh

@@ -1,7 +1,7 @@
 """What the drained streams leave in their tables, in DuckDB SQL."""
 
 from ledgerspark.queries.inbox_sql import WITH_REPORT_FILES
-from ledgerspark.queries.quarter_sql import WITH_MARTS, WITH_TURNOVER, judged, loaded
+from ledgerspark.queries.quarter_sql import WITH_MARTS, WITH_TURNOVER, assessed, loaded
 from ledgerspark.queries.reports_sql import report
 from ledgerspark.schema import ACCOUNT_EXTRACT, POSTING_EXTRACT
 
@@ -14,8 +14,8 @@ CLOSING_BALANCES = f"""
 FINAL_JANUARY_REPORT = f"{WITH_MARTS}, {report()} SELECT * FROM report"
 
 ACCEPTED_POSTINGS = f"""
-WITH {judged(POSTING_EXTRACT)}
-SELECT line_no, {", ".join(POSTING_EXTRACT.columns)} FROM ft_posting_f_judged WHERE fate = 'good'
+WITH {assessed(POSTING_EXTRACT)}
+SELECT line_no, {", ".join(POSTING_EXTRACT.columns)} FROM ft_posting_f_assessed WHERE fate = 'good'
 """
 
 _JUDGED_ALONE = "own_fate = 'good'"

@@ -62,6 +62,7 @@ def read_extract(spark: SparkSession, path: str, extract: Extract) -> DataFrame
         sep=EXTRACT_SEPARATOR,
         header=True,
         escape='"',
+        charToEscapeQuoteEscaping='"',
         encoding="UTF-8" if dialect.encoding == text.UTF8 else "ISO-8859-1",
         multiLine=dialect.has_quoted_line_breaks,
         columnNameOfCorruptRecord="misshapen",

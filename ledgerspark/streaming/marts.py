@@ -12,7 +12,7 @@ from ledgerspark.operators.frames import no_rows, summarize, union_all
 from ledgerspark.periods import Period
 from ledgerspark.plans import balances, trial_balance
 from ledgerspark.plans.turnover import leg_amounts, value_sums
-from ledgerspark.plans.valuation import Valuation
+from ledgerspark.plans.valuation import Valuation, posting_days
 from ledgerspark.runtime import in_parallel
 from ledgerspark.schema import (
     ACCOUNTS,
@@ -67,7 +67,7 @@ def _add_turnover(batch: Batch) -> DataFrame:
     anew. The rouble amounts are thus rounded once, wherever the batch boundaries fall.
     """
     warehouse = batch.warehouse
-    days = [day for (day,) in batch.rows.select("oper_date").distinct().collect()]
+    days = posting_days(batch.rows)
     stored, valuation = in_parallel(
         warehouse.spark,
         lambda: warehouse.read(TURNOVER, days),

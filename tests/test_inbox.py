@@ -52,7 +52,7 @@ def test_encodings(spark, books):
     assert_same_rows(inbox.detect_file_encodings(spark, books).collect(), expected)
 
 
-def test_utf8_is_judged_as_strictly_as_python_does(spark):
+def test_utf8_is_assessed_as_strictly_as_python_does(spark):
     # Made-up bytes from around the edges of the valid sequences.
     edges = b"\x00A\x7f\x80\x8f\x90\x98\x9f\xa0\xbb\xbf\xc0\xc1\xc2\xd0\xdf\xe0\xed\xef\xf0\xf4\xf5"
     random = Random(6)

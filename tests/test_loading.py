@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from decimal import Decimal
+from random import Random
 
 import pytest
 
@@ -11,7 +12,8 @@ from ledgerspark.errors import MissingColumnsError, RefusedFileError
 from ledgerspark.functions.money import PASSIVE
 from ledgerspark.jobs.loading import load_extracts, refused_table
 from ledgerspark.schema import ACCOUNTS, CHART, CURRENCIES, POSTINGS, SNAPSHOTS
-from tests.support import chart_row, fill, jan, posting, rows_of, settings
+from ledgerspark.sources.extract_csv import read_extract, write_extract
+from tests.support import assert_same_rows, chart_row, fill, frame, jan, posting, rows_of, settings
 
 SNAPSHOT_HEADER = "ON_DATE;ACCOUNT_RK;CURRENCY_RK;BALANCE_OUT"
 POSTING_HEADER = ";".join(POSTINGS.columns)
@@ -143,3 +145,20 @@ def test_a_load_that_stops_between_tables_is_run_again(warehouse, deliver, monke
     load_extracts(warehouse, folder)
     assert rows_of(warehouse.read(SNAPSHOTS)) == [(jan(1), 1, 1, 1)]
     assert rows_of(warehouse.read(POSTINGS)) == [posting(1, 1, 2, 5)]
+
+
+@pytest.mark.parametrize("line_breaks", ["", "\r\n"])
+def test_any_text_survives_being_written_and_read_as_an_extract(spark, tmp_path, line_breaks):
+    random, extract = Random(9), schema.SNAPSHOT_EXTRACT
+    characters = f'a;" \t#\\,\0\ufeffж{line_breaks}'
+
+    def values(count: int) -> list:
+        lengths = random.choices(range(5), k=count)
+        return ["".join(random.choices(characters, k=length)) or None for length in lengths]
+
+    rows = [(at, *values(4), values(random.choice([0, 0, 1, 2])) or None) for at in range(2000)]
+    columns = {"line_no": "bigint", **dict.fromkeys(extract.columns, "string")}
+    path = str(tmp_path / extract.file_name)
+    write_extract(frame(spark, columns | {"surplus": "array<string>"}, rows), path, extract)
+    found = read_extract(spark, path, extract).collect()
+    assert_same_rows(((at, *row[1:]) for at, row in enumerate(sorted(found))), rows)

@@ -32,7 +32,6 @@ def plan_of(rows) -> str:
         inbox.f101_revision_diff,
         audit.double_entry_check,
         audit.reversal_matches,
-        audit.monetary_unit_sample,
         audit.snapshot_reconciliation,
         audit.compact_account_versions,
         analysis.account_statement,
@@ -45,10 +44,17 @@ def test_no_python_no_cross_join_and_no_window_over_everything(spark, odd_books,
     assert not re.search(r"Sort .*\n.*Exchange SinglePartition", plan)
 
 
+def test_the_audit_sample_orders_only_day_totals_in_one_task(spark, odd_books):
+    plan = plan_of(audit.monetary_unit_sample(spark, odd_books))
+    gathered = re.findall(r"Exchange SinglePartition.*\n(.*)", plan)
+    assert gathered and all("HashAggregate" in child for child in gathered)
+    assert not re.search("Python|InPandas|InArrow|CartesianProduct|NestedLoop", plan)
+
+
 def test_legs_are_filtered_at_the_scan_and_summed_before_the_shuffle(spark, odd_books):
     postings = Books(spark, odd_books).postings.where(Period.day(jan(18)).covers("oper_date"))
     above, _, below = plan_of(leg_sums(postings)).partition("Exchange")
-    assert "partial_sum" in below and "Exchange" not in below and "partial_sum" not in above
+    assert "partial_try_sum" in below and "Exchange" not in below and "partial" not in above
     assert below.count("GreaterThanOrEqual(oper_date,2018-01-18)") == 2
 
 

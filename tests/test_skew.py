@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerspark.operators.joins import BROADCAST_ROWS_SETTING, Lookup, RepeatedJoin
-from ledgerspark.operators.running import running_totals
+from ledgerspark.operators.running import running_totals, with_predecessor
 from ledgerspark.schema import MONEY
 from tests.support import assert_same_rows, frame, rows_of, settings
 
@@ -83,3 +83,14 @@ def test_running_totals_across_slices(spark):
         result = running_totals(given, "grp", ["amount"], "coalesce(amount, 0)")
         assert rows_of(result, "grp", "row_no", "amount", "running_total") == expected
         assert largest_task_share(result.where("row_no > 0")) < 0.15
+
+
+def test_predecessors_across_blocks(spark):
+    random = Random(8)
+    rows = [(random.randrange(3), serial) for serial in random.sample(range(-300, 300), 150)]
+    expected = [
+        (group, serial, max((s for g, s in rows if g == group and s < serial), default=None))
+        for group, serial in sorted(rows)
+    ]
+    given = frame(spark, {"grp": "bigint", "serial": "bigint"}, rows)
+    assert rows_of(with_predecessor(given, ["grp"], "serial", "before", block_bits=4)) == expected
