@@ -26,7 +26,7 @@ _ARGUMENTS = {
     "month": {**_DAY, "help": "any day of the month"},
     "report_date": {**_DAY, "help": "the day after the period"},
     "to_date": {**_DAY, "help": "the last day of the period"},
-    "generation": {"type": int, "help": "generation of the postings that the marts rest on"},
+    "--since": {"type": int, "help": "the postings' generation before; default: the previous"},
     "--export-path": {"help": "where to write the report file"},
     "--set-aside": {**_FLAG, "help": "load the good records even if others are invalid"},
     "--keep-one": {**_FLAG, "help": "keep one copy of a repeated record instead of none"},
@@ -48,8 +48,8 @@ def _balance(warehouse: Warehouse, day: date) -> None:
     marts.fill_balances(warehouse, Period.day(day))
 
 
-def _restate(warehouse: Warehouse, first: date, last: date, generation: int) -> None:
-    previous = warehouse.read_generation(POSTINGS, generation)
+def _restate(warehouse: Warehouse, first: date, last: date, since: int | None) -> None:
+    previous = warehouse.read_earlier(POSTINGS, since)
     marts.restate(warehouse, marts.days_to_restate(warehouse, previous, Period(first, last)), last)
 
 
@@ -75,7 +75,7 @@ def _parser() -> argparse.ArgumentParser:
     add("turnover", _turnover, "compute one day's turnover", "day", "--strict")
     add("balance", _balance, "compute one day's balances", "day")
     add("backfill", _backfill, "fill both marts", "first", "last", "--resume", "--strict")
-    add("restate", _restate, "recompute the days a reload changed", "first", "last", "generation")
+    add("restate", _restate, "recompute the days a reload changed", "first", "last", "--since")
     add("report", reports.fill_report, "store a trial balance", "report_date", "--strict")
     add("export", reports.export_report, "write a trial balance as CSV", "to_date", "path")
     add("import", reports.import_report, "replace the report's copy from CSV", "path")

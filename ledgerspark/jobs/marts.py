@@ -96,7 +96,10 @@ def fill_balances(warehouse: Warehouse, period: Period) -> dict[date, int]:
     def fill() -> dict[date, int]:
         valuation = stored_valuation(warehouse, period)
         turnover = valuation.with_account(warehouse.read(TURNOVER, period.days()), skewed=False)
-        moves = balances.movements(warehouse.read(BALANCES, [period.eve]), turnover, valuation)
+        opening = warehouse.read(BALANCES, [period.eve])
+        if not opening.inputFiles():
+            logger.warning("no balances are stored for %s, so all start from 0", period.eve)
+        moves = balances.movements(opening, turnover, valuation)
         spans = balances.balance_spans(moves).where(period.covers("valid_from"))
         return warehouse.replace_days(BALANCES, balances.daily_balances(spans), period.days())
 

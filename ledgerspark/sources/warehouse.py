@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import json
+import secrets
 import threading
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import asdict
 from datetime import date
 
@@ -62,12 +63,15 @@ class Warehouse:
         declaration = self.files.read_text(f"{self._path(table, number)}/{_DECLARATION}")
         return {field["name"]: field["type"] for field in json.loads(declaration)["fields"]}
 
-    def generation(self, table: Table) -> int | None:
-        """The number of the table's latest published generation, if it has one."""
-        for number in sorted(self._generations(table), reverse=True):
+    def generations(self, table: Table) -> Iterator[int]:
+        """The numbers of the table's published generations, latest first."""
+        for number in sorted(self._begun(table), reverse=True):
             if self.files.exists(f"{self._path(table, number)}/{_DECLARATION}"):
-                return number
-        return None
+                yield number
+
+    def generation(self, table: Table) -> int | None:
+        """The number of the table's current generation, if it has one."""
+        return next(self.generations(table), None)
 
     def location(self, table: Table) -> str | None:
         """The folder that any Parquet reader can open to see the table as it stands."""
@@ -95,9 +99,13 @@ class Warehouse:
         existing = [folder for folder in folders if self.files.exists(folder)]
         return self._scan(table, location, existing) if existing else no_rows(self.spark, table)
 
-    def read_generation(self, table: Table, number: int) -> DataFrame:
-        """The rows of an earlier generation, as it stood when it was replaced."""
-        return self._scan(table, self._path(table, number))
+    def read_earlier(self, table: Table, generation: int | None = None) -> DataFrame:
+        """The rows of a replaced generation, by default of the one replaced last."""
+        earlier = list(self.generations(table))[1:]
+        matching = [number for number in earlier if generation in (None, number)]
+        if not matching:
+            raise LedgerError(f"the earlier generations of {table} are {earlier}")
+        return self._scan(table, self._path(table, matching[0]))
 
     def runs(self) -> DataFrame:
         """One row per job run: the history that was moved in, and all runs logged since."""
@@ -129,10 +137,10 @@ class Warehouse:
         path, column = self._owned(table), table.partition
         stray = {f"day not being replaced in {table}": f"{column} NOT IN ({literals(days)})"}
         rows = forbid(enforce(rows, table), stray, [column])
-        # With a bin to spare, the histogram never merges two days, and its counts are exact.
-        per_day = f"histogram_numeric({column}, {len(days) + 1})"
-        bins = self._write(table, rows, path, "overwrite", per_day) or []
-        written = dict.fromkeys(days, 0) | {day: int(count) for day, count in bins}
+        # With room for more values than there are days, this is an exact count per day.
+        per_day = f"approx_top_k({column}, {len(days)}, {2 * len(days) + 8})"
+        counts = self._write(table, rows, path, "overwrite", per_day)
+        written = dict.fromkeys(days, 0) | dict(counts)
         for day, count in written.items():
             folder = f"{path}/{column}={day}"
             if count == 0 and self.files.exists(folder):
@@ -150,9 +158,13 @@ class Warehouse:
         partition = [table.partition] if table.partition else []
         seen = Observation()
         rows = rows.hint("rebalance", *partition).observe(seen, F.expr(f"{measure} AS measure"))
+        options = {
+            "partitionOverwriteMode": "dynamic",
+            # Under the default attempt id, a write would also commit what a killed one left behind.
+            "mapreduce.job.application.attempt.id": secrets.randbits(31),
+        }
         with breaches_as_errors():
-            writer = rows.write.mode(mode).option("partitionOverwriteMode", "dynamic")
-            writer.partitionBy(*partition).parquet(path)
+            rows.write.mode(mode).options(**options).partitionBy(*partition).parquet(path)
         return seen.get["measure"]
 
     def _owned(self, table: Table) -> str:
@@ -166,7 +178,8 @@ class Warehouse:
     def _publish(self, table: Table, path: str) -> None:
         self.files.write_text(f"{path}/{_DECLARATION}", json.dumps(asdict(table), indent=1))
 
-    def _generations(self, table: Table) -> list[int]:
+    def _begun(self, table: Table) -> list[int]:
+        """The generations whose writing has begun, published or not."""
         names = self.files.names(f"{self.root}/{table.layer}/{table.name}")
         return [int(name[1:]) for name in names if name[0] == "v" and name[1:].isdigit()]
 
@@ -174,4 +187,4 @@ class Warehouse:
         return f"{self.root}/{table.layer}/{table.name}/v{number}"
 
     def _next_path(self, table: Table) -> str:
-        return self._path(table, max(self._generations(table), default=0) + 1)
+        return self._path(table, max(self._begun(table), default=0) + 1)

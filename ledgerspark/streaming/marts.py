@@ -46,18 +46,18 @@ def follow_postings(
     before their period. Both are sums over turnover, so a batch adds to them only what it changed
     in the turnover, and no day that it leaves alone is read again.
     """
-    closing = closing_of and (closing_of, stored_valuation(warehouse, closing_of))
-    report = report_of and (report_of, stored_valuation(warehouse, report_of))
+    asked = {BALANCES: closing_of, REPORT: report_of}
+    periods = {table: period for table, period in asked.items() if period is not None}
+    valuations = {period: stored_valuation(warehouse, period) for period in periods.values()}
 
     def merge(batch: Batch) -> None:
         change = _add_turnover(batch)
-        if closing:
-            _add_to_closing_balances(batch, change, *closing)
-        if report:
-            _add_to_report(batch, change, *report)
+        for table, period in periods.items():
+            moves = _uncounted(batch, change, period, valuations[period])
+            add_moves = _add_to_report if table == REPORT else _add_to_closing_balances
+            add_moves(batch, moves, period)
 
-    tables = [TURNOVER, *([BALANCES] if closing else []), *([REPORT] if report else [])]
-    return runner.start(warehouse, "postings", postings, tables, merge, trigger)
+    return runner.start(warehouse, "postings", postings, [TURNOVER, *periods], merge, trigger)
 
 
 def _add_turnover(batch: Batch) -> DataFrame:
@@ -89,15 +89,11 @@ def _add_turnover(batch: Batch) -> DataFrame:
     )
 
 
-def _add_to_closing_balances(
-    batch: Batch, change: DataFrame, period: Period, valuation: Valuation
-) -> None:
-    moves = _uncounted(batch, change, period, valuation)
+def _add_to_closing_balances(batch: Batch, moves: DataFrame, period: Period) -> None:
     _stage_sum(batch, BALANCES, balances.balances_on(moves, [period.last]), period, BALANCE_AMOUNTS)
 
 
-def _add_to_report(batch: Batch, change: DataFrame, period: Period, valuation: Valuation) -> None:
-    moves = _uncounted(batch, change, period, valuation)
+def _add_to_report(batch: Batch, moves: DataFrame, period: Period) -> None:
     figures = trial_balance.figures_from_movements(moves, period)
     accounts, chart = batch.warehouse.read(ACCOUNTS), batch.warehouse.read(CHART)
     lines = trial_balance.account_lines(accounts, chart, figures, period)

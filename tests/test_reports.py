@@ -166,7 +166,7 @@ def test_the_jobs_run_from_the_command_line(small_bank, tmp_path, capsys):
         ["balance", "2018-01-01"],
         ["backfill", "2018-01-01", "2018-01-06", "--resume"],
         ["load", str(tmp_path)],
-        ["restate", "2018-01-01", "2018-01-06", "1"],
+        ["restate", "2018-01-01", "2018-01-06"],
         ["report", "2018-01-07"],
         ["export", "2018-01-06", str(tmp_path / "f101.csv")],
         ["import", str(tmp_path / "f101.csv")],

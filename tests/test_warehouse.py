@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
 from ledgerspark import Books, Warehouse
-from ledgerspark.errors import ConstraintError, MissingColumnsError
+from ledgerspark.errors import ConstraintError, LedgerError, MissingColumnsError
 from ledgerspark.jobs import setup
 from ledgerspark.queries import runs
 from ledgerspark.queries.quarter_sql import WITH_MARTS
@@ -16,7 +18,7 @@ from ledgerspark.queries.reports_sql import report
 from ledgerspark.runtime import scratch_path
 from ledgerspark.schema import ACCOUNTS, BALANCES, SNAPSHOTS, TABLES
 from ledgerspark.sources.run_log import LOAD_TASK
-from tests.support import fill, frame, jan, rows_of, sql_rows, version
+from tests.support import arrow_table, fill, frame, jan, rows_of, settings, sql_rows, version
 
 
 def test_creating_again_changes_nothing(warehouse):
@@ -69,6 +71,36 @@ def test_days_are_replaced_even_by_nothing_and_figures_default_to_zero(spark, wa
     assert rows_of(warehouse.read(BALANCES)) == expected
 
 
+def test_rows_are_counted_exactly_when_many_tasks_write_one_day(spark, warehouse):
+    days = [jan(day) for day in (1, 2, 3)]
+    rows = spark.range(9001, numPartitions=23).selectExpr(
+        "date_add(DATE '2018-01-01', CAST(id % 3 AS int)) AS on_date", "id AS account_rk"
+    )
+    small_tasks = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, small_tasks):
+        written = warehouse.replace_days(BALANCES, rows, days)
+    assert len(warehouse.read(BALANCES, days[:1]).inputFiles()) > 2
+    assert written == dict(zip(days, (3001, 3000, 3000)))
+
+
+def test_an_append_does_not_pick_up_what_a_killed_one_left(spark, warehouse):
+    fill(warehouse, accounts=[version(1)])
+    finished_task = Path(warehouse.location(ACCOUNTS), "_temporary", "0", "task_1_0001_m_000000")
+    finished_task.mkdir(parents=True)
+    pq.write_table(arrow_table(ACCOUNTS, [version(2)]), finished_task / "part-0.parquet")
+    warehouse.append(ACCOUNTS, frame(spark, ACCOUNTS, [version(2)]))
+    assert rows_of(warehouse.read(ACCOUNTS)) == [version(1), version(2)]
+
+
+def test_a_table_with_other_columns_is_refused(warehouse):
+    warehouse.create(replace(ACCOUNTS, fields=ACCOUNTS.fields[1:]))
+    with pytest.raises(LedgerError, match="other columns"):
+        setup.create_tables(warehouse)
+
+
 def test_a_failed_replacement_keeps_every_day(spark, warehouse):
     stored = [(jan(1), 1, 5, 5), (jan(2), 1, 5, 5)]
     fill(warehouse, balances=stored)
