@@ -29,15 +29,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges: list[Lookup] = []
     while link_count:
         links = links.where("source != target")
-        choices = links.selectExpr(
-            "explode(array(source, target)) AS label",
-            f"if(xxhash64(source, {len(merges)}) < xxhash64(target, {len(merges)}), source, target)"
-            " AS choice",
-        )
-        earliest = f"min_by(choice, xxhash64(choice, {len(merges)})) AS merged"
-        first = summarize(choices, ["label"], earliest)
-        merged, node_count = materialize_measured(first, "merges", "count(*)")
-        merge = Lookup(merged, ["label"], node_count)
+        merge = Lookup.stored(_first_neighbours(links, seed=len(merges)), ["label"])
         contracted = _relabel(_relabel(links, "source", merge, links), "target", merge, links)
         remaining = _undirected(contracted.where("source != target"))
         links, link_count = materialize_measured(remaining, "links", proper)
@@ -48,7 +40,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         labelled = _relabel(labelled, "root", merge, labelled)
     labelled, node_count = materialize_measured(labelled, "roots", "count(*)")
     components = summarize(labelled, ["root"], "min(node) AS component", "count(*) AS size")
-    return Lookup(components, ["root"], node_count).attach(labelled).drop("root")
+    return Lookup.bounded(components, ["root"], node_count).attach(labelled).drop("root")
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
@@ -56,6 +48,17 @@ def _undirected(edges: DataFrame) -> DataFrame:
     return edges.selectExpr(*ends).distinct()
 
 
+def _first_neighbours(links: DataFrame, seed: int) -> DataFrame:
+    def rank(node: str) -> str:
+        return f"xxhash64({node}, {seed})"
+
+    choices = links.selectExpr(
+        "explode(array(source, target)) AS label",
+        f"if({rank('source')} < {rank('target')}, source, target) AS choice",
+    )
+    return summarize(choices, ["label"], f"min_by(choice, {rank('choice')}) AS merged")
+
+
 def _relabel(rows: DataFrame, column: str, merge: Lookup, stored: DataFrame) -> DataFrame:
     label = f"{column} AS label"
     joined = merge.attach(rows.selectExpr("*", label), "left", keys_like=stored.selectExpr(label))

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cached_property
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerspark.runtime import materialize, shuffle_partitions
+from ledgerspark.runtime import materialize, materialize_measured, shuffle_partitions
 
 BROADCAST_ROWS_SETTING = "spark.ledgerspark.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 2_000_000
@@ -21,25 +21,34 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
 
 
+@dataclass(frozen=True)
 class Lookup:
     """A narrow table with few rows per key, to be joined to facts on ``keys``.
 
-    It is broadcast if it has no more rows than ``spark.ledgerspark.broadcastRows``. ``max_rows``
-    is an upper bound that the caller can prove; where it settles the matter, the rows are not
-    counted. A larger table is joined by a shuffle in which busy keys are split over many tasks.
+    ``max_rows`` is a proven bound on its size. Within ``spark.ledgerspark.broadcastRows`` the table
+    is broadcast. Beyond, it is joined by a shuffle in which busy keys are split over many tasks.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], max_rows: int | None = None) -> None:
-        self.rows = rows
-        self.keys = list(keys)
-        self._max_rows = max_rows
+    rows: DataFrame
+    keys: Sequence[str]
+    max_rows: int
 
-    @cached_property
+    @classmethod
+    def stored(cls, rows: DataFrame, keys: Sequence[str]) -> Lookup:
+        """Compute ``rows`` once into scratch space, which also tells their exact number."""
+        kept, count = materialize_measured(rows, "lookup", "count(*)")
+        return cls(kept, keys, count)
+
+    @classmethod
+    def bounded(cls, rows: DataFrame, keys: Sequence[str], max_rows: int) -> Lookup:
+        """For a bound that may be loose: unless it allows a broadcast, the rows are stored."""
+        lookup = cls(rows, keys, max_rows)
+        return lookup if lookup.is_small else cls.stored(rows, keys)
+
+    @property
     def is_small(self) -> bool:
         """Whether the table may be broadcast."""
-        limit = broadcast_limit(self.rows.sparkSession)
-        proven = self._max_rows is not None and self._max_rows <= limit
-        return proven or self.rows.count() <= limit
+        return self.max_rows <= broadcast_limit(self.rows.sparkSession)
 
     def attach(
         self,

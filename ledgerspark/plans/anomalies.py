@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, Row
@@ -46,7 +45,7 @@ def unusual_debits(
         f"count(*) >= {min_history} AND min(debet_amount) < max(debet_amount) AS has_profile",
     ).where("has_profile")
     scored = (
-        _stored_lookup(learned, ["debet_account_rk"])
+        Lookup.stored(learned, ["debet_account_rk"])
         .attach(debits.where(f"oper_date >= {literal(scored_from)}"))
         .selectExpr("*", "try_divide(ln(debet_amount) - usual, deviation) AS score")
     )
@@ -114,7 +113,7 @@ def _pair_profiles(postings: DataFrame, bank: Row) -> Lookup:
         f"{blended('count(*) * var_pop(size)', bank.variance)} AS size_variance",
         f"array({day_shares}) AS day_shares",
     )
-    return _stored_lookup(profiles, _PAIR)
+    return Lookup.stored(profiles, _PAIR)
 
 
 def _couples(postings: DataFrame) -> Lookup:
@@ -124,12 +123,8 @@ def _couples(postings: DataFrame) -> Lookup:
     with_totals = couples
     for account, total in zip(_ACCOUNTS, ("paid", "received")):
         totals = summarize(couples, [account], f"sum(dealings) AS {total}")
-        with_totals = Lookup(totals, [account], couple_count).attach(with_totals, keys_like=couples)
+        lookup = Lookup.bounded(totals, [account], couple_count)
+        with_totals = lookup.attach(with_totals, keys_like=couples)
     chances = f"least(paid, received) + {_PRIOR_POSTINGS}"
     surprise = f"ln(({chances}) / dealings) AS counterparty_surprise"
     return Lookup(with_totals.selectExpr(*_ACCOUNTS, surprise), _ACCOUNTS, couple_count)
-
-
-def _stored_lookup(rows: DataFrame, keys: Sequence[str]) -> Lookup:
-    stored, count = materialize_measured(rows, "profiles", "count(*)")
-    return Lookup(stored, keys, count)

@@ -25,7 +25,7 @@ def current_chart(chart: DataFrame, *columns: str) -> Lookup:
     rows = chart.selectExpr(_NUMBER, "start_date", *columns)
     usable = rows.where(f"length(ledger_account) <= {money.LEDGER_ACCOUNT_LENGTH}")
     latest = latest_per_key(usable, ["ledger_account"], "start_date").drop("start_date")
-    return Lookup(latest, ["ledger_account"], _MAX_NUMBERS)
+    return Lookup.bounded(latest, ["ledger_account"], _MAX_NUMBERS)
 
 
 def doubtful_chapters(chart: DataFrame, accounts: DataFrame, period: Period) -> DataFrame:

@@ -162,7 +162,7 @@ def monetary_unit_sample(valued_legs: DataFrame, draws: int = 1000) -> DataFrame
             "amount_rub",
         ),
         "debit-legs",
-        "datediff(max(oper_date), min(oper_date)) + 1",
+        "coalesce(datediff(max(oper_date), min(oper_date)) + 1, 0)",
     )
     # These windows hold one row per calendar day.
     days = summarize(legs, ["oper_date"], "sum(amount_rub) AS value").selectExpr(

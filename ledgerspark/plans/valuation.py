@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -83,14 +84,21 @@ class Valuation:
     ) -> Valuation:
         def account_lookup() -> Lookup:
             bound = max_spans(accounts.count(), account_months)
-            return Lookup(account_spans(accounts, account_months), ["account_rk", "month"], bound)
+            spans = account_spans(accounts, account_months)
+            return Lookup.bounded(spans, ["account_rk", "month"], bound)
 
         def rate_lookup() -> Lookup:
             bound = rates.count() * sum(map(len, rate_months))
-            return Lookup(quoted_rates(rates, rate_months), ["currency_rk", "on_date"], bound)
+            quotes = quoted_rates(rates, rate_months)
+            return Lookup.bounded(quotes, ["currency_rk", "on_date"], bound)
 
         return cls(*in_parallel(accounts.sparkSession, account_lookup, rate_lookup))
 
+    def stored(self) -> Valuation:
+        """The same valuation, computed once for the many actions that will use it."""
+        stores = (partial(Lookup.stored, x.rows, x.keys) for x in (self.accounts, self.rates))
+        return Valuation(*in_parallel(self.accounts.rows.sparkSession, *stores))
+
     def with_account(
         self,
         facts: DataFrame,

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerspark.functions import money
-from ledgerspark.jobs.marts import stored_valuation
 from ledgerspark.operators.constraints import conform
 from ledgerspark.operators.frames import no_rows, summarize, union_all
-from ledgerspark.periods import Period
+from ledgerspark.periods import Period, by_month
 from ledgerspark.plans import balances, trial_balance
 from ledgerspark.plans.turnover import leg_amounts, value_sums
 from ledgerspark.plans.valuation import Valuation, posting_days
@@ -39,85 +41,111 @@ def follow_postings(
     report_of: Period | None = None,
     trigger: Trigger = UNTIL_DRAINED,
 ) -> StreamingQuery:
-    """Add a stream of postings to the turnover mart.
+    """Add a stream of postings to the turnover mart, under the accounts and rates as they are now.
 
     With ``closing_of``, the balances of that period's last day are kept current too, and with
     ``report_of`` that period's trial balance. Both start from the balances stored for the day
     before their period. Both are sums over turnover, so a batch adds to them only what it changed
-    in the turnover, and no day that it leaves alone is read again.
+    in the turnover. Only the first batch after a start computes them from the whole period.
     """
     asked = {BALANCES: closing_of, REPORT: report_of}
     periods = {table: period for table, period in asked.items() if period is not None}
-    valuations = {period: stored_valuation(warehouse, period) for period in periods.values()}
+    dimensions = _Dimensions(warehouse, set(periods.values()))
+    in_full = True
 
     def merge(batch: Batch) -> None:
-        change = _add_turnover(batch)
-        for table, period in periods.items():
-            moves = _uncounted(batch, change, period, valuations[period])
-            add_moves = _add_to_report if table == REPORT else _add_to_closing_balances
-            add_moves(batch, moves, period)
+        nonlocal in_full
+        change = _add_turnover(batch, dimensions)
+        if closing_of is not None:
+            moves = _movements(warehouse, change, closing_of, dimensions, in_full)
+            added = balances.balances_on(moves, [closing_of.last])
+            _stage_sum(batch, BALANCES, BALANCE_AMOUNTS, added, closing_of, in_full)
+        if report_of is not None:
+            moves = _movements(warehouse, change, report_of, dimensions, in_full)
+            added = dimensions.report(moves, report_of)
+            _stage_sum(batch, REPORT, FIGURES, added, report_of, in_full)
+        in_full = False
 
     return runner.start(warehouse, "postings", postings, [TURNOVER, *periods], merge, trigger)
 
 
-def _add_turnover(batch: Batch) -> DataFrame:
+class _Dimensions:
+    """The accounts, rates and chart at the start of a stream, resolved once for all its batches."""
+
+    def __init__(self, warehouse: Warehouse, periods: Iterable[Period]) -> None:
+        self._accounts, self._rates, self._chart = map(warehouse.read, (ACCOUNTS, RATES, CHART))
+        self.over = {p: Valuation.over(p, self._accounts, self._rates).stored() for p in periods}
+        self._days: set[date] = set()
+        self._of_days: Valuation | None = None
+
+    def covering(self, days: Sequence[date]) -> Valuation:
+        """A valuation for at least ``days``. It is renewed only when a new month turns up."""
+        for period, valuation in self.over.items():
+            if set(period.days()).issuperset(days):
+                return valuation
+        if self._of_days is None or not self._days.issuperset(days):
+            for month in by_month(days):
+                self._days.update(Period.month_of(month.first).days())
+            self._of_days = Valuation.for_days(self._days, self._accounts, self._rates)
+        return self._of_days
+
+    def report(self, moves: DataFrame, period: Period) -> DataFrame:
+        """The trial balance that ``moves`` add up to."""
+        figures = trial_balance.figures_from_movements(moves, period)
+        lines = trial_balance.account_lines(self._accounts, self._chart, figures, period)
+        return trial_balance.trial_balance(lines, period)
+
+
+def _add_turnover(batch: Batch, dimensions: _Dimensions) -> DataFrame:
     """Stage the turnover of the batch's days, and return by how much its amounts changed.
 
     The sums in account currency are exact, so the batch is added to them and they are converted
     anew. The rouble amounts are thus rounded once, wherever the batch boundaries fall.
     """
-    warehouse = batch.warehouse
     days = posting_days(batch.rows)
     stored, valuation = in_parallel(
-        warehouse.spark,
-        lambda: warehouse.read(TURNOVER, days),
-        lambda: Valuation.for_days(days, warehouse.read(ACCOUNTS), warehouse.read(RATES)),
+        batch.warehouse.spark,
+        lambda: batch.warehouse.read(TURNOVER, days),
+        lambda: dimensions.covering(days),
     )
-    before = stored.selectExpr("*", *(f"{name} AS old_{name}" for name in TURNOVER_AMOUNTS))
+    old = {name: f"old_{name}" for name in TURNOVER_AMOUNTS}
+    before = stored.selectExpr("*", *(f"{name} AS {old[name]}" for name in old))
     sums = summarize(
         union_all([before, leg_amounts(batch.rows)]),
         TURNOVER.key,
         *(f"{money.sum_in_cents(name)} AS {name}" for name in ("credit_amount", "debet_amount")),
-        *(f"coalesce(max(old_{name}), 0) AS old_{name}" for name in TURNOVER_AMOUNTS),
+        *(f"coalesce(max({name}), 0) AS {name}" for name in old.values()),
     )
-    old_amounts = (f"old_{name}" for name in TURNOVER_AMOUNTS)
-    valued = value_sums(sums, valuation).selectExpr(*TURNOVER.columns, *old_amounts)
+    valued = value_sums(sums, valuation).selectExpr(*TURNOVER.columns, *old.values())
     return (
         batch.stage(TURNOVER, valued)
-        .where(" OR ".join(f"{name} != old_{name}" for name in TURNOVER_AMOUNTS))
-        .selectExpr(*TURNOVER.key, *(f"{n} - old_{n} AS {n}" for n in TURNOVER_AMOUNTS))
+        .where(" OR ".join(f"{name} != {old[name]}" for name in old))
+        .selectExpr(*TURNOVER.key, *(f"{name} - {old[name]} AS {name}" for name in old))
     )
 
 
-def _add_to_closing_balances(batch: Batch, moves: DataFrame, period: Period) -> None:
-    _stage_sum(batch, BALANCES, balances.balances_on(moves, [period.last]), period, BALANCE_AMOUNTS)
-
-
-def _add_to_report(batch: Batch, moves: DataFrame, period: Period) -> None:
-    figures = trial_balance.figures_from_movements(moves, period)
-    accounts, chart = batch.warehouse.read(ACCOUNTS), batch.warehouse.read(CHART)
-    lines = trial_balance.account_lines(accounts, chart, figures, period)
-    _stage_sum(batch, REPORT, trial_balance.trial_balance(lines, period), period, FIGURES)
-
-
-def _uncounted(batch: Batch, change: DataFrame, period: Period, valuation: Valuation) -> DataFrame:
-    """The movements that the period's stored figures do not yet reflect.
-
-    For the first batch that includes the opening balances and any turnover already in the mart.
-    """
-    warehouse = batch.warehouse
+def _movements(
+    warehouse: Warehouse, change: DataFrame, period: Period, dimensions: _Dimensions, in_full: bool
+) -> DataFrame:
+    """The movements of a change in turnover; ``in_full``, those of the stored marts as well."""
     turnover, opening = change.where(period.covers("on_date")), no_rows(warehouse.spark, BALANCES)
-    if batch.id == 0:
+    if in_full:
         turnover = turnover.unionByName(warehouse.read(TURNOVER, period.days()))
         opening = warehouse.read(BALANCES, [period.eve])
-    in_force = valuation.with_account(turnover, skewed=False)
-    return balances.movements(opening, in_force, valuation)
+    valuation = dimensions.over[period]
+    return balances.movements(opening, valuation.with_account(turnover, skewed=False), valuation)
 
 
 def _stage_sum(
-    batch: Batch, table: Table, added: DataFrame, period: Period, amounts: tuple[str, ...]
+    batch: Batch,
+    table: Table,
+    amounts: Sequence[str],
+    added: DataFrame,
+    period: Period,
+    in_full: bool,
 ) -> None:
-    if batch.id > 0:
+    """Stage the period's rows: ``added``, plus what is stored unless that is included."""
+    if not in_full:
         both = batch.warehouse.read(table, [period.last]).unionByName(added)
         labels = [column for column in table.columns if column not in amounts]
         added = summarize(both, labels, *(f"sum({name}) AS {name}" for name in amounts))

@@ -39,21 +39,22 @@ def largest_task_share(rows) -> float:
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_a_salted_join_equals_a_plain_one(facts, names, no_broadcasts, how):
-    joined = Lookup(names, ["key"]).attach(facts, how)
+    joined = Lookup(names, ["key"], 900).attach(facts, how)
     assert_same_rows(joined.collect(), facts.join(names, "key", how).collect())
 
 
 def test_a_busy_key_is_spread_over_tasks(spark, facts, names, no_broadcasts):
     with settings(spark, MANY_TASKS):
         assert largest_task_share(facts.join(names, "key")) > 0.5
-        assert largest_task_share(Lookup(names, ["key"]).attach(facts)) < 0.2
+        assert largest_task_share(Lookup(names, ["key"], 900).attach(facts)) < 0.2
 
 
 def test_only_a_table_of_checked_size_is_broadcast(spark, names):
     with settings(spark, {BROADCAST_ROWS_SETTING: "900"}):
         assert Lookup(names, ["key"], max_rows=900).is_small
-        assert Lookup(names, ["key"], max_rows=10**9).is_small
-        assert not Lookup(names.union(names), ["key"], max_rows=10**9).is_small
+        assert not Lookup(names, ["key"], max_rows=901).is_small
+        assert Lookup.bounded(names, ["key"], max_rows=10**9).is_small
+        assert not Lookup.bounded(names.union(names), ["key"], max_rows=10**9).is_small
 
 
 def test_a_repeated_join_shuffles_only_the_changing_side(facts, names, no_broadcasts):

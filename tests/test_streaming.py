@@ -34,7 +34,8 @@ def arrive(spark, tmp_path):
     def add(table, *rows):
         if rows:
             pq.write_table(arrow_table(table, rows), folder / f"{next(numbers)}.parquet")
-        return spark.readStream.schema(table.ddl).parquet(str(folder))
+        reader = spark.readStream.schema(table.ddl).option("maxFilesPerTrigger", 1)
+        return reader.parquet(str(folder))
 
     return add
 
@@ -74,6 +75,9 @@ def test_postings_count_once_across_a_stop_in_the_middle_of_a_batch(warehouse, a
         follow(cent)
     assert follow() == [Decimal("0.03")] * 3
 
+    arrive(POSTINGS, posting(40, 1, 9, 7))
+    assert follow(cent) == [Decimal("0.05")] * 3
+
 
 def test_a_late_repeat_withdraws_a_posting_for_good(warehouse, arrive):
     def follow(*rows) -> list[int]:
