@@ -5,20 +5,19 @@ from __future__ import annotations
 import logging
 from collections import Counter
 from collections.abc import Sequence
-from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from ledgerspark.errors import RefusedFileError
-from ledgerspark.operators.frames import summarize
 from ledgerspark.operators.upsert import upsert
 from ledgerspark.plans import cleaning
-from ledgerspark.plans.cleaning import DUPLICATE, GOOD, INVALID
-from ledgerspark.runtime import cached, in_parallel
+from ledgerspark.plans.cleaning import GOOD, INVALID
+from ledgerspark.runtime import in_parallel, materialize_measured
 from ledgerspark.schema import EXTRACTS, Extract, Field, Table
 from ledgerspark.sources.extract_csv import read_extract
+from ledgerspark.sources.files import Files
 from ledgerspark.sources.run_log import LOAD_TASK
 from ledgerspark.sources.warehouse import Warehouse
 
@@ -77,20 +76,11 @@ def load_extracts(
     record instead of none. Loading again, also after a stop, ends in the same tables.
     """
     spark = warehouse.spark
-    with warehouse.log.run(LOAD_TASK, folder) as run, ExitStack() as caches:
-
-        def assess(extract: Extract) -> _Batch | None:
-            records = read_extract(spark, f"{folder}/{extract.file_name}", extract)
-            if records is None:
-                logger.warning("%s is absent or empty, and is skipped", extract.file_name)
-                return None
-            assessed = caches.enter_context(cached(cleaning.assess(records, extract, keep_one)))
-            batch = _Batch(extract, assessed, _count_fates(assessed))
-            report_fates(extract.name, batch.fates)
-            return batch
-
-        assessed = in_parallel(spark, *(partial(assess, extract) for extract in extracts))
-        batches = [batch for batch in assessed if batch is not None]
+    with warehouse.log.run(LOAD_TASK, folder) as run:
+        if not Files(spark, folder).exists(folder):
+            raise FileNotFoundError(f"no delivery at {folder}")
+        stagings = (partial(_stage, spark, folder, extract, keep_one) for extract in extracts)
+        batches = [batch for batch in in_parallel(spark, *stagings) if batch is not None]
         faulty = [batch for batch in batches if batch.fates[INVALID]]
         refused = bool(faulty) and not set_aside
         loading = [] if refused else [batch for batch in batches if batch.fates[GOOD]]
@@ -134,10 +124,17 @@ class _Batch:
         warehouse.append(refused_table(self.extract), stamped)
 
 
-def _count_fates(assessed: DataFrame) -> Counter[str]:
-    fates: Counter[str] = Counter()
-    counts = summarize(assessed, ["fate"], "count(*)", "sum(copies)")
-    for fate, distinct, records in counts.collect():
-        fates[fate] += distinct
-        fates[DUPLICATE] += records - distinct
-    return fates
+def _stage(spark: SparkSession, folder: str, extract: Extract, keep_one: bool) -> _Batch | None:
+    """Read and assess an extract once, into scratch space, counting the fates on the way."""
+    records = read_extract(spark, f"{folder}/{extract.file_name}", extract)
+    if records is None:
+        logger.warning("%s is absent or empty, and is skipped", extract.file_name)
+        return None
+    assessed, counts = materialize_measured(
+        cleaning.assess(records, extract, keep_one).drop("last_line_no"),
+        extract.name,
+        cleaning.FATE_COUNTS,
+    )
+    batch = _Batch(extract, assessed, Counter(counts))
+    report_fates(extract.name, batch.fates)
+    return batch

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerspark.functions.literals import literals
 from ledgerspark.operators.frames import summarize
 from ledgerspark.operators.joins import busy_keys
-from ledgerspark.runtime import materialize, shuffle_partitions
+from ledgerspark.runtime import materialize_measured
 from ledgerspark.schema import TOTAL
 
 EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -65,8 +65,8 @@ def running_totals(rows: DataFrame, group: str, order: Sequence[str], amount: st
     if not busy:
         return _totals_within(rows, [group], order, amount)
     ordinary = _totals_within(rows.where(f"{group} NOT IN ({busy})"), [group], order, amount)
-    sliced = _slices(rows.where(f"{group} IN ({busy})"), [group, *order])
-    one_per_task = sliced.repartitionById(shuffle_partitions(rows.sparkSession), "_slice")
+    sliced, slice_count = _slices(rows.where(f"{group} IN ({busy})"), [group, *order])
+    one_per_task = sliced.repartitionById(slice_count, "_slice")
     return ordinary.union(
         _totals_within(one_per_task, [group, "_slice"], order, amount)
         .join(F.broadcast(_carried_over(sliced, group, amount)), ["_slice", group], "left")
@@ -90,15 +90,16 @@ def _totals_within(
     )
 
 
-def _slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """The rows with the number of their ``_slice``. Even equal rows are spread over slices.
+def _slices(rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, int]:
+    """The rows with their ``_slice``, and the number of slices. Even equal rows are spread.
 
     The cuts come from a sample, so the result is stored, and every reader sees the same cuts.
     """
     ranged = rows.selectExpr("*", "spark_partition_id() AS _origin").repartitionByRange(
         *map(F.asc_nulls_last, order), "_origin"
     )
-    return materialize(ranged.selectExpr(*rows.columns, "spark_partition_id() AS _slice"), "slices")
+    sliced = ranged.selectExpr(*rows.columns, "spark_partition_id() AS _slice")
+    return materialize_measured(sliced, "slices", "max(_slice) + 1")
 
 
 def _carried_over(sliced: DataFrame, group: str, amount: str) -> DataFrame:

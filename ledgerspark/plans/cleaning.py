@@ -22,6 +22,13 @@ from ledgerspark.schema import Extract, Field
 
 DUPLICATE, UNDATED, INVALID, GOOD = FATES = ("duplicate", "undated", "invalid", "good")
 
+# Aggregate over the rows of ``assess``: the number of records that met each fate.
+FATE_COUNTS = (
+    f"map('{DUPLICATE}', coalesce(sum(if(fate = '{DUPLICATE}', copies, copies - 1)), 0), "
+    + ", ".join(f"'{fate}', count_if(fate = '{fate}')" for fate in (UNDATED, INVALID, GOOD))
+    + ")"
+)
+
 _FURTHER_FIELDS = ("surplus", "unlisted")
 
 

@@ -162,5 +162,7 @@ def _report_rows(shares: DataFrame, period: Period) -> DataFrame:
         for measure in MEASURES
         for part, where in classes.items()
     )
-    rows = summarize(shares, ["to_date", *_REPORT_ROW], *figures)
+    row = ["to_date", *_REPORT_ROW]
+    by_class = summarize(shares, [*row, "is_rub"], *(f"sum({name}) AS {name}" for name in MEASURES))
+    rows = summarize(by_class.repartition("ledger_account"), row, *figures)
     return rows.selectExpr(f"{literal(period.first)} AS from_date", "*")

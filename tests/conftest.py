@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from ledgerspark import Warehouse
-from ledgerspark.operators.joins import BROADCAST_ROWS_SETTING
+from ledgerspark.operators.joins import BROADCAST_ROWS_SETTING, BUSY_ROWS_SETTING
 from tests import awkward_books
 from tests.support import settings, write_books
 
@@ -23,6 +23,8 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
+        # Busy keys are split even in tables as small as these.
+        .config(BUSY_ROWS_SETTING, "0")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
         .getOrCreate()

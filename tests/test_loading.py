@@ -113,6 +113,11 @@ def test_a_file_short_of_a_column_fails_the_whole_load(warehouse, deliver):
     assert rows_of(warehouse.runs(), "status", "rows_loaded") == [("FAILED", None)]
 
 
+def test_a_mistyped_folder_is_not_taken_for_an_empty_delivery(warehouse, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        load_extracts(warehouse, str(tmp_path / "nowhere"))
+
+
 def test_invalid_records_fail_the_load_unless_they_are_set_aside(warehouse, deliver):
     lines = ["1.1.2018;1;1;1", "1.1.2018;NA;1;1,5", '1.1.2018;3;1;1;"a;b"']
     folder = deliver(SNAPSHOTS, SNAPSHOT_HEADER, *lines)
