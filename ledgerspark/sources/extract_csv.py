@@ -77,8 +77,8 @@ def read_extract(spark: SparkSession, path: str, extract: Extract) -> DataFrame
         return text.reread_as_cp1251(column) if dialect.encoding == text.CP1251 else column
 
     # Spark hands over the whole record when it has fewer or more fields than the header.
-    delivered = text.split_fields(value(r"rtrim('\r\n', misshapen)"), EXTRACT_SEPARATOR)
-    surplus = fields.surplus(delivered, len(names))
+    record = value(r"trim(TRAILING '\r\n' FROM misshapen)")
+    surplus = fields.surplus(text.split_fields(record, EXTRACT_SEPARATOR), len(names))
     unlisted = [fields.present(value(name)) for name in names if name not in extract.columns]
     return rows.selectExpr(
         # Order matters only where a later record replaces an earlier one with the same key.

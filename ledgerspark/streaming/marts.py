@@ -51,6 +51,7 @@ def follow_postings(
     asked = {BALANCES: closing_of, REPORT: report_of}
     periods = {table: period for table, period in asked.items() if period is not None}
     dimensions = _Dimensions(warehouse, set(periods.values()))
+    chart = None if report_of is None else warehouse.read(CHART)
     in_full = True
 
     def merge(batch: Batch) -> None:
@@ -62,7 +63,7 @@ def follow_postings(
             _stage_sum(batch, BALANCES, BALANCE_AMOUNTS, added, closing_of, in_full)
         if report_of is not None:
             moves = _movements(warehouse, change, report_of, dimensions, in_full)
-            added = dimensions.report(moves, report_of)
+            added = dimensions.report(moves, chart, report_of)
             _stage_sum(batch, REPORT, FIGURES, added, report_of, in_full)
         in_full = False
 
@@ -70,10 +71,10 @@ def follow_postings(
 
 
 class _Dimensions:
-    """The accounts, rates and chart at the start of a stream, resolved once for all its batches."""
+    """The accounts and rates at the start of a stream, resolved once for all its batches."""
 
     def __init__(self, warehouse: Warehouse, periods: Iterable[Period]) -> None:
-        self._accounts, self._rates, self._chart = map(warehouse.read, (ACCOUNTS, RATES, CHART))
+        self._accounts, self._rates = warehouse.read(ACCOUNTS), warehouse.read(RATES)
         self.over = {p: Valuation.over(p, self._accounts, self._rates).stored() for p in periods}
         self._days: set[date] = set()
         self._of_days: Valuation | None = None
@@ -89,10 +90,10 @@ class _Dimensions:
             self._of_days = Valuation.for_days(self._days, self._accounts, self._rates)
         return self._of_days
 
-    def report(self, moves: DataFrame, period: Period) -> DataFrame:
+    def report(self, moves: DataFrame, chart: DataFrame, period: Period) -> DataFrame:
         """The trial balance that ``moves`` add up to."""
         figures = trial_balance.figures_from_movements(moves, period)
-        lines = trial_balance.account_lines(self._accounts, self._chart, figures, period)
+        lines = trial_balance.account_lines(self._accounts, chart, figures, period)
         return trial_balance.trial_balance(lines, period)
 
 
