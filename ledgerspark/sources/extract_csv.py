@@ -1,7 +1,7 @@
 """Extracts as semicolon-separated CSV.
 
 An extract is one file, or a folder of parts that share one header and encoding and follow each
-other in the order of their names.
+other in the order of their names, shorter names first, so that ``part-9`` precedes ``part-10``.
 """
 
 from __future__ import annotations
@@ -10,14 +10,16 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerspark.errors import MissingColumnsError
+from ledgerspark.errors import MissingColumnsError, RefusedFileError
 from ledgerspark.functions import fields, text
 from ledgerspark.functions.literals import literal
+from ledgerspark.operators.frames import summarize
 from ledgerspark.schema import EXTRACT_SEPARATOR, Extract
 from ledgerspark.sources.files import Files
 
 _FILE_ORDER = (
-    "struct(_metadata.file_name, _metadata.file_block_start, monotonically_increasing_id() AS row)"
+    "struct(length(_metadata.file_name) AS name_length, _metadata.file_name,"
+    " _metadata.file_block_start, monotonically_increasing_id() AS row)"
 )
 
 
@@ -32,15 +34,29 @@ class Dialect(NamedTuple):
 def detect_dialect(spark: SparkSession, path: str) -> Dialect | None:
     """Find an extract's dialect in one parallel pass over its lines; ``None`` if it has none."""
     lines = spark.read.text(path)
-    open_quote = """contains(value, '"') AND regexp_count(value, '"') % 2 = 1"""
-    encoding, has_breaks = lines.selectExpr(
-        text.first_encoding(f"every({text.is_utf8('value')})", f"every({text.is_cp1251('value')})"),
-        f"any({open_quote})",
-    ).collect()[0]
-    header = text.decoded("CAST(value AS binary)", literal(encoding))
-    first_lines = lines.where("_metadata.file_block_start = 0 AND trim(value) != ''")
-    names = first_lines.selectExpr(text.column_names(header, EXTRACT_SEPARATOR)).head()
-    return None if names is None else Dialect(encoding, names[0], has_breaks)
+    opening = lines.where("_metadata.file_block_start = 0 AND trim(value) != ''")
+    first = opening.selectExpr("hex(value)").head()
+    if first is None:
+        return None
+    header = f"X'{first[0]}'"
+    parts = summarize(
+        lines.selectExpr("_metadata.file_name", "value"),
+        ["file_name"],
+        f"every({text.is_utf8('value')}) AS is_utf8",
+        f"every({text.is_cp1251('value')}) AS is_cp1251",
+        f"any(CAST(value AS binary) = {header}) AS has_header",
+        """any(contains(value, '"') AND regexp_count(value, '"') % 2 = 1) AS has_open_quote""",
+    )
+    whole = parts.selectExpr(
+        f"{text.first_encoding('every(is_utf8)', 'every(is_cp1251)')} AS encoding",
+        "every(has_header) AS has_one_header",
+        "any(has_open_quote) AS has_open_quote",
+    )
+    names = text.column_names(text.decoded(header, "encoding"), EXTRACT_SEPARATOR)
+    (found,) = whole.selectExpr("*", f"{names} AS names").collect()
+    if not found.has_one_header:
+        raise RefusedFileError(f"the parts of {path} have different headers")
+    return Dialect(found.encoding, found.names, found.has_open_quote)
 
 
 def read_extract(spark: SparkSession, path: str, extract: Extract) -> DataFrame | None:

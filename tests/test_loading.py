@@ -78,6 +78,18 @@ def test_encodings_and_header_spellings(warehouse, deliver, encoding, number, si
     assert rows_of(warehouse.read(ACCOUNTS)) == [(jan(1), jan(31), 1, number, side, 2, "036")]
 
 
+def test_parts_follow_their_numbers_and_must_share_their_header(warehouse, tmp_path):
+    parts = tmp_path / "ft_balance_f.csv"
+    parts.mkdir()
+    for number in (9, 10):
+        (parts / f"part-{number}").write_text(f"{SNAPSHOT_HEADER}\n1.1.2018;1;1;{number}")
+    load_extracts(warehouse, str(tmp_path))
+    assert rows_of(warehouse.read(SNAPSHOTS)) == [(jan(1), 1, 1, 10)]
+    (parts / "part-11").write_text("ON_DATE;BALANCE_OUT;CURRENCY_RK;ACCOUNT_RK\n1.1.2018;11;1;1")
+    with pytest.raises(RefusedFileError, match="different headers"):
+        load_extracts(warehouse, str(tmp_path))
+
+
 def test_records_that_differ_in_an_extra_column_are_no_repeats(warehouse, deliver):
     lines = [f"1-1-2018;1;2;5;5;{voucher}" for voucher in ("a", "b", "c", "c")]
     load_extracts(warehouse, deliver(POSTINGS, f"{POSTING_HEADER};voucher", *lines))
