@@ -113,17 +113,16 @@ def busy_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that would fill over half a shuffle partition, and the ``_ways`` to split each.
 
     There are fewer than two such keys per shuffle partition, so they are safe to broadcast or
-    collect. One with under ``spark.ledgerspark.busyRows`` rows is not worth splitting. They come
-    from a sample, and a mistake costs only balance.
+    collect. None is split finer than into pieces of about ``spark.ledgerspark.busyRows`` rows.
+    They come from a sample, and a mistake costs only balance.
     """
     spark = facts.sparkSession
     min_rows = int(spark.conf.get(BUSY_ROWS_SETTING, str(DEFAULT_BUSY_ROWS)))
     counts = facts.select(*keys).sample(_SAMPLE_FRACTION, seed=0).groupBy(*keys).count()
-    halves = 2 * shuffle_partitions(spark)
+    piece = f"greatest(sampled / {2 * shuffle_partitions(spark)}, {min_rows * _SAMPLE_FRACTION})"
     return (
         counts.withColumn("sampled", counts.selectExpr("sum(count)").scalar())
-        .where(f"count >= {min_rows * _SAMPLE_FRACTION}")
-        .selectExpr(*keys, f"CAST(ceil({halves} * count / sampled) AS int) AS _ways")
+        .selectExpr(*keys, f"CAST(ceil(count / {piece}) AS int) AS _ways")
         .where("_ways > 1")
     )
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerspark.functions.literals import literals
 from ledgerspark.operators.frames import summarize
 from ledgerspark.operators.joins import busy_keys
-from ledgerspark.runtime import materialize_measured
+from ledgerspark.runtime import materialize
 from ledgerspark.schema import TOTAL
 
 EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -61,11 +61,12 @@ def running_totals(rows: DataFrame, group: str, order: Sequence[str], amount: st
     filled slices of the overall order, each of which is totalled alone, and a group that crosses a
     cut carries its totals over.
     """
-    busy = literals(row[group] for row in busy_keys(rows, [group]).collect())
-    if not busy:
+    ways = dict(busy_keys(rows, [group]).collect())
+    if not ways:
         return _totals_within(rows, [group], order, amount)
+    busy, slice_count = literals(ways), sum(ways.values())
     ordinary = _totals_within(rows.where(f"{group} NOT IN ({busy})"), [group], order, amount)
-    sliced, slice_count = _slices(rows.where(f"{group} IN ({busy})"), [group, *order])
+    sliced = _slices(rows.where(f"{group} IN ({busy})"), [group, *order], slice_count)
     one_per_task = sliced.repartitionById(slice_count, "_slice")
     return ordinary.union(
         _totals_within(one_per_task, [group, "_slice"], order, amount)
@@ -90,16 +91,16 @@ def _totals_within(
     )
 
 
-def _slices(rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, int]:
-    """The rows with their ``_slice``, and the number of slices. Even equal rows are spread.
+def _slices(rows: DataFrame, order: Sequence[str], count: int) -> DataFrame:
+    """The rows, each with the number of its ``_slice``. Even equal rows are spread over slices.
 
     The cuts come from a sample, so the result is stored, and every reader sees the same cuts.
     """
     ranged = rows.selectExpr("*", "spark_partition_id() AS _origin").repartitionByRange(
-        *map(F.asc_nulls_last, order), "_origin"
+        count, *map(F.asc_nulls_last, order), "_origin"
     )
     sliced = ranged.selectExpr(*rows.columns, "spark_partition_id() AS _slice")
-    return materialize_measured(sliced, "slices", "max(_slice) + 1")
+    return materialize(sliced, "slices")
 
 
 def _carried_over(sliced: DataFrame, group: str, amount: str) -> DataFrame:
