@@ -92,8 +92,9 @@ def _totals_within(
 
 
 def _slices(rows: DataFrame, order: Sequence[str], count: int) -> DataFrame:
-    """The rows, each with the number of its ``_slice``. Even equal rows are spread over slices.
+    """The rows, each with the number of its ``_slice``.
 
+    Equal rows are cut apart by input partition, so a slice need hold no more than one's worth.
     The cuts come from a sample, so the result is stored, and every reader sees the same cuts.
     """
     ranged = rows.selectExpr("*", "spark_partition_id() AS _origin").repartitionByRange(
