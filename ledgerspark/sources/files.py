@@ -48,10 +48,14 @@ class Files:
 
     def write_text(self, path: str, text: str) -> None:
         """Write a small UTF-8 file, which readers see whole or not at all."""
+        self.write_bytes(path, text.encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
+        """Write a small file, which readers see whole or not at all."""
         draft = _draft_beside(path)
         stream = self._fs.create(self._path(draft))
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self._move(draft, path)
@@ -68,6 +72,10 @@ class Files:
         finally:
             self._fs.delete(self._path(draft), True)
 
+    def remove_scratch(self, folder: str) -> None:
+        """Remove a folder that this run has made in its own scratch space."""
+        self._fs.delete(self._path(folder), True)
+
     def _move(self, draft: str, path: str) -> None:
         source, target = self._path(draft), self._path(path)
         if not self._fs.rename(source, target):
