@@ -10,12 +10,31 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-
-from ledgerspark.llm import byte_bpe, token_counts
+from pyspark.sql import functions as F
+
+from ledgerspark.llm import (
+    byte_bpe,
+    decontamination,
+    language_id,
+    line_dedup,
+    neighbours,
+    token_counts,
+    url_filter,
+)
+from ledgerspark.llm.documents import text_of
+from ledgerspark.llm.language_profiles import LanguageProfiles
+from ledgerspark.llm.web import visible_text
 
 COUNTING_VOCABULARY = "word_bpe_49k.json"
 ENCODING_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 CONTEXT_TOKENS = 2048
+URL_RULES = {
+    "com/": "allow",
+    "example.com/en/": "block",
+    "www.example.com/en/": "allow",
+    "net/es/": "block",
+    "net/fr/": "block",
+}
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -32,6 +51,42 @@ def _vocabulary(tokenizer_dir: str | None, name: str) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
 
 
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document and every page; a row has a ``doc_id`` or a ``page_id``."""
+    docs, pages = table(spark, folder, "documents"), table(spark, folder, "pages")
+    as_document = F.expr("named_struct('doc_id', bigint(doc_id), 'page_id', bigint(NULL))")
+    as_page = F.expr("named_struct('doc_id', bigint(NULL), 'page_id', bigint(page_id))")
+    evidence = language_id.document_evidence(docs, as_document).unionByName(
+        language_id.page_evidence(pages, as_page)
+    )
+    found = language_id.identify(evidence, LanguageProfiles.fit(docs))
+    return found.select("id.*", "language", "confidence", "accepted")
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that are within three edits of an earlier line."""
+    return line_dedup.line_report(table(spark, folder, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document holds a benchmark item, verbatim or edited, and which."""
+    docs, benchmark = table(spark, folder, "documents"), table(spark, folder, "benchmark")
+    return decontamination.find_leaks(docs, benchmark)
+
+
+def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest of all other vectors, for each vector whose id is divisible by 20."""
+    vectors = table(spark, folder, "embeddings")
+    return neighbours.nearest_neighbours(vectors.where("vec_id % 20 = 0"), vectors)
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's address is allowed; names are split by the words of the pages."""
+    pages = table(spark, folder, "pages")
+    corpus = pages.select(visible_text(text_of("html")).alias("text"))
+    return url_filter.filter_urls(pages, corpus, URL_RULES)
+
+
 def document_token_counts(
     spark: SparkSession, folder: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
