@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from urllib.parse import SplitResult
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,6 +24,11 @@ class Files:
     def _hadoop(self, class_name: str):
         return getattr(self._gateway.jvm, f"org.apache.hadoop.{class_name}")
 
+    def uri(self, path: str) -> SplitResult:
+        """``path`` in full, with its file system's scheme and authority."""
+        uri = self._fs.makeQualified(self._path(path)).toUri()
+        return SplitResult(uri.getScheme(), uri.getAuthority() or "", uri.getPath(), "", "")
+
     def exists(self, path: str) -> bool:
         """Whether a file or folder lies at ``path``."""
         return self._fs.exists(self._path(path))
