@@ -155,13 +155,18 @@ class BytePairCodec:
         return pc.if_else(token_ids.is_valid(), pc.binary_join(lists(offsets, tokens), b""), None)
 
 
-def encode(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
-    """Each row's ``doc_id`` and the ``token_ids`` of its whole text; none if null or empty."""
+def encode(docs: DataFrame, codec: BytePairCodec, verify: bool = False) -> DataFrame:
+    """Each row's ``doc_id`` and the ``token_ids`` of its whole text; none if null or empty.
+
+    With ``verify`` the ids are also decoded, and the job fails unless they give the text back.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(codec)
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
-        packed = [shared.value.encode(text) for text in batch["text"].to_pylist()]
-        return pa.record_batch({"doc_id": batch["doc_id"], "token_ids": _unpacked(packed)})
+        token_ids = _unpacked([shared.value.encode(text) for text in batch["text"].to_pylist()])
+        if verify and shared.value.decode(token_ids) != batch["text"].cast(pa.binary()):
+            raise ValueError("the ids decode to other text: the split pattern skips some of it")
+        return pa.record_batch({"doc_id": batch["doc_id"], "token_ids": token_ids})
 
     return map_texts(texts(docs), work, "doc_id long, token_ids array<int>")
 

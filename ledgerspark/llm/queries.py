@@ -17,11 +17,14 @@ from ledgerspark.llm import (
     decontamination,
     language_id,
     line_dedup,
+    near_dedup,
     neighbours,
+    substring_dedup,
     token_counts,
     url_filter,
 )
 from ledgerspark.llm.documents import text_of
+from ledgerspark.llm.kneser_ney import KneserNey
 from ledgerspark.llm.language_profiles import LanguageProfiles
 from ledgerspark.llm.web import visible_text
 
@@ -68,6 +71,11 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     return line_dedup.line_report(table(spark, folder, "documents"))
 
 
+def copy_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class of exact and near copies, and whether it is the one to keep."""
+    return near_dedup.find_copies(table(spark, folder, "documents"))
+
+
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each document holds a benchmark item, verbatim or edited, and which."""
     docs, benchmark = table(spark, folder, "documents"), table(spark, folder, "benchmark")
@@ -80,6 +88,37 @@ def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return neighbours.nearest_neighbours(vectors.where("vec_id % 20 = 0"), vectors)
 
 
+def document_perplexities(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's scores under a trigram model of six sevenths of the corpus.
+
+    The rest is ``held_out``, by a checksum of the id. A document without an id is not.
+    """
+    docs = table(spark, folder, "documents")
+    held_out = F.expr("crc32(string(doc_id)) % 7 <=> 2")
+    model = KneserNey.fit(docs.where(~held_out))
+    return model.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.vocabulary.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
+def repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document lies in repeats of 400 bytes, and a digest of what is left."""
+    return substring_dedup.remove_repeats(table(spark, folder, "documents")).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's address is allowed; names are split by the words of the pages."""
     pages = table(spark, folder, "pages")

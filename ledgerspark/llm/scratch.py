@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ledgerspark.runtime import scratch_path
@@ -37,11 +36,20 @@ class Scratch:
 
     def store(self, rows: DataFrame, label: str) -> DataFrame:
         """Compute ``rows`` once, and return the table that now holds them."""
-        spark = rows.sparkSession
-        path = scratch_path(spark, label)
-        with transient_shuffles(spark):
-            rows.write.options(**_PARQUET_OPTIONS).parquet(path)
-        table = spark.read.schema(rows.schema).parquet(path)
+        return self._read(_write(rows, label), like=rows)
+
+    def store_apart(
+        self, rows: DataFrame, label: str, column: str, values: Sequence[str]
+    ) -> list[DataFrame]:
+        """Compute ``rows`` once, into one table for each of the ``values`` of ``column``."""
+        path = _write(rows, label, column)
+        written = Files(rows.sparkSession, path).names(path)
+        like = rows.drop(column)
+        folders = (f"{column}={value}" for value in values)
+        return [self._read(f"{path}/{f}", like) if f in written else like.limit(0) for f in folders]
+
+    def _read(self, path: str, like: DataFrame) -> DataFrame:
+        table = like.sparkSession.read.schema(like.schema).parquet(path)
         self._made.append((table, path))
         return table
 
@@ -66,12 +74,14 @@ def store(rows: DataFrame, label: str) -> DataFrame:
     return Scratch().store(rows, label)
 
 
-@contextmanager
-def transient_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop the shuffle files of the block's actions as each of them ends."""
+def _write(rows: DataFrame, label: str, *partition_by: str) -> str:
+    """Write to a new folder. Spark then drops the shuffle files, which nothing will read again."""
+    spark = rows.sparkSession
+    path = scratch_path(spark, label)
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        yield
+        rows.write.options(**_PARQUET_OPTIONS).partitionBy(*partition_by).parquet(path)
     finally:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
+    return path

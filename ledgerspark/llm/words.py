@@ -73,3 +73,14 @@ def hash_ngrams(values: np.ndarray, n: int) -> np.ndarray:
     """One hash for each window of ``n`` consecutive integers."""
     count = max(len(values) - n + 1, 0)
     return hash_rows(values[shift : shift + count] for shift in range(n))
+
+
+def sort_order(hashes: np.ndarray) -> np.ndarray:
+    """A stable argsort of hashes.
+
+    numpy sorts values several times faster than indices, so the indices ride in the low bits. A
+    second sort, which finds nearly everything in place, settles what those bits would have.
+    """
+    low = np.uint64((1 << len(hashes).bit_length()) - 1)
+    order = (np.sort(hashes & ~low | np.arange(len(hashes), dtype=np.uint64)) & low).view(np.int64)
+    return order[np.argsort(hashes[order], kind="stable")]
