@@ -63,6 +63,10 @@ class BytePairCodec:
             entries = [line.split() for line in lines if line.strip()]
         return cls({base64.b64decode(token): int(rank) for token, rank in entries}, pattern)
 
+    def __getstate__(self) -> dict:
+        """What is cached stays behind; each worker builds its own."""
+        return {name: value for name, value in vars(self).items() if not hasattr(type(self), name)}
+
     def _derive(self, token: str, rank: int) -> None:
         """Find a token's longest proper prefix, and the two parts that its merge joins."""
         ranks = self._ranks

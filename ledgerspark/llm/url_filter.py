@@ -162,10 +162,13 @@ def segment(run: str, counts: Mapping[str, int], total: int) -> list[str]:
 def _scored(addresses: DataFrame, seed_words: Sequence[str]) -> DataFrame:
     """Each ``address`` with its ``words`` and the ``log_odds`` that it is bad.
 
-    A word's count in a class is smoothed by that class's share of all words. Adding the same to
-    both would make every rare word look like evidence for the smaller class.
+    A word counts once in an address, so that no single one can flood its class. Its count in a
+    class is smoothed by that class's share of all words: adding the same to both would make every
+    rare word look like evidence for the smaller class.
     """
-    labelled = addresses.withColumn("bad", F.arrays_overlap("words", _strings(seed_words)))
+    labelled = addresses.withColumns(
+        {"bad": F.arrays_overlap("words", _strings(seed_words)), "words": F.array_distinct("words")}
+    )
     n_bad, n_good, bad_words, good_words = labelled.selectExpr(
         "count_if(bad) + 1",
         "count_if(NOT bad) + 1",

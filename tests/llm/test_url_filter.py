@@ -69,7 +69,7 @@ def test_words_that_keep_bad_company_block_and_words_within_words_do_not(spark):
         ("free bonus org", "block"),
         ("essex roads org downloads", "allow"),
     ]
-    assert Counter(row.verdict for row in found[:-3]) == {"block": 36, "allow": 120}
+    assert Counter(row.verdict for row in found[:-3]) == dict(block=2 * len(SEED_WORDS), allow=120)
 
     classes = {True: [], False: []}
     for row in found:
