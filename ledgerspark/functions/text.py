@@ -57,15 +57,22 @@ def reread_as_cp1251(latin1_text: str) -> str:
     return f"translate({latin1_text}, {read_as}, {meant})"
 
 
-def decoded(content: str, encoding: str) -> str:
+def decoded(content: str, encoding: str, drop_bom: bool = True) -> str:
     """Bytes as text, where the expression ``encoding`` gives the name of their encoding."""
     latin1 = f"decode({content}, 'ISO-8859-1')"
+    utf8 = utf8_text(content) if drop_bom else f"CAST({content} AS string)"
     return (
-        f"CASE {encoding} WHEN '{UTF8}' THEN {utf8_text(content)}"
+        f"CASE {encoding} WHEN '{UTF8}' THEN {utf8}"
         f" WHEN '{CP1251}' THEN {reread_as_cp1251(latin1)} ELSE {latin1} END"
     )
 
 
+def without_line_end(line: str) -> str:
+    """The bytes of a line that was cut at LF, without the CR of a CRLF."""
+    content = f"CAST({line} AS binary)"
+    return rf"substring({content}, 1, octet_length({line}) - CAST(endswith({line}, '\r') AS int))"
+
+
 def lines(text: str) -> str:
     """The non-empty lines of a text, as an array. A line ends at LF or CRLF."""
     return rf"array_remove(split(replace({text}, '\r\n', '\n'), '\n'), '')"

@@ -6,17 +6,20 @@ import logging
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from ledgerspark.errors import RefusedFileError
-from ledgerspark.operators.upsert import upsert
-from ledgerspark.plans import cleaning
+from ledgerspark.functions.literals import literal
+from ledgerspark.operators.constraints import breaches_as_errors, forbid
+from ledgerspark.operators.joins import Lookup
+from ledgerspark.plans import cleaning, delivery_review
 from ledgerspark.plans.cleaning import GOOD, INVALID
 from ledgerspark.runtime import in_parallel, materialize_measured
-from ledgerspark.schema import EXTRACTS, Extract, Field, Table
-from ledgerspark.sources.extract_csv import read_extract
+from ledgerspark.schema import EXTRACTS, SNAPSHOTS, Extract, Field, Table
+from ledgerspark.sources.extract_csv import ExtractFile, open_extract, steady_splits
 from ledgerspark.sources.files import Files
 from ledgerspark.sources.run_log import LOAD_TASK
 from ledgerspark.sources.warehouse import Warehouse
@@ -36,11 +39,16 @@ REFUSED_FILES = Table(
 
 
 def refused_table(extract: Extract) -> Table:
-    """Where the invalid records of an extract are kept, with the run that refused them."""
+    """Where an extract's invalid records are kept as delivered, with the run that refused them.
+
+    ``position`` is the record's line in a file of a folder, and its number in a file of the inbox.
+    """
     fields = (
         Field("run_id", "bigint", required=True),
+        Field("file_name", "string", required=True),
+        Field("position", "bigint", required=True),
         Field("reason", "string", required=True),
-        Field("field_values", "array<string>"),
+        Field("record", "string", required=True),
     )
     return Table("refused", extract.name, fields)
 
@@ -71,12 +79,13 @@ def load_extracts(
 
     Postings have no key and are replaced whole; the other tables are upserted. An extract that is
     absent or has no good record leaves its table alone. All extracts are assessed before any table
-    changes, and an invalid record fails the load unless ``set_aside`` lets the rest go ahead;
-    either way it is kept in :func:`refused_table`. ``keep_one`` keeps one copy of a repeated
-    record instead of none. Loading again, also after a stop, ends in the same tables.
+    changes. An invalid record, such as one with an unclosed quote, fails the load unless
+    ``set_aside`` lets the rest go ahead; either way it is kept in :func:`refused_table`.
+    ``keep_one`` keeps one copy of a repeated record instead of none. Loading again, also after a
+    stop, ends in the same tables.
     """
     spark = warehouse.spark
-    with warehouse.log.run(LOAD_TASK, folder) as run:
+    with warehouse.log.run(LOAD_TASK, folder) as run, steady_splits(spark):
         if not Files(spark, folder).exists(folder):
             raise FileNotFoundError(f"no delivery at {folder}")
         stagings = (partial(_stage, spark, folder, extract, keep_one) for extract in extracts)
@@ -103,38 +112,55 @@ def load_table(warehouse: Warehouse, folder: str, extract: Extract) -> int:
     return load_extracts(warehouse, folder, [extract], set_aside=True)[extract.name]
 
 
+def upsert_snapshots(warehouse: Warehouse, rows: DataFrame, day: date) -> Row:
+    """Upsert one day's cleaned snapshots, reading and rewriting no other day.
+
+    Reports and returns the ``rows_loaded``, and how many of the day's keys were ``inserted``,
+    ``updated``, delivered ``unchanged`` or left ``untouched``.
+    """
+    stray = {f"snapshot of another day than {day}": f"on_date != {literal(day)}"}
+    stored, rows = warehouse.read(SNAPSHOTS, [day]), forbid(rows, stray, SNAPSHOTS.key)
+    with breaches_as_errors():
+        counts = delivery_review.upsert_counts(stored, rows, SNAPSHOTS.key).first()
+    warehouse.upsert(SNAPSHOTS, rows, "line_no", [day])
+    logger.info("snapshots of %s: %s", day, counts.asDict())
+    return counts
+
+
 @dataclass(frozen=True)
 class _Batch:
     """An extract that has been read and assessed."""
 
     extract: Extract
+    file: ExtractFile
     assessed: DataFrame
     fates: Counter[str]
 
     def store(self, warehouse: Warehouse) -> None:
         table, rows = self.extract.table, cleaning.good_rows(self.assessed, self.extract)
         if table.key:
-            rows = upsert(warehouse.read(table), rows, table.key, "line_no")
-        # Assessing has checked the new rows, and an upsert cannot repeat a key.
-        warehouse.adopt(table, rows)
+            warehouse.upsert(table, rows, "line_no")
+        else:
+            warehouse.adopt(table, rows)
 
     def keep_invalid(self, warehouse: Warehouse, run_id: int) -> None:
-        invalid = cleaning.refusals(self.assessed.where(f"fate = '{INVALID}'"), self.extract)
-        stamped = invalid.selectExpr("*", f"{run_id} AS run_id")
-        warehouse.append(refused_table(self.extract), stamped)
+        invalid = cleaning.with_reason(self.assessed.where(f"fate = '{INVALID}'"), self.extract)
+        stamped = invalid.selectExpr("line_no", "reason", f"{run_id} AS run_id")
+        located = self.file.locate(Lookup(stamped, ["line_no"], self.fates[INVALID]))
+        warehouse.append(refused_table(self.extract), located)
 
 
 def _stage(spark: SparkSession, folder: str, extract: Extract, keep_one: bool) -> _Batch | None:
     """Read and assess an extract once, into scratch space, counting the fates on the way."""
-    records = read_extract(spark, f"{folder}/{extract.file_name}", extract)
-    if records is None:
+    file = open_extract(spark, f"{folder}/{extract.file_name}", extract)
+    if file is None:
         logger.warning("%s is absent or empty, and is skipped", extract.file_name)
         return None
     assessed, counts = materialize_measured(
-        cleaning.assess(records, extract, keep_one).drop("last_line_no"),
+        cleaning.assess(file.fields(), extract, keep_one).drop("last_line_no"),
         extract.name,
         cleaning.FATE_COUNTS,
     )
-    batch = _Batch(extract, assessed, Counter(counts))
+    batch = _Batch(extract, file, assessed, Counter(counts))
     report_fates(extract.name, batch.fates)
     return batch

@@ -17,8 +17,8 @@ from ledgerspark.schema import Table
 _BREACH = "Constraint broken: "
 
 
-def conform(rows: DataFrame, table: Table) -> DataFrame:
-    """The table's columns in its order and types. An absent column takes its default."""
+def conform(rows: DataFrame, table: Table, *also: str) -> DataFrame:
+    """The table's columns in its order and types, then ``also``. An absent one is its default."""
     given = set(rows.columns)
     lacking = [f.name for f in table.fields if f.name not in given and f.default is None]
     if lacking:
@@ -27,7 +27,8 @@ def conform(rows: DataFrame, table: Table) -> DataFrame:
         *(
             f"CAST({f.name if f.name in given else f.default} AS {f.type}) AS {f.name}"
             for f in table.fields
-        )
+        ),
+        *also,
     )
 
 
@@ -56,18 +57,19 @@ def forbid(rows: DataFrame, rules: Mapping[str, str], shown: Sequence[str]) -> D
     return rows.where(f"assert_true({rule} IS NULL, {message}) IS NULL")
 
 
-def enforce(rows: DataFrame, table: Table) -> DataFrame:
+def enforce(rows: DataFrame, table: Table, grouped_by: Sequence[str] = ()) -> DataFrame:
     """``rows`` in the table's layout, failing on the first that breaks one of its constraints.
 
-    The key check needs no shuffle if the rows are already partitioned by part of the key.
+    The key check needs no shuffle if the rows are already partitioned by part of the key, or by
+    that and the further columns ``grouped_by``, which the key must determine.
     """
-    rows, rules = conform(rows, table), column_rules(table)
+    rows, rules = conform(rows, table, *grouped_by), column_rules(table)
     if table.key:
-        key = ", ".join(table.key)
+        key = ", ".join([*table.key, *grouped_by])
         rows = rows.selectExpr("*", f"row_number() OVER (PARTITION BY {key} ORDER BY 1) AS _copy")
         rules["repeated key"] = "_copy > 1"
     named = {f"{name} in {table}": broken for name, broken in rules.items()}
-    return forbid(rows, named, table.key or table.columns).drop("_copy")
+    return forbid(rows, named, table.key or table.columns).drop("_copy", *grouped_by)
 
 
 @contextmanager

@@ -86,6 +86,11 @@ class Period:
         return f"sequence({literal(self.first)}, {literal(self.last)})"
 
 
+def from_unix_date(number: int) -> date:
+    """The day to which Spark's ``unix_date`` gives this number."""
+    return date(1970, 1, 1) + number * ONE_DAY
+
+
 def by_month(days: Iterable[date]) -> list[Period]:
     """For each calendar month among ``days``, the shortest period that holds its days."""
     months = groupby(sorted(days), key=lambda day: (day.year, day.month))

@@ -2,9 +2,10 @@
 
 A frame of *records* has a ``line_no`` that orders them, one string column per field of the
 extract, and ``surplus``: the fields beyond the last column, null if there are none. It may also
-have ``unlisted``, the values of file columns that the table lacks.
+have ``unlisted``, the values of file columns that the table lacks; a ``delivery_id``, within which
+alone records are compared; and ``malformed_at``, the line of a record with an unclosed quote.
 
-Each record meets the first fate that applies:
+A malformed record is invalid, as its fields mean nothing. Any other meets the first that applies:
 
 * ``duplicate``: another record is equal in every field, numbers being compared by value;
 * ``undated``: its booking or snapshot day cannot be read;
@@ -29,7 +30,7 @@ FATE_COUNTS = (
     + ")"
 )
 
-_FURTHER_FIELDS = ("surplus", "unlisted")
+_FURTHER_FIELDS = ("surplus", "unlisted", "delivery_id", "malformed_at")
 
 
 def parse(records: DataFrame, extract: Extract, *also: str) -> DataFrame:
@@ -88,7 +89,8 @@ def assess(records: DataFrame, extract: Extract, keep_one: bool = False) -> Data
     repeated = "false" if keep_one else "copies > 1"
     return distinct.selectExpr(
         "*",
-        f"CASE WHEN {repeated} THEN '{DUPLICATE}' WHEN {is_undated(extract)} THEN '{UNDATED}'"
+        f"CASE WHEN {_is_malformed(parsed)} THEN '{INVALID}' WHEN {repeated} THEN '{DUPLICATE}'"
+        f" WHEN {is_undated(extract)} THEN '{UNDATED}'"
         f" WHEN {is_faulty(extract)} THEN '{INVALID}' ELSE '{GOOD}' END AS fate",
     )
 
@@ -103,16 +105,16 @@ def clean(records: DataFrame, extract: Extract, keep_one: bool = False) -> DataF
     return good_rows(assess(records, extract, keep_one), extract)
 
 
-def refusals(parsed: DataFrame, extract: Extract) -> DataFrame:
-    """Faulty records as ``line_no``, ``reason`` and ``field_values``, to be kept for the sender."""
-    reasons = [f"'{field.name}: ' || {_problem(field, extract)}" for field in extract.fields]
-    reasons.append("if(surplus IS NULL, NULL, 'surplus_fields')")
-    values = ", ".join(f"coalesce({name}_text, CAST({name} AS string))" for name in extract.columns)
-    return parsed.selectExpr(
-        "line_no",
-        f"concat_ws('; ', {', '.join(reasons)}) AS reason",
-        f"concat(array({values}), coalesce(surplus, array())) AS field_values",
-    )
+def with_reason(parsed: DataFrame, extract: Extract) -> DataFrame:
+    """Add to faulty records the ``reason`` that the sender is given."""
+    problems = [f"'{field.name}: ' || {_problem(field, extract)}" for field in extract.fields]
+    listed = f"concat_ws('; ', {', '.join(problems)}, if(surplus IS NULL, NULL, 'surplus_fields'))"
+    return parsed.selectExpr("*", f"if({_is_malformed(parsed)}, 'unclosed_quote', {listed}) reason")
+
+
+def delivered_values(extract: Extract) -> str:
+    """Expression over records, for :func:`parse` to carry: ``field_values`` as they were sent."""
+    return f"array({', '.join(extract.columns)}) || coalesce(surplus, array()) AS field_values"
 
 
 def record_fates(records: DataFrame, extract: Extract) -> DataFrame:
@@ -155,6 +157,10 @@ def field_problems(records: DataFrame, extract: Extract) -> DataFrame:
     ).where("problem IS NOT NULL")
 
 
+def _is_malformed(parsed: DataFrame) -> str:
+    return "malformed_at IS NOT NULL" if "malformed_at" in parsed.columns else "false"
+
+
 def _value(field: Field, extract: Extract) -> str:
     if field.name == extract.dated_by:
         return fields.day_first_date(field.name, extract.date_separator)

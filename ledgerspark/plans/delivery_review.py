@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 
-from ledgerspark.operators.frames import summarize
+from ledgerspark.operators.frames import summarize, union_all
 from ledgerspark.operators.upsert import latest_per_key
 from ledgerspark.periods import Period
 from ledgerspark.plans import cleaning
@@ -62,6 +63,22 @@ def upsert_changes(stored: DataFrame, records: DataFrame, extract: Extract) -> D
     )
 
 
+def upsert_counts(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row: the cleaned ``rows_loaded``, and how many keys an upsert would treat in each way."""
+    row = f"struct({', '.join(stored.columns)})"
+    sides = stored.selectExpr(*key, f"{row} AS old"), rows.selectExpr(*key, f"{row} new", "line_no")
+    keys = summarize(
+        union_all(sides), key, "max(old) AS old", "max_by(new, line_no) AS new", "count(new) AS sent"
+    )
+    return keys.selectExpr(
+        "coalesce(sum(sent), 0) AS rows_loaded",
+        "count_if(old IS NULL) AS inserted",
+        "count_if(old != new) AS updated",
+        "count_if(old = new) AS unchanged",
+        "count_if(sent = 0) AS untouched",
+    )
+
+
 def posting_differences(stored: DataFrame, delivered: DataFrame, period: Period) -> DataFrame:
     """The period's distinct postings that occur a different number of times on the two sides."""
     return summarize(

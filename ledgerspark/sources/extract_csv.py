@@ -2,111 +2,118 @@
 
 An extract is one file, or a folder of parts that share one header and encoding and follow each
 other in the order of their names, shorter names first, so that ``part-9`` precedes ``part-10``.
+
+Files are always read by lines, in parallel splits. A first pass finds the encoding and counts each
+split's lines, from which later passes number every line without a shuffle.
 """
 
 from __future__ import annotations
 
-from typing import NamedTuple
+import json
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+from itertools import groupby
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerspark.errors import MissingColumnsError, RefusedFileError
 from ledgerspark.functions import fields, text
 from ledgerspark.functions.literals import literal
 from ledgerspark.operators.frames import summarize
+from ledgerspark.operators.joins import Lookup
 from ledgerspark.schema import EXTRACT_SEPARATOR, Extract
+from ledgerspark.sources import quoted_lines
 from ledgerspark.sources.files import Files
 
-_FILE_ORDER = (
-    "struct(length(_metadata.file_name) AS name_length, _metadata.file_name,"
-    " _metadata.file_block_start, monotonically_increasing_id() AS row)"
-)
-
+# A ``line_no`` holds the line's number within its part in these low bits, and the part's above.
+_LINE_BITS = 40
+_SPLIT = ["file_name", "file_block_start", "file_block_length", "task"]
+_PLACE = f"file_name string, {' long, '.join(_SPLIT[1:])} int, shift long, header_id long"
+_LEAST_SPLITS = "spark.sql.files.minPartitionNum"
 
-class Dialect(NamedTuple):
-    """How a sender wrote an extract."""
 
-    encoding: str
-    columns: list[str]
-    has_quoted_line_breaks: bool
+@dataclass(frozen=True)
+class ExtractFile:
+    """An extract that has been opened: its header's ``columns`` and its data ``records``.
 
+    Each ``record`` is text as delivered, with its ``file_name`` and a ``line_no`` that orders it.
+    """
 
-def detect_dialect(spark: SparkSession, path: str) -> Dialect | None:
-    """Find an extract's dialect in one parallel pass over its lines; ``None`` if it has none."""
-    lines = spark.read.text(path)
-    opening = lines.where("_metadata.file_block_start = 0 AND trim(value) != ''")
-    first = opening.selectExpr("hex(value)").head()
+    extract: Extract
+    columns: list[str]
+    records: DataFrame
+
+    def fields(self) -> DataFrame:
+        """The records as :mod:`ledgerspark.plans.cleaning` takes them, matched by column name."""
+        places = [self.columns.index(name) for name in self.extract.columns]
+        others = [at for at in range(len(self.columns)) if at not in places]
+        unlisted = ", ".join(fields.present(f"get(delivered, {at})") for at in others)
+        split = f"{text.split_fields('record', EXTRACT_SEPARATOR)} AS delivered"
+        return self.records.selectExpr("*", split).selectExpr(
+            "line_no",
+            *(f"nullif(get(delivered, {at}), '') AS {self.columns[at]}" for at in places),
+            f"{fields.surplus('delivered', len(self.columns))} AS surplus",
+            *([f"array({unlisted}) AS unlisted"] if others else []),
+            f"if({quoted_lines.is_malformed('record')}, line_no, NULL) AS malformed_at",
+        )
+
+    def locate(self, wanted: Lookup) -> DataFrame:
+        """Add to rows keyed by ``line_no`` their ``record`` and its ``position`` in its file."""
+        found = wanted.attach(self.records, skewed=False)
+        return found.selectExpr("*", f"line_no % {1 << _LINE_BITS} AS position")
+
+
+def open_extract(spark: SparkSession, path: str, extract: Extract) -> ExtractFile | None:
+    """Open an extract, or return ``None`` if it is absent or has no data record."""
+    if not Files(spark, path).exists(path):
+        return None
+    scan = spark.read.text(path, lineSep="\n")
+    openings = scan.where(f"_metadata.file_block_start = 0 AND {_is_filled('value')}")
+    first = openings.selectExpr(f"hex({text.without_line_end('value')})").head()
     if first is None:
         return None
     header = f"X'{first[0]}'"
-    parts = summarize(
-        lines.selectExpr("_metadata.file_name", "value"),
-        ["file_name"],
-        f"every({text.is_utf8('value')}) AS is_utf8",
-        f"every({text.is_cp1251('value')}) AS is_cp1251",
-        f"any(CAST(value AS binary) = {header}) AS has_header",
-        """any(contains(value, '"') AND regexp_count(value, '"') % 2 = 1) AS has_open_quote""",
-    )
-    whole = parts.selectExpr(
-        f"{text.first_encoding('every(is_utf8)', 'every(is_cp1251)')} AS encoding",
-        "every(has_header) AS has_one_header",
-        "any(has_open_quote) AS has_open_quote",
+    lines = scan.selectExpr(
+        *(f"_metadata.{name}" for name in _SPLIT[:-1]),
+        "spark_partition_id() AS task",
+        "monotonically_increasing_id() AS id",
+        "value AS line",
     )
-    names = text.column_names(text.decoded(header, "encoding"), EXTRACT_SEPARATOR)
-    (found,) = whole.selectExpr("*", f"{names} AS names").collect()
-    if not found.has_one_header:
-        raise RefusedFileError(f"the parts of {path} have different headers")
-    return Dialect(found.encoding, found.names, found.has_open_quote)
-
-
-def read_extract(spark: SparkSession, path: str, extract: Extract) -> DataFrame | None:
-    """An extract's records, as :mod:`ledgerspark.plans.cleaning` takes them.
-
-    Columns are matched by normalised name. Returns ``None`` for an absent or empty file. A file is
-    read in parallel splits, unless a quoted field in it spans lines.
-    """
-    dialect = detect_dialect(spark, path) if Files(spark, path).exists(path) else None
-    if dialect is None:
+    splits = _survey(lines, header)
+    records, record_count = _data_lines(lines, splits, path)
+    if not record_count:
         return None
-    names = [
-        name if name in extract.columns and name not in dialect.columns[:at] else f"unlisted_{at}"
-        for at, name in enumerate(dialect.columns)
-    ]
-    rows = spark.read.csv(
-        path,
-        schema=", ".join(f"{name} string" for name in (*names, "misshapen")),
-        sep=EXTRACT_SEPARATOR,
-        header=True,
-        escape='"',
-        charToEscapeQuoteEscaping='"',
-        encoding="UTF-8" if dialect.encoding == text.UTF8 else "ISO-8859-1",
-        multiLine=dialect.has_quoted_line_breaks,
-        columnNameOfCorruptRecord="misshapen",
-    )
-    lacking = [column for column in extract.columns if column not in names]
-    if lacking:
-        if rows.isEmpty():
-            return None
+    fitting = (name for name in (text.UTF8, text.CP1251) if all(split[name] for split in splits))
+    encoding = literal(next(fitting, text.LATIN1))
+    names = text.column_names(text.decoded(header, encoding), EXTRACT_SEPARATOR)
+    ((columns,),) = spark.sql(f"SELECT {names} FROM VALUES (0)").collect()
+    if lacking := [column for column in extract.columns if column not in columns]:
         raise MissingColumnsError(f"{extract.file_name} lacks the columns {', '.join(lacking)}")
 
-    def value(column: str) -> str:
-        return text.reread_as_cp1251(column) if dialect.encoding == text.CP1251 else column
-
-    # Spark hands over the whole record when it has fewer or more fields than the header.
-    record = value(r"trim(TRAILING '\r\n' FROM misshapen)")
-    surplus = fields.surplus(text.split_fields(record, EXTRACT_SEPARATOR), len(names))
-    unlisted = [fields.present(value(name)) for name in names if name not in extract.columns]
-    return rows.selectExpr(
-        # Order matters only where a later record replaces an earlier one with the same key.
-        f"{_FILE_ORDER if extract.table.key else 'CAST(NULL AS bigint)'} AS line_no",
-        *(f"{value(column)} AS {column}" for column in extract.columns),
-        f"CASE WHEN misshapen IS NOT NULL THEN {surplus} END AS surplus",
-        *([f"array({', '.join(unlisted)}) AS unlisted"] if unlisted else []),
-    )
+    if any(split.opens_quote for split in splits):
+        records = quoted_lines.joined(records, len(columns))
+    record = f"{text.decoded(text.without_line_end('line'), encoding, drop_bom=False)} AS record"
+    filled = records.where(_is_filled("line")).selectExpr("file_name", "line_no", record)
+    return ExtractFile(extract, columns, filled)
+
+
+@contextmanager
+def steady_splits(spark: SparkSession) -> Iterator[None]:
+    """Have a file split alike in each pass of a block, even if the cluster grows or shrinks."""
+    unset = spark.conf.get(_LEAST_SPLITS, None) is None
+    if unset:
+        spark.conf.set(_LEAST_SPLITS, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        if unset:
+            spark.conf.unset(_LEAST_SPLITS)
 
 
 def write_extract(records: DataFrame, path: str, extract: Extract) -> None:
-    """Write records as a new folder of UTF-8 parts that :func:`read_extract` reads back."""
+    """Write records as a new folder of UTF-8 parts that :func:`open_extract` reads back."""
     values = [text.csv_field(column, EXTRACT_SEPARATOR) for column in extract.columns]
     values.append(f"transform(surplus, field -> {text.csv_field('field', EXTRACT_SEPARATOR)})")
     if extract.table.key:
@@ -117,3 +124,50 @@ def write_extract(records: DataFrame, path: str, extract: Extract) -> None:
     line = f"concat_ws('{EXTRACT_SEPARATOR}', {', '.join(values)})"
     parts = records.selectExpr(f"concat(if({opens_part}, {header}, ''), {line}) AS line")
     parts.write.option("maxRecordsPerFile", 0).text(path)
+
+
+def _is_filled(line: str) -> str:
+    return rf"(btrim({line}, ' \r') != '')"
+
+
+def _survey(lines: DataFrame, header: str) -> list[Row]:
+    """What each split holds, in file order. This is no more than Spark's own list of splits."""
+    splits = summarize(
+        lines,
+        _SPLIT,
+        "count(*) AS lines",
+        f"count_if({_is_filled('line')}) AS filled",
+        "min(id) AS first_id",
+        f"min(if({_is_filled('line')}, id, NULL)) AS first_filled",
+        f"min(if({text.without_line_end('line')} = {header}, id, NULL)) AS first_header",
+        f"every({text.is_utf8('line')}) AS `{text.UTF8}`",
+        f"every({text.is_cp1251('line')}) AS `{text.CP1251}`",
+        f"any({quoted_lines.opens('line')}) AS opens_quote",
+    ).collect()
+    return sorted(splits, key=lambda s: (len(s.file_name), s.file_name, s.file_block_start))
+
+
+def _data_lines(lines: DataFrame, splits: list[Row], path: str) -> tuple[DataFrame, int]:
+    """The lines after each part's header with their ``line_no``, and how many are not blank."""
+    places, filled = [], sum(split.filled for split in splits)
+    for part, (_, of_part) in enumerate(groupby(splits, lambda split: split.file_name)):
+        line_no, awaiting_header = (part << _LINE_BITS) + 1, True
+        for split in of_part:
+            places.append({name: split[name] for name in _SPLIT})
+            places[-1] |= {"shift": line_no - split.first_id, "header_id": -1}
+            line_no += split.lines
+            if awaiting_header and split.filled:
+                if split.first_filled != split.first_header:
+                    raise RefusedFileError(f"the parts of {path} have different headers")
+                places[-1]["header_id"], awaiting_header = split.first_header, False
+                filled -= 1
+    table = lines.sparkSession.sql(
+        f"SELECT inline(from_json({literal(json.dumps(places))}, 'array<struct<{_PLACE}>>'))"
+    )
+    lost = f"raise_error({literal(f'{path} changed, or was split anew, while it was read')})"
+    numbered = (
+        lines.join(F.broadcast(table), _SPLIT, "left")
+        .where("NOT id <=> header_id")
+        .selectExpr("file_name", f"id + coalesce(shift, {lost}) AS line_no", "line")
+    )
+    return numbered, filled

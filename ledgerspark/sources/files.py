@@ -82,6 +82,11 @@ class Files:
         """Remove a folder that this run has made in its own scratch space."""
         self._fs.delete(self._path(folder), True)
 
+    def move_into(self, path: str, folder: str) -> None:
+        """Move a file or folder, under its own name, into ``folder``, which is made if absent."""
+        self._fs.mkdirs(self._path(folder))
+        self._move(path, f"{folder}/{path.rpartition('/')[2]}")
+
     def _move(self, draft: str, path: str) -> None:
         source, target = self._path(draft), self._path(path)
         if not self._fs.rename(source, target):

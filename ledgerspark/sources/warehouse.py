@@ -16,7 +16,10 @@ from ledgerspark.errors import LedgerError
 from ledgerspark.functions.literals import literals
 from ledgerspark.operators.constraints import breaches_as_errors, conform, enforce, forbid
 from ledgerspark.operators.frames import no_rows
+from ledgerspark.operators.upsert import upsert
+from ledgerspark.periods import from_unix_date
 from ledgerspark.schema import RUNS, Table
+from ledgerspark.sources.drafts import Drafts
 from ledgerspark.sources.files import Files
 from ledgerspark.sources.run_log import RunLog
 
@@ -130,17 +133,51 @@ class Warehouse:
         """Replace the partitions that checked ``rows`` fall in. Returns the number of rows."""
         return self._write(table, conform(rows, table), self._owned(table), "overwrite", "count(*)")
 
-    def replace_days(self, table: Table, rows: DataFrame, days: Sequence[date]) -> dict[date, int]:
-        """Replace exactly ``days``, even by no rows. Returns the rows written for each."""
+    def append_once(self, table: Table, rows: DataFrame, label: str) -> None:
+        """Add rows to a partitioned table, unless the last such addition had the same ``label``."""
+        drafts = Drafts(self.files, self._owned(table), table.partition)
+        if drafts.last_label() != label:
+            draft = drafts.new_path()
+            self._write(table, enforce(rows, table), draft, "errorifexists", "count(*)")
+            drafts.commit(draft, replacing=False, label=label)
+
+    def upsert(
+        self, table: Table, rows: DataFrame, order: str, days: Sequence[date] | None = None
+    ) -> None:
+        """Insert or overwrite, for each key of checked ``rows``, the one greatest in ``order``.
+
+        Of a stored table filed by day, only the ``days`` of the rows are read and rewritten.
+        """
+        if table.partition is None or self.generation(table) is None:
+            self.adopt(table, upsert(self.read(table), rows, table.key, order))
+            return
+        drafts = Drafts(self.files, self._owned(table), table.partition)
+        days = days or [day for (day,) in rows.select(table.partition).distinct().collect()]
+        draft, merged = drafts.new_path(), upsert(self.read(table, days), rows, table.key, order)
+        self._write(table, conform(merged, table), draft, "errorifexists", "count(*)", len(days))
+        drafts.commit(draft, replacing=True)
+
+    def replace_days(
+        self, table: Table, rows: DataFrame, days: Sequence[date], grouped_by: Sequence[str] = ()
+    ) -> dict[date, int]:
+        """Replace exactly ``days``, even by no rows. Returns the rows written for each.
+
+        For ``grouped_by``, see :func:`ledgerspark.operators.constraints.enforce`.
+        """
         if not days:
             return {}
         path, column = self._owned(table), table.partition
         stray = {f"day not being replaced in {table}": f"{column} NOT IN ({literals(days)})"}
-        rows = forbid(enforce(rows, table), stray, [column])
-        # With room for more values than there are days, this is an exact count per day.
-        per_day = f"approx_top_k({column}, {len(days)}, {2 * len(days) + 8})"
-        counts = self._write(table, rows, path, "overwrite", per_day)
-        written = dict.fromkeys(days, 0) | dict(counts)
+        rows = forbid(enforce(rows, table, grouped_by), stray, [column])
+        # With room for more values than there are days, this is an exact count per day. Days travel
+        # as numbers, because a date in a metric passes through a calendar that lacks some.
+        per_day = f"approx_top_k(unix_date({column}), {len(days)}, {2 * len(days) + 8})"
+        measure = f"struct(count(*), {per_day})"
+        total, counts = self._write(table, rows, path, "overwrite", measure, len(days))
+        counted = {from_unix_date(number): count for number, count in counts}
+        written = {day: counted.get(day, 0) for day in days}
+        if sum(written.values()) != total:
+            raise LedgerError(f"{total} rows were written to {table}, but by day only {counted}")
         for day, count in written.items():
             folder = f"{path}/{column}={day}"
             if count == 0 and self.files.exists(folder):
@@ -153,11 +190,17 @@ class Warehouse:
             reader = reader.option("basePath", location)
         return reader.parquet(*(folders or [location])).selectExpr(*table.columns)
 
-    def _write(self, table: Table, rows: DataFrame, path: str, mode: str, measure: str):
-        """Write well-sized files, and return the aggregate ``measure`` over the rows written."""
+    def _write(
+        self, table: Table, rows: DataFrame, path: str, mode: str, measure: str, n_days: int = 0
+    ):
+        """Write well-sized files, and return the aggregate ``measure`` over the rows written.
+
+        Rows that are known to be of one day are spread evenly, and not gathered by that day.
+        """
         partition = [table.partition] if table.partition else []
         seen = Observation()
-        rows = rows.hint("rebalance", *partition).observe(seen, F.expr(f"{measure} AS measure"))
+        rows = rows.hint("rebalance", *([] if n_days == 1 else partition))
+        rows = rows.observe(seen, F.expr(f"{measure} AS measure"))
         options = {
             "partitionOverwriteMode": "dynamic",
             # Under the default attempt id, a write would also commit what a killed one left behind.
@@ -168,12 +211,14 @@ class Warehouse:
         return seen.get["measure"]
 
     def _owned(self, table: Table) -> str:
-        """The table's folder inside the warehouse, made now if it has none."""
+        """The table's folder inside the warehouse, made now if it has none, and ready to write."""
         with self._first_write:
             if table in self._origins and self.generation(table) is None:
                 self.adopt(table, self.read(table))
             self.create(table)
-        return self.location(table)
+            location = self.location(table)
+            Drafts(self.files, location, table.partition).finish()
+        return location
 
     def _publish(self, table: Table, path: str) -> None:
         self.files.write_text(f"{path}/{_DECLARATION}", json.dumps(asdict(table), indent=1))

@@ -56,9 +56,9 @@ def follow_posting_records(
     undated, faulty = cleaning.is_undated(POSTING_EXTRACT), cleaning.is_faulty(POSTING_EXTRACT)
 
     def merge(batch: Batch) -> None:
-        with cached(cleaning.parse(batch.rows, POSTING_EXTRACT)) as parsed:
+        with cached(_parsed(batch.rows, POSTING_EXTRACT)) as parsed:
             dated = parsed.where(f"NOT {undated}")
-            invalid = cleaning.refusals(dated.where(faulty), POSTING_EXTRACT)
+            invalid = cleaning.with_reason(dated.where(faulty), POSTING_EXTRACT)
             valid = parsed.where(f"NOT {faulty}").selectExpr("*", "false AS withdrawn")
             merged = summarize(
                 union_all([batch.touched(RECEIVED_POSTINGS, valid), valid]),
@@ -92,8 +92,8 @@ def follow_account_records(
     faulty = cleaning.is_faulty(ACCOUNT_EXTRACT)
 
     def merge(batch: Batch) -> None:
-        with cached(cleaning.parse(batch.rows, ACCOUNT_EXTRACT)) as parsed:
-            invalid = cleaning.refusals(parsed.where(faulty), ACCOUNT_EXTRACT)
+        with cached(_parsed(batch.rows, ACCOUNT_EXTRACT)) as parsed:
+            invalid = cleaning.with_reason(parsed.where(faulty), ACCOUNT_EXTRACT)
             sound = parsed.where(f"NOT {faulty}")
             valid = sound.selectExpr(*ACCOUNTS.columns, "line_no", _START_YEAR)
             if batch.id == 0:
@@ -114,3 +114,7 @@ def follow_account_records(
 def account_history(warehouse: Warehouse) -> DataFrame:
     """The account versions as the records received so far leave them."""
     return warehouse.read(ACCOUNT_HISTORY).select(*ACCOUNTS.columns)
+
+
+def _parsed(records: DataFrame, extract) -> DataFrame:
+    return cleaning.parse(records, extract, cleaning.delivered_values(extract))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from decimal import Decimal
+from pathlib import Path
 from random import Random
 
 import pytest
@@ -10,13 +11,15 @@ import pytest
 from ledgerspark import schema
 from ledgerspark.errors import MissingColumnsError, RefusedFileError
 from ledgerspark.functions.money import PASSIVE
-from ledgerspark.jobs.loading import load_extracts, refused_table
+from ledgerspark.jobs.loading import load_extracts, refused_table, upsert_snapshots
 from ledgerspark.schema import ACCOUNTS, CHART, CURRENCIES, POSTINGS, SNAPSHOTS
-from ledgerspark.sources.extract_csv import read_extract, write_extract
+from ledgerspark.sources import quoted_lines
+from ledgerspark.sources.extract_csv import open_extract, write_extract
 from tests.support import assert_same_rows, chart_row, fill, frame, jan, posting, rows_of, settings
 
 SNAPSHOT_HEADER = "ON_DATE;ACCOUNT_RK;CURRENCY_RK;BALANCE_OUT"
 POSTING_HEADER = ";".join(POSTINGS.columns)
+SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "2000"}
 
 
 @pytest.fixture
@@ -56,7 +59,7 @@ def test_the_last_record_of_a_key_wins_and_nulls_overwrite(warehouse, deliver):
 
 def test_file_order_holds_across_splits(spark, warehouse, deliver):
     lines = [f"1.1.2018;{number % 3};1;{number}" for number in range(3000)]
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+    with settings(spark, SMALL_SPLITS):
         load_extracts(warehouse, deliver(SNAPSHOTS, SNAPSHOT_HEADER, *lines))
     assert rows_of(warehouse.read(SNAPSHOTS), "balance_out") == [(2997,), (2998,), (2999,)]
 
@@ -131,16 +134,16 @@ def test_a_mistyped_folder_is_not_taken_for_an_empty_delivery(warehouse, tmp_pat
 
 
 def test_invalid_records_fail_the_load_unless_they_are_set_aside(warehouse, deliver):
-    lines = ["1.1.2018;1;1;1", "1.1.2018;NA;1;1,5", '1.1.2018;3;1;1;"a;b"']
+    lines = ["1.1.2018;1;1;1", "1.1.2018;NA;1;1,5", "", '1.1.2018;+3;1;1;"a;b"']
     folder = deliver(SNAPSHOTS, SNAPSHOT_HEADER, *lines)
     with pytest.raises(RefusedFileError, match="2 in ft_balance_f.csv"):
         load_extracts(warehouse, folder)
     assert warehouse.read(SNAPSHOTS).isEmpty()
     kept = warehouse.read(refused_table(schema.SNAPSHOT_EXTRACT))
     refused = kept.join(warehouse.runs(), "run_id")
-    assert rows_of(refused, "reason", "field_values") == [
-        ("account_rk: missing; balance_out: bad_number", ["1.1.2018", None, "1", "1,5"]),
-        ("surplus_fields", ["1.1.2018", "3", "1", "1.00", "a;b"]),
+    assert rows_of(refused, "file_name", "position", "reason", "record") == [
+        ("ft_balance_f.csv", 3, "account_rk: missing; balance_out: bad_number", lines[1]),
+        ("ft_balance_f.csv", 5, "surplus_fields", lines[3]),
     ]
     load_extracts(warehouse, folder, set_aside=True)
     assert rows_of(warehouse.read(SNAPSHOTS)) == [(jan(1), 1, 1, 1)]
@@ -165,7 +168,10 @@ def test_a_load_that_stops_between_tables_is_run_again(warehouse, deliver, monke
 
 
 @pytest.mark.parametrize("line_breaks", ["", "\r\n"])
-def test_any_text_survives_being_written_and_read_as_an_extract(spark, tmp_path, line_breaks):
+def test_any_text_survives_being_written_and_read_as_an_extract(
+    spark, tmp_path, line_breaks, monkeypatch
+):
+    monkeypatch.setattr(quoted_lines, "SLICE_LINES", 3)
     random, extract = Random(9), schema.SNAPSHOT_EXTRACT
     characters = f'a;" \t#\\,\0\ufeffж{line_breaks}'
 
@@ -177,5 +183,92 @@ def test_any_text_survives_being_written_and_read_as_an_extract(spark, tmp_path,
     columns = {"line_no": "bigint", **dict.fromkeys(extract.columns, "string")}
     path = str(tmp_path / extract.file_name)
     write_extract(frame(spark, columns | {"surplus": "array<string>"}, rows), path, extract)
-    found = read_extract(spark, path, extract).collect()
-    assert_same_rows(((at, *row[1:]) for at, row in enumerate(sorted(found))), rows)
+    with settings(spark, SMALL_SPLITS):
+        found = open_extract(spark, path, extract).fields().collect()
+    assert not any(row.malformed_at for row in found)
+    assert_same_rows(((at, *row[1:-1]) for at, row in enumerate(sorted(found))), rows)
+
+
+def thousand_postings(damaged: dict[int, str]) -> list[str]:
+    return [POSTING_HEADER, *(damaged.get(n, f"1-1-2018;{n};2;5;5") for n in range(1000))]
+
+
+@pytest.mark.parametrize(
+    ("damaged", "reasons"),
+    [
+        ({10: '"1-1-2018;10;2;5;5'}, ["unclosed_quote"]),
+        (
+            {10: '1-1-2018;10;2;5"0;5', 11: '1-1-2018;11;2;5";5', 999: '1-1-2018;999;2;"5;5'},
+            ["credit_amount: bad_number", "credit_amount: bad_number", "unclosed_quote"],
+        ),
+        (
+            {10: '1-1-2018;10;2;"5;5', 900: '1-1-2018;900;2;5";5'},
+            ["unclosed_quote", "credit_amount: bad_number"],
+        ),
+        (dict.fromkeys([10, 11], '"1-1-2018;1;2;5;5') | {12: '"x;"1";2'}, ["unclosed_quote"] * 3),
+    ],
+    ids=["at the start", "within and at the end", "a pair far apart", "equal neighbours"],
+)
+def test_stray_quotes_cost_only_their_own_records(spark, warehouse, deliver, damaged, reasons):
+    with settings(spark, SMALL_SPLITS):
+        load_extracts(warehouse, deliver(POSTINGS, *thousand_postings(damaged)), set_aside=True)
+    loaded = rows_of(warehouse.read(POSTINGS), "credit_account_rk")
+    assert loaded == [(n,) for n in range(1000) if n not in damaged]
+    refused = warehouse.read(refused_table(schema.POSTING_EXTRACT))
+    expected = [(n + 2, damaged[n], reason) for n, reason in zip(damaged, reasons)]
+    assert rows_of(refused, "position", "record", "reason") == expected
+
+
+def test_an_unclosed_quote_fails_a_strict_load(warehouse, deliver):
+    fill(warehouse, postings=[posting(1, 1, 2, 5)])
+    with pytest.raises(RefusedFileError, match="1 in ft_posting_f.csv"):
+        load_extracts(warehouse, deliver(POSTINGS, *thousand_postings({10: '"1-1-2018;1;2;5;5'})))
+    assert rows_of(warehouse.read(POSTINGS)) == [posting(1, 1, 2, 5)]
+    assert rows_of(warehouse.runs(), "status") == [("FAILED",)]
+
+
+@pytest.mark.parametrize("record", ['1-1-2018;1;2;5";5', '"1-1-2018;1;2;5;5', '1;2;"a\r\nb";4;5'])
+def test_a_file_with_quotes_is_read_by_many_tasks(spark, deliver, record):
+    folder = deliver(POSTINGS, *thousand_postings({10: record}))
+    with settings(spark, SMALL_SPLITS):
+        file = open_extract(spark, f"{folder}/ft_posting_f.csv", schema.POSTING_EXTRACT)
+        found = rows_of(file.records.selectExpr("line_no", "record", "spark_partition_id()"))
+    assert [text for _, text, _ in found] == thousand_postings({10: record})[1:]
+    assert len({task for _, _, task in found}) >= 10
+
+
+def test_a_snapshot_load_rewrites_only_the_delivered_days(warehouse, deliver):
+    fill(warehouse, snapshots=[(jan(day), account, 1, 5) for day in (1, 2) for account in (1, 2)])
+    other_day = Path(warehouse.location(SNAPSHOTS), f"on_date={jan(1)}")
+    before = {file: file.stat().st_mtime_ns for file in other_day.iterdir()}
+    load_extracts(warehouse, deliver(SNAPSHOTS, SNAPSHOT_HEADER, "2.1.2018;2;1;6", "3.1.2018;1;1;7"))
+    assert other_day.parent == Path(warehouse.location(SNAPSHOTS))
+    assert {file: file.stat().st_mtime_ns for file in other_day.iterdir()} == before
+    assert [row[3] for row in rows_of(warehouse.read(SNAPSHOTS))] == [5, 5, 5, 6, 7]
+
+
+def test_a_stopped_snapshot_upsert_changes_nothing_or_is_finished_later(warehouse, monkeypatch):
+    stored = [(jan(1), 1, 1, 5), (jan(1), 2, None, None), (jan(1), 3, 1, None)]
+    fill(warehouse, snapshots=stored)
+    delivered = [(jan(1), 2, None, None), (jan(1), 3, 1, 9), (jan(1), 3, 1, 0), (jan(1), 4, 1, 1)]
+    columns = {"line_no": "bigint"} | {field.name: field.type for field in SNAPSHOTS.fields}
+    rows = frame(warehouse.spark, columns, [(n, *row) for n, row in enumerate(delivered)])
+    move_into = warehouse.files.move_into
+
+    def stop(*arguments):
+        raise OSError("stopped")
+
+    def move_aside_and_stop(path, folder):
+        stop(move_into(path, folder))
+
+    with monkeypatch.context() as stopped, pytest.raises(OSError, match="stopped"):
+        stopped.setattr(warehouse.files, "write_text", stop)
+        upsert_snapshots(warehouse, rows, jan(1))
+    assert rows_of(warehouse.read(SNAPSHOTS)) == stored
+    assert upsert_snapshots(warehouse, rows, jan(1)) == (4, 1, 1, 1, 1)
+
+    with monkeypatch.context() as stopped, pytest.raises(OSError, match="stopped"):
+        stopped.setattr(warehouse.files, "move_into", move_aside_and_stop)
+        upsert_snapshots(warehouse, rows, jan(1))
+    upsert_snapshots(warehouse, rows, jan(1))
+    assert rows_of(warehouse.read(SNAPSHOTS)) == [*stored[:2], *delivered[2:]]

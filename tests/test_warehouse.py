@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -71,6 +72,16 @@ def test_days_are_replaced_even_by_nothing_and_figures_default_to_zero(spark, wa
     assert rows_of(warehouse.read(BALANCES)) == expected
 
 
+def test_days_at_the_edges_of_the_calendar_are_stored_counted_and_cleared(spark, warehouse):
+    days = [date.min, date(1582, 10, 10), date.max]
+    rows = [(day, 1, 5, 5) for day in days]
+    written = warehouse.replace_days(BALANCES, frame(spark, BALANCES, rows), days)
+    assert written == dict.fromkeys(days, 1)
+    assert rows_of(warehouse.read(BALANCES)) == rows_of(warehouse.read(BALANCES, days)) == rows
+    warehouse.replace_days(BALANCES, frame(spark, BALANCES, rows[:1]), days)
+    assert rows_of(warehouse.read(BALANCES)) == rows[:1]
+
+
 def test_rows_are_counted_exactly_when_many_tasks_write_one_day(spark, warehouse):
     days = [jan(day) for day in (1, 2, 3)]
     rows = spark.range(9001, numPartitions=23).selectExpr(
