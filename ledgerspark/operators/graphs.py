@@ -7,13 +7,15 @@ short and a lost executor costs at most one step. A node's edges are never gathe
 from __future__ import annotations
 
 from datetime import date
+from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from ledgerspark.functions.literals import literal
-from ledgerspark.operators.frames import summarize, union_all
+from ledgerspark.operators.frames import summarize
 from ledgerspark.operators.joins import Lookup, RepeatedJoin
-from ledgerspark.runtime import materialize, materialize_measured
+from ledgerspark.runtime import materialize, materialize_measured, scratch_path
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -107,28 +109,25 @@ def earliest_arrivals(edges: DataFrame, origins: DataFrame) -> DataFrame:
 
     Edges have an ``on_date``, and ``origins`` a distinct ``node``. Each other node reached has its
     ``first_reached`` date and its ``min_hops``, which may come from different paths. After step
-    *k* every node has its earliest arrival within *k* hops, and only those that improved go on.
+    *k* every node has its earliest arrival within *k* hops. A step stores only the arrivals that
+    improve on all before, only those go on, and the steps are merged once at the end.
     """
-    start = origins.selectExpr(
-        "node", f"{literal(date.min)} AS first_reached", "0 AS min_hops", "true AS improved"
-    )
-    reached, improved = materialize_measured(start, "reached", "count(*)")
-    hops = 0
+    spark, folder = edges.sparkSession, scratch_path(edges.sparkSession, "arrivals")
+    fresh = origins.selectExpr("node", f"{literal(date.min)} AS arrival", "0 AS hops")
+    reader = spark.read.schema(fresh.schema).option("recursiveFileLookup", True)
     with RepeatedJoin(edges, ["source"]) as graph:
-        while improved:
-            hops += 1
-            frontier = reached.where("improved").selectExpr("node AS source", "first_reached")
-            arrivals = (
-                graph.join(frontier, improved)
-                .where("on_date >= first_reached")
-                .selectExpr("target AS node", "on_date")
-            )
-            merged = summarize(
-                union_all([reached, arrivals]),
-                ["node"],
-                "least(min(first_reached), min(on_date)) AS first_reached",
-                f"coalesce(min(min_hops), {hops}) AS min_hops",
-                "coalesce(min(on_date) < min(first_reached), count(min_hops) = 0) AS improved",
+        for hops in count():
+            seen = Observation()
+            fresh.observe(seen, F.count("*").alias("rows")).write.parquet(f"{folder}/{hops}")
+            known = reader.parquet(folder)
+            if not seen.get["rows"]:
+                break
+            frontier = reader.parquet(f"{folder}/{hops}").selectExpr("node AS source", "arrival")
+            onward = graph.join(frontier, seen.get["rows"]).where("on_date >= arrival")
+            fresh = (
+                summarize(onward, ["target"], "min(on_date) AS on_date")
+                .join(known, F.expr("node = target AND arrival <= on_date"), "anti")
+                .selectExpr("target AS node", "on_date AS arrival", f"{hops + 1} AS hops")
             )
-            reached, improved = materialize_measured(merged, "reached", "count_if(improved)")
-    return reached.where("min_hops > 0").drop("improved")
+    reached = known.where("hops > 0")
+    return summarize(reached, ["node"], "min(arrival) AS first_reached", "min(hops) AS min_hops")
