@@ -46,13 +46,17 @@ def in_roubles(amount: str, rate: str, data_type: str = MONEY) -> str:
 
 
 def sum_in_cents(amount: str) -> str:
-    """Aggregate: the exact sum of a money column, nulls counting 0, or null if it overflows one.
+    """Aggregate: the exact sum of a money column, nulls counting 0, or null if that overflows one.
 
-    Whole cents are added as 64-bit integers, which hold nine times more than a money column and
-    are much faster than the wide decimals of a plain sum.
+    The cents are added as three 64-bit sums of six digits each, which is much faster than the wide
+    decimals of a plain sum. Only the final sum has to fit, whatever the order of the rows.
     """
-    cents = f"try_sum(coalesce(CAST({amount} * 100 AS bigint), 0))"
-    return f"CAST(try_cast({cents} AS decimal(18,0)) * 0.01 AS {MONEY})"
+    cents = f"coalesce(CAST({amount} * 100 AS bigint), 0)"
+    parts = (
+        f"CAST(sum({cents} DIV {unit} % {10**6}) AS decimal(19,0)) * {unit}"
+        for unit in (1, 10**6, 10**12)
+    )
+    return f"CAST(try_cast({' + '.join(parts)} AS decimal(18,0)) * 0.01 AS {MONEY})"
 
 
 def total(amount: str, where: str | None = None, data_type: str = TOTAL) -> str:

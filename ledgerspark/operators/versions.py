@@ -55,10 +55,22 @@ def monthly_spans(versions: DataFrame, key: str, months: Sequence[Period]) -> Da
     no later one covers. ``contested_days`` has the days on which several versions are in force.
     """
     bounds = ", ".join(f"struct({literal(m.first)}, {literal(m.last)})" for m in months)
+    every_month = f"inline(CAST(array({bounds}) AS array<struct<_from: date, _to: date>>))"
+    return _spans(versions, versions.repartition(key).selectExpr("*", every_month), key)
+
+
+def wanted_spans(versions: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """Like :func:`monthly_spans`, but with each key's own months.
+
+    ``wanted`` has the key, ``first_day`` and ``last_day``, in at most one row per key and month.
+    """
+    months = wanted.selectExpr(key, "first_day AS _from", "last_day AS _to")
+    return _spans(versions, versions.repartition(key).join(months, key), key)
+
+
+def _spans(versions: DataFrame, with_months: DataFrame, key: str) -> DataFrame:
     pieces = (
-        versions.repartition(key)
-        .selectExpr("*", f"inline(CAST(array({bounds}) AS array<struct<_from: date, _to: date>>))")
-        .where(f"greatest({START}, _from) <= least({END}, _to)")
+        with_months.where(f"greatest({START}, _from) <= least({END}, _to)")
         .selectExpr(
             *versions.columns,
             "trunc(_from, 'month') AS month",
@@ -74,7 +86,7 @@ def monthly_spans(versions: DataFrame, key: str, months: Sequence[Period]) -> Da
     return (
         pieces.selectExpr("*", f"_days & ~coalesce(bit_or(_days) OVER ({later}), 0) AS _owned")
         .selectExpr("*", f"bit_or(_days & ~_owned) OVER ({key_month}) AS contested_days")
-        .selectExpr("*", "explode(sequence(_first, _last)) AS _day")
+        .selectExpr("*", "explode(sequence(_first, if(_owned = _days, _first, _last))) AS _day")
         .where("bit_get(_owned, _day) = 1 AND bit_get(_owned, _day - 1) = 0")
         .selectExpr(
             *versions.columns,
