@@ -17,14 +17,16 @@ def close_month(
     """Load ``folder``, then compute, export and copy the report of the month around ``month``.
 
     Invalid records are set aside. Every stage is logged and the first failure ends the close.
-    Each stage can be repeated, so a stopped close is simply run again. Returns the exported
-    file's path, by default within the warehouse.
+    Each stage can be repeated, so a stopped close is simply run again. A month that follows a
+    skipped one is refused before anything is loaded. Returns the exported file's path, by default
+    within the warehouse.
     """
     period = Period.month_of(month)
     export_path = export_path or reports.default_export_path(warehouse, period.last)
 
     with warehouse.log.run(CREATE_TASK):
         setup.create_tables(warehouse)
+        marts.refuse_gap_before(warehouse, period)
     loading.load_extracts(warehouse, folder, set_aside=True)
     # Only the first month starts from snapshots. Later ones carry on from the month before.
     if not any(day < period.eve for day in warehouse.stored_days(BALANCES)):
@@ -33,5 +35,5 @@ def close_month(
     marts.backfill(warehouse, period)
     reports.fill_report(warehouse, period.report_date)
     reports.export_report(warehouse, period.last, export_path)
-    reports.import_report(warehouse, export_path)
+    reports.import_report(warehouse, export_path, empty_text=True)
     return export_path

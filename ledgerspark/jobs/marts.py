@@ -9,14 +9,16 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from ledgerspark.errors import ConstraintError
+from ledgerspark.errors import ConstraintError, LedgerError
 from ledgerspark.operators.constraints import forbid
+from ledgerspark.operators.frames import union_all
 from ledgerspark.operators.upsert import absent_from
-from ledgerspark.periods import Period
+from ledgerspark.periods import ONE_DAY, Period, by_month
 from ledgerspark.plans import balances, delivery_review, run_history
 from ledgerspark.plans.turnover import daily_turnover
 from ledgerspark.plans.valuation import Valuation
@@ -70,14 +72,26 @@ def fill_turnover(
     run before it changes the mart.
     """
 
+    def valuation() -> Valuation:
+        if len(months := by_month(days)) == 1:
+            return stored_valuation(warehouse, months[0])
+        dimensions = warehouse.read(ACCOUNTS), warehouse.read(RATES)
+        return Valuation.for_postings(warehouse.read(POSTINGS, days), *dimensions)
+
+    return _fill_turnover(warehouse, days, valuation, strict)
+
+
+def _fill_turnover(
+    warehouse: Warehouse, days: Sequence[date], valuation: Callable[[], Valuation], strict: bool
+) -> dict[date, int]:
     def fill() -> dict[date, int]:
-        valuation = Valuation.for_days(days, warehouse.read(ACCOUNTS), warehouse.read(RATES))
-        turnover = daily_turnover(warehouse.read(POSTINGS, days), valuation)
+        turnover = daily_turnover(warehouse.read(POSTINGS, days), valuation())
         if strict:
             turnover = forbid(turnover, _DOUBTFUL_TURNOVER, TURNOVER.key)
         doubts = Observation()
         counts = (F.count_if(flag).alias(doubt) for doubt, flag in _DOUBTFUL_TURNOVER.items())
-        written = warehouse.replace_days(TURNOVER, turnover.observe(doubts, *counts), days)
+        observed = turnover.observe(doubts, *counts)
+        written = warehouse.replace_days(TURNOVER, observed, days, grouped_by=["month"])
         if any(written.values()):
             for doubt, count in doubts.get.items():
                 if count:
@@ -92,39 +106,65 @@ def fill_balances(warehouse: Warehouse, period: Period) -> dict[date, int]:
 
     Later days are left as they are. Returns the rows written for each day.
     """
+    return _fill_balances(warehouse, period, partial(stored_valuation, warehouse, period))
+
 
+def _fill_balances(
+    warehouse: Warehouse, period: Period, valuation: Callable[[], Valuation]
+) -> dict[date, int]:
     def fill() -> dict[date, int]:
-        valuation = stored_valuation(warehouse, period)
-        turnover = valuation.with_account(warehouse.read(TURNOVER, period.days()), skewed=False)
+        refuse_gap_before(warehouse, period)
+        resolved = valuation()
+        turnover = resolved.with_account(warehouse.read(TURNOVER, period.days()), skewed=False)
         opening = warehouse.read(BALANCES, [period.eve])
         if not opening.inputFiles():
             logger.warning("no balances are stored for %s, so all start from 0", period.eve)
-        moves = balances.movements(opening, turnover, valuation)
+        moves = balances.movements(opening, turnover, resolved)
         spans = balances.balance_spans(moves).where(period.covers("valid_from"))
         return warehouse.replace_days(BALANCES, balances.daily_balances(spans), period.days())
 
     return _log_days(warehouse, BALANCE_TASK, period.days(), fill)
 
 
+def refuse_gap_before(warehouse: Warehouse, period: Period) -> None:
+    """Fail if earlier balances exist but stop short of the period, which would restart from 0."""
+    earlier = [day for day in warehouse.stored_days(BALANCES) if day <= period.eve]
+    # A day on which no account was in force has no rows, and is known only to the log.
+    if earlier and earlier[-1] != period.eve and period.eve not in filled_days(warehouse):
+        raise LedgerError(f"balances are missing from {earlier[-1] + ONE_DAY} to {period.eve}")
+
+
+def filled_days(warehouse: Warehouse) -> list[date]:
+    """The days, in order, whose latest balance run succeeded."""
+    outcomes = run_history.latest_outcomes(warehouse.log.attempts(), [BALANCE_TASK])
+    return sorted(day for day, succeeded in outcomes.collect() if succeeded)
+
+
 def backfill(
     warehouse: Warehouse, period: Period, *, step_days: int = STEP_DAYS, strict: bool = False
 ) -> None:
     """Fill both marts for a period. Progress is stored and logged every ``step_days`` days."""
     for step in period.steps(step_days):
-        fill_turnover(warehouse, step.days(), strict=strict)
-        fill_balances(warehouse, step)
+        # Resolved within the first logged run that needs it, and shared with the second.
+        valuation = cache(partial(stored_valuation, warehouse, step))
+        _fill_turnover(warehouse, step.days(), valuation, strict)
+        _fill_balances(warehouse, step, valuation)
 
 
 def resume_backfill(
     warehouse: Warehouse, period: Period, *, step_days: int = STEP_DAYS, strict: bool = False
 ) -> date | None:
-    """Backfill from the period's first day that the run log does not show as current.
+    """Backfill from the period's first unfinished day. Returns it, or ``None`` if there is none.
 
-    Returns that day, or ``None`` if nothing was left to do.
+    A day is unfinished if the run log does not show it as current, or if the latest run of one of
+    its marts did not succeed, even though an earlier one did.
     """
     states = run_history.mart_day_states(warehouse.runs(), period)
-    unfinished = states.where(f"state != '{run_history.CURRENT}'")
-    ((first,),) = unfinished.selectExpr("min(on_date)").collect()
+    outcomes = run_history.latest_outcomes(warehouse.log.attempts(), [TURNOVER_TASK, BALANCE_TASK])
+    unfinished = union_all(
+        [states.where(f"state != '{run_history.CURRENT}'"), outcomes.where("NOT succeeded")]
+    )
+    ((first,),) = unfinished.where(period.covers("on_date")).selectExpr("min(on_date)").collect()
     if first is not None:
         backfill(warehouse, Period(first, period.last), step_days=step_days, strict=strict)
     return first

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ledgerspark.errors import ConstraintError, RefusedFileError
+from ledgerspark.functions.literals import literal
 from ledgerspark.periods import Period
 from ledgerspark.plans import report_files, trial_balance
 from ledgerspark.plans.chart import doubtful_chapters
@@ -21,6 +22,7 @@ from ledgerspark.sources.run_log import (
     EXPORT_TASK,
     FAILED,
     IMPORT_TASK,
+    NEW_RUN_ID,
     REPORT_TASK,
     SUCCESS,
     report_note,
@@ -82,16 +84,19 @@ def export_report(warehouse: Warehouse, to_date: date, path: str) -> int:
     return run.rows_loaded
 
 
-def import_report(warehouse: Warehouse, path: str) -> int:
-    """Replace the report's copy by a CSV file, or refuse a faulty file whole. Returns its rows."""
+def import_report(warehouse: Warehouse, path: str, *, empty_text: bool = False) -> int:
+    """Replace the report's copy by a CSV file, or refuse a faulty file whole. Returns its rows.
+
+    An empty field is taken for a slip of the hand, unless it is text and ``empty_text`` is set.
+    """
     with warehouse.log.run(IMPORT_TASK, path) as run:
         warehouse.create(REPORT_COPY)
         file = report_csv.read_file(warehouse.spark, path)
-        records = report_files.parse_records(file, quoted_line_breaks=True)
-        for assessed in report_files.verdicts(records).collect():
-            if assessed.verdict != VALID:
-                raise RefusedFileError(f"{path} is refused: {assessed.verdict}")
-        run.rows_loaded = _replace_copy(warehouse, records)
+        assessed = report_files.assess_files(file, quoted_line_breaks=True, empty_text=empty_text)
+        for (verdict,) in assessed.select("verdict").collect():
+            if verdict != VALID:
+                raise RefusedFileError(f"{path} is refused: {verdict}")
+        run.rows_loaded = _replace_copy(warehouse, assessed)
     return run.rows_loaded
 
 
@@ -99,36 +104,44 @@ def import_inbox(warehouse: Warehouse, inbox: DataFrame) -> int | None:
     """Leave the report's copy as importing every report file of the inbox in turn would.
 
     Each valid file replaces the whole copy, so all files are assessed at once and only the last
-    valid one is written. Every file gets its log entry. Returns the id of the file imported.
+    valid one is written. Every file gets its log entry, none before that of an earlier file.
+    Returns the id of the file imported.
     """
     warehouse.create(REPORT_COPY)
     files = report_files.report_files(inbox).select("file_id", "content")
-    verdicts, last_valid = materialize_measured(
-        report_files.verdicts(report_files.parse_records(files)),
+    valid = f"verdict = '{VALID}'"
+    verdicts, (last_valid, last) = materialize_measured(
+        report_files.assess_files(files).drop("records"),
         "verdicts",
-        f"max(if(verdict = '{VALID}', file_id, NULL))",
+        f"struct(max(if({valid}, file_id, NULL)), max(file_id))",
     )
 
-    def log_the_others() -> None:
-        others = verdicts if last_valid is None else verdicts.where(f"file_id != {last_valid}")
-        valid = f"verdict = '{VALID}'"
+    def log(which: str) -> None:
         fate = f"if({valid}, ' is superseded', concat(' is refused: ', verdict))"
-        outcomes = others.selectExpr(
+        outcomes = verdicts.where(which).selectExpr(
+            f"{NEW_RUN_ID} AS run_id",
             f"if({valid}, '{SUCCESS}', '{FAILED}') AS status",
             f"if({valid}, record_count, NULL) AS rows_loaded",
             f"concat('file_id=', file_id, {fate}) AS note",
         )
         warehouse.log.record(IMPORT_TASK, outcomes)
 
-    def import_the_last() -> None:
-        if last_valid is not None:
-            with warehouse.log.run(IMPORT_TASK, f"file_id={last_valid}") as run:
-                records = report_files.parse_records(files.where(f"file_id = {last_valid}"))
-                run.rows_loaded = _replace_copy(warehouse, records)
-
-    in_parallel(warehouse.spark, log_the_others, import_the_last)
+    if last_valid is not None:
+        log(f"file_id < {last_valid}")
+        with warehouse.log.run(IMPORT_TASK, f"file_id={last_valid}") as run:
+            chosen = report_files.assess_files(files.where(f"file_id = {last_valid}"))
+            run.rows_loaded = _replace_copy(warehouse, chosen)
+    if last != last_valid:
+        log(f"coalesce(file_id > {literal(last_valid)}, true)")
     return last_valid
 
 
-def _replace_copy(warehouse: Warehouse, valid_records: DataFrame) -> int:
-    return warehouse.replace(REPORT_COPY, valid_records.where("field_count IS NOT NULL"))
+def copy_differences(warehouse: Warehouse, to_date: date) -> DataFrame:
+    """The figures of one period in which the imported copy differs from the stored report."""
+    report, copy = (warehouse.read(table, [to_date]) for table in (REPORT, REPORT_COPY))
+    return report_files.copy_differences(report, copy)
+
+
+def _replace_copy(warehouse: Warehouse, valid_file: DataFrame) -> int:
+    """The file's verdict has already checked the copy's key and columns."""
+    return warehouse.adopt(REPORT_COPY, report_files.records_of(valid_file))

@@ -43,6 +43,15 @@ def column_rules(table: Table) -> dict[str, str]:
     return rules
 
 
+def overflow_rules(table: Table) -> dict[str, str]:
+    """Like :func:`column_rules`, for decimals that are wider than the table's."""
+    return {
+        f"{f.name} overflows": f"{f.name} IS NOT NULL AND try_cast({f.name} AS {f.type}) IS NULL"
+        for f in table.fields
+        if f.type.startswith("decimal")
+    }
+
+
 def forbid(rows: DataFrame, rules: Mapping[str, str], shown: Sequence[str]) -> DataFrame:
     """The same rows, but computing them fails on one that satisfies a predicate of ``rules``.
 

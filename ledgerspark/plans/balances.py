@@ -109,7 +109,7 @@ def daily_balances(spans: DataFrame) -> DataFrame:
     return spans.selectExpr(days, "account_rk", *BALANCE_AMOUNTS)
 
 
-def balances_on(moves: DataFrame, days: Sequence[date]) -> DataFrame:
+def balances_on(moves: DataFrame, days: Sequence[date], data_type: str = MONEY) -> DataFrame:
     """The balance mart's rows for a few ``days``, by plain sums and without a sort."""
     until = moves.selectExpr("*", f"explode(array({literals(days)})) AS day")
     runs = summarize(
@@ -122,5 +122,5 @@ def balances_on(moves: DataFrame, days: Sequence[date]) -> DataFrame:
     return runs.where("day <= open_until").selectExpr(
         "day AS on_date",
         "account_rk",
-        *(f"CAST({name} AS {MONEY}) AS {name}" for name in BALANCE_AMOUNTS),
+        *(f"CAST({name} AS {data_type}) AS {name}" for name in BALANCE_AMOUNTS),
     )

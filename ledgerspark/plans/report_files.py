@@ -8,12 +8,14 @@ from ledgerspark.functions import fields, money, text
 from ledgerspark.functions.literals import literal
 from ledgerspark.operators.frames import computed_once, summarize, union_all
 from ledgerspark.operators.running import with_predecessor
+from ledgerspark.operators.upsert import latest_per_key
+from ledgerspark.runtime import materialize
 from ledgerspark.schema import FIGURE_TOTAL, FIGURES, MEASURES, REPORT, REPORT_SEPARATOR, Field
 
 VALID = "valid"
 
 # Files that agree in these columns are revisions of one report.
-_REVISED = ("delivery_id", "file_name")
+REVISED = ("delivery_id", "file_name")
 
 
 def csv_lines(report: DataFrame) -> DataFrame:
@@ -42,95 +44,102 @@ def report_files(inbox: DataFrame) -> DataFrame:
     return inbox.where("startswith(file_name, 'f101_') AND endswith(file_name, '.csv')")
 
 
-def parse_records(files: DataFrame, quoted_line_breaks: bool = False) -> DataFrame:
-    """The typed data records of files that have a ``file_id`` and their bytes in ``content``.
+def assess_files(
+    files: DataFrame, *, quoted_line_breaks: bool = False, empty_text: bool = False
+) -> DataFrame:
+    """Replace each file's ``content`` by its ``verdict``, ``record_count`` and typed ``records``.
 
-    Fields map to the report's columns by position, and a faulty one is null. ``field_count`` is
-    the number of fields. A file without records, or not in UTF-8, gives one row in which it is
-    null, so that every file is accounted for.
+    The verdict is the first kind of fault in the file, or ``valid``. Fields map to the report's
+    columns by position, and an empty one is a fault unless it is text and ``empty_text`` is set.
+    A file is bounded by the chart of accounts, so it is judged within its row, with no shuffle.
     """
     split = text.csv_records if quoted_line_breaks else text.lines
     described = [column for column in files.columns if column != "content"]
-    values = (f"{_value(field, at)} AS {field.name}" for at, field in enumerate(REPORT.fields))
+    values = (f"{_value(f, at, empty_text)} AS {f.name}" for at, f in enumerate(REPORT.fields))
+    fields_of_line = text.split_fields("line", REPORT_SEPARATOR)
+    has_null = " OR ".join(f"r.{column} IS NULL" for column in REPORT.columns)
+    keys = f"transform(records, r -> to_json(struct({', '.join(f'r.{c}' for c in REPORT.key)})))"
+    lines = f"if({text.is_utf8('content')}, {split(text.utf8_text('content'))}, NULL)"
     return computed_once(
-        files.selectExpr("*", f"{text.is_utf8('content')} AS is_utf8")
-        .selectExpr("*", f"if(is_utf8, {split(text.utf8_text('content'))}, NULL) AS lines")
-        .selectExpr(*described, "is_utf8", "explode_outer(slice(lines, 2, size(lines))) AS record")
-        .selectExpr("*", f"{text.split_fields('record', REPORT_SEPARATOR)} AS delivered")
-        .selectExpr(*described, "is_utf8", "array_size(delivered) AS field_count", *values)
-    )
-
-
-def verdicts(records: DataFrame, *also: str) -> DataFrame:
-    """Per file of :func:`parse_records`, its first fault or ``valid``, and its ``record_count``.
-
-    ``also`` names further columns of the files to keep.
-    """
-    described = ["file_id", *also, "is_utf8"]
-    has_null = " OR ".join(f"{column} IS NULL" for column in REPORT.columns)
-    keys = summarize(
-        records,
-        [*described, *REPORT.key],
-        "count(field_count) AS copies",
-        f"bool_or(field_count != {len(REPORT.fields)}) AS bad_field_count",
-        f"bool_or(field_count IS NOT NULL AND ({has_null})) AS bad_value",
+        files.selectExpr(*described, f"{lines} AS lines")
+        .selectExpr("*", f"transform(slice(lines, 2, size(lines)), line -> {fields_of_line}) sent")
+        .selectExpr("*", f"transform(sent, delivered -> struct({', '.join(values)})) AS records")
+        .selectExpr(
+            *described,
+            "CASE WHEN lines IS NULL THEN 'bad_encoding'"
+            f" WHEN exists(sent, r -> size(r) != {len(REPORT.fields)}) THEN 'bad_field_count'"
+            f" WHEN exists(records, r -> {has_null}) THEN 'bad_value'"
+            f" WHEN size(array_distinct({keys})) < size(records) THEN 'repeated_key'"
+            f" ELSE '{VALID}' END AS verdict",
+            "CAST(array_size(records) AS bigint) AS record_count",
+            "records",
+        )
     )
-    return summarize(
-        keys,
-        described,
-        "CASE WHEN NOT is_utf8 THEN 'bad_encoding'"
-        " WHEN bool_or(bad_field_count) THEN 'bad_field_count'"
-        " WHEN bool_or(bad_value) THEN 'bad_value'"
-        f" WHEN max(copies) > 1 THEN 'repeated_key' ELSE '{VALID}' END AS verdict",
-        "if(is_utf8, sum(copies), NULL) AS record_count",
-    ).drop("is_utf8")
 
 
-def of_valid_files(records: DataFrame) -> DataFrame:
-    """The rows of :func:`parse_records` whose file has no fault."""
-    return records.join(_valid_files(records), "file_id", "semi")
+def valid_files(assessed: DataFrame) -> DataFrame:
+    """Those of :func:`assess_files` that have no fault."""
+    return assessed.where(f"verdict = '{VALID}'")
 
 
-def of_latest_revisions(rows: DataFrame, files: DataFrame) -> DataFrame:
-    """The ``rows`` of those ``files`` that were sent last under their name in their delivery."""
-    latest = summarize(files, _REVISED, "max(file_id) AS file_id")
-    return rows.join(latest, "file_id", "semi")
+def records_of(files: DataFrame, *columns: str) -> DataFrame:
+    """One row per record of these files, after the files' own ``columns``."""
+    return files.selectExpr(*columns, "inline(records)")
 
 
-def consolidate(records: DataFrame) -> DataFrame:
-    """Per report key, the sums over the latest valid revision of every file, and ``file_count``."""
-    kept = of_latest_revisions(records.where("field_count IS NOT NULL"), _valid_files(records))
+def consolidate(valid: DataFrame) -> DataFrame:
+    """Per report key, the sums over the latest revision of every valid file, and ``file_count``."""
+    kept = records_of(latest_per_key(valid, REVISED, "file_id"))
     sums = (f"CAST(sum({name}) AS {FIGURE_TOTAL}) AS {name}" for name in FIGURES)
     return summarize(kept, REPORT.key, "count(*) AS file_count", *sums)
 
 
 def broken_identities(valid: DataFrame) -> DataFrame:
-    """One row per record and accounting identity that it misses, with the ``difference``."""
+    """One row per record of valid files and identity that it misses, with the ``difference``."""
     rules = {name: f"{name}_total - {name}_rub - {name}_val" for name in MEASURES}
     moved = money.movement("characteristic", "turn_deb_total", "turn_cre_total")
     rules["rollforward"] = f"balance_out_total - balance_in_total - {moved}"
     pairs = ", ".join(f"'{name}', CAST({rule} AS {FIGURE_TOTAL})" for name, rule in rules.items())
     differences = f"explode(map({pairs})) AS (rule_name, difference)"
-    return valid.selectExpr("file_id", *REPORT.key, differences).where("difference != 0")
+    records = records_of(valid, "file_id")
+    return records.selectExpr("file_id", *REPORT.key, differences).where("difference != 0")
 
 
-def revision_changes(records: DataFrame) -> DataFrame:
+def revision_changes(valid: DataFrame) -> DataFrame:
     """The figures that differ between each valid file and the valid revision before it.
 
-    ``records`` come from :func:`parse_records`, with each file's ``delivery_id`` and ``file_name``.
+    The files are read three times, so they are parsed once and stored.
     """
-    files = _valid_files(records).selectExpr(*_REVISED, "file_id AS newer")
+    valid = materialize(valid, "report-files")
     sides = (
-        with_predecessor(files, _REVISED, "newer", name="older")
+        with_predecessor(valid.selectExpr(*REVISED, "file_id AS newer"), REVISED, "newer", "older")
         .where("older IS NOT NULL")
         .selectExpr("newer", "older", "explode(array(newer, older)) AS file_id")
     )
+    both = records_of(valid.join(sides, "file_id"), "newer", "older", "file_id = newer AS is_new")
+    changes = _changed_figures(both, "newer", "older")
+    return changes.withColumnsRenamed({"newer": "file_id", "older": "previous_file_id"})
+
+
+def copy_differences(report: DataFrame, copy: DataFrame) -> DataFrame:
+    """The figures in which a copy differs from the report, and by how much."""
+    both = report.selectExpr("*", "false AS is_new").union(copy.selectExpr("*", "true"))
+    return _changed_figures(both).selectExpr(
+        "* EXCEPT (old_value, new_value)",
+        "old_value AS report_value",
+        "new_value AS copy_value",
+        f"CAST(coalesce(new_value, 0) - coalesce(old_value, 0) AS {FIGURE_TOTAL}) AS difference",
+    )
+
+
+def _changed_figures(both: DataFrame, *comparison: str) -> DataFrame:
+    """Within each ``comparison``, the figures that differ between old and ``is_new`` records."""
     figures = f"array({', '.join(FIGURES)})"
     matched = summarize(
-        records.where("field_count IS NOT NULL").join(sides, "file_id"),
-        ["newer", "older", *REPORT.key],
-        f"max(if(file_id = older, {figures}, NULL)) AS old",
-        f"max(if(file_id = newer, {figures}, NULL)) AS new",
+        both,
+        [*comparison, *REPORT.key],
+        f"max(if(is_new, NULL, {figures})) AS old",
+        f"max(if(is_new, {figures}, NULL)) AS new",
     )
     cells = ", ".join(f"'{name}', old[{at}], new[{at}]" for at, name in enumerate(FIGURES))
     return (
@@ -138,8 +147,7 @@ def revision_changes(records: DataFrame) -> DataFrame:
         .selectExpr("*", f"stack({len(FIGURES)}, {cells}) AS (column_name, old_value, new_value)")
         .where("NOT old_value <=> new_value")
         .selectExpr(
-            "newer AS file_id",
-            "older AS previous_file_id",
+            *comparison,
             *REPORT.key,
             "column_name",
             "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed'"
@@ -150,14 +158,11 @@ def revision_changes(records: DataFrame) -> DataFrame:
     )
 
 
-def _valid_files(records: DataFrame) -> DataFrame:
-    return verdicts(records, *_REVISED).where(f"verdict = '{VALID}'")
-
-
-def _value(field: Field, position: int) -> str:
+def _value(field: Field, position: int, empty_text: bool) -> str:
     delivered = f"get(delivered, {position})"
     if field.type == "date":
         return fields.iso_date(delivered)
     if field.type == "string":
-        return f"if(length({delivered}) > {field.max_length}, NULL, nullif({delivered}, ''))"
+        fits = f"length({delivered}) BETWEEN {0 if empty_text else 1} AND {field.max_length}"
+        return f"if({fits}, {delivered}, NULL)"
     return fields.number(delivered, field.type)

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
+from ledgerspark.functions import fields
 from ledgerspark.functions.literals import literal
 from ledgerspark.operators.frames import summarize
 from ledgerspark.periods import Period
@@ -61,6 +64,17 @@ def mart_day_states(runs: DataFrame, period: Period) -> DataFrame:
     )
 
 
+def latest_outcomes(attempts: DataFrame, tasks: Sequence[Task]) -> DataFrame:
+    """Each ``on_date`` that these tasks began, and whether the latest run of each ``succeeded``."""
+    day = fields.iso_date(f"substring(note, {len(DAY_NOTE_PREFIX) + 1})")
+    latest = summarize(
+        attempts.where(" OR ".join(map(_is_task, tasks))),
+        [f"{day} AS on_date", "task_id"],
+        f"max_by({_has_status(SUCCESS)}, started_at) AS succeeded",
+    )
+    return summarize(latest.dropna(), ["on_date"], "every(succeeded) AS succeeded")
+
+
 def _has_status(status: str) -> str:
     """Older jobs wrote their status in lower case."""
     pattern = rf"\A(?i){status}\z"

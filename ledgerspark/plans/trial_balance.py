@@ -89,9 +89,10 @@ def account_lines(
     )
 
 
-def trial_balance(lines: DataFrame, period: Period) -> DataFrame:
+def trial_balance(lines: DataFrame, period: Period, data_type: str = FIGURE) -> DataFrame:
     """The report of a period, from its :func:`account_lines`."""
-    return _report_rows(lines.selectExpr("*", f"{literal(period.last)} AS to_date"), period)
+    dated = lines.selectExpr("*", f"{literal(period.last)} AS to_date")
+    return _report_rows(dated, period, data_type)
 
 
 def month_to_date(
@@ -155,10 +156,10 @@ def rollforward_breaks(lines: DataFrame, account_spans: DataFrame) -> DataFrame:
     )
 
 
-def _report_rows(shares: DataFrame, period: Period) -> DataFrame:
+def _report_rows(shares: DataFrame, period: Period, data_type: str = FIGURE) -> DataFrame:
     classes = {"rub": "is_rub", "val": "NOT is_rub", "total": None}
     figures = (
-        f"{money.total(measure, where, FIGURE)} AS {measure}_{part}"
+        f"{money.total(measure, where, data_type)} AS {measure}_{part}"
         for measure in MEASURES
         for part, where in classes.items()
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -10,24 +10,22 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from ledgerspark.functions import money
+from ledgerspark.operators.frames import summarize
 from ledgerspark.operators.joins import Lookup
 from ledgerspark.operators.running import with_run_start
-from ledgerspark.operators.versions import END, START, max_spans, monthly_spans
-from ledgerspark.periods import Period, by_month
-from ledgerspark.runtime import in_parallel
+from ledgerspark.operators.versions import END, START, max_spans, monthly_spans, wanted_spans
+from ledgerspark.periods import Period, from_unix_date
+from ledgerspark.runtime import in_parallel, materialize_measured
 from ledgerspark.schema import LEG_VALUE, RATE
 
 CREDIT, DEBIT = "credit", "debit"
 
+_ACCOUNT_MONTH = ("account_rk", "month")
 _APPLIED_RATE = f"coalesce(quoted_rate, CAST(1 AS {RATE})) AS rate"
 
 
-def account_spans(accounts: DataFrame, months: Sequence[Period]) -> DataFrame:
-    """Each account's attributes over the spans of days on which they hold.
-
-    ``open_since`` is the first day of the unbroken run of days in force that the span is part of.
-    """
-    versions = accounts.selectExpr(
+def _account_versions(accounts: DataFrame) -> DataFrame:
+    return accounts.selectExpr(
         "account_rk",
         START,
         END,
@@ -36,8 +34,6 @@ def account_spans(accounts: DataFrame, months: Sequence[Period]) -> DataFrame:
         "currency_rk",
         f"{money.is_rouble('currency_code')} AS is_rub",
     )
-    spans = monthly_spans(versions, "account_rk", months).drop(START, END)
-    return with_run_start(spans, "account_rk", name="open_since")
 
 
 def quoted_rates(rates: DataFrame, months: Sequence[Period]) -> DataFrame:
@@ -51,6 +47,11 @@ def quoted_rates(rates: DataFrame, months: Sequence[Period]) -> DataFrame:
     )
 
 
+def _rate_lookup(rates: DataFrame, months: Sequence[Period]) -> Lookup:
+    bound = rates.count() * sum(map(len, months))
+    return Lookup.bounded(quoted_rates(rates, months), ["currency_rk", "on_date"], bound)
+
+
 @dataclass(frozen=True)
 class Valuation:
     """Account versions and rates, resolved once for the days that a job works on."""
@@ -60,40 +61,42 @@ class Valuation:
 
     @classmethod
     def over(cls, period: Period, accounts: DataFrame, rates: DataFrame) -> Valuation:
-        """For the days of ``period``. Rates reach back one day more, for the opening balances."""
-        return cls._resolve(accounts, period.months(), rates, period.with_eve().months())
+        """For all accounts on the days of ``period``. Rates reach back to its eve as well.
 
-    @classmethod
-    def for_days(cls, days: Iterable[date], accounts: DataFrame, rates: DataFrame) -> Valuation:
-        """For some days, which may lie far apart."""
-        months = by_month(days)
-        return cls._resolve(accounts, months, rates, months)
-
-    @classmethod
-    def for_postings(cls, postings: DataFrame, accounts: DataFrame, rates: DataFrame) -> Valuation:
-        """For the days that have postings."""
-        return cls.for_days(posting_days(postings), accounts, rates)
+        A span's ``open_since`` is the first day of the unbroken run of days in force around it.
+        """
 
-    @classmethod
-    def _resolve(
-        cls,
-        accounts: DataFrame,
-        account_months: Sequence[Period],
-        rates: DataFrame,
-        rate_months: Sequence[Period],
-    ) -> Valuation:
         def account_lookup() -> Lookup:
-            bound = max_spans(accounts.count(), account_months)
-            spans = account_spans(accounts, account_months)
-            return Lookup.bounded(spans, ["account_rk", "month"], bound)
-
-        def rate_lookup() -> Lookup:
-            bound = rates.count() * sum(map(len, rate_months))
-            quotes = quoted_rates(rates, rate_months)
-            return Lookup.bounded(quotes, ["currency_rk", "on_date"], bound)
+            bound = max_spans(accounts.count(), period.months())
+            spans = monthly_spans(_account_versions(accounts), "account_rk", period.months())
+            runs = with_run_start(spans.drop(START, END), "account_rk", name="open_since")
+            return Lookup.bounded(runs, _ACCOUNT_MONTH, bound)
 
+        rate_days = period if period.first == date.min else period.with_eve()
+        rate_lookup = partial(_rate_lookup, rates, rate_days.months())
         return cls(*in_parallel(accounts.sparkSession, account_lookup, rate_lookup))
 
+    @classmethod
+    def for_postings(cls, postings: DataFrame, accounts: DataFrame, rates: DataFrame) -> Valuation:
+        """For each account, only the months in which it has a leg, however far apart they lie."""
+        posted = summarize(
+            posting_legs(postings),
+            ["account_rk", "trunc(on_date, 'month') AS month"],
+            "min(on_date) AS first_day",
+            "max(on_date) AS last_day",
+        )
+        measure = "struct(count(*), collect_set(unix_date(month)))"
+        (wanted, (count, firsts)), version_count = in_parallel(
+            postings.sparkSession,
+            partial(materialize_measured, posted, "account-months", measure),
+            accounts.count,
+        )
+        spans = wanted_spans(_account_versions(accounts), "account_rk", wanted).drop(START, END)
+        months = [Period.month_of(from_unix_date(first)) for first in sorted(firsts)]
+        # A span begins with its month, or where a version starts or has just ended.
+        bound = count + 2 * version_count
+        return cls(Lookup.bounded(spans, _ACCOUNT_MONTH, bound), _rate_lookup(rates, months))
+
     def stored(self) -> Valuation:
         """The same valuation, computed once for the many actions that will use it."""
         stores = (partial(Lookup.stored, x.rows, x.keys) for x in (self.accounts, self.rates))

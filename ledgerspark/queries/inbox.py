@@ -33,29 +33,32 @@ def check_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return inbox.delivery_status(Books(spark, data_dir).inbox)
 
 
-def _report_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return report_files.parse_records(report_files.report_files(Books(spark, data_dir).inbox))
+def _assessed_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return report_files.assess_files(report_files.report_files(Books(spark, data_dir).inbox))
+
+
+def _valid_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return report_files.valid_files(_assessed_reports(spark, data_dir))
 
 
 def check_f101_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on every report file: valid, or the first kind of fault in it."""
-    return report_files.verdicts(_report_records(spark, data_dir))
+    return _assessed_reports(spark, data_dir).select("file_id", "verdict", "record_count")
 
 
 def f101_file_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of valid report files whose figures no longer add up."""
-    valid = report_files.of_valid_files(_report_records(spark, data_dir))
-    return report_files.broken_identities(valid)
+    return report_files.broken_identities(_valid_reports(spark, data_dir))
 
 
 def f101_revision_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """What was edited by hand from each valid revision of a report file to the next."""
-    return report_files.revision_changes(_report_records(spark, data_dir))
+    return report_files.revision_changes(_valid_reports(spark, data_dir))
 
 
 def consolidated_branch_f101(spark: SparkSession, data_dir: str) -> DataFrame:
     """The branches' trial balances added up, each report in its latest valid revision."""
-    return report_files.consolidate(_report_records(spark, data_dir))
+    return report_files.consolidate(_valid_reports(spark, data_dir))
 
 
 def import_f101(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerspark.periods import Period
 from ledgerspark.plans import account_behaviour, anomalies, estimates, forecast, payment_graph
-from ledgerspark.plans.valuation import valued_legs, valued_postings
-from ledgerspark.queries.quarter import MARCH, QUARTER, all_turnover, posting_valuation
+from ledgerspark.plans.turnover import daily_turnover
+from ledgerspark.plans.valuation import Valuation, valued_legs, valued_postings
+from ledgerspark.queries.quarter import MARCH, QUARTER, posting_valuation
 from ledgerspark.sources.books import Books
 
 
@@ -45,8 +46,10 @@ def approx_busy_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_ledger_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ledger account's daily debit turnover in the month after the quarter."""
-    next_month = Period.month_of(QUARTER.report_date)
-    return forecast.weekly_trend_forecast(all_turnover(Books(spark, data_dir)), QUARTER, next_month)
+    books = Books(spark, data_dir)
+    valuation = Valuation.over(QUARTER, books.accounts, books.rates)
+    turnover = daily_turnover(books.postings.where(QUARTER.covers("oper_date")), valuation)
+    return forecast.weekly_trend_forecast(turnover, QUARTER, Period.month_of(QUARTER.report_date))
 
 
 def unusual_debits(spark: SparkSession, data_dir: str) -> DataFrame:

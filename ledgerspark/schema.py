@@ -60,6 +60,14 @@ class Table:
         """Another table with the same columns and constraints."""
         return replace(self, name=name)
 
+    def widened(self) -> Table:
+        """The same table with room for 38 digits in each decimal, as running sums need."""
+        fields = (
+            replace(f, type=f"decimal(38,{f.scale})") if f.type.startswith("decimal") else f
+            for f in self.fields
+        )
+        return replace(self, fields=tuple(fields))
+
     def __str__(self) -> str:
         return f"{self.layer}.{self.name}"
 

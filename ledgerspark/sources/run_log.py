@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerspark.operators.constraints import conform
-from ledgerspark.operators.frames import no_rows
+from ledgerspark.operators.frames import no_rows, summarize
 from ledgerspark.operators.upsert import latest_per_key
 from ledgerspark.periods import Period
 from ledgerspark.schema import RUNS
@@ -41,6 +41,8 @@ IMPORT_TASK = Task("csv_exchange", "import_f101")
 
 DAY_NOTE_PREFIX = "on_date="
 
+NEW_RUN_ID = "shiftrightunsigned(xxhash64(uuid()), 1)"
+
 _TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
@@ -115,9 +117,8 @@ class RunLog:
             yield run
 
     def record(self, task: Task, outcomes: DataFrame) -> None:
-        """Log many finished runs at once, given their ``status``, ``rows_loaded`` and ``note``."""
+        """Log many finished runs, with ``run_id``, ``status``, ``rows_loaded`` and ``note``."""
         entries = outcomes.selectExpr(
-            "shiftrightunsigned(xxhash64(uuid()), 1) AS run_id",
             f"'{task.dag_id}' AS dag_id",
             f"'{task.task_id}' AS task_id",
             "current_timestamp() AS started_at",
@@ -129,12 +130,23 @@ class RunLog:
 
     def read(self) -> DataFrame:
         """One row per run, in its latest state."""
+        return latest_per_key(self._entries(), RUNS.key, "finished_at IS NOT NULL")
+
+    def attempts(self) -> DataFrame:
+        """Each run's latest ``status``, with the ``note`` it began with rather than its error."""
+        return summarize(
+            self._entries(),
+            ["run_id", "dag_id", "task_id", "started_at"],
+            "max_by(status, finished_at IS NOT NULL) AS status",
+            "min_by(note, finished_at IS NOT NULL) AS note",
+        )
+
+    def _entries(self) -> DataFrame:
         if not self._files.exists(self._folder):
             return no_rows(self._spark, RUNS)
-        entries = self._spark.read.schema(RUNS.ddl).json(
+        return self._spark.read.schema(RUNS.ddl).json(
             self._folder, recursiveFileLookup=True, timestampFormat=_TIMESTAMP_FORMAT
         )
-        return latest_per_key(entries, RUNS.key, "finished_at IS NOT NULL")
 
     def _append(self, runs: Sequence[Run]) -> None:
         text = "".join(json.dumps(asdict(run)) + "\n" for run in runs)

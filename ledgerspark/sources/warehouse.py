@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import secrets
 import threading
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict
 from datetime import date
 
@@ -14,17 +14,27 @@ from pyspark.sql import functions as F
 
 from ledgerspark.errors import LedgerError
 from ledgerspark.functions.literals import literals
-from ledgerspark.operators.constraints import breaches_as_errors, conform, enforce, forbid
+from ledgerspark.operators.constraints import (
+    breaches_as_errors,
+    column_rules,
+    conform,
+    enforce,
+    forbid,
+    overflow_rules,
+)
 from ledgerspark.operators.frames import no_rows
-from ledgerspark.operators.upsert import upsert
+from ledgerspark.operators.upsert import latest_per_key, upsert
 from ledgerspark.periods import from_unix_date
 from ledgerspark.schema import RUNS, Table
+from ledgerspark.sources.amendments import AMENDMENT, Amendments
 from ledgerspark.sources.drafts import Drafts
 from ledgerspark.sources.files import Files
 from ledgerspark.sources.run_log import RunLog
 
 _DECLARATION = "_table.json"
 
+Partitions = Sequence[date | int] | None
+
 
 class Warehouse:
     """Tables under ``root``, each in ``<layer>/<name>/v<generation>``, and the log of job runs.
@@ -33,7 +43,8 @@ class Warehouse:
     declaration, so a failed or stopped write leaves the table as it was. Earlier generations are
     never removed here. Single days are replaced in place, by Spark's partition overwrite. A
     write checks the table's constraints before it changes anything, unless it merely *adopts* the
-    rows. Writers may work side by side on different tables, or on different days of one.
+    rows. Streams *amend* single keys, which :meth:`read` lays over the table's files. Writers may
+    work side by side on different tables, or replace different days of one.
 
     ``origins`` maps tables to Parquet paths that stand in for them until they are first written.
     Those paths are only read, so this gives a private copy of existing tables at no cost.
@@ -77,7 +88,7 @@ class Warehouse:
         return next(self.generations(table), None)
 
     def location(self, table: Table) -> str | None:
-        """The folder that any Parquet reader can open to see the table as it stands."""
+        """The folder in which any Parquet reader sees the table, as of its last :meth:`settle`."""
         number = self.generation(table)
         return self._origins.get(table) if number is None else self._path(table, number)
 
@@ -88,19 +99,32 @@ class Warehouse:
         prefix = f"{table.partition}="
         return [date.fromisoformat(n.removeprefix(prefix)) for n in names if n.startswith(prefix)]
 
-    def read(self, table: Table, partitions: Iterable[date | int] | None = None) -> DataFrame:
+    def read(self, table: Table, partitions: Partitions = None) -> DataFrame:
         """The table's rows, or only those of ``partitions``, whose files alone are listed."""
+        settled, amended = self.read_layers(table, partitions)
+        if amended is None:
+            return settled
+        current = upsert(settled, amended, table.key, AMENDMENT)
+        return conform(forbid(current, overflow_rules(table), table.key), table)
+
+    def read_layers(
+        self, table: Table, partitions: Partitions = None
+    ) -> tuple[DataFrame, DataFrame | None]:
+        """The rows of the table's own files, and those of its pending amendments, if it has any."""
         location = self.location(table)
         if location is None:
-            return no_rows(self.spark, table)
-        if partitions is None:
-            return self._scan(table, location)
+            return no_rows(self.spark, table), None
+        wanted = "true"
+        if partitions is not None:
+            wanted = f"{table.partition} IN ({literals(partitions) or 'NULL'})"
         if location == self._origins.get(table):
-            wanted = literals(partitions) or "NULL"
-            return self._scan(table, location).where(f"{table.partition} IN ({wanted})")
-        folders = (f"{location}/{table.partition}={value}" for value in sorted(set(partitions)))
-        existing = [folder for folder in folders if self.files.exists(folder)]
-        return self._scan(table, location, existing) if existing else no_rows(self.spark, table)
+            return self._scan(table, location).where(wanted), None
+        amendments, amended = Amendments.of(self.files, location), None
+        if amendments.pending():
+            reader = self.spark.read.schema(table.widened().ddl)
+            amended = reader.option("basePath", amendments.base_path).parquet(*amendments.pending())
+            amended = amended.where(wanted)
+        return self._scan(table, location, partitions), amended
 
     def read_earlier(self, table: Table, generation: int | None = None) -> DataFrame:
         """The rows of a replaced generation, by default of the one replaced last."""
@@ -148,15 +172,52 @@ class Warehouse:
 
         Of a stored table filed by day, only the ``days`` of the rows are read and rewritten.
         """
+        if self.generation(table) is not None:
+            self.settle(table)
+        self._merge(table, rows, order, days)
+
+    def _merge(
+        self, table: Table, rows: DataFrame, order: str, days: Sequence[date] | None = None
+    ) -> None:
         if table.partition is None or self.generation(table) is None:
-            self.adopt(table, upsert(self.read(table), rows, table.key, order))
+            self.adopt(table, upsert(self.read_layers(table)[0], rows, table.key, order))
             return
         drafts = Drafts(self.files, self._owned(table), table.partition)
         days = days or [day for (day,) in rows.select(table.partition).distinct().collect()]
-        draft, merged = drafts.new_path(), upsert(self.read(table, days), rows, table.key, order)
+        merged = upsert(self._scan(table, drafts.folder, days), rows, table.key, order)
+        draft = drafts.new_path()
         self._write(table, conform(merged, table), draft, "errorifexists", "count(*)", len(days))
         drafts.commit(draft, replacing=True)
 
+    def amend(self, table: Table, rows: DataFrame, label: str) -> DataFrame:
+        """Give some keys new ``rows``, by writing only these; returns them as stored.
+
+        If the latest amendment has the same ``label``, that is returned and nothing is computed.
+        Further columns are kept for the caller. A decimal may be too wide for its column, as a
+        running sum may be for a while, but the table then cannot be read until that is amended.
+        """
+        amendments = Amendments.of(self.files, self._owned(table))
+        further = (column for column in rows.columns if column not in table.columns)
+        rows = conform(rows, table.widened(), *further)
+        path = amendments.path(amendments.latest + (label != amendments.label))
+        if label != amendments.label:
+            with breaches_as_errors():
+                forbid(rows, column_rules(table), table.key).write.mode("overwrite").parquet(path)
+            amendments.add(label)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
+    def settle(self, table: Table, at_least: int = 1) -> None:
+        """Merge the table's pending amendments into its own files, if it has ``at_least`` so many.
+
+        Raises ``ConstraintError``, and changes nothing, while one holds too wide a decimal.
+        """
+        amendments = Amendments.of(self.files, self._owned(table))
+        if len(amendments.pending()) >= at_least:
+            latest = latest_per_key(self.read_layers(table)[1], table.key, AMENDMENT)
+            with breaches_as_errors():
+                self._merge(table, forbid(latest, overflow_rules(table), table.key), AMENDMENT)
+            amendments.mark_settled()
+
     def replace_days(
         self, table: Table, rows: DataFrame, days: Sequence[date], grouped_by: Sequence[str] = ()
     ) -> dict[date, int]:
@@ -166,7 +227,8 @@ class Warehouse:
         """
         if not days:
             return {}
-        path, column = self._owned(table), table.partition
+        self.settle(table)
+        path, column = self.location(table), table.partition
         stray = {f"day not being replaced in {table}": f"{column} NOT IN ({literals(days)})"}
         rows = forbid(enforce(rows, table, grouped_by), stray, [column])
         # With room for more values than there are days, this is an exact count per day. Days travel
@@ -184,11 +246,14 @@ class Warehouse:
                 no_rows(self.spark, table).drop(column).write.mode("overwrite").parquet(folder)
         return written
 
-    def _scan(self, table: Table, location: str, folders: Sequence[str] = ()) -> DataFrame:
-        reader = self.spark.read.schema(table.ddl)
-        if folders:
-            reader = reader.option("basePath", location)
-        return reader.parquet(*(folders or [location])).selectExpr(*table.columns)
+    def _scan(self, table: Table, location: str, partitions: Partitions = None) -> DataFrame:
+        reader, folders = self.spark.read.schema(table.ddl), [location]
+        if partitions is not None:
+            named = (f"{location}/{table.partition}={value}" for value in sorted(set(partitions)))
+            reader, folders = reader.option("basePath", location), [*filter(self.files.exists, named)]
+        if not folders:
+            return no_rows(self.spark, table)
+        return reader.parquet(*folders).selectExpr(*table.columns)
 
     def _write(
         self, table: Table, rows: DataFrame, path: str, mode: str, measure: str, n_days: int = 0

@@ -6,14 +6,24 @@ is unique in the whole stream and greater for a record sent later.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerspark.operators.frames import summarize, union_all
-from ledgerspark.operators.upsert import latest_per_key
+from ledgerspark.operators.frames import summarize
+from ledgerspark.operators.upsert import latest_per_key, upsert
 from ledgerspark.plans import cleaning
 from ledgerspark.runtime import cached, in_parallel
-from ledgerspark.schema import ACCOUNT_EXTRACT, ACCOUNTS, POSTING_EXTRACT, POSTINGS, Field, Table
+from ledgerspark.schema import (
+    ACCOUNT_EXTRACT,
+    ACCOUNTS,
+    POSTING_EXTRACT,
+    POSTINGS,
+    Extract,
+    Field,
+    Table,
+)
 from ledgerspark.sources.warehouse import Warehouse
 from ledgerspark.streaming import runner
 from ledgerspark.streaming.runner import UNTIL_DRAINED, Batch, Trigger
@@ -21,28 +31,23 @@ from ledgerspark.streaming.runner import UNTIL_DRAINED, Batch, Trigger
 _LINE_NO = Field("line_no", "bigint")
 _REFUSAL = (_LINE_NO, Field("reason", "string"), Field("field_values", "array<string>"))
 
-_POSTING_IDENTITY = (*POSTINGS.fields, *(Field(f"{c}_text", "string") for c in POSTINGS.columns))
-
 # One row per distinct valid record. A withdrawn one stays, so that a third copy is known too.
 RECEIVED_POSTINGS = Table(
     "live",
     "received_postings",
-    (_LINE_NO, *_POSTING_IDENTITY, Field("withdrawn", "boolean", required=True)),
+    (
+        _LINE_NO,
+        *POSTINGS.fields,
+        Field("identity", "binary", required=True),
+        Field("withdrawn", "boolean", required=True),
+    ),
+    key=("oper_date", "identity"),
     partition="oper_date",
 )
 REFUSED_POSTINGS = runner.refused_table("received_postings", *_REFUSAL)
 
-# A version that was stored before the stream began has no line number.
-ACCOUNT_HISTORY = Table(
-    "live",
-    "account_history",
-    (*ACCOUNTS.fields, _LINE_NO, Field("start_year", "int", required=True)),
-    key=ACCOUNTS.key,
-    partition="start_year",
-)
-REFUSED_ACCOUNTS = runner.refused_table("account_history", *_REFUSAL)
-
-_START_YEAR = "year(data_actual_date) AS start_year"
+RECEIVED_ACCOUNTS = Table("live", "received_accounts", (*ACCOUNTS.fields, _LINE_NO), ACCOUNTS.key)
+REFUSED_ACCOUNTS = runner.refused_table("received_accounts", *_REFUSAL)
 
 
 def follow_posting_records(
@@ -52,27 +57,19 @@ def follow_posting_records(
 
     Equal records have the same date, so a batch is compared only with the days that it names.
     """
-    identity = [field.name for field in _POSTING_IDENTITY]
-    undated, faulty = cleaning.is_undated(POSTING_EXTRACT), cleaning.is_faulty(POSTING_EXTRACT)
 
-    def merge(batch: Batch) -> None:
-        with cached(_parsed(batch.rows, POSTING_EXTRACT)) as parsed:
-            dated = parsed.where(f"NOT {undated}")
-            invalid = cleaning.with_reason(dated.where(faulty), POSTING_EXTRACT)
-            valid = parsed.where(f"NOT {faulty}").selectExpr("*", "false AS withdrawn")
-            merged = summarize(
-                union_all([batch.touched(RECEIVED_POSTINGS, valid), valid]),
-                identity,
-                "min(line_no) AS line_no",
-                "count(*) > 1 OR bool_or(withdrawn) AS withdrawn",
-            )
-            in_parallel(
-                warehouse.spark,
-                lambda: batch.stage(RECEIVED_POSTINGS, merged),
-                lambda: batch.refuse(REFUSED_POSTINGS, invalid),
-            )
+    def merged(batch: Batch, valid: DataFrame) -> DataFrame:
+        compared = ", ".join(cleaning.compared_columns(valid, POSTING_EXTRACT))
+        identity = f"unhex(sha2(to_json(struct({compared})), 256)) AS identity"
+        sent = valid.selectExpr("line_no", *POSTINGS.columns, identity, "false AS withdrawn")
+        return summarize(
+            batch.stored_like(RECEIVED_POSTINGS, sent).unionByName(sent),
+            [*POSTINGS.columns, "identity"],
+            "min(line_no) AS line_no",
+            "count(*) > 1 OR bool_or(withdrawn) AS withdrawn",
+        )
 
-    return runner.start(warehouse, "posting_records", records, [RECEIVED_POSTINGS], merge, trigger)
+    return _follow(warehouse, records, POSTING_EXTRACT, RECEIVED_POSTINGS, merged, trigger)
 
 
 def accepted_postings(warehouse: Warehouse) -> DataFrame:
@@ -81,40 +78,58 @@ def accepted_postings(warehouse: Warehouse) -> DataFrame:
     return standing.select("line_no", *POSTINGS.columns)
 
 
+def publish_postings(warehouse: Warehouse) -> int:
+    """Replace the postings that the mart jobs read by those that stand. Returns their number."""
+    return warehouse.adopt(POSTINGS, accepted_postings(warehouse))
+
+
 def follow_account_records(
     warehouse: Warehouse, records: DataFrame, trigger: Trigger = UNTIL_DRAINED
 ) -> StreamingQuery:
-    """Upsert account records into a copy of the stored accounts, made when the stream begins.
+    """Upsert account records into the :func:`account_history`.
 
     For each key the record sent last wins, even if an earlier one arrives after it. A repeated
     record is a retransmission, and is not dropped.
     """
-    faulty = cleaning.is_faulty(ACCOUNT_EXTRACT)
 
-    def merge(batch: Batch) -> None:
-        with cached(_parsed(batch.rows, ACCOUNT_EXTRACT)) as parsed:
-            invalid = cleaning.with_reason(parsed.where(faulty), ACCOUNT_EXTRACT)
-            sound = parsed.where(f"NOT {faulty}")
-            valid = sound.selectExpr(*ACCOUNTS.columns, "line_no", _START_YEAR)
-            if batch.id == 0:
-                stored = warehouse.read(ACCOUNTS).selectExpr("*", _START_YEAR)
-            else:
-                stored = batch.touched(ACCOUNT_HISTORY, valid)
-            # Within a struct, a missing line number sorts first instead of being skipped.
-            merged = latest_per_key(union_all([stored, valid]), ACCOUNTS.key, "struct(line_no)")
-            in_parallel(
-                warehouse.spark,
-                lambda: batch.stage(ACCOUNT_HISTORY, merged),
-                lambda: batch.refuse(REFUSED_ACCOUNTS, invalid),
-            )
+    def merged(batch: Batch, valid: DataFrame) -> DataFrame:
+        sent = valid.select(*RECEIVED_ACCOUNTS.columns)
+        both = batch.stored_like(RECEIVED_ACCOUNTS, sent).unionByName(sent)
+        return latest_per_key(both, ACCOUNTS.key, "line_no")
 
-    return runner.start(warehouse, "account_records", records, [ACCOUNT_HISTORY], merge, trigger)
+    return _follow(warehouse, records, ACCOUNT_EXTRACT, RECEIVED_ACCOUNTS, merged, trigger)
 
 
 def account_history(warehouse: Warehouse) -> DataFrame:
-    """The account versions as the records received so far leave them."""
-    return warehouse.read(ACCOUNT_HISTORY).select(*ACCOUNTS.columns)
+    """The stored account versions as the records received so far leave them."""
+    received = warehouse.read(RECEIVED_ACCOUNTS)
+    return upsert(warehouse.read(ACCOUNTS), received, ACCOUNTS.key, "line_no")
+
+
+def publish_accounts(warehouse: Warehouse) -> int:
+    """Make :func:`account_history` the accounts that the mart jobs read. Returns its rows."""
+    return warehouse.adopt(ACCOUNTS, account_history(warehouse))
+
 
+def _follow(
+    warehouse: Warehouse,
+    records: DataFrame,
+    extract: Extract,
+    table: Table,
+    merged: Callable[[Batch, DataFrame], DataFrame],
+    trigger: Trigger,
+) -> StreamingQuery:
+    """Keep each batch's invalid records aside, and amend ``table`` by its ``merged`` valid ones."""
+    undated, faulty = cleaning.is_undated(extract), cleaning.is_faulty(extract)
+    refused = runner.refused_table(table.name, *_REFUSAL)
+
+    def merge(batch: Batch) -> None:
+        with cached(cleaning.parse(batch.rows, extract, cleaning.delivered_values(extract))) as rows:
+            invalid = cleaning.with_reason(rows.where(f"{faulty} AND NOT {undated}"), extract)
+            in_parallel(
+                warehouse.spark,
+                lambda: batch.amend(table, merged(batch, rows.where(f"NOT {faulty}"))),
+                lambda: batch.refuse(refused, invalid),
+            )
 
-def _parsed(records: DataFrame, extract) -> DataFrame:
-    return cleaning.parse(records, extract, cleaning.delivered_values(extract))
+    return runner.start(warehouse, table.name, records, [table], merge, trigger)

@@ -2,36 +2,42 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from datetime import date
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerspark.functions import money
-from ledgerspark.operators.constraints import conform
 from ledgerspark.operators.frames import no_rows, summarize, union_all
-from ledgerspark.periods import Period, by_month
+from ledgerspark.operators.upsert import upsert
+from ledgerspark.periods import Period
 from ledgerspark.plans import balances, trial_balance
-from ledgerspark.plans.turnover import leg_amounts, value_sums
-from ledgerspark.plans.valuation import Valuation, posting_days
-from ledgerspark.runtime import in_parallel
+from ledgerspark.plans.turnover import leg_sums
+from ledgerspark.plans.valuation import Valuation
+from ledgerspark.runtime import cached, in_parallel
 from ledgerspark.schema import (
     ACCOUNTS,
     BALANCE_AMOUNTS,
     BALANCES,
     CHART,
+    FIGURE_TOTAL,
     FIGURES,
+    MONEY,
     RATES,
     REPORT,
+    TOTAL,
     TURNOVER,
     TURNOVER_AMOUNTS,
     Table,
 )
+from ledgerspark.sources.amendments import AMENDMENT
 from ledgerspark.sources.warehouse import Warehouse
 from ledgerspark.streaming import runner
 from ledgerspark.streaming.runner import UNTIL_DRAINED, Batch, Trigger
 
+_SUMS = ("credit_amount", "debet_amount")
+
 
 def follow_postings(
     warehouse: Warehouse,
@@ -47,107 +53,100 @@ def follow_postings(
     ``report_of`` that period's trial balance. Both start from the balances stored for the day
     before their period. Both are sums over turnover, so a batch adds to them only what it changed
     in the turnover. Only the first batch after a start computes them from the whole period.
+
+    Running sums are kept wider than their columns. One that outgrows its column does not stop the
+    stream, but reading its mart fails until later postings have brought it back.
     """
     asked = {BALANCES: closing_of, REPORT: report_of}
     periods = {table: period for table, period in asked.items() if period is not None}
-    dimensions = _Dimensions(warehouse, set(periods.values()))
-    chart = None if report_of is None else warehouse.read(CHART)
+    accounts, rates, chart = map(warehouse.read, (ACCOUNTS, RATES, CHART))
+    over = {p: Valuation.over(p, accounts, rates).stored() for p in set(periods.values())}
     in_full = True
 
+    def update(batch: Batch, change: DataFrame, table: Table, period: Period) -> None:
+        moves = _movements(warehouse, None if in_full else change, period, over[period])
+        if table == BALANCES:
+            sums, amounts = balances.balances_on(moves, [period.last], TOTAL), BALANCE_AMOUNTS
+        else:
+            figures = trial_balance.figures_from_movements(moves, period)
+            lines = trial_balance.account_lines(accounts, chart, figures, period)
+            sums, amounts = trial_balance.trial_balance(lines, period, FIGURE_TOTAL), FIGURES
+        if in_full:
+            _restate(batch, table, sums, period)
+        else:
+            _add(batch, table, sums, amounts)
+
     def merge(batch: Batch) -> None:
         nonlocal in_full
-        change = _add_turnover(batch, dimensions)
-        if closing_of is not None:
-            moves = _movements(warehouse, change, closing_of, dimensions, in_full)
-            added = balances.balances_on(moves, [closing_of.last])
-            _stage_sum(batch, BALANCES, BALANCE_AMOUNTS, added, closing_of, in_full)
-        if report_of is not None:
-            moves = _movements(warehouse, change, report_of, dimensions, in_full)
-            added = dimensions.report(moves, chart, report_of)
-            _stage_sum(batch, REPORT, FIGURES, added, report_of, in_full)
+        change = _add_turnover(batch, accounts, rates)
+        updates = (partial(update, batch, change, *each) for each in periods.items())
+        in_parallel(warehouse.spark, *updates)
         in_full = False
 
     return runner.start(warehouse, "postings", postings, [TURNOVER, *periods], merge, trigger)
 
 
-class _Dimensions:
-    """The accounts and rates at the start of a stream, resolved once for all its batches."""
-
-    def __init__(self, warehouse: Warehouse, periods: Iterable[Period]) -> None:
-        self._accounts, self._rates = warehouse.read(ACCOUNTS), warehouse.read(RATES)
-        self.over = {p: Valuation.over(p, self._accounts, self._rates).stored() for p in periods}
-        self._days: set[date] = set()
-        self._of_days: Valuation | None = None
-
-    def covering(self, days: Sequence[date]) -> Valuation:
-        """A valuation for at least ``days``. It is renewed only when a new month turns up."""
-        for period, valuation in self.over.items():
-            if set(period.days()).issuperset(days):
-                return valuation
-        if self._of_days is None or not self._days.issuperset(days):
-            for month in by_month(days):
-                self._days.update(Period.month_of(month.first).days())
-            self._of_days = Valuation.for_days(self._days, self._accounts, self._rates)
-        return self._of_days
-
-    def report(self, moves: DataFrame, chart: DataFrame, period: Period) -> DataFrame:
-        """The trial balance that ``moves`` add up to."""
-        figures = trial_balance.figures_from_movements(moves, period)
-        lines = trial_balance.account_lines(self._accounts, chart, figures, period)
-        return trial_balance.trial_balance(lines, period)
-
-
-def _add_turnover(batch: Batch, dimensions: _Dimensions) -> DataFrame:
-    """Stage the turnover of the batch's days, and return by how much its amounts changed.
+def _add_turnover(batch: Batch, accounts: DataFrame, rates: DataFrame) -> DataFrame:
+    """Amend the batch's account-days, and return by how much their amounts changed.
 
     The sums in account currency are exact, so the batch is added to them and they are converted
     anew. The rouble amounts are thus rounded once, wherever the batch boundaries fall.
     """
-    days = posting_days(batch.rows)
-    stored, valuation = in_parallel(
-        batch.warehouse.spark,
-        lambda: batch.warehouse.read(TURNOVER, days),
-        lambda: dimensions.covering(days),
-    )
     old = {name: f"old_{name}" for name in TURNOVER_AMOUNTS}
-    before = stored.selectExpr("*", *(f"{name} AS {old[name]}" for name in old))
-    sums = summarize(
-        union_all([before, leg_amounts(batch.rows)]),
-        TURNOVER.key,
-        *(f"{money.sum_in_cents(name)} AS {name}" for name in ("credit_amount", "debet_amount")),
-        *(f"coalesce(max({name}), 0) AS {name}" for name in old.values()),
-    )
-    valued = value_sums(sums, valuation).selectExpr(*TURNOVER.columns, *old.values())
-    return (
-        batch.stage(TURNOVER, valued)
-        .where(" OR ".join(f"{name} != {old[name]}" for name in old))
-        .selectExpr(*TURNOVER.key, *(f"{name} - {old[name]} AS {name}" for name in old))
-    )
+    with cached(leg_sums(batch.rows, money.total).select(*TURNOVER.key, *_SUMS)) as added:
+        stored, valuation = in_parallel(
+            batch.warehouse.spark,
+            lambda: batch.stored_like(TURNOVER, added),
+            lambda: Valuation.for_postings(batch.rows, accounts, rates),
+        )
+        sums = summarize(
+            union_all([stored.selectExpr("*", *(f"{name} AS {old[name]}" for name in old)), added]),
+            TURNOVER.key,
+            *(f"{money.total(name)} AS {name}" for name in (*_SUMS, *old.values())),
+        )
+        # A sum too wide for its column is worth 0 until it fits again, and cannot be read till then.
+        values = (money.in_roubles(f"try_cast({s} AS {MONEY})", "quoted_rate", TOTAL) for s in _SUMS)
+        valued = valuation.with_rate(valuation.with_account(sums, skewed=False)).selectExpr(
+            *sums.columns, *(f"coalesce({v}, 0) AS {name}_rub" for name, v in zip(_SUMS, values))
+        )
+        amended = batch.amend(TURNOVER, valued)
+    return amended.selectExpr(*TURNOVER.key, *(f"{name} - {old[name]} AS {name}" for name in old))
 
 
 def _movements(
-    warehouse: Warehouse, change: DataFrame, period: Period, dimensions: _Dimensions, in_full: bool
+    warehouse: Warehouse, change: DataFrame | None, period: Period, valuation: Valuation
 ) -> DataFrame:
-    """The movements of a change in turnover; ``in_full``, those of the stored marts as well."""
-    turnover, opening = change.where(period.covers("on_date")), no_rows(warehouse.spark, BALANCES)
-    if in_full:
-        turnover = turnover.unionByName(warehouse.read(TURNOVER, period.days()))
+    """The movements of a ``change`` in turnover; without one, those of the stored marts."""
+    if change is None:
+        turnover = _running_sums(warehouse, TURNOVER, period)
         opening = warehouse.read(BALANCES, [period.eve])
-    valuation = dimensions.over[period]
+    else:
+        turnover = change.where(period.covers("on_date"))
+        opening = no_rows(warehouse.spark, BALANCES)
     return balances.movements(opening, valuation.with_account(turnover, skewed=False), valuation)
 
 
-def _stage_sum(
-    batch: Batch,
-    table: Table,
-    amounts: Sequence[str],
-    added: DataFrame,
-    period: Period,
-    in_full: bool,
-) -> None:
-    """Stage the period's rows: ``added``, plus what is stored unless that is included."""
-    if not in_full:
-        both = batch.warehouse.read(table, [period.last]).unionByName(added)
+def _running_sums(warehouse: Warehouse, table: Table, period: Period) -> DataFrame:
+    """The table's rows for some days, even if some are too wide for it."""
+    settled, amended = warehouse.read_layers(table, period.days())
+    return settled if amended is None else upsert(settled, amended, table.key, AMENDMENT)
+
+
+def _restate(batch: Batch, table: Table, sums: DataFrame, period: Period) -> None:
+    """Make ``sums`` the rows of the period's last day, writing only those that differ."""
+    warehouse, sums = batch.warehouse, sums.select(*table.columns)
+    stored = _running_sums(warehouse, table, Period.day(period.last))
+    with cached(sums):
+        # An amendment cannot remove a row, as changed accounts may require after a restart.
+        if not stored.join(sums, list(table.key), "anti").isEmpty():
+            warehouse.replace_days(table, sums, [period.last])
+        else:
+            batch.amend(table, sums.subtract(stored))
+
+
+def _add(batch: Batch, table: Table, sums: DataFrame, amounts: Sequence[str]) -> None:
+    """Add ``sums`` to the stored rows that they move."""
+    with cached(sums.where(" OR ".join(f"{name} != 0" for name in amounts))) as moved:
+        both = batch.stored_like(table, moved).unionByName(moved)
         labels = [column for column in table.columns if column not in amounts]
-        added = summarize(both, labels, *(f"sum({name}) AS {name}" for name in amounts))
-    batch.stage(table, conform(added, table))
+        batch.amend(table, summarize(both, labels, *(f"sum({name}) AS {name}" for name in amounts)))

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerspark.operators.upsert import latest_per_key
 from ledgerspark.plans import report_files
-from ledgerspark.plans.report_files import VALID
+from ledgerspark.plans.report_files import REVISED, VALID
 from ledgerspark.runtime import cached, in_parallel
 from ledgerspark.schema import REPORT, Field, Table
 from ledgerspark.sources.warehouse import Warehouse
@@ -20,12 +21,12 @@ _FILE = (
 )
 _FILE_COLUMNS = [field.name for field in _FILE]
 
-# A valid file without records is kept as one row of nulls, so that it still outranks older ones.
+# One row per report, with all the records of its latest valid revision, which may be none.
 BRANCH_REPORTS = Table(
     "live",
     "branch_reports",
-    (*_FILE, *(Field(f.name, f.type) for f in REPORT.fields), Field("shelf", "int", required=True)),
-    partition="shelf",
+    (*_FILE, Field("records", f"array<struct<{REPORT.ddl}>>", required=True)),
+    key=REVISED,
 )
 REFUSED_REPORTS = runner.refused_table(
     "branch_reports", Field("file_id", "bigint"), Field("verdict", "string")
@@ -33,28 +34,21 @@ REFUSED_REPORTS = runner.refused_table(
 
 
 def follow_report_files(
-    warehouse: Warehouse, inbox: DataFrame, shelves: int = 16, trigger: Trigger = UNTIL_DRAINED
+    warehouse: Warehouse, inbox: DataFrame, trigger: Trigger = UNTIL_DRAINED
 ) -> StreamingQuery:
-    """Keep the latest valid revision of each delivery's report files, and list the refused ones.
+    """Keep the latest valid revision of each delivery's report files, and list the refused ones."""
+    files = report_files.report_files(inbox).select(*_FILE_COLUMNS, "content")
 
-    Deliveries are spread over ``shelves`` partitions, a number that must not change once the
-    stream has run. A batch rewrites only the shelves of its own deliveries.
-    """
-    files = report_files.report_files(inbox).selectExpr(
-        *_FILE_COLUMNS, f"pmod(hash(delivery_id), {shelves}) AS shelf", "content"
-    )
+    def keep(batch: Batch, valid: DataFrame) -> None:
+        both = batch.stored_like(BRANCH_REPORTS, valid).union(valid.select(*BRANCH_REPORTS.columns))
+        batch.amend(BRANCH_REPORTS, latest_per_key(both, REVISED, "file_id"))
 
     def merge(batch: Batch) -> None:
-        with cached(report_files.parse_records(batch.rows)) as records:
-            stored = batch.touched(BRANCH_REPORTS, records)
-            valid = report_files.of_valid_files(records).selectExpr(*BRANCH_REPORTS.columns)
-            offered = stored.union(valid)
-            kept = report_files.of_latest_revisions(offered, files=offered)
-            faulty = report_files.verdicts(records).where(f"verdict != '{VALID}'")
+        with cached(report_files.assess_files(batch.rows)) as assessed:
             in_parallel(
                 warehouse.spark,
-                lambda: batch.stage(BRANCH_REPORTS, kept),
-                lambda: batch.refuse(REFUSED_REPORTS, faulty),
+                lambda: keep(batch, report_files.valid_files(assessed)),
+                lambda: batch.refuse(REFUSED_REPORTS, assessed.where(f"verdict != '{VALID}'")),
             )
 
     return runner.start(warehouse, "report_files", files, [BRANCH_REPORTS], merge, trigger)
@@ -62,5 +56,4 @@ def follow_report_files(
 
 def branch_reports(warehouse: Warehouse) -> DataFrame:
     """The records of the latest valid revision of every report file received so far."""
-    kept = warehouse.read(BRANCH_REPORTS).where("to_date IS NOT NULL")
-    return kept.selectExpr(*_FILE_COLUMNS, *REPORT.columns)
+    return report_files.records_of(warehouse.read(BRANCH_REPORTS), *_FILE_COLUMNS)

@@ -1,27 +1,36 @@
-"""Applying each micro-batch to stored tables exactly once.
+"""Applying each micro-batch to stored tables exactly once, at a cost that follows the batch.
 
 Input may be late by any amount, so no watermark could ever close a stream's state. The state is
-therefore kept in the stored tables themselves, and a batch rewrites only the partitions it touches.
+therefore kept in the stored tables themselves. A batch looks up its own keys and writes their new
+rows, once, as an amendment labelled with its id. A batch that runs again after a stop finds that
+label and does not count twice.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerspark.operators.constraints import breaches_as_errors, column_rules, forbid
-from ledgerspark.runtime import in_parallel
+from ledgerspark.errors import ConstraintError
+from ledgerspark.operators.joins import Lookup
+from ledgerspark.operators.upsert import latest_per_key
 from ledgerspark.schema import Field, Table
+from ledgerspark.sources.amendments import AMENDMENT
 from ledgerspark.sources.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 Trigger = Mapping[str, Any]
 UNTIL_DRAINED: Trigger = {"availableNow": True}
 
+SETTLE_BATCHES_SETTING = "spark.ledgerspark.settleBatches"
+DEFAULT_SETTLE_BATCHES = 100
+
 
 def refused_table(name: str, *fields: Field) -> Table:
     """A table for what a stream refuses, filed by the batch that refused it."""
@@ -31,24 +40,33 @@ def refused_table(name: str, *fields: Field) -> Table:
 
 @dataclass(frozen=True)
 class Batch:
-    """A micro-batch, and the place where it stages its changes."""
+    """A micro-batch of a ``stream``."""
 
+    stream: str
     id: int
     rows: DataFrame
     warehouse: Warehouse
-    staging: str
 
-    def touched(self, table: Table, changes: DataFrame) -> DataFrame:
-        """The stored rows of the partitions that ``changes`` fall in."""
-        values = changes.select(table.partition).distinct().collect()
-        return self.warehouse.read(table, [value for (value,) in values])
-
-    def stage(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Put by the new content of some partitions of ``table``, and return it as stored there."""
-        path = f"{self.staging}/{table.name}"
-        with breaches_as_errors():
-            forbid(rows, column_rules(table), table.columns).write.mode("overwrite").parquet(path)
-        return self.warehouse.spark.read.schema(rows.schema).parquet(path)
+    def stored_like(self, table: Table, changes: DataFrame) -> DataFrame:
+        """The table's current rows for the keys of ``changes``, with decimals as wide as stored.
+
+        Only the partitions of those keys are read, and nothing else of them is shuffled.
+        """
+        partition = [table.partition] if table.partition else []
+        counts = changes.groupBy(*partition).count().collect()
+        keys = Lookup(changes.select(*table.key), table.key, sum(row["count"] for row in counts))
+        settled, amended = self.warehouse.read_layers(
+            table, [row[0] for row in counts] if partition else None
+        )
+        if amended is None:
+            return keys.attach(settled, "semi", skewed=False)
+        versions = settled.selectExpr("*", f"0 AS {AMENDMENT}").unionByName(amended)
+        own = keys.attach(versions, "semi", skewed=False)
+        return latest_per_key(own, table.key, AMENDMENT).drop(AMENDMENT)
+
+    def amend(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Store this batch's new rows of ``table``, unless an earlier attempt did; returns them."""
+        return self.warehouse.amend(table, rows, f"{self.stream} batch {self.id}")
 
     def refuse(self, table: Table, rows: DataFrame) -> None:
         """Keep ``rows`` in a :func:`refused_table`, in place of any from an earlier attempt."""
@@ -65,27 +83,22 @@ def start(
 ) -> StreamingQuery:
     """Start the stream ``name``, or resume it where it stopped.
 
-    ``merge`` stages new partitions for each of ``tables``. Only when all are staged and marked
-    with the batch's id are they copied into the tables. A batch that runs again after a stop finds
-    that mark and only repeats the copy, so it is never merged into its own result.
+    ``merge`` amends each of ``tables``. Their amendments are merged into their own files whenever
+    there are ``spark.ledgerspark.settleBatches`` of them.
     """
-    folder = f"{warehouse.root}/streams/{name}"
-    staging, mark = f"{folder}/staged", f"{folder}/staged_batch"
-    spark, files = warehouse.spark, warehouse.files
-
-    def copy_in(table: Table) -> None:
-        staged = spark.read.schema(table.ddl).parquet(f"{staging}/{table.name}")
-        warehouse.adopt_partitions(table, staged)
+    due = int(warehouse.spark.conf.get(SETTLE_BATCHES_SETTING, str(DEFAULT_SETTLE_BATCHES)))
 
     def apply(rows: DataFrame, batch_id: int) -> None:
-        if not files.exists(mark) or files.read_text(mark) != str(batch_id):
-            merge(Batch(batch_id, rows, warehouse, staging))
-            files.write_text(mark, str(batch_id))
-        in_parallel(spark, *(partial(copy_in, table) for table in tables))
+        merge(Batch(name, batch_id, rows, warehouse))
+        for table in tables:
+            try:
+                warehouse.settle(table, at_least=due)
+            except ConstraintError as overflow:
+                logger.warning("%s cannot be read until later input offsets: %s", table, overflow)
 
     return (
         stream.writeStream.foreachBatch(apply)
-        .option("checkpointLocation", f"{folder}/checkpoint")
+        .option("checkpointLocation", f"{warehouse.root}/streams/{name}/checkpoint")
         .trigger(**trigger)
         .start()
     )

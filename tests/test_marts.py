@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from decimal import Decimal
 from pathlib import Path
 
@@ -9,7 +10,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from ledgerspark import Period
-from ledgerspark.errors import ConstraintError
+from ledgerspark.errors import ConstraintError, LedgerError
 from ledgerspark.functions.money import ACTIVE, PASSIVE
 from ledgerspark.jobs import marts
 from ledgerspark.schema import BALANCES, POSTINGS, TURNOVER
@@ -79,6 +80,23 @@ def test_the_largest_amounts_are_summed_exactly(warehouse):
     assert rows_of(warehouse.read(TURNOVER), "debet_amount_rub") == [(largest - Decimal("0.01"),)]
 
 
+@pytest.mark.parametrize("order", [sorted, list])
+def test_huge_legs_that_cancel_give_zero_in_any_order(warehouse, order):
+    amounts = order([Decimal("9999999999999999.99"), Decimal("-9999999999999999.99")] * 50)
+    fill(warehouse, accounts=[version(1)], postings=[posting(1, 1, UNKNOWN, a) for a in amounts])
+    marts.fill_turnover(warehouse, [jan(1)])
+    assert rows_of(warehouse.read(TURNOVER)) == [(jan(1), 1, 0, 0, 0, 0)]
+
+
+def test_turnover_is_stored_for_days_anywhere_in_the_calendar(warehouse):
+    days = [date.min, date(1582, 10, 10), date.max]
+    always = (date.min, date.max, *version(1)[2:])
+    fill(warehouse, accounts=[always], postings=[(day, UNKNOWN, 1, 5, 5) for day in days])
+    assert marts.fill_turnover(warehouse, days) == dict.fromkeys(days, 1)
+    assert marts.fill_turnover(warehouse, days[:1]) == {date.min: 1}
+    assert rows_of(warehouse.read(TURNOVER), "on_date") == [(day,) for day in days]
+
+
 def test_seeding_takes_the_accounts_currency_and_never_overwrites(warehouse):
     fill(
         warehouse,
@@ -130,10 +148,10 @@ def test_a_stopped_backfill_resumes_at_its_first_unfinished_day(
 ):
     period, replace_days = Period(jan(1), jan(5)), warehouse.replace_days
 
-    def stop_in_the_second_step(table, rows, days):
+    def stop_in_the_second_step(table, rows, days, **options):
         if table == BALANCES and jan(3) in days:
             raise OSError("stopped")
-        return replace_days(table, rows, days)
+        return replace_days(table, rows, days, **options)
 
     with monkeypatch.context() as stopped, pytest.raises(OSError, match="stopped"):
         stopped.setattr(warehouse, "replace_days", stop_in_the_second_step)
@@ -147,6 +165,29 @@ def test_a_stopped_backfill_resumes_at_its_first_unfinished_day(
     assert warehouse.runs().where("status = 'FAILED'").count() == 2
 
 
+def test_a_failed_rerun_of_a_finished_range_is_resumed(warehouse, monkeypatch):
+    period = Period(jan(1), jan(2))
+    fill(warehouse, accounts=[version(1)], postings=[posting(1, 1, UNKNOWN, 5)])
+    marts.backfill(warehouse, period)
+    fill(warehouse, postings=[posting(1, 1, UNKNOWN, 700)])
+
+    def stop(*arguments, **options):
+        raise OSError("stopped")
+
+    with monkeypatch.context() as stopped, pytest.raises(OSError, match="stopped"):
+        stopped.setattr(warehouse, "replace_days", stop)
+        marts.backfill(warehouse, period)
+    assert marts.resume_backfill(warehouse, period) == jan(1)
+    assert rows_of(warehouse.read(BALANCES), "balance_out") == [(700,), (700,)]
+
+
+def test_balances_do_not_skip_days_but_may_follow_one_without_accounts(warehouse, paused_account):
+    with pytest.raises(LedgerError, match="missing from 2018-01-01 to 2018-01-03"):
+        marts.fill_balances(warehouse, Period.day(jan(4)))
+    marts.fill_balances(warehouse, Period(jan(1), jan(3)))
+    assert marts.fill_balances(warehouse, Period.day(jan(4))) == {jan(4): 1}
+
+
 def test_restating_rewrites_only_what_a_reload_changed(warehouse):
     period = Period(jan(1), jan(4))
     postings = [posting(day, 1, UNKNOWN, 10) for day in (1, 2, 3)]

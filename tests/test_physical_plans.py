@@ -8,12 +8,14 @@ import pytest
 
 from ledgerspark import Books, Period
 from ledgerspark.operators.constraints import enforce
+from ledgerspark.operators.joins import BROADCAST_ROWS_SETTING
 from ledgerspark.plans import balances, cleaning
-from ledgerspark.plans.turnover import leg_sums
+from ledgerspark.plans.turnover import daily_turnover, leg_sums
+from ledgerspark.plans.valuation import Valuation
 from ledgerspark.queries import analysis, audit, inbox, loading, marts, reports
 from ledgerspark.queries.quarter import JANUARY, PlannedMarts
-from ledgerspark.schema import BALANCES, POSTING_EXTRACT, POSTINGS
-from tests.support import fill, jan, posting
+from ledgerspark.schema import ACCOUNTS, BALANCES, POSTING_EXTRACT, POSTINGS, RATES, TURNOVER
+from tests.support import fill, frame, jan, posting, rate, settings, version
 
 
 def plan_of(rows) -> str:
@@ -54,7 +56,7 @@ def test_the_audit_sample_orders_only_day_totals_in_one_task(spark, odd_books):
 def test_legs_are_filtered_at_the_scan_and_summed_before_the_shuffle(spark, odd_books):
     postings = Books(spark, odd_books).postings.where(Period.day(jan(18)).covers("oper_date"))
     above, _, below = plan_of(leg_sums(postings)).partition("Exchange")
-    assert "partial_try_sum" in below and "Exchange" not in below and "partial" not in above
+    assert "partial_sum" in below and "Exchange" not in below and "partial" not in above
     assert below.count("GreaterThanOrEqual(oper_date,2018-01-18)") == 2
 
 
@@ -63,6 +65,39 @@ def test_checking_the_balance_key_adds_no_shuffle(spark, odd_books):
     assert plan_of(enforce(rows, BALANCES)).count("Exchange") == plan_of(rows).count("Exchange")
 
 
+def test_checked_turnover_takes_two_shuffles_when_accounts_are_too_many_to_broadcast(spark):
+    accounts = frame(spark, ACCOUNTS, [version(account) for account in range(100)])
+    postings = frame(spark, POSTINGS, [posting(1, 1, 2, 5)])
+    limits = {BROADCAST_ROWS_SETTING: "50", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, limits):
+        valuation = Valuation.over(JANUARY, accounts, frame(spark, RATES, [rate(1, 31, 2)])).stored()
+        plan = plan_of(enforce(daily_turnover(postings, valuation), TURNOVER, ["month"]))
+    assert "SortMergeJoin" in plan and "row_number" in plan
+    # The third is that of the accounts.
+    assert plan.count("Exchange hashpartitioning") == 3
+
+
+def test_a_stray_date_adds_no_lookup_rows_for_other_accounts(spark):
+    accounts = frame(spark, ACCOUNTS, [version(account, last=9999) for account in range(100)])
+    postings = frame(spark, POSTINGS, [posting(1, 1, 2, 5), posting(5000, 3, 3, 5)])
+    spans = Valuation.for_postings(postings, accounts, frame(spark, RATES, [])).accounts.rows
+    assert sorted(row.account_rk for row in spans.collect()) == [1, 2, 3]
+
+
+@pytest.mark.parametrize(
+    ("query", "parses"),
+    [
+        (inbox.f101_file_identities, 1),
+        (inbox.consolidated_branch_f101, 1),
+        (inbox.f101_revision_diff, 0),
+    ],
+)
+def test_report_files_are_parsed_once_or_read_from_their_stored_parse(
+    spark, odd_books, query, parses
+):
+    assert plan_of(query(spark, odd_books)).count("content:binary") == parses
+
+
 def test_leaders_are_picked_before_the_shuffle(spark, odd_books):
     plan = plan_of(analysis.top_accounts_by_turnover(spark, odd_books))
     assert re.search("WindowGroupLimit .* Partial", plan)

@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 
 from ledgerspark.__main__ import main
-from ledgerspark.errors import ConstraintError, MissingColumnsError, RefusedFileError
+from ledgerspark.errors import ConstraintError, LedgerError, MissingColumnsError, RefusedFileError
 from ledgerspark.functions.money import ACTIVE
 from ledgerspark.jobs import closing, reports
 from ledgerspark.schema import BALANCES, REPORT, REPORT_COPY
@@ -117,7 +117,8 @@ def test_every_file_of_the_inbox_is_logged(spark, warehouse):
     ]
     assert reports.import_inbox(warehouse, frame(spark, INBOX, files)) == 1
     assert rows_of(warehouse.read(REPORT_COPY)) == [report_row("2")]
-    assert rows_of(warehouse.runs(), "note", "status", "rows_loaded") == [
+    in_order = rows_of(warehouse.runs(), "started_at", "note", "status", "rows_loaded")
+    assert [run[1:] for run in in_order] == [
         ("file_id=0 is superseded", "SUCCESS", 1),
         ("file_id=1", "SUCCESS", 1),
         ("file_id=2 is refused: bad_field_count", "FAILED", None),
@@ -144,6 +145,22 @@ def test_months_close_repeatably_and_carry_their_balances_on(small_bank, tmp_pat
     assert rows_of(small_bank.read(REPORT_COPY)) == rows_of(small_bank.read(REPORT, [jan(59)]))
 
 
+def test_a_month_after_a_skipped_one_is_refused(small_bank, tmp_path):
+    fill(small_bank, balances=[(jan(31), 1, 110, 110)])
+    with pytest.raises(LedgerError, match="missing from 2018-02-01 to 2018-02-28"):
+        closing.close_month(small_bank, str(tmp_path), jan(60))
+    assert rows_of(small_bank.runs(), "status") == [("FAILED",)]
+
+
+def test_the_close_reads_back_empty_text_that_an_edited_file_may_not_hold(small_bank, tmp_path):
+    fill(small_bank, chart=[chart_row(chapter="")], accounts=[version(1, side="")])
+    path = closing.close_month(small_bank, str(tmp_path), jan(1))
+    assert rows_of(small_bank.read(REPORT_COPY)) == rows_of(small_bank.read(REPORT))
+    assert rows_of(small_bank.read(REPORT_COPY), "chapter", "characteristic") == [("", "")]
+    with pytest.raises(RefusedFileError, match="bad_value"):
+        reports.import_report(small_bank, path)
+
+
 def test_a_close_stops_at_its_first_failure(small_bank, tmp_path):
     (tmp_path / "ft_posting_f.csv").write_text("oper_date\n1-1-2018\n")
     with pytest.raises(MissingColumnsError):

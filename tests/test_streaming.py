@@ -4,14 +4,17 @@ from __future__ import annotations
 
 from decimal import Decimal
 from itertools import count
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import PySparkException, StreamingQueryException
 
 from ledgerspark import Period
+from ledgerspark.jobs.marts import fill_turnover
 from ledgerspark.schema import (
     ACCOUNT_EXTRACT,
+    ACCOUNTS,
     BALANCES,
     POSTING_EXTRACT,
     POSTINGS,
@@ -20,7 +23,19 @@ from ledgerspark.schema import (
 )
 from ledgerspark.sources.books import INBOX, STAGING_TABLES, as_records
 from ledgerspark.streaming import extracts, marts, reports
-from tests.support import DOLLAR, arrow_table, chart_row, fill, jan, posting, rate, rows_of, version
+from ledgerspark.streaming.runner import SETTLE_BATCHES_SETTING
+from tests.support import (
+    DOLLAR,
+    arrow_table,
+    chart_row,
+    fill,
+    jan,
+    posting,
+    rate,
+    rows_of,
+    settings,
+    version,
+)
 
 JANUARY = Period.month_of(jan(1))
 
@@ -40,6 +55,12 @@ def arrive(spark, tmp_path):
     return add
 
 
+@pytest.fixture
+def settling_often(spark):
+    with settings(spark, {SETTLE_BATCHES_SETTING: "2"}):
+        yield
+
+
 def test_postings_count_once_across_a_stop_in_the_middle_of_a_batch(warehouse, arrive, monkeypatch):
     fill(
         warehouse,
@@ -63,15 +84,15 @@ def test_postings_count_once_across_a_stop_in_the_middle_of_a_batch(warehouse, a
 
     assert follow(cent) == [Decimal("0.02")] * 3
 
-    adopt = warehouse.adopt_partitions
+    amend = warehouse.amend
 
-    def adopt_all_but_the_report(table, rows):
+    def amend_all_but_the_report(table, rows, label):
         if table == REPORT:
             raise OSError("stopped")
-        return adopt(table, rows)
+        return amend(table, rows, label)
 
     with monkeypatch.context() as stopped, pytest.raises(StreamingQueryException, match="stopped"):
-        stopped.setattr(warehouse, "adopt_partitions", adopt_all_but_the_report)
+        stopped.setattr(warehouse, "amend", amend_all_but_the_report)
         follow(cent)
     assert follow() == [Decimal("0.03")] * 3
 
@@ -79,7 +100,7 @@ def test_postings_count_once_across_a_stop_in_the_middle_of_a_batch(warehouse, a
     assert follow(cent) == [Decimal("0.05")] * 3
 
 
-def test_a_late_repeat_withdraws_a_posting_for_good(warehouse, arrive):
+def test_a_late_repeat_withdraws_a_posting_for_good(warehouse, arrive, settling_often):
     def follow(*rows) -> list[int]:
         records = as_records(arrive(STAGING_TABLES[POSTING_EXTRACT], *rows))
         extracts.follow_posting_records(warehouse, records).awaitTermination()
@@ -93,7 +114,9 @@ def test_a_late_repeat_withdraws_a_posting_for_good(warehouse, arrive):
     assert follow(record(5, "+10.0"), record(6, "11.001")) == [2, 6]
     assert follow(record(7, "10")) == [2, 6]
     refused = warehouse.read(extracts.REFUSED_POSTINGS)
-    assert rows_of(refused, "line_no", "reason") == [(3, "credit_amount: bad_number")]
+    as_sent = list(record(3, "x")[1:])
+    assert rows_of(refused.drop("batch_id")) == [(3, "credit_amount: bad_number", as_sent)]
+    assert extracts.publish_postings(warehouse) == warehouse.read(POSTINGS).count() == 2
 
 
 def test_the_version_sent_last_wins_whenever_it_arrives(warehouse, arrive):
@@ -110,9 +133,11 @@ def test_the_version_sent_last_wins_whenever_it_arrives(warehouse, arrive):
     assert follow(record(-5, "new"), record(-4, "new")) == [(1, "new"), (2, "643")]
     assert follow(record(-9, "old"), record(7, "too long")) == [(1, "new"), (2, "643")]
     assert rows_of(warehouse.read(extracts.REFUSED_ACCOUNTS), "line_no") == [(7,)]
+    extracts.publish_accounts(warehouse)
+    assert rows_of(warehouse.read(ACCOUNTS), "currency_code") == [("643",), ("new",)]
 
 
-def test_a_valid_revision_replaces_older_ones_even_by_nothing(warehouse, arrive):
+def test_a_valid_revision_replaces_older_ones_even_by_nothing(warehouse, arrive, settling_often):
     def follow(*files) -> list[tuple]:
         reports.follow_report_files(warehouse, arrive(INBOX, *files)).awaitTermination()
         return rows_of(reports.branch_reports(warehouse), "file_id", "ledger_account")
@@ -126,3 +151,76 @@ def test_a_valid_revision_replaces_older_ones_even_by_nothing(warehouse, arrive)
     assert follow(file(4, "late")) == []
     refused = warehouse.read(reports.REFUSED_REPORTS)
     assert rows_of(refused, "file_id", "verdict") == [(9, "repeated_key")]
+
+
+def test_only_a_sum_that_stays_too_large_fails(warehouse, arrive, settling_often):
+    fill(warehouse, chart=[chart_row()], accounts=[version(1)])
+
+    def follow(*batches: list[int]) -> None:
+        for amounts in batches:
+            stream = arrive(POSTINGS, *(posting(2, 1, 9, amount) for amount in amounts))
+        query = marts.follow_postings(warehouse, stream, closing_of=JANUARY, report_of=JANUARY)
+        query.awaitTermination()
+
+    huge = 6 * 10**15
+    follow([huge, huge], [huge])
+    with pytest.raises(PySparkException, match="debet_amount overflows"):
+        warehouse.read(TURNOVER).collect()
+    follow([-huge, -huge], [-huge, 1])
+    assert rows_of(warehouse.read(TURNOVER)) == [(jan(2), 1, 0, 0, 1, 1)]
+    assert rows_of(warehouse.read(BALANCES)) == [(jan(31), 1, 1, 1)]
+    assert rows_of(warehouse.read(REPORT), "turn_deb_total", "balance_out_total") == [(1, 1)]
+
+
+def test_a_batch_job_replaces_streamed_days_and_keeps_the_others(spark, warehouse, arrive):
+    fill(warehouse, accounts=[version(1)], postings=[posting(2, 1, 9, 7)])
+    stream = arrive(POSTINGS, posting(1, 1, 9, 5), posting(2, 1, 9, 5))
+    marts.follow_postings(warehouse, stream).awaitTermination()
+    fill_turnover(warehouse, [jan(2)])
+    for rows in (warehouse.read(TURNOVER), spark.read.parquet(warehouse.location(TURNOVER))):
+        assert rows_of(rows, "on_date", "debet_amount") == [(jan(1), 5), (jan(2), 7)]
+
+
+def test_a_restart_under_other_accounts_restates_the_balances(warehouse, arrive):
+    for accounts in ([version(1), version(2)], [version(1), version(2, last=5)]):
+        fill(warehouse, accounts=accounts)
+        stream = arrive(POSTINGS, posting(2, 1, 2, 5))
+        marts.follow_postings(warehouse, stream, closing_of=JANUARY).awaitTermination()
+    assert rows_of(warehouse.read(BALANCES)) == [(jan(31), 1, 10, 10)]
+
+
+REPORT_FILE = b"header\n2017-01-01,2017-01-31,A,10101,A" + b",0" * 12
+
+# For each stream: its input table, the n-th made-up row of it, and how many tables a row changes.
+FEEDS = {
+    "postings": (POSTINGS, lambda n: posting(n % 2 + 1, n, -1, 5), 2),
+    "posting records": (
+        STAGING_TABLES[POSTING_EXTRACT],
+        lambda n: (n, "1-1-2018", str(n), "2", "5", "5"),
+        1,
+    ),
+    "account records": (
+        STAGING_TABLES[ACCOUNT_EXTRACT],
+        lambda n: (n, "2018-01-01", "2018-12-31", str(n), "10101", "A", "1", "643"),
+        1,
+    ),
+    "report files": (INBOX, lambda n: (n, n, "f101_201701.csv", None, REPORT_FILE), 1),
+}
+
+
+@pytest.mark.parametrize("feed", FEEDS)
+def test_a_hundredth_of_the_input_writes_only_its_own_rows_once(warehouse, arrive, feed):
+    fill(warehouse, accounts=[version(n) for n in range(1000)])
+    table, row, tables_changed = FEEDS[feed]
+    follow = {
+        "postings": lambda rows: marts.follow_postings(warehouse, rows, closing_of=JANUARY),
+        "posting records": lambda rows: extracts.follow_posting_records(warehouse, as_records(rows)),
+        "account records": lambda rows: extracts.follow_account_records(warehouse, as_records(rows)),
+        "report files": lambda rows: reports.follow_report_files(warehouse, rows),
+    }[feed]
+    follow(arrive(table, *map(row, range(990)))).awaitTermination()
+    before = set(Path(warehouse.root).rglob("*.parquet"))
+    follow(arrive(table, *map(row, range(990, 1000)))).awaitTermination()
+    after = set(Path(warehouse.root).rglob("*.parquet"))
+    assert before < after
+    assert sum(pq.read_metadata(file).num_rows for file in after - before) == 10 * tables_changed
