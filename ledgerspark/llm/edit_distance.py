@@ -47,16 +47,16 @@ def banded_distance(first: Column, second: Column, band: int) -> Column:
                 lambda done, more: part_of(a, size_of(a) - done - more, more)
                 == part_of(b, size_of(b) - done - more, more),
             )
-            return _let(size_of(b) - suffix, lambda stop: _scan(a, b, prefix, stop, band))
+            return let(size_of(b) - suffix, lambda stop: _scan(a, b, prefix, stop, band))
 
         prefix = _longest(shorter, lambda at, more: part_of(a, at, more) == part_of(b, at, more))
         close = F.abs(size_of(a) - size_of(b)) <= band
-        return F.least(F.when(close, _let(prefix, after_prefix)), F.lit(band + 1))
+        return F.least(F.when(close, let(prefix, after_prefix)), F.lit(band + 1))
 
-    return _let(utf32(first), lambda a: _let(utf32(second), lambda b: distance(a, b)))
+    return let(utf32(first), lambda a: let(utf32(second), lambda b: distance(a, b)))
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once, however often ``body`` uses it."""
     return F.transform(F.array(value), body)[0]
 
@@ -107,8 +107,8 @@ def _scan(a: Column, b: Column, start: Column, stop: Column, band: int) -> Colum
                 cost + 1 - saved,
             )
 
-        free = _let(_let(part_of(b, column, 1), matches), free_diagonals)
-        return F.when(cost > band, state).otherwise(_let(free, next_state))
+        free = let(let(part_of(b, column, 1), matches), free_diagonals)
+        return F.when(cost > band, state).otherwise(let(free, next_state))
 
     columns = F.when(start < stop, F.sequence(start, stop - 1)).otherwise(F.array())
     initial = _state(whole.bitwiseXOR(above), above, F.abs(surplus))
@@ -133,4 +133,4 @@ def parity_sketch(text: Column, gram: int) -> Column:
         starts = F.when(size_of(chars) >= gram, F.sequence(F.lit(0), size_of(chars) - gram))
         return F.aggregate(starts, F.lit(0).cast("long"), flip)
 
-    return _let(utf32(text), sketch)
+    return let(utf32(text), sketch)

@@ -3,7 +3,8 @@
 Near repeats are found by a segment-partition join (Li, Deng, Wang and Feng, 2011). A line is
 indexed by ``max_edits + 1`` disjoint segments, of which that many edits must leave one intact.
 Every line probes the index with the few substrings at which such a segment could then stand, and
-what it meets is verified by edit distance. All of it is DataFrame code, run in the JVM.
+what it meets is verified by edit distance. Lines of a template would all meet under its segments,
+so they are indexed anew by their rarest short ones. All of it is DataFrame code, run in the JVM.
 
 Lines are ordered by ``doc_id`` (nulls last, equal ids by a hash of the text), then by position.
 A line goes if *any* earlier line is close to it, so the join stops at a line's first partner and
@@ -18,13 +19,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.llm.documents import split_join, text_of
-from ledgerspark.llm.edit_distance import banded_distance, parity_sketch, part_of, size_of, utf32
+from ledgerspark.llm.edit_distance import (
+    banded_distance,
+    parity_sketch,
+    part_of,
+    size_of,
+    utf32,
+)
 from ledgerspark.llm.scratch import Scratch, store
 
 _DOCUMENT = ["id", "tag"]
 _PLACE = [*_DOCUMENT, "pos"]
 _SKETCH_GRAMS = (1, 2)
 _SKETCH_FROM = 8
+_SHORT_SEGMENT = 4
 
 
 @dataclass(frozen=True)
@@ -32,13 +40,15 @@ class LineRules:
     """What counts as a repeat. Lines end at LF, and lengths and edits are in characters.
 
     Lines shorter than ``min_length`` coincide by chance, and always stay. Edits are allowed only
-    between lines of at least ``near_length``. One task joins at most about ``tile_lines`` probing
-    lines of a segment to as many indexed ones, which has no effect on the result.
+    between lines of at least ``near_length``. The other two have no effect on the result: a
+    segment of more than ``template_lines`` lines is replaced by rarer ones, and one task joins at
+    most about ``tile_lines`` probing lines of a segment to as many indexed ones.
     """
 
     max_edits: int = 3
     min_length: int = 10
     near_length: int = 32
+    template_lines: int = 20_000
     tile_lines: int = 1000
 
     def __post_init__(self) -> None:
@@ -73,13 +83,11 @@ def _cleaned(docs: DataFrame, rules: LineRules) -> DataFrame:
         F.xxhash64("doc_id", F.col("text").cast("string")).alias("tag"),
         F.struct("*").alias("row"),
     )
-    split = F.split(text_of("row.text"), "\n")
-    lines = documents.select(*_DOCUMENT, F.posexplode_outer(split).alias("pos", "line"))
-    verdicts = _verdicts(lines.where(~_is_short(F.col("line"), rules)), rules)
+    verdicts = _verdicts(documents.select(*_DOCUMENT, "row.text"), rules)
     short = F.transform("lines", lambda line, pos: F.when(_is_short(line, rules), pos))
     return (
         split_join(documents, verdicts, _DOCUMENT, "left")
-        .withColumns({"lines": split, "first": F.coalesce("first", F.array())})
+        .withColumns({"lines": _lines_of("row.text"), "first": F.coalesce("first", F.array())})
         .withColumns({"short": F.array_compact(short), "n_near": F.coalesce("n_near", F.lit(0))})
         .selectExpr(
             "row",
@@ -92,17 +100,27 @@ def _cleaned(docs: DataFrame, rules: LineRules) -> DataFrame:
     )
 
 
+def _lines_of(text: str) -> Column:
+    return F.split(text_of(text), "\n")
+
+
 def _is_short(line: Column, rules: LineRules) -> Column:
     """The test of bytes spares most lines the counting of their characters."""
     return (F.octet_length(line) < 4 * rules.min_length) & (F.length(line) < rules.min_length)
 
 
-def _verdicts(lines: DataFrame, rules: LineRules) -> DataFrame:
+def _verdicts(documents: DataFrame, rules: LineRules) -> DataFrame:
     """For each document, the positions of lines that come ``first``, and ``n_near``."""
     with Scratch() as scratch:
-        distinct = scratch.store(_distinct_lines(lines, rules), "distinct-lines")
-        meetings = scratch.store(_meetings(distinct, rules, scratch), "line-meetings")
-        candidates = scratch.store(_with_texts(meetings, lines), "candidate-lines")
+        distinct = scratch.store(_distinct_lines(documents, rules), "distinct-lines")
+        candidates, most_indexed = _candidates(distinct, documents, rules, scratch)
+        if most_indexed > rules.template_lines:
+            templated = candidates.where(f"array_max(buckets.n_indexed) > {rules.template_lines}")
+            anew = scratch.store(_by_rarest_segments(templated, rules), "templated-lines")
+            others = f"filter(buckets, bucket -> bucket.n_indexed <= {rules.template_lines})"
+            candidates = candidates.withColumn("buckets", F.expr(others)).union(
+                _candidates(anew, documents, rules, scratch)[0]
+            )
         near = _near_repeats(candidates, rules).withColumnRenamed("pos", "near")
         by_document = (
             distinct.select(*_PLACE)
@@ -114,12 +132,14 @@ def _verdicts(lines: DataFrame, rules: LineRules) -> DataFrame:
         return store(by_document.select(*_DOCUMENT, first, F.size("near").alias("n_near")), "lines")
 
 
-def _distinct_lines(lines: DataFrame, rules: LineRules) -> DataFrame:
+def _distinct_lines(documents: DataFrame, rules: LineRules) -> DataFrame:
     """Each different line once: a ``number``, its first place and its ``signatures``."""
     chars = F.col("chars")
     signatures = F.when(size_of(chars) >= rules.near_length, _signatures(chars, rules))
     return (
-        lines.withColumn("chars", utf32(F.col("line")))
+        documents.select(*_DOCUMENT, F.posexplode_outer(_lines_of("text")).alias("pos", "line"))
+        .where(~_is_short(F.col("line"), rules))
+        .withColumn("chars", utf32(F.col("line")))
         .select(
             F.xxhash64("line").alias("hash64"),
             F.hash("line").alias("hash32"),
@@ -164,6 +184,42 @@ def _segment_width(size: Column, edits: int) -> Column:
     return F.call_function("shiftleft", F.call_function("shiftright", share, dropped), dropped)
 
 
+def _by_rarest_segments(lines: DataFrame, rules: LineRules) -> DataFrame:
+    """Like :func:`_distinct_lines`, but indexed by the rarest of many short segments.
+
+    Any ``max_edits + 1`` disjoint segments will do, if each is probed for at every possible shift.
+    """
+    edits, chars = rules.max_edits, F.col("chars")
+    width = min(_SHORT_SEGMENT, rules.near_length // (edits + 1))
+
+    def hashes(shift: int) -> Column:
+        starts = F.sequence(F.lit(0), size_of(chars) - width - shift, F.lit(width))
+        return F.transform(starts, lambda at: F.xxhash64(at, part_of(chars, at + shift, width)))
+
+    lines = lines.select(*_PLACE, utf32(F.col("line")).alias("chars"))
+    own = lines.select(*_PLACE, F.explode(hashes(0)).alias("bucket"))
+    by_rarity = F.sort_array(F.collect_list(F.struct("count", "bucket")))["bucket"]
+    rarest = (
+        split_join(own, own.groupBy("bucket").count(), ["bucket"])
+        .groupBy(*_PLACE)
+        .agg(F.slice(by_rarity, 1, edits + 1).alias("rarest"))
+    )
+    probes = F.concat(*map(hashes, range(-edits, edits + 1)))
+    return lines.join(rarest, _PLACE).select(
+        F.monotonically_increasing_id().alias("number"),
+        *_PLACE,
+        F.array_union("rarest", probes).alias("signatures"),
+    )
+
+
+def _candidates(
+    signed: DataFrame, documents: DataFrame, rules: LineRules, scratch: Scratch
+) -> tuple[DataFrame, int]:
+    """The lines whose signatures meet another's, and the most lines indexed under one segment."""
+    fetched = _with_texts(scratch.store(_meetings(signed, rules, scratch), "meetings"), documents)
+    return scratch.measure(fetched, "candidates", "coalesce(max(array_max(buckets.n_indexed)), 0)")
+
+
 def _meetings(distinct: DataFrame, rules: LineRules, scratch: Scratch) -> DataFrame:
     """The places of the lines that meet another in the index, with the ``buckets`` where."""
     entries = distinct.selectExpr(
@@ -184,13 +240,14 @@ def _meetings(distinct: DataFrame, rules: LineRules, scratch: Scratch) -> DataFr
     )
 
 
-def _with_texts(meetings: DataFrame, lines: DataFrame) -> DataFrame:
+def _with_texts(meetings: DataFrame, documents: DataFrame) -> DataFrame:
     """Fetch these lines, and sketch those that will meet enough others for it to pay."""
     crowded = F.array_max("buckets.n_probing") >= _SKETCH_FROM
     sketches = {
         f"sketch{gram}": F.when(crowded, parity_sketch(F.col("line"), gram))
         for gram in _SKETCH_GRAMS
     }
+    lines = documents.select(*_DOCUMENT, F.posexplode_outer(_lines_of("text")).alias("pos", "line"))
     found = lines.dropDuplicates(_PLACE).join(meetings, _PLACE)
     return found.withColumns({"size": F.length("line"), **sketches})
 
@@ -209,7 +266,8 @@ def _near_repeats(candidates: DataFrame, rules: LineRules) -> DataFrame:
         return F.explode(F.sequence(F.lit(0), F.ceil(F.col(count) / rules.tile_lines) - 1))
 
     entries = candidates.select("*", F.inline("buckets")).drop("buckets")
-    probing = entries.withColumn("y", own_tile("n_probing")).withColumn("x", every_tile("n_indexed"))
+    probing = entries.withColumn("y", own_tile("n_probing"))
+    probing = probing.withColumn("x", every_tile("n_indexed"))
     indexed = entries.where("indexed").withColumn("x", own_tile("n_indexed"))
     indexed = indexed.withColumn("y", every_tile("n_probing"))
     cheap_tests = [

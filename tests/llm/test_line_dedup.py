@@ -65,8 +65,12 @@ def test_the_banded_distance_is_levenshteins(spark, band):
 
 @pytest.mark.parametrize(
     "rules",
-    [LineRules(), LineRules(max_edits=2, min_length=1, near_length=6, tile_lines=4)],
-    ids=["defaults", "tiled"],
+    [
+        LineRules(),
+        LineRules(max_edits=2, min_length=1, near_length=6, tile_lines=4),
+        LineRules(template_lines=1),
+    ],
+    ids=["defaults", "tiled", "indexed anew"],
 )
 def test_lines_go_as_by_brute_force(spark, rules):
     rng = random.Random(2)
