@@ -27,6 +27,7 @@ from ledgerspark.llm.tasks import flat, offsets_of, ranges
 from ledgerspark.llm.weighted_shingles import Likeness, sketch_texts
 from ledgerspark.operators.graphs import connected_components
 
+_TILE = ("leader", "y", "x")
 _LINKS = pa.schema({"source": pa.int64(), "target": pa.int64(), "originality": pa.float64()})
 _LINK_COLUMNS = "source long, target long, originality double"
 
@@ -155,11 +156,9 @@ def _verified(
         split_join(members, grids.where("height > 0"), ["leader"])
         .selectExpr("*", "pmod(hash(node, 0), height) AS own_y", "pmod(hash(node), width) AS own_x")
         .selectExpr("*", f"inline(array_union({column}, if(pivot, {row}, array())))")
-        .selectExpr(
-            "leader", "y", "x", "node", "label", "pivot", "y = own_y AS asks", "x = own_x AS answers"
-        )
+        .selectExpr(*_TILE, "node", "label", "pivot", "y = own_y AS asks", "x = own_x AS answers")
     )
-    tiles = seats.join(nodes.drop("key", "size"), "node").groupBy("leader", "y", "x")
+    tiles = seats.join(nodes.drop("key", "size"), "node").groupBy(*_TILE)
     links = tiles.applyInArrow(lambda tile: _compare(tile, likeness.overlap_share), _LINK_COLUMNS)
     return scratch.store(links, "links")
 

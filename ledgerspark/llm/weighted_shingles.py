@@ -1,9 +1,13 @@
 """TF-IDF weighted word shingles of texts, and their consistent weighted samples.
 
-A shingle weighs its count in the text times ``1 + ln((1 + N) / (1 + df))``, where ``df`` of the
-``N`` distinct texts hold it. Frequencies are exact. Each batch of texts asks for its distinct
-shingles, once each and in hash order. The answers come back in that order as bare counts, so
-neither the shingles nor the texts' ids are shuffled a second time.
+A shingle weighs its count in the text times ``1 + ln((1 + N) / (1 + df)) / ln(1 + N)``, where
+``df`` of the ``N`` distinct texts hold it. The divisor keeps that factor between 1 and 2 in a
+corpus of any size. Without it, a very large family of copies would discount the very text that its
+members share, and escape.
+
+Frequencies are exact. Each batch of texts asks for its distinct shingles, once each and in hash
+order. The answers come back in that order as bare counts, so neither the shingles nor the texts'
+ids are shuffled a second time.
 """
 
 from __future__ import annotations
@@ -87,7 +91,7 @@ def sketch_texts(texts: DataFrame, likeness: Likeness, scratch: Scratch) -> Data
     in_order = F.expr("sort_array(collect_list(struct(part, frequencies))).frequencies")
     informed = batches.join(answers.groupBy("batch").agg(in_order.alias("frequencies")), "batch")
     described = map_partitions(
-        informed,
+        informed.select("keys", "texts", "frequencies"),
         partial(_describe, likeness, n_texts),
         "key binary, total double, shared double,"
         " shingles array<long>, weights array<double>, bands array<long>",
@@ -152,11 +156,11 @@ def _answer(requests: pa.Table) -> pa.Table:
 
 def _describe(likeness: Likeness, n_texts: int, batches: Batches) -> Batches:
     for rows in batches:
-        for keys, texts, answers in zip(*rows.select(["keys", "texts", "frequencies"]), strict=True):
+        for keys, texts, answers in zip(*rows.columns, strict=True):
             shingles, owners, counts = _postings(texts.values, likeness.shingle_words)
             frequencies = np.frombuffer(b"".join(map(zstandard.decompress, answers.as_py())), "i8")
             frequencies = frequencies[np.cumsum(run_heads(shingles)) - 1]
-            weights = counts * (1 + np.log((1 + n_texts) / (1 + frequencies)))
+            weights = counts * (2 - np.log1p(frequencies) / np.log1p(n_texts))
             yield _sketches(keys.values, shingles, owners, weights, frequencies > 1, likeness)
 
 

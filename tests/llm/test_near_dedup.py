@@ -23,7 +23,8 @@ def brute_force(texts: list[str]) -> list[int]:
         w = text.lower().split()
         shingles[text] = Counter(tuple(w[at : at + 5]) for at in range(max(len(w) - 4, 1)))
     frequencies = Counter(shingle for own in shingles.values() for shingle in own)
-    idf = {s: 1 + math.log((1 + len(shingles)) / (1 + df)) for s, df in frequencies.items()}
+    n = 1 + len(shingles)
+    idf = {shingle: 1 + math.log(n / (1 + df), n) for shingle, df in frequencies.items()}
     weights = [{s: count * idf[s] for s, count in shingles[text].items()} for text in texts]
     totals, classes = [sum(own.values()) for own in weights], list(range(len(texts)))
     for a, b in combinations(range(len(texts)), 2):
@@ -69,6 +70,15 @@ def test_families_and_chains_of_edits_are_classed_as_by_brute_force(spark, tile_
     assert_classes(found.collect(), texts)
 
 
+def test_a_family_of_a_third_of_the_corpus_is_one_class(spark):
+    rng = random.Random(18)
+    original = words(rng, 100)
+    family = [[*original[: n % 100], str(n), *original[n % 100 + 1 :]] for n in range(999)]
+    texts = [*map(" ".join, [original, *family]), *(prose(rng, 100) for _ in range(2000))]
+    found = near_dedup.find_copies(numbered(spark, texts)).where("keep").collect()
+    assert Counter(row.class_size for row in found) == {1000: 1, 1: 2000}
+
+
 def test_the_query_on_the_sample(spark, sample_corpus):
     docs = queries.table(spark, sample_corpus, "documents").orderBy("doc_id").collect()
     assert_classes(queries.copy_classes(spark, sample_corpus).collect(), [d.text for d in docs])
