@@ -38,7 +38,7 @@ MATCH, MISMATCH, GAP = 2, -1, -1
 
 _FILTER_BITS = 22
 _ALIGNED_AT_ONCE = 1 << 19
-_MATCH_COLUMNS = "item_id long, score int, similarity double"
+_MATCH_COLUMNS = "key binary, item_id long, score int, similarity double"
 
 
 @dataclass(frozen=True)
@@ -111,7 +111,7 @@ def _block_matches(docs: DataFrame, items: pa.Table, matching: Matching) -> Data
     index = SeedIndex(ids, vocabulary[codes], words.offsets, chances, matching)
     shared = docs.sparkSession.sparkContext.broadcast(index)
     rows = docs.select(row_key().alias("key"), text_of().alias("text"))
-    found = map_texts(rows, lambda batch: shared.value.match(batch), f"key binary, {_MATCH_COLUMNS}")
+    found = map_texts(rows, lambda batch: shared.value.match(batch), _MATCH_COLUMNS)
     try:
         return store(found, "leaks")
     finally:

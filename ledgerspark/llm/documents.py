@@ -31,7 +31,7 @@ def digest(content: Column) -> Column:
 
 def row_key() -> Column:
     """What identifies a document: rows that agree in id and text have the same key."""
-    return digest(F.concat_ws(":", F.coalesce(F.col("doc_id").cast("string"), F.lit("")), text_of()))
+    return digest(F.concat_ws(":", text_of("doc_id"), text_of()))
 
 
 def split_join(

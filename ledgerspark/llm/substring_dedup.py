@@ -189,12 +189,13 @@ def _scan_shards(repeats: Repeats, anchor_length: int, batches: Batches) -> Batc
     numbers = count(TaskContext.get().partitionId() << 32)
     step, overlap = repeats.shard_bytes, repeats.length - 1
     for batch in batches:
-        sizes = pc.binary_length(batch["text"]).to_numpy()
-        cuts = [(row, at) for row, size in enumerate(sizes) for at in range(0, size - overlap, step)]
+        windows = pc.binary_length(batch["text"]).to_numpy() - overlap
+        cuts = [(row, at) for row, stop in enumerate(windows) for at in range(0, stop, step)]
         rows, offsets = np.array(cuts, np.int64).reshape(-1, 2).T
         contents = [batch["text"][row].as_buffer()[at : at + step + overlap] for row, at in cuts]
         for low, high in slices(np.fromiter(map(len, contents), np.int64), step):
-            shard = _Pieces(batch["key"].take(rows[low:high]), offsets[low:high], contents[low:high])
+            keys = batch["key"].take(rows[low:high])
+            shard = _Pieces(keys, offsets[low:high], contents[low:high])
             runs = shard.repeated_runs(repeats)
             no_number, no_bytes = (pa.nulls(len(runs["key"]), t) for t in (pa.int64(), pa.binary()))
             yield pa.record_batch(runs | dict(shard=no_number, anchor=no_number, passage=no_bytes))
@@ -252,7 +253,8 @@ def _merge_buckets(repeats: Repeats, batches: Batches) -> Batches:
         heads = run_starts(rows["anchor"].to_numpy())
         sizes = np.add.reduceat(pc.binary_length(rows["text"]).to_numpy(), heads)
         edges = np.append(heads, len(rows))
-        buckets = [rows[edges[low] : edges[high]] for low, high in slices(sizes, repeats.bucket_bytes)]
+        cuts = slices(sizes, repeats.bucket_bytes)
+        buckets = [rows[edges[low] : edges[high]] for low, high in cuts]
         yield from map(merged, buckets[:-1])
         unfinished = buckets[-1:]
     yield from map(merged, unfinished)

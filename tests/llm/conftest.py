@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 
+from ledgerspark.llm.queries import table
 from tests.support import settings
 
 
@@ -24,3 +25,8 @@ def sample_corpus(sample_books) -> str:
 def few_partitions(spark):
     with settings(spark, {"spark.sql.shuffle.partitions": "3"}):
         yield
+
+
+@pytest.fixture(scope="session")
+def sample_texts(spark, sample_corpus) -> dict[int, str]:
+    return dict(table(spark, sample_corpus, "documents").select("doc_id", "text").collect())

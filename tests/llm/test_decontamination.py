@@ -11,6 +11,7 @@ import pytest
 from ledgerspark.llm import decontamination
 from ledgerspark.llm.decontamination import Matching, smith_waterman
 from tests.llm.corpus import awkward_rows, documents, numbered, prose, words
+from tests.support import rows_of
 
 
 def alignment(text, item) -> int:
@@ -18,7 +19,8 @@ def alignment(text, item) -> int:
     for word in item:
         row = [0]
         for at, other in enumerate(text):
-            row.append(max(0, above[at] + (2 if word == other else -1), above[at + 1] - 1, row[-1] - 1))
+            diagonal = above[at] + (2 if word == other else -1)
+            row.append(max(0, diagonal, above[at + 1] - 1, row[-1] - 1))
         best, above = max(best, *row), row
     return best
 
@@ -30,13 +32,14 @@ def benchmark_of(spark, items):
 def test_alignments_side_by_side_equal_plain_ones():
     rng = np.random.default_rng(10)
     text, items = rng.integers(4, size=(2, 400))
-    (text_starts, item_starts), sizes = rng.integers(360, size=(2, 300)), rng.integers(1, 40, (2, 300))
+    text_starts, item_starts = rng.integers(360, size=(2, 300))
+    sizes = rng.integers(1, 40, (2, 300))
     scores = smith_waterman(text, text_starts, sizes[0], items, item_starts, sizes[1])
-    slices = zip(text_starts, item_starts, *sizes, strict=True)
-    assert scores.tolist() == [alignment(text[a : a + m], items[b : b + n]) for a, b, m, n in slices]
+    cuts = zip(text_starts, item_starts, *sizes, strict=True)
+    assert scores.tolist() == [alignment(text[a : a + m], items[b : b + n]) for a, b, m, n in cuts]
 
 
-@pytest.mark.parametrize("matching", [Matching(), Matching(block_bytes=3000)], ids=["one", "blocks"])
+@pytest.mark.parametrize("matching", [Matching(), Matching(block_bytes=3000)], ids=["one", "many"])
 def test_edited_copies_are_found_and_clean_documents_left(spark, matching):
     rng = random.Random(11)
     items = [words(rng, rng.randrange(20, 60)) for _ in range(30)]
@@ -55,7 +58,7 @@ def test_edited_copies_are_found_and_clean_documents_left(spark, matching):
     clean += [" ".join(part) for part in (items[0][:6], items[0][6:12], items[1][::-1])]
     texts = [",\n".join(leak).upper() for leak in leaks] + clean
     benchmark = benchmark_of(spark, [(n, " ".join(item)) for n, item in enumerate(items)])
-    found = sorted(decontamination.find_leaks(numbered(spark, texts), benchmark, matching).collect())
+    found = rows_of(decontamination.find_leaks(numbered(spark, texts), benchmark, matching))
     scores = [alignment(leak, item) for leak, item in zip(leaks, items, strict=True)]
     assert found[:30] == [(n, True, 1, n, s, s / (2 * len(items[n]))) for n, s in enumerate(scores)]
     assert found[30:] == [(n, False, 0, None, None, None) for n in range(30, len(texts))]

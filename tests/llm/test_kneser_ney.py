@@ -94,8 +94,8 @@ def test_a_model_of_no_rows_gives_scores_of_zero(spark):
     assert model.score(numbered(spark, ["two words"])).first() == (0, 3, 0, 0.0, 0.0, 1.0)
 
 
-def test_the_query_learns_only_from_training_rows_and_beats_unigrams(spark, sample_corpus):
-    texts = dict(queries.table(spark, sample_corpus, "documents").select("doc_id", "text").collect())
+def test_the_query_learns_from_training_rows_and_beats_unigrams(spark, sample_corpus, sample_texts):
+    texts = sample_texts
     held_out = {doc_id for doc_id in texts if zlib.crc32(str(doc_id).encode()) % 7 == 2}
     plain = PlainModel([text for doc_id, text in texts.items() if doc_id not in held_out], 3)
     found = queries.document_perplexities(spark, sample_corpus).collect()

@@ -99,15 +99,14 @@ def test_bytes_that_are_not_utf8_become_replacement_characters(spark, codec):
     assert byte_bpe.round_trip(broken, codec).first().decoded == "a\ufffdb".encode()
 
 
-def test_the_digests_query(spark, sample_corpus, ranks):
+def test_the_digests_query(spark, sample_corpus, sample_texts, ranks):
     library = library_encoding(ranks)
-    texts = dict(queries.table(spark, sample_corpus, "documents").select("doc_id", "text").collect())
     found = queries.encoding_digests(spark, sample_corpus).collect()
-    assert len(found) == len(texts)
+    assert len(found) == len(sample_texts)
     for doc_id, n_tokens, ids_sha256, decoded_sha256 in found:
-        ids = library.encode_ordinary(texts[doc_id])
+        ids = library.encode_ordinary(sample_texts[doc_id])
         assert (n_tokens, ids_sha256) == (len(ids), hashlib.sha256(packed(ids)).hexdigest())
-        assert decoded_sha256 == hashlib.sha256(texts[doc_id].encode()).hexdigest()
+        assert decoded_sha256 == hashlib.sha256(sample_texts[doc_id].encode()).hexdigest()
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])

@@ -23,7 +23,7 @@ def judged(spark, urls: list[str | None], rules: dict[str, str]) -> list:
 
 def test_the_split_is_the_likeliest_of_all():
     rng = random.Random(15)
-    counts = {"".join(rng.choices("ab", k=rng.randint(1, 4))): rng.randint(1, 99) for _ in range(12)}
+    counts = {"".join(rng.choices("ab", k=n % 4 + 1)): rng.randint(1, 99) for n in range(12)}
 
     def likelihood(words: list[str]) -> float:
         return sum(math.log(counts.get(word, 26 ** -len(word)) / 1000) for word in words)
@@ -41,7 +41,7 @@ def test_addresses_are_parsed_and_the_longest_rule_decides(spark):
     long_path = "/" + "news" * 5000
     cases = {
         "http://example.com/en/1": ("example.com", "/en/1", "example.com/en/", "block"),
-        "x://A.WWW.Example.COM/en/?q": ("a.www.example.com", "/en/", "www.example.com/en/", "allow"),
+        "x://A.WWW.Example.COM/en/?": ("a.www.example.com", "/en/", "www.example.com/en/", "allow"),
         "http://awww.example.com/en/#x": ("awww.example.com", "/en/", "example.com/en/", "block"),
         "http://notexample.com/en/": ("notexample.com", "/en/", "com/", "allow"),
         "http://example.com/EN/": ("example.com", "/EN/", "com/", "allow"),
