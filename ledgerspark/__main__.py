@@ -9,9 +9,10 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
-from ledgerspark.jobs import closing, loading, marts, reports, setup
+from ledgerspark.jobs import closing, deliveries, loading, marts, nightly, reports, setup
 from ledgerspark.periods import Period
 from ledgerspark.schema import POSTINGS
+from ledgerspark.sources.books import ARRIVALS
 from ledgerspark.sources.warehouse import Warehouse
 
 _DAY = {"type": date.fromisoformat}
@@ -19,6 +20,8 @@ _FLAG = {"action": "store_true"}
 _ARGUMENTS = {
     "folder": {"help": "folder of CSV extracts"},
     "path": {"help": "report file"},
+    "inbox": {"help": "Parquet table of received files"},
+    "journal": {"help": "Parquet table of posting arrivals"},
     "statement": {"help": "SQL over the tables, under their plain names"},
     "day": {**_DAY, "help": "YYYY-MM-DD"},
     "first": {**_DAY, "help": "first day"},
@@ -27,6 +30,7 @@ _ARGUMENTS = {
     "report_date": {**_DAY, "help": "the day after the period"},
     "to_date": {**_DAY, "help": "the last day of the period"},
     "--since": {"type": int, "help": "the postings' generation before; default: the previous"},
+    "--look-back": {"type": int, "default": nightly.LOOK_BACK_DAYS, "help": "days to restate"},
     "--export-path": {"help": "where to write the report file"},
     "--set-aside": {**_FLAG, "help": "load the good records even if others are invalid"},
     "--keep-one": {**_FLAG, "help": "keep one copy of a repeated record instead of none"},
@@ -53,6 +57,20 @@ def _restate(warehouse: Warehouse, first: date, last: date, since: int | None) -
     marts.restate(warehouse, marts.days_to_restate(warehouse, previous, Period(first, last)), last)
 
 
+def _load_inbox(warehouse: Warehouse, inbox: str) -> None:
+    outcomes = deliveries.load_inbox(warehouse, warehouse.spark.read.parquet(inbox))
+    outcomes.select("delivery_id", "status").distinct().groupBy("status").count().show()
+
+
+def _night(warehouse: Warehouse, journal: str, day: date, look_back: int) -> None:
+    arrivals = warehouse.spark.read.schema(ARRIVALS.ddl).parquet(journal)
+    nightly.run_night(warehouse, arrivals, day, look_back)
+
+
+def _differences(warehouse: Warehouse, to_date: date) -> None:
+    reports.copy_differences(warehouse, to_date).show(1000, truncate=False)
+
+
 def _show(warehouse: Warehouse, statement: str) -> None:
     setup.register_views(warehouse)
     warehouse.spark.sql(statement).show(100, truncate=False)
@@ -71,14 +89,17 @@ def _parser() -> argparse.ArgumentParser:
 
     add("create", setup.create_tables, "create the absent tables")
     add("load", loading.load_extracts, "load a delivery", "folder", "--set-aside", "--keep-one")
+    add("load-inbox", _load_inbox, "load all deliveries of an inbox in order", "inbox")
     add("seed", marts.seed_balances, "seed the balance mart from snapshots", "day", "--strict")
     add("turnover", _turnover, "compute one day's turnover", "day", "--strict")
     add("balance", _balance, "compute one day's balances", "day")
     add("backfill", _backfill, "fill both marts", "first", "last", "--resume", "--strict")
+    add("night", _night, "take in arrivals and refill", "journal", "day", "--look-back")
     add("restate", _restate, "recompute the days a reload changed", "first", "last", "--since")
     add("report", reports.fill_report, "store a trial balance", "report_date", "--strict")
     add("export", reports.export_report, "write a trial balance as CSV", "to_date", "path")
     add("import", reports.import_report, "replace the report's copy from CSV", "path")
+    add("differences", _differences, "compare the copy with the report", "to_date")
     add("close", closing.close_month, "run a whole month", "folder", "month", "--export-path")
     add("show", _show, "show the first rows of a query", "statement")
     return parser

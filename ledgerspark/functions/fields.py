@@ -41,9 +41,9 @@ def present(text: str) -> str:
     return f"CASE WHEN {text} NOT IN ({literals(MISSING_WORDS)}) THEN {text} END"
 
 
-def surplus(values: str, width: int) -> str:
+def surplus(values: str, width: int | str) -> str:
     """The fields of an array beyond its first ``width``, missing ones as null; null if none."""
-    beyond = f"transform(slice({values}, {width + 1}, size({values})), extra -> {present('extra')})"
+    beyond = f"transform(slice({values}, {width} + 1, size({values})), extra -> {present('extra')})"
     return f"CASE WHEN size({values}) > {width} THEN {beyond} END"
 
 
@@ -83,6 +83,11 @@ def day_first_date(text: str, separator: str) -> str:
     return f"CASE WHEN {text} RLIKE {literal(pattern)} THEN {day} END"
 
 
+def utc_day(timestamp: str) -> str:
+    """The UTC date of an instant, whatever the session's time zone."""
+    return f"date_from_unix_date(CAST(floor(unix_seconds({timestamp}) / 86400) AS int))"
+
+
 def clipped(text: str, length: int) -> str:
     """The first ``length`` characters inside any outer white space; null if there are none."""
     return f"nullif(substring({strip(text)}, 1, {length}), '')"

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 Value = str | int | float | date | None
 
+_GREGORIAN_START = date(1582, 10, 15)
+
 
 def literal(value: Value) -> str:
     """The SQL literal for a string, a number, a date or ``None``."""
@@ -23,3 +25,14 @@ def literal(value: Value) -> str:
 def literals(values: Iterable[Value]) -> str:
     """Literals separated by commas, for ``IN (...)`` or ``array(...)``."""
     return ", ".join(map(literal, values))
+
+
+def is_among(column: str, values: Sequence[Value]) -> str:
+    """SQL predicate: the column has one of these values.
+
+    Spark hands a filter to Parquet through a calendar that lacks ten days of October 1582, and
+    would skip their rows. Dates that early are compared as text, which is not handed on.
+    """
+    if any(isinstance(value, date) and value < _GREGORIAN_START for value in values):
+        column, values = f"concat('d', {column})", [f"d{value}" for value in values]
+    return f"({column} IN ({literals(values) or 'NULL'}))"

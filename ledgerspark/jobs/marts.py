@@ -130,14 +130,13 @@ def refuse_gap_before(warehouse: Warehouse, period: Period) -> None:
     """Fail if earlier balances exist but stop short of the period, which would restart from 0."""
     earlier = [day for day in warehouse.stored_days(BALANCES) if day <= period.eve]
     # A day on which no account was in force has no rows, and is known only to the log.
-    if earlier and earlier[-1] != period.eve and period.eve not in filled_days(warehouse):
+    if earlier and earlier[-1] != period.eve and not balance_runs(warehouse).get(period.eve):
         raise LedgerError(f"balances are missing from {earlier[-1] + ONE_DAY} to {period.eve}")
 
 
-def filled_days(warehouse: Warehouse) -> list[date]:
-    """The days, in order, whose latest balance run succeeded."""
-    outcomes = run_history.latest_outcomes(warehouse.log.attempts(), [BALANCE_TASK])
-    return sorted(day for day, succeeded in outcomes.collect() if succeeded)
+def balance_runs(warehouse: Warehouse) -> dict[date, bool]:
+    """Each day whose balances were ever begun, and whether its latest run succeeded."""
+    return dict(run_history.latest_outcomes(warehouse.log.attempts(), [BALANCE_TASK]).collect())
 
 
 def backfill(

@@ -67,10 +67,8 @@ def upsert_counts(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> Dat
     """One row: the cleaned ``rows_loaded``, and how many keys an upsert would treat in each way."""
     row = f"struct({', '.join(stored.columns)})"
     sides = stored.selectExpr(*key, f"{row} AS old"), rows.selectExpr(*key, f"{row} new", "line_no")
-    keys = summarize(
-        union_all(sides), key, "max(old) AS old", "max_by(new, line_no) AS new", "count(new) AS sent"
-    )
-    return keys.selectExpr(
+    per_key = "max(old) AS old", "max_by(new, line_no) AS new", "count(new) AS sent"
+    return summarize(union_all(sides), key, *per_key).selectExpr(
         "coalesce(sum(sent), 0) AS rows_loaded",
         "count_if(old IS NULL) AS inserted",
         "count_if(old != new) AS updated",

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from ledgerspark.functions import fields, text
 from ledgerspark.functions.literals import literal, literals
 from ledgerspark.operators.frames import summarize
-from ledgerspark.schema import EXTRACT_SEPARATOR, EXTRACTS
+from ledgerspark.operators.upsert import latest_per_key
+from ledgerspark.schema import EXTRACT_SEPARATOR, EXTRACTS, Extract
 
 _NOT_CYRILLIC = r"[^\x{0400}-\x{04FF}]+"
 
@@ -56,6 +57,7 @@ def extract_files(inbox: DataFrame) -> DataFrame:
             "delivery_id",
             "table_name",
             "slice(lines, 2, size(lines)) AS records",
+            "size(header) AS width",
             "transform(layout, name -> CAST(array_position(header, name) AS int)) AS positions",
             "nullif(array_join(array_except(layout, header), ','), '') AS missing_columns",
         )
@@ -90,6 +92,32 @@ def extract_records(files: DataFrame) -> DataFrame:
     )
 
 
+def files_to_load(inbox: DataFrame) -> DataFrame:
+    """Of :func:`extract_files`, the one sent last per delivery and table, if it has records."""
+    last_sent = latest_per_key(extract_files(inbox), ["delivery_id", "table_name"], "file_id")
+    return last_sent.where("size(records) > 0")
+
+
+def numbered_records(files: DataFrame, extract: Extract) -> DataFrame:
+    """Each ``record`` of an extract's readable files, with its ``line_no`` in its file."""
+    readable = files.where(f"table_name = '{extract.name}' AND missing_columns IS NULL")
+    records = readable.selectExpr("* EXCEPT (records)", "posexplode(records) AS (offset, record)")
+    return records.selectExpr("*", "offset + 1L AS line_no")
+
+
+def record_fields(records: DataFrame, extract: Extract) -> DataFrame:
+    """:func:`numbered_records` as :mod:`ledgerspark.plans.cleaning` takes them."""
+    unlisted = "array_except(sequence(1, width), positions)"
+    split = f"{text.split_fields('record', EXTRACT_SEPARATOR)} AS sent"
+    return records.selectExpr("*", split).selectExpr(
+        "delivery_id",
+        "line_no",
+        *(f"get(sent, positions[{at}] - 1) AS {name}" for at, name in enumerate(extract.columns)),
+        f"{fields.surplus('sent', 'width')} AS surplus",
+        f"transform({unlisted}, place -> {fields.present('get(sent, place - 1)')}) AS unlisted",
+    )
+
+
 def delivery_status(inbox: DataFrame) -> DataFrame:
     """For each delivery and extract, whether the file sent last is ready to load."""
     last_sent = summarize(

@@ -25,11 +25,10 @@ MISSING, STALE, CURRENT = "missing", "stale", "current"
 def daily_summary(runs: DataFrame) -> DataFrame:
     """Per UTC day and task: the runs by outcome, the rows loaded and the longest run."""
     succeeded, failed = _has_status(SUCCESS), _has_status(FAILED)
-    utc_day = "date_from_unix_date(CAST(floor(unix_seconds(started_at) / 86400) AS int))"
     micros = "unix_micros(finished_at) - unix_micros(started_at)"
     return summarize(
         runs,
-        [f"{utc_day} AS run_day", "dag_id", "task_id"],
+        [f"{fields.utc_day('started_at')} AS run_day", "dag_id", "task_id"],
         "count(*) AS run_count",
         f"count_if({succeeded}) AS succeeded",
         f"count_if({failed}) AS failed",

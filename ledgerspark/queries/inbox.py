@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerspark.jobs import loading, reports
+from ledgerspark.jobs import deliveries, loading, reports
 from ledgerspark.plans import inbox, report_files
 from ledgerspark.schema import REPORT_COPY
 from ledgerspark.sources.books import Books
@@ -33,6 +33,12 @@ def check_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return inbox.delivery_status(Books(spark, data_dir).inbox)
 
 
+def load_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every delivery of the inbox in order, and tell what each did to each table."""
+    books = Books(spark, data_dir)
+    return deliveries.load_inbox(books.working_copy(), books.inbox)
+
+
 def _assessed_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_files.assess_files(report_files.report_files(Books(spark, data_dir).inbox))
 

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerspark import schema
 from ledgerspark.errors import RefusedFileError
+from ledgerspark.functions import money
+from ledgerspark.functions.literals import is_among
 from ledgerspark.jobs import loading, setup
 from ledgerspark.operators.constraints import breach_counts
 from ledgerspark.operators.frames import summarize, union_all
@@ -89,6 +91,27 @@ def load_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     return _loaded_table(spark, data_dir, schema.SNAPSHOT_EXTRACT)
 
 
+def upsert_snapshot_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert the delivered snapshots one day at a time, and tell what became of each stored day."""
+    books = Books(spark, data_dir)
+    warehouse, extract = books.working_copy(), schema.SNAPSHOT_EXTRACT
+    good = cleaning.clean(books.records(extract), extract)
+    good = materialize(good.sortWithinPartitions("on_date"), "snapshots")
+    reports = [
+        (day, *loading.upsert_snapshots(warehouse, good.where(is_among("on_date", [day])), day))
+        for (day,) in sorted(good.select("on_date").distinct().collect())
+    ]
+    counts = ("rows_loaded", "inserted", "updated", "unchanged", "untouched")
+    delivered = spark.createDataFrame(reports, f"on_date date, {' long, '.join(counts)} long")
+    total = f"{money.total('balance_out')} AS balance_total"
+    stored = summarize(warehouse.read(extract.table), ["on_date"], "count(*) AS keys", total)
+    return stored.join(delivered, "on_date", "left").selectExpr(
+        "on_date",
+        *(f"coalesce({name}, {'keys' if name == 'untouched' else 0}) AS {name}" for name in counts),
+        "balance_total",
+    )
+
+
 def load_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The account history after the delivered versions are upserted."""
     return _loaded_table(spark, data_dir, schema.ACCOUNT_EXTRACT)

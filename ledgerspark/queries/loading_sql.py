@@ -157,3 +157,28 @@ SELECT * EXCLUDE (is_stored), count(*) FILTER (is_stored) AS stored_copies,
 FROM both_sides WHERE oper_date BETWEEN DATE '2018-01-01' AND DATE '2018-01-31'
 GROUP BY ALL HAVING stored_copies != delivered_copies
 """
+
+SNAPSHOT_DAY_COUNTS = f"""
+WITH {loaded(schema.SNAPSHOT_EXTRACT)},
+sent AS (
+    SELECT on_date, account_rk, count(*) AS times
+    FROM ft_balance_f_assessed WHERE fate = 'good' GROUP BY ALL
+),
+keys AS (
+    SELECT on_date, times, n.balance_out,
+           CASE WHEN times IS NULL THEN 'untouched' WHEN o.account_rk IS NULL THEN 'inserted'
+                WHEN o.currency_rk IS DISTINCT FROM n.currency_rk
+                  OR o.balance_out IS DISTINCT FROM n.balance_out THEN 'updated'
+                ELSE 'unchanged' END AS fate
+    FROM ft_balance_f_loaded AS n
+    LEFT JOIN ft_balance_f AS o USING (on_date, account_rk)
+    LEFT JOIN sent USING (on_date, account_rk)
+)
+SELECT on_date, coalesce(sum(times), 0)::BIGINT AS rows_loaded,
+       count(*) FILTER (fate = 'inserted') AS inserted,
+       count(*) FILTER (fate = 'updated') AS updated,
+       count(*) FILTER (fate = 'unchanged') AS unchanged,
+       count(*) FILTER (fate = 'untouched') AS untouched,
+       coalesce(sum(balance_out), 0) AS balance_total
+FROM keys GROUP BY ALL
+"""

@@ -6,9 +6,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerspark.jobs import loading, marts
+from ledgerspark.jobs import loading, marts, nightly
+from ledgerspark.operators.frames import no_rows
 from ledgerspark.periods import Period
-from ledgerspark.plans import account_audit, valuation
+from ledgerspark.plans import account_audit, lateness, valuation
 from ledgerspark.queries.quarter import (
     BUSINESS_DAY,
     JANUARY,
@@ -23,12 +24,15 @@ from ledgerspark.schema import (
     BALANCE_AMOUNTS,
     BALANCES,
     POSTING_EXTRACT,
+    POSTINGS,
     SNAPSHOT_EXTRACT,
     TURNOVER,
 )
 from ledgerspark.sources.books import Books
+from ledgerspark.sources.warehouse import Warehouse
 
 CORRECTED_DAYS = Period(date(2018, 1, 20), date(2018, 1, 22))
+LAST_NIGHTS = Period(date(2018, 3, 28), QUARTER.last)
 
 
 def account_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +57,30 @@ def backfill_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill both marts for January, and show each day's balances beside its turnover."""
     warehouse = seeded_warehouse(Books(spark, data_dir))
     marts.backfill(warehouse, JANUARY)
-    balances = warehouse.read(BALANCES, JANUARY.days())
+    return _both_marts(warehouse, JANUARY)
+
+
+def nightly_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both marts after the quarter's last four nights, fed only by the journal of arrivals."""
+    books = Books(spark, data_dir)
+    warehouse = seeded_warehouse(books)
+    warehouse.adopt(POSTINGS, no_rows(spark, POSTINGS))
+    first, *later = LAST_NIGHTS.days()
+    nightly.run_night(warehouse, books.arrivals, first, look_back=(first - QUARTER.first).days)
+    for night in later:
+        nightly.run_night(warehouse, books.arrivals, night)
+    return _both_marts(warehouse, QUARTER)
+
+
+def late_posting_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late the journal's postings arrived, and what each length of look-back would miss."""
+    books = Books(spark, data_dir)
+    resolved = valuation.Valuation.for_postings(books.arrivals, books.accounts, books.rates)
+    return lateness.lateness_profile(books.arrivals, resolved)
+
+
+def _both_marts(warehouse: Warehouse, period: Period) -> DataFrame:
+    balances = warehouse.read(BALANCES, period.days())
     return warehouse.read(TURNOVER).join(balances, list(BALANCES.key), "right")
 
 

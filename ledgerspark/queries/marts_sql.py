@@ -2,6 +2,7 @@
 
 from ledgerspark.queries.quarter_sql import (
     IN_JANUARY,
+    IN_QUARTER,
     IS_RUB,
     OPENING,
     WITH_MARTS,
@@ -82,3 +83,34 @@ WHERE {in_force("DATE '2018-01-18'", "a")}
 QUALIFY row_number() OVER (PARTITION BY a.account_rk
     ORDER BY a.data_actual_date DESC, l.start_date DESC, c.data_actual_date DESC) = 1
 """
+
+_ARRIVAL_DAY = "make_timestamp(epoch_us(arrived_at))::DATE"
+
+NIGHTLY_MARTS = f"""
+WITH RECURSIVE {sources()},
+in_time AS (
+    SELECT * FROM posting_arrivals
+    WHERE {_ARRIVAL_DAY} <= least(greatest(oper_date + 5, DATE '2018-03-28'), DATE '2018-03-31')
+),
+{turnover("in_time")}, {OPENING}, {balances()}
+SELECT * FROM turnover RIGHT JOIN balances USING (on_date, account_rk) WHERE {IN_QUARTER}
+"""
+
+LATENESS_PROFILE = f"""
+WITH {sources()}, {turnover("posting_arrivals")},
+late AS (
+    SELECT p.*, greatest({_ARRIVAL_DAY} - oper_date, 0) AS days_late,
+           round(debet_amount::DECIMAL(20,2) * rate, 2) AS debet_rub
+    FROM posting_arrivals AS p
+    LEFT JOIN account_days ON on_date = oper_date AND account_rk = debet_account_rk
+),
+late_legs AS (
+    SELECT days_late, oper_date, unnest([credit_account_rk, debet_account_rk]) AS account FROM late
+)
+SELECT days_late, count(*) AS posting_count, coalesce(sum(debet_rub), 0) AS debet_rub,
+       (SELECT avg((o.days_late <= l.days_late)::INT) FROM late AS o) AS covered_share,
+       (SELECT count(*) FROM late AS o WHERE o.days_late > l.days_late) AS missed_postings,
+       (SELECT count(DISTINCT (o.oper_date, account)) FROM late_legs AS o
+        WHERE o.days_late > l.days_late) AS missed_account_days
+FROM late AS l GROUP BY days_late
+"""

@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import cache
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -31,11 +32,15 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     if not shared:
         if context.master.partition("[")[0] != "local":
             raise LedgerError("set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerspark-"))
-        shared = context.getCheckpointDir()
+        shared = _folder_for_local_sessions()
     return f"{shared.rstrip('/')}/{context.applicationId}/{label}-{uuid.uuid4().hex}"
 
 
+@cache
+def _folder_for_local_sessions() -> str:
+    return tempfile.mkdtemp(prefix="ledgerspark-")
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into shared scratch space, where they outlive any executor."""
     spark = rows.sparkSession

@@ -48,6 +48,16 @@ INBOX = Table(
     ),
     key=("file_id",),
 )
+ARRIVALS = Table(
+    "in",
+    "posting_arrivals",
+    (
+        Field("arrival_id", "bigint", required=True),
+        Field("arrived_at", "timestamp", required=True),
+        *schema.POSTINGS.fields,
+    ),
+    key=("arrival_id",),
+)
 
 
 def as_records(staged: DataFrame) -> DataFrame:
@@ -110,6 +120,11 @@ class Books:
         """Files as branches sent them."""
         return self.read(INBOX)
 
+    @cached_property
+    def arrivals(self) -> DataFrame:
+        """The journal of the online posting feed."""
+        return self.read(ARRIVALS)
+
     def records(self, extract: Extract) -> DataFrame:
         """The records of one extract of the next delivery."""
         if extract in STAGING_TABLES:

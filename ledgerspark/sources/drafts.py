@@ -31,8 +31,9 @@ class Drafts:
 
     def commit(self, draft: str, *, replacing: bool, label: str | None = None) -> None:
         """Put a complete draft's partitions in place of the table's, or add them to these."""
-        entry = {"name": draft.rpartition("/")[2], "replacing": replacing}
-        self.files.write_text(self._record, json.dumps(entry | {"label": label or self.last_label()}))
+        label = label or self.last_label()
+        entry = {"name": draft.rpartition("/")[2], "replacing": replacing, "label": label}
+        self.files.write_text(self._record, json.dumps(entry))
         self.finish()
 
     def finish(self) -> None:

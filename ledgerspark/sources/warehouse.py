@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.errors import LedgerError
-from ledgerspark.functions.literals import literals
+from ledgerspark.functions.literals import is_among, literals
 from ledgerspark.operators.constraints import (
     breaches_as_errors,
     column_rules,
@@ -114,9 +114,7 @@ class Warehouse:
         location = self.location(table)
         if location is None:
             return no_rows(self.spark, table), None
-        wanted = "true"
-        if partitions is not None:
-            wanted = f"{table.partition} IN ({literals(partitions) or 'NULL'})"
+        wanted = "true" if partitions is None else is_among(table.partition, partitions)
         if location == self._origins.get(table):
             return self._scan(table, location).where(wanted), None
         amendments, amended = Amendments.of(self.files, location), None
@@ -165,6 +163,10 @@ class Warehouse:
             self._write(table, enforce(rows, table), draft, "errorifexists", "count(*)")
             drafts.commit(draft, replacing=False, label=label)
 
+    def last_addition(self, table: Table) -> str | None:
+        """The label of the table's last :meth:`append_once`, after finishing a stopped one."""
+        return Drafts(self.files, self._owned(table), table.partition).last_label()
+
     def upsert(
         self, table: Table, rows: DataFrame, order: str, days: Sequence[date] | None = None
     ) -> None:
@@ -250,7 +252,8 @@ class Warehouse:
         reader, folders = self.spark.read.schema(table.ddl), [location]
         if partitions is not None:
             named = (f"{location}/{table.partition}={value}" for value in sorted(set(partitions)))
-            reader, folders = reader.option("basePath", location), [*filter(self.files.exists, named)]
+            folders = [folder for folder in named if self.files.exists(folder)]
+            reader = reader.option("basePath", location)
         if not folders:
             return no_rows(self.spark, table)
         return reader.parquet(*folders).selectExpr(*table.columns)

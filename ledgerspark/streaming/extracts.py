@@ -124,7 +124,8 @@ def _follow(
     refused = runner.refused_table(table.name, *_REFUSAL)
 
     def merge(batch: Batch) -> None:
-        with cached(cleaning.parse(batch.rows, extract, cleaning.delivered_values(extract))) as rows:
+        parsed = cleaning.parse(batch.rows, extract, cleaning.delivered_values(extract))
+        with cached(parsed) as rows:
             invalid = cleaning.with_reason(rows.where(f"{faulty} AND NOT {undated}"), extract)
             in_parallel(
                 warehouse.spark,

@@ -104,15 +104,17 @@ def _add_turnover(batch: Batch, accounts: DataFrame, rates: DataFrame) -> DataFr
             TURNOVER.key,
             *(f"{money.total(name)} AS {name}" for name in (*_SUMS, *old.values())),
         )
-        # A sum too wide for its column is worth 0 until it fits again, and cannot be read till then.
-        values = (money.in_roubles(f"try_cast({s} AS {MONEY})", "quoted_rate", TOTAL) for s in _SUMS)
-        valued = valuation.with_rate(valuation.with_account(sums, skewed=False)).selectExpr(
-            *sums.columns, *(f"coalesce({v}, 0) AS {name}_rub" for name, v in zip(_SUMS, values))
-        )
-        amended = batch.amend(TURNOVER, valued)
+        rated = valuation.with_rate(valuation.with_account(sums, skewed=False))
+        amended = batch.amend(TURNOVER, rated.selectExpr(*sums.columns, *map(_valued, _SUMS)))
     return amended.selectExpr(*TURNOVER.key, *(f"{name} - {old[name]} AS {name}" for name in old))
 
 
+def _valued(name: str) -> str:
+    """A running sum in roubles. While it is too wide for its column, and unreadable, that is 0."""
+    value = money.in_roubles(f"try_cast({name} AS {MONEY})", "quoted_rate", TOTAL)
+    return f"coalesce({value}, 0) AS {name}_rub"
+
+
 def _movements(
     warehouse: Warehouse, change: DataFrame | None, period: Period, valuation: Valuation
 ) -> DataFrame:

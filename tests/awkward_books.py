@@ -84,6 +84,9 @@ def generate(seed: int) -> dict[str, list]:
         "lookup_extract": [(at, *row) for at, row in enumerate(lookups)],
         "inbox_files": _inbox(random),
         "etl_runs": [_run(random, run_id) for run_id in range(400)],
+        "posting_arrivals": [
+            (at, _arrival_time(random, row[0]), *row) for at, row in enumerate(_postings(random))
+        ],
     }
 
 
@@ -118,6 +121,12 @@ def _postings(random: Random) -> list[tuple]:
     return rows + mirrors + chain + lone + mirrors[:5] + [(jan(18), 6, BUSY_ACCOUNT, 3, 3)] * 500
 
 
+def _arrival_time(random: Random, booked: date) -> datetime:
+    day = min(max(booked, jan(-3)), jan(95)) + timedelta(random.choice([-2, 0, 0, 1, 5, 6, 7, 60]))
+    midnight = datetime(day.year, day.month, day.day, tzinfo=timezone.utc)
+    return midnight - timedelta(microseconds=random.randrange(2))
+
+
 def _field(random: Random, field: Field, extract: Extract) -> str | None:
     if random.random() < 0.25 / len(extract.fields):
         return random.choice(JUNK)

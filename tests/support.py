@@ -19,9 +19,10 @@ from ledgerspark import Warehouse, schema
 from ledgerspark.functions.money import ACTIVE
 from ledgerspark.runtime import in_parallel
 from ledgerspark.schema import Field, Table
-from ledgerspark.sources.books import INBOX, STAGED_LOOKUPS, STAGING_TABLES
+from ledgerspark.sources.books import ARRIVALS, INBOX, STAGED_LOOKUPS, STAGING_TABLES
 
-BOOK_TABLES = (*schema.DETAIL_TABLES, schema.RUNS, *STAGING_TABLES.values(), STAGED_LOOKUPS, INBOX)
+INCOMING = (*STAGING_TABLES.values(), STAGED_LOOKUPS, INBOX, ARRIVALS)
+BOOK_TABLES = (*schema.DETAIL_TABLES, schema.RUNS, *INCOMING)
 ROUBLE, DOLLAR = 1, 2
 
 _ARROW_TYPES = {

@@ -241,7 +241,8 @@ def test_a_snapshot_load_rewrites_only_the_delivered_days(warehouse, deliver):
     fill(warehouse, snapshots=[(jan(day), account, 1, 5) for day in (1, 2) for account in (1, 2)])
     other_day = Path(warehouse.location(SNAPSHOTS), f"on_date={jan(1)}")
     before = {file: file.stat().st_mtime_ns for file in other_day.iterdir()}
-    load_extracts(warehouse, deliver(SNAPSHOTS, SNAPSHOT_HEADER, "2.1.2018;2;1;6", "3.1.2018;1;1;7"))
+    lines = ["2.1.2018;2;1;6", "3.1.2018;1;1;7"]
+    load_extracts(warehouse, deliver(SNAPSHOTS, SNAPSHOT_HEADER, *lines))
     assert other_day.parent == Path(warehouse.location(SNAPSHOTS))
     assert {file: file.stat().st_mtime_ns for file in other_day.iterdir()} == before
     assert [row[3] for row in rows_of(warehouse.read(SNAPSHOTS))] == [5, 5, 5, 6, 7]

@@ -68,9 +68,10 @@ def test_checking_the_balance_key_adds_no_shuffle(spark, odd_books):
 def test_checked_turnover_takes_two_shuffles_when_accounts_are_too_many_to_broadcast(spark):
     accounts = frame(spark, ACCOUNTS, [version(account) for account in range(100)])
     postings = frame(spark, POSTINGS, [posting(1, 1, 2, 5)])
+    rates = frame(spark, RATES, [rate(1, 31, 2)])
     limits = {BROADCAST_ROWS_SETTING: "50", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     with settings(spark, limits):
-        valuation = Valuation.over(JANUARY, accounts, frame(spark, RATES, [rate(1, 31, 2)])).stored()
+        valuation = Valuation.over(JANUARY, accounts, rates).stored()
         plan = plan_of(enforce(daily_turnover(postings, valuation), TURNOVER, ["month"]))
     assert "SortMergeJoin" in plan and "row_number" in plan
     # The third is that of the accounts.

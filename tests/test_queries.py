@@ -26,12 +26,14 @@ from ledgerspark.queries import (
     streams,
     streams_sql,
 )
+from tests.result_columns import RESULT_COLUMNS
 from tests.support import assert_same_rows, run_sql, sql_rows
 
 STATEMENTS = {
     loading.load_extracts: loading_sql.LOAD_ATTEMPTS,
     loading.load_postings: loading_sql.LOADED_POSTINGS,
     loading.load_balances: loading_sql.LOADED_SNAPSHOTS,
+    loading.upsert_snapshot_days: loading_sql.SNAPSHOT_DAY_COUNTS,
     loading.load_accounts: loading_sql.LOADED_ACCOUNTS,
     loading.load_currencies: loading_sql.LOADED_CURRENCIES,
     loading.load_rates: loading_sql.LOADED_RATES,
@@ -49,6 +51,8 @@ STATEMENTS = {
     marts.opening_balance: marts_sql.OPENING_BALANCES,
     marts.account_balance: marts_sql.FIRST_DAY_BALANCES,
     marts.backfill_marts: marts_sql.JANUARY_MARTS,
+    marts.nightly_marts: marts_sql.NIGHTLY_MARTS,
+    marts.late_posting_profile: marts_sql.LATENESS_PROFILE,
     marts.restate_marts: marts_sql.RESTATED_BALANCES,
     marts.replace_turnover_days: marts_sql.CORRECTED_TURNOVER,
     marts.reseed_opening_balance: marts_sql.RESEEDED_BALANCES,
@@ -115,7 +119,7 @@ def results(request, spark):
 
     def run(query):
         result = query(spark, folder)
-        return result.columns, result.collect()
+        return result.dtypes, result.collect()
 
     with ThreadPoolExecutor(max_workers=6) as pool:
         return folder, {query: pool.submit(run, query) for query in queries}
@@ -126,10 +130,30 @@ def test_query_matches_its_sql(results, query):
     folder, outcomes = results
     columns, rows = outcomes[query].result()
     expected_columns, expected_rows = run_sql(folder, STATEMENTS[query])
-    assert columns == expected_columns
+    assert [name for name, _ in columns] == expected_columns
+    assert ", ".join(map(" ".join, columns)) == RESULT_COLUMNS[query.__name__]
     assert_same_rows(rows, expected_rows)
 
 
+WITHOUT_SQL = [
+    query
+    for module in (inbox, models, runs)
+    for name, query in vars(module).items()
+    if name in RESULT_COLUMNS and query not in STATEMENTS
+]
+
+
+@pytest.mark.parametrize("results", ["empty_books"], indirect=True)
+@pytest.mark.parametrize("query", WITHOUT_SQL, ids=name_of)
+def test_a_query_without_sql_has_its_columns(results, query):
+    columns, _ = results[1][query].result()
+    assert ", ".join(map(" ".join, columns)) == RESULT_COLUMNS[query.__name__]
+
+
+def test_the_columns_of_every_query_are_checked():
+    assert set(map(name_of, [*STATEMENTS, *WITHOUT_SQL])) == set(RESULT_COLUMNS)
+
+
 @pytest.mark.parametrize(
     "query",
     [

@@ -214,8 +214,8 @@ def test_a_hundredth_of_the_input_writes_only_its_own_rows_once(warehouse, arriv
     table, row, tables_changed = FEEDS[feed]
     follow = {
         "postings": lambda rows: marts.follow_postings(warehouse, rows, closing_of=JANUARY),
-        "posting records": lambda rows: extracts.follow_posting_records(warehouse, as_records(rows)),
-        "account records": lambda rows: extracts.follow_account_records(warehouse, as_records(rows)),
+        "posting records": lambda raw: extracts.follow_posting_records(warehouse, as_records(raw)),
+        "account records": lambda raw: extracts.follow_account_records(warehouse, as_records(raw)),
         "report files": lambda rows: reports.follow_report_files(warehouse, rows),
     }[feed]
     follow(arrive(table, *map(row, range(990)))).awaitTermination()

@@ -19,7 +19,17 @@ from ledgerspark.queries.reports_sql import report
 from ledgerspark.runtime import scratch_path
 from ledgerspark.schema import ACCOUNTS, BALANCES, SNAPSHOTS, TABLES
 from ledgerspark.sources.run_log import LOAD_TASK
-from tests.support import arrow_table, fill, frame, jan, rows_of, settings, sql_rows, version
+from tests.support import (
+    arrow_table,
+    fill,
+    frame,
+    jan,
+    rows_of,
+    settings,
+    sql_rows,
+    version,
+    write_books,
+)
 
 
 def test_creating_again_changes_nothing(warehouse):
@@ -134,6 +144,12 @@ def test_a_working_copy_never_changes_the_books(spark, odd_books):
     assert rows_of(books.read(SNAPSHOTS)) == before
 
 
+def test_a_day_that_the_old_calendar_lacks_is_read_from_the_books(spark, tmp_path):
+    rows = [(date(1582, 10, 10), 1, 1, 5)]
+    copy = Books(spark, write_books(tmp_path, {SNAPSHOTS.name: rows})).working_copy()
+    assert rows_of(copy.read(SNAPSHOTS, [date(1582, 10, 10)])) == rows
+
+
 def test_moving_in_reports_breaches_but_keeps_the_rows(spark, warehouse):
     rows = [version(1), version(1), version(2, side="AB")]
     breaches = setup.move_in(warehouse, {ACCOUNTS: frame(spark, ACCOUNTS, rows)})
