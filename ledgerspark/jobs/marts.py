@@ -129,8 +129,10 @@ def _fill_balances(
 def refuse_gap_before(warehouse: Warehouse, period: Period) -> None:
     """Fail if earlier balances exist but stop short of the period, which would restart from 0."""
     earlier = [day for day in warehouse.stored_days(BALANCES) if day <= period.eve]
+    if not earlier or earlier[-1] == period.eve or warehouse.read(BALANCES, [period.eve]).head():
+        return
     # A day on which no account was in force has no rows, and is known only to the log.
-    if earlier and earlier[-1] != period.eve and not balance_runs(warehouse).get(period.eve):
+    if not balance_runs(warehouse).get(period.eve):
         raise LedgerError(f"balances are missing from {earlier[-1] + ONE_DAY} to {period.eve}")
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -141,8 +142,9 @@ class _Salting:
         The choice rests on the row and its input partition, not on row order. So a retried task
         sends its rows where the lost one did, and even identical rows are spread.
         """
-        row_hash = f"xxhash64(spark_partition_id(), {', '.join(facts.columns)})"
-        return self._salted(facts, f"CAST(pmod({row_hash}, coalesce(_ways, 1)) AS int)")
+        hashable = (name for name, kind in facts.dtypes if not re.search("map<|variant", kind))
+        row_hash = f"xxhash64(spark_partition_id(), {', '.join(hashable)})"
+        return self._salted(facts, f"if(_ways IS NULL, 0, CAST(pmod({row_hash}, _ways) AS int))")
 
     def join(
         self, spread: DataFrame, rows: DataFrame, how: str = "inner", where: str = "true"

@@ -81,7 +81,7 @@ def open_extract(spark: SparkSession, path: str, extract: Extract) -> ExtractFil
         "monotonically_increasing_id() AS id",
         "value AS line",
     )
-    splits = _survey(lines, header)
+    splits = _summarized_splits(lines, header)
     records, record_count = _data_lines(lines, splits, path)
     if not record_count:
         return None
@@ -130,7 +130,7 @@ def _is_filled(line: str) -> str:
     return rf"(btrim({line}, ' \r') != '')"
 
 
-def _survey(lines: DataFrame, header: str) -> list[Row]:
+def _summarized_splits(lines: DataFrame, header: str) -> list[Row]:
     """What each split holds, in file order. This is no more than Spark's own list of splits."""
     splits = summarize(
         lines,

@@ -157,15 +157,18 @@ class Warehouse:
 
     def append_once(self, table: Table, rows: DataFrame, label: str) -> None:
         """Add rows to a partitioned table, unless the last such addition had the same ``label``."""
-        drafts = Drafts(self.files, self._owned(table), table.partition)
-        if drafts.last_label() != label:
+        if self.last_addition(table) != label:
+            drafts = Drafts(self.files, self.location(table), table.partition)
             draft = drafts.new_path()
             self._write(table, enforce(rows, table), draft, "errorifexists", "count(*)")
             drafts.commit(draft, replacing=False, label=label)
 
     def last_addition(self, table: Table) -> str | None:
-        """The label of the table's last :meth:`append_once`, after finishing a stopped one."""
-        return Drafts(self.files, self._owned(table), table.partition).last_label()
+        """The label of the last :meth:`append_once` to any generation, after finishing it."""
+        self._owned(table)
+        folders = (self._path(table, number) for number in self.generations(table))
+        labels = (Drafts(self.files, folder, table.partition).last_label() for folder in folders)
+        return next(filter(None, labels), None)
 
     def upsert(
         self, table: Table, rows: DataFrame, order: str, days: Sequence[date] | None = None
