@@ -4,15 +4,19 @@ from __future__ import annotations
 
 import csv
 import re
+from collections import Counter
+from datetime import date
+from decimal import ROUND_HALF_UP, Context, Decimal
 from random import Random
 
 from ledgerspark.functions.fields import MISSING_WORDS
 from ledgerspark.plans.inbox import file_encodings
 from ledgerspark.queries import inbox
-from ledgerspark.schema import EXTRACTS
+from ledgerspark.schema import EXTRACTS, Extract, Field
 from tests.support import assert_same_rows, frame, sql_rows
 
 BY_FILE_NAME = {extract.file_name: extract for extract in EXTRACTS}
+UNREADABLE = object()
 FILES = "SELECT file_id, delivery_id, file_name, content FROM inbox_files ORDER BY file_id"
 
 
@@ -90,3 +94,72 @@ def test_delivery_status(spark, books):
         expected[delivery_id, extract.name] = (file_id, status, len(records), shown)
     found = inbox.check_deliveries(spark, books).collect()
     assert_same_rows(found, [key + outcome for key, outcome in expected.items()])
+
+
+def read_field(text: str, field: Field, extract: Extract) -> tuple:
+    """A delivered field as it is compared, and as it is stored."""
+    if text in MISSING_WORDS:
+        return None, UNREADABLE if field.required else None
+    if field.name in extract.clipped:
+        return text, text.strip()[: field.max_length]
+    if field.type == "string":
+        return text, text if len(text) <= field.max_length else UNREADABLE
+    if field.type == "date":
+        shape = r"(?P<year>\d{4})-(?P<month>\d\d)-(?P<day>\d\d)"
+        if field.name == extract.dated_by:
+            parts = r"(?P<day>\d\d?)", r"(?P<month>\d\d?)", r"(?P<year>\d{4})"
+            shape = re.escape(extract.date_separator).join(parts)
+        try:
+            named = re.fullmatch(shape, text, re.ASCII).groupdict()
+            return text, date(**{part: int(digits) for part, digits in named.items()})
+        except (AttributeError, ValueError):
+            return text, UNREADABLE
+    if not re.fullmatch(r" *[+-]?[0-9]+(\.[0-9]+)? *", text):
+        return text, UNREADABLE
+    units = Decimal(text).scaleb(field.scale, Context(999)).to_integral_value(ROUND_HALF_UP)
+    limit = {"int": 2**31, "bigint": 2**63}.get(field.type, 10**18)
+    return Decimal(text), units if -limit + bool(field.scale) <= units < limit else UNREADABLE
+
+
+def dated_single_rows(extract: Extract, names: list[str], records: list[list[str]]) -> list[dict]:
+    """The typed records that are neither repeated nor undated."""
+    rows = []
+    for record in records:
+        padded = record + [""] * (len(names) - len(record))
+        compared = [None if value in MISSING_WORDS else value for value in padded]
+        row = {"surplus": UNREADABLE} if len(record) > len(names) else {}
+        for field in extract.fields:
+            at = names.index(field.name)
+            compared[at], row[field.name] = read_field(padded[at], field, extract)
+        rows.append((tuple(compared), row))
+    copies = Counter(compared for compared, _ in rows)
+    singles = (row for compared, row in rows if copies[compared] == 1)
+    return [row for row in singles if row.get(extract.dated_by) is not UNREADABLE]
+
+
+def test_the_inbox_loads_as_its_deliveries_would_one_by_one(spark, books):
+    last_sent = {(file[1], file[2]): file[3:] for file in parsed_files(books)}
+    writers = {}
+    for extract in EXTRACTS:
+        key = ", ".join(extract.table.key) or "row_number() OVER ()"
+        writers[extract] = dict.fromkeys(sql_rows(books, f"SELECT {key} FROM {extract.name}"))
+    expected = []
+    for delivery in sorted({row[1] for row in sql_rows(books, FILES)}):
+        loads, failed = {}, False
+        for extract in EXTRACTS:
+            names, records, lacking = last_sent.get((delivery, extract), ([], [], ""))
+            loads[extract] = [] if lacking else dated_single_rows(extract, names, records)
+            failed |= bool(records and lacking)
+            failed |= any(UNREADABLE in row.values() for row in loads[extract])
+        for extract in EXTRACTS:
+            rows, key = [] if failed else loads[extract], extract.table.key
+            if key:
+                writers[extract] |= {tuple(row[name] for name in key): delivery for row in rows}
+            elif rows:
+                writers[extract] = dict.fromkeys(range(len(rows)), delivery)
+            status = "FAILED" if failed else "SUCCESS"
+            expected.append((delivery, extract, status, len(rows), len(writers[extract])))
+    assert_same_rows(
+        inbox.load_inbox(spark, books).collect(),
+        [(d, e.name, *counts, [*writers[e].values()].count(d)) for d, e, *counts in expected],
+    )

@@ -273,3 +273,17 @@ def test_a_stopped_snapshot_upsert_changes_nothing_or_is_finished_later(warehous
         upsert_snapshots(warehouse, rows, jan(1))
     upsert_snapshots(warehouse, rows, jan(1))
     assert rows_of(warehouse.read(SNAPSHOTS)) == [*stored[:2], *delivered[2:]]
+
+
+def test_no_line_is_lost_among_random_quotes_however_they_are_sliced(spark, monkeypatch):
+    random = Random(10)
+    lines = ["".join(random.choices('a;"', k=random.randrange(7))) for _ in range(3000)]
+    columns = {"file_name": "string", "line_no": "bigint", "line": "string"}
+    numbered = frame(spark, columns, [("f", at, line) for at, line in enumerate(lines, start=1)])
+    records = rows_of(quoted_lines.joined(numbered, width=3), "line_no", "line")
+    assert len(records) < len(lines)
+    assert "\n".join(record for _, record in records) == "\n".join(lines)
+    whole = {(at, x) for at, x in enumerate(lines, start=1) if x.count(";") == 2 and '"' not in x}
+    assert whole <= set(records)
+    monkeypatch.setattr(quoted_lines, "SLICE_LINES", 2)
+    assert rows_of(quoted_lines.joined(numbered, width=3), "line_no", "line") == records
