@@ -29,7 +29,15 @@ from pyspark.sql import functions as F
 from ledgerspark.llm.documents import digest, split_join
 from ledgerspark.llm.scratch import Scratch, store
 from ledgerspark.llm.suffix_arrays import MAX_SHARD_BYTES, repeated_windows, window_starts
-from ledgerspark.llm.tasks import Batches, map_partitions, offsets_of, run_heads, run_starts, slices
+from ledgerspark.llm.tasks import (
+    Batches,
+    map_partitions,
+    offsets_of,
+    ranges,
+    run_heads,
+    run_starts,
+    slices,
+)
 from ledgerspark.llm.words import GOLDEN
 from ledgerspark.operators.frames import union_all
 
@@ -205,6 +213,10 @@ def _scan_shards(repeats: Repeats, anchor_length: int, batches: Batches) -> Batc
 def _passages(shard: _Pieces, number: int, length: int, anchor_length: int) -> pa.RecordBatch:
     anchors = _anchors(shard.data, length, anchor_length)
     starts, stops = shard.stretches(window_starts(shard.sizes, length), anchors)
+    # Periodic text keeps its anchor. Cutting it up bounds how many different passages it has.
+    pieces = -((starts - stops) // length)
+    starts = np.repeat(starts, pieces) + length * ranges(np.zeros_like(pieces), pieces)
+    stops = np.minimum(starts + length, np.repeat(stops, pieces))
     bounds = zip(starts.tolist(), (stops + length - 1).tolist(), strict=True)
     digests = [xxhash.xxh3_128_digest(shard.content[start:stop]) for start, stop in bounds]
     described = {

@@ -50,10 +50,11 @@ def awkward_rows() -> list[tuple[int | None, str | None]]:
 
 
 def documents(spark: SparkSession, rows: Sequence[tuple], partitions: int = 3) -> DataFrame:
-    """A frame of ``(doc_id, text)`` rows that also has every clashing column."""
+    """A frame of ``(doc_id, text)`` rows that also has every clashing column, and a map."""
     ids, texts = zip(*rows, strict=True) if rows else ((), ())
     table = pa.table({"doc_id": pa.array(ids, pa.int64()), "text": pa.array(texts, pa.string())})
-    extras = (F.lit("extra").alias(name) for name in CLASHING_NAMES)
+    extras = [F.lit("extra").alias(name) for name in CLASHING_NAMES]
+    extras.append(F.expr("map('a', 1) AS metadata"))
     return spark.createDataFrame(table).coalesce(partitions).select("*", *extras)
 
 
