@@ -65,15 +65,22 @@ class ExtractFile:
         return found.selectExpr("*", f"line_no % {1 << _LINE_BITS} AS position")
 
 
-def open_extract(spark: SparkSession, path: str, extract: Extract) -> ExtractFile | None:
-    """Open an extract, or return ``None`` if it is absent or has no data record."""
+def open_extract(
+    spark: SparkSession, path: str, extract: Extract, line_end: str = "\n"
+) -> ExtractFile | None:
+    """Open an extract, or return ``None`` if it is absent or has no data record.
+
+    Lines end at LF or CRLF, unless the header ends at a lone CR.
+    """
     if not Files(spark, path).exists(path):
         return None
-    scan = spark.read.text(path, lineSep="\n")
+    scan = spark.read.text(path, lineSep=line_end)
     openings = scan.where(f"_metadata.file_block_start = 0 AND {_is_filled('value')}")
     first = openings.selectExpr(f"hex({text.without_line_end('value')})").head()
     if first is None:
         return None
+    if b"\r" in bytes.fromhex(first[0]):
+        return open_extract(spark, path, extract, line_end="\r")
     header = f"X'{first[0]}'"
     lines = scan.selectExpr(
         *(f"_metadata.{name}" for name in _SPLIT[:-1]),

@@ -93,6 +93,11 @@ def test_parts_follow_their_numbers_and_must_share_their_header(warehouse, tmp_p
         load_extracts(warehouse, str(tmp_path))
 
 
+def test_lines_may_end_at_a_lone_carriage_return(warehouse, deliver):
+    load_extracts(warehouse, deliver(POSTINGS, f"{POSTING_HEADER}\r1-1-2018;2;1;5;5\r"))
+    assert rows_of(warehouse.read(POSTINGS)) == [posting(1, 1, 2, 5)]
+
+
 def test_records_that_differ_in_an_extra_column_are_no_repeats(warehouse, deliver):
     lines = [f"1-1-2018;1;2;5;5;{voucher}" for voucher in ("a", "b", "c", "c")]
     load_extracts(warehouse, deliver(POSTINGS, f"{POSTING_HEADER};voucher", *lines))
