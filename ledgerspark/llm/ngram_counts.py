@@ -12,7 +12,7 @@ bytes of a block nearly constant.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -27,6 +27,7 @@ from ledgerspark.llm.hash_arrays import HashArrays, by_shard, shard_file
 from ledgerspark.llm.scratch import Scratch
 from ledgerspark.llm.tasks import map_texts, offsets_of, ranges, run_starts
 from ledgerspark.llm.words import hash_rows, sort_order, split_words
+from ledgerspark.operators.frames import union_all
 from ledgerspark.runtime import shuffle_partitions
 
 # Token numbers; 0 is any token that was not counted.
@@ -37,10 +38,12 @@ BEGIN, FIRST_WORD = 1, 2
 COUNT, TOTAL, FOLLOWERS = 0, 1, slice(2, 5)
 N_COLUMNS = 5
 
+# Blocks for a lower order are shuffled in waves, so that only one wave is on disk twice.
+_WAVES = ("wave0", "wave1")
 _END_HASH = xxhash.xxh3_64_intdigest(b"")
 _BLOCKS = "shard int, content binary"
-_OUTPUT = pa.schema(
-    {"kind": pa.string(), "shard": pa.int32(), "content": pa.binary(), "tally": pa.list_(pa.int64())}
+_OUTPUT = pa.struct(
+    dict(kind=pa.string(), shard=pa.int32(), content=pa.binary(), tally=pa.list_(pa.int64()))
 )
 
 _Blocks = Iterator[tuple[int, bytes]]
@@ -116,8 +119,8 @@ def count_words(texts: DataFrame) -> Vocabulary:
         return shard_file(hashes, columns, key_bits=64), [len(counts), counts.sum()], iter(())
 
     with Scratch() as scratch:
-        files, tally, _ = _reduce(map_texts(texts, send, _BLOCKS), gather, 2, scratch)
-        return Vocabulary(HashArrays.publish(files, n_shards, n_columns=2), *tally)
+        files, *_ = _reduce([map_texts(texts, send, _BLOCKS)], n_shards, 1, gather, scratch)
+        return Vocabulary(HashArrays.publish(files, n_shards, n_columns=2), *_tally(files, 2))
 
 
 def count_ngrams(
@@ -133,15 +136,16 @@ def count_ngrams(
         records = np.vstack([*grams, np.ones_like(tokens.places)])
         return _block_batch(_blocks(*_added_up(hash_rows(grams), records, order), n_shards))
 
-    orders, blocks = [], map_texts(texts, send, _BLOCKS)
+    orders, waves = [], [[map_texts(texts, send, _BLOCKS)]]
     with Scratch() as scratch:
         for n in range(order, 0, -1):
-            files, tally, passed_down = _reduce(blocks, partial(_gather, n, n_shards), 6, scratch)
-            scratch.release(blocks)
-            table = HashArrays.publish(files, n_shards, N_COLUMNS if n < order else 1)
-            orders.insert(0, Order(table, tally[0], tuple(tally[1:])))
-            scratch.release(files)
-            blocks = passed_down
+            gather = partial(_gather, n, n_shards)
+            outputs = [_reduce(wave, n_shards, len(waves), gather, scratch) for wave in waves]
+            files, *waves = zip(*outputs, strict=True)
+            table = HashArrays.publish(union_all(files), n_shards, N_COLUMNS if n < order else 1)
+            total, *histogram = _tally(union_all(files), 6)
+            orders.insert(0, Order(table, total, tuple(histogram)))
+            scratch.release(*files)
     return orders
 
 
@@ -174,26 +178,35 @@ def _passed_down(grams: np.ndarray, counts: np.ndarray, n_shards: int) -> _Block
 
 
 def _reduce(
-    blocks: DataFrame,
+    blocks: Sequence[DataFrame],
+    n_shards: int,
+    n_waves: int,
     gather: Callable[[int, np.ndarray], tuple[bytes, list[int], _Blocks]],
-    tally_size: int,
     scratch: Scratch,
-) -> tuple[DataFrame, list[int], DataFrame]:
-    """Run ``gather`` on each shard's records; returns the files, summed tallies and new blocks."""
+) -> list[DataFrame]:
+    """Use up the blocks of one wave, with a task for each shard that runs ``gather``.
+
+    Returns the table of the shards' files, and then one of new blocks for each wave.
+    """
 
     def work(received: pa.Table) -> pa.Table:
         shard = received["shard"][0].as_py()
         records = np.hstack([_unpacked(block.as_py()) for block in received["content"]])
         file, tally, passed_on = gather(shard, records)
-        rows = [{"kind": "files", "shard": shard, "content": file, "tally": tally}]
-        rows += [{"kind": "blocks", "shard": to, "content": block} for to, block in passed_on]
-        return pa.Table.from_pylist(rows, _OUTPUT)
+        rows = [("files", shard, file, tally)]
+        rows += [(_WAVES[to % len(_WAVES)], to, block, None) for to, block in passed_on]
+        return pa.Table.from_struct_array(pa.array(rows, _OUTPUT))
+
+    dealt = union_all(blocks).selectExpr("shard", "content", f"int(shard DIV {n_waves}) AS task")
+    tasks = dealt.repartitionById(math.ceil(n_shards / n_waves), "task").groupBy("task")
+    output = tasks.applyInArrow(work, f"kind string, {_BLOCKS}, tally array<long>")
+    stored = scratch.store_apart(output, "ngrams", "kind", ["files", *_WAVES])
+    scratch.release(*blocks)
+    return stored
+
 
-    by_target = blocks.select("shard", "content").groupBy("shard")
-    output = by_target.applyInArrow(work, f"kind string, {_BLOCKS}, tally array<long>")
-    files, passed_on = scratch.store_apart(output, "ngrams", "kind", ["files", "blocks"])
-    tally = files.selectExpr(*(f"coalesce(sum(tally[{n}]), 0)" for n in range(tally_size))).first()
-    return files, list(tally), passed_on
+def _tally(files: DataFrame, size: int) -> Sequence[int]:
+    return files.selectExpr(*(f"coalesce(sum(tally[{n}]), 0)" for n in range(size))).first()
 
 
 def _added_up(keys: np.ndarray, records: np.ndarray, n_named: int) -> tuple[np.ndarray, np.ndarray]:
@@ -210,7 +223,8 @@ def _added_up(keys: np.ndarray, records: np.ndarray, n_named: int) -> tuple[np.n
 def _blocks(keys: np.ndarray, records: np.ndarray, n_shards: int) -> _Blocks:
     """Each shard's records: the byte width of each field, then its bytes plane by plane."""
     order, parts = by_shard(keys, n_shards)
-    widths = [(int(field.view(np.uint64).max(initial=0)).bit_length() + 7) // 8 for field in records]
+    largest = records.view(np.uint64).max(axis=1, initial=0)
+    widths = [(most.bit_length() + 7) // 8 for most in largest.tolist()]
     planes = [
         plane
         for field, width in zip(records, widths, strict=True)
