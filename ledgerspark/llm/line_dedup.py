@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from ledgerspark.llm.documents import split_join, text_of
 from ledgerspark.llm.edit_distance import (
     banded_distance,
+    let,
     parity_sketch,
     part_of,
     size_of,
@@ -247,9 +248,17 @@ def _with_texts(meetings: DataFrame, documents: DataFrame) -> DataFrame:
         f"sketch{gram}": F.when(crowded, parity_sketch(F.col("line"), gram))
         for gram in _SKETCH_GRAMS
     }
-    lines = documents.select(*_DOCUMENT, F.posexplode_outer(_lines_of("text")).alias("pos", "line"))
-    found = lines.dropDuplicates(_PLACE).join(meetings, _PLACE)
-    return found.withColumns({"size": F.length("line"), **sketches})
+
+    def pick(lines: Column) -> Column:
+        return F.transform("wanted", lambda each: each.withField("line", lines[each["pos"]]))
+
+    wanted = meetings.groupBy(*_DOCUMENT).agg(F.expr("collect_list(struct(pos, buckets)) wanted"))
+    return (
+        documents.dropDuplicates(_DOCUMENT)
+        .join(wanted, _DOCUMENT)
+        .select(*_DOCUMENT, F.inline(let(_lines_of("text"), pick)))
+        .withColumns({"size": F.length("line"), **sketches})
+    )
 
 
 def _near_repeats(candidates: DataFrame, rules: LineRules) -> DataFrame:
