@@ -27,6 +27,7 @@ from ledgerspark.llm.tasks import flat, offsets_of, ranges
 from ledgerspark.llm.weighted_shingles import Likeness, sketch_texts
 from ledgerspark.operators.graphs import connected_components
 
+_LEAST_COLUMN = 50
 _TILE = ("leader", "y", "x")
 _LINKS = pa.schema({"source": pa.int64(), "target": pa.int64(), "originality": pa.float64()})
 _LINK_COLUMNS = "source long, target long, originality double"
@@ -144,11 +145,14 @@ def _verified(
 ) -> DataFrame:
     """Compare, under each leader, every ``pivot`` with the members that have another ``label``.
 
-    They form a grid of tiles, in which a pivot has a row and a member a column.
+    They form a grid of tiles, in which a pivot has a row and a member a column. Where pivots are
+    few, and so cheap to send many times, the columns are narrower than memory requires.
     """
+    by_size = f"sum(size) / {likeness.tile_shingles}"
+    by_count = f"count(*) / greatest(count_if(pivot), {_LEAST_COLUMN})"
     grids = members.groupBy("leader").agg(
         F.expr(f"int(ceil(sum(if(pivot, size, 0)) / {likeness.tile_shingles})) AS height"),
-        F.expr(f"int(ceil(sum(size) / {likeness.tile_shingles})) AS width"),
+        F.expr(f"int(ceil(greatest({by_size}, {by_count}))) AS width"),
     )
     column = "transform(sequence(0, height - 1), y -> struct(y AS y, own_x AS x))"
     row = "transform(sequence(0, width - 1), x -> struct(own_y AS y, x AS x))"
