@@ -135,16 +135,13 @@ def _verdicts(documents: DataFrame, rules: LineRules) -> DataFrame:
 
 def _distinct_lines(documents: DataFrame, rules: LineRules) -> DataFrame:
     """Each different line once: a ``number``, its first place and its ``signatures``."""
-    chars = F.col("chars")
-    signatures = F.when(size_of(chars) >= rules.near_length, _signatures(chars, rules))
+    lines = documents.select(*_DOCUMENT, F.posexplode_outer(_lines_of("text")).alias("pos", "line"))
     return (
-        documents.select(*_DOCUMENT, F.posexplode_outer(_lines_of("text")).alias("pos", "line"))
-        .where(~_is_short(F.col("line"), rules))
-        .withColumn("chars", utf32(F.col("line")))
+        _with_signatures(lines.where(~_is_short(F.col("line"), rules)), rules)
         .select(
             F.xxhash64("line").alias("hash64"),
             F.hash("line").alias("hash32"),
-            F.struct(*_PLACE, signatures.alias("signatures")).alias("seen"),
+            F.struct(*_PLACE, "signatures").alias("seen"),
         )
         .groupBy("hash64", "hash32")
         .agg(F.min("seen").alias("seen"))
@@ -152,14 +149,14 @@ def _distinct_lines(documents: DataFrame, rules: LineRules) -> DataFrame:
     )
 
 
-def _signatures(chars: Column, rules: LineRules) -> Column:
-    """Hashes of a line's ``max_edits + 1`` own segments, then of its other probing substrings.
+def _with_signatures(lines: DataFrame, rules: LineRules) -> DataFrame:
+    """Add hashes of a line's ``max_edits + 1`` own segments, then of its other probing substrings.
 
     Segments are laid from both ends of a line. Some intact one has no more edits between it and
     its end than it has segments there, which bounds how far it can have moved. Their width follows
     the line's length, so a line also probes with the widths of slightly shorter and longer lines.
     """
-    edits, size = rules.max_edits, size_of(chars)
+    edits, chars, size = rules.max_edits, F.col("chars"), F.col("size")
     places = [
         (segment, shift)
         for shift in sorted(range(-edits, edits + 1), key=abs)
@@ -173,9 +170,17 @@ def _signatures(chars: Column, rules: LineRules) -> Column:
         parts = ((at, part_of(chars, start(at) + shift, width)) for at, shift in places)
         return F.array(*(F.xxhash64(F.lit(segment), part) for segment, part in parts))
 
-    sizes = (size, F.greatest(size - edits, F.lit(rules.near_length)), size + edits)
-    widths = F.array_distinct(F.array(*(_segment_width(each, edits) for each in sizes)))
-    return F.flatten(F.transform(widths, hashes))
+    # Spelled out, because a function over an array of widths would keep this from being compiled.
+    near = {"shorter": F.greatest(size - edits, F.lit(rules.near_length)), "longer": size + edits}
+    own = F.col("own")
+    further = (F.when(w != own, hashes(w)).otherwise(F.array()) for w in map(F.col, near))
+    signatures = F.when(size >= rules.near_length, F.concat(hashes(own), *further))
+    return (
+        lines.withColumn("chars", utf32(F.col("line")))
+        .withColumn("size", size_of(chars))
+        .withColumns({name: _segment_width(n, edits) for name, n in {"own": size, **near}.items()})
+        .withColumn("signatures", signatures)
+    )
 
 
 def _segment_width(size: Column, edits: int) -> Column:
