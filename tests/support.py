@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import threading
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
@@ -154,6 +156,35 @@ def settings(spark: SparkSession, values: Mapping[str, str]):
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def losing_machines(spark: SparkSession):
+    """Keep telling the scheduler that the machine which holds all shuffle output is gone.
+
+    A job suffers at most one loss, so it can finish. The block fails if no stage had to run again.
+    """
+    context, status = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    host = context.env().blockManager().blockManagerId().host()
+    finished, struck = threading.Event(), set()
+
+    def strike() -> None:
+        while not finished.wait(0.01):
+            running = status.getActiveJobsIds()
+            if running and struck.isdisjoint(running):
+                context.dagScheduler().workerRemoved("worker", host, "lost for a test")
+                struck.update(running)
+
+    with ThreadPoolExecutor(1) as pool:
+        striking = pool.submit(strike)
+        try:
+            yield
+        finally:
+            finished.set()
+    striking.result()
+    jobs = filter(None, map(status.getJobInfo, struck))
+    stages = filter(None, (status.getStageInfo(stage) for job in jobs for stage in job.stageIds))
+    assert any(stage.currentAttemptId for stage in stages), "no stage had to run again"
+
+
 def _comparable(value):
     if isinstance(value, list):
         return tuple(value)
