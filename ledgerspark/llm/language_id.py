@@ -101,6 +101,9 @@ def identify(
     Null strings are empty, rows without a host form one group, and a declared language that the
     profiles lack is ignored. A rejected row has the language ``und``; so has every text without
     letters, and every text if no language was learnt. Ties go to the first language by name.
+
+    ``confidence`` compares only the learnt languages. Text in another language of the same script
+    may be accepted as the nearest of them, so give the profiles examples of all that can occur.
     """
     if not profiles.languages:
         rejected = (f"'{UNDETERMINED}' AS language", "0D AS confidence", "false AS accepted")
