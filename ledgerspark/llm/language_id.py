@@ -11,6 +11,7 @@ text settles its own language; the other evidence decides for short and ambiguou
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.llm.documents import row_key, split_join, text_of, without
-from ledgerspark.llm.language_profiles import LanguageProfiles
+from ledgerspark.llm.language_profiles import Assessment, LanguageProfiles
 from ledgerspark.llm.scratch import Scratch, store
 from ledgerspark.llm.tasks import lists, map_texts
 from ledgerspark.llm.web import declared_language, host_of, visible_text
@@ -53,7 +54,8 @@ class Fusion:
     A level's wider prior counts as ``prior_weight`` rows. Before the corpus is seen, markup is
     taken to be right with ``markup_trust``, and a country's suffix with ``suffix_trust``. A text
     is rejected unless ``min_familiar`` of its letter n-grams are known in some language, and one
-    language reaches a posterior of ``min_confidence``.
+    language reaches a posterior of ``min_confidence``. It is also rejected if it is more probably
+    in none of the learnt languages, which has the chance ``foreign_prior`` before it is read.
     """
 
     prior_weight: float = 10.0
@@ -61,6 +63,17 @@ class Fusion:
     suffix_trust: float = 0.8
     min_familiar: float = 0.5
     min_confidence: float = 0.5
+    foreign_prior: float = 1e-4
+
+    def __post_init__(self) -> None:
+        if not 0 < self.foreign_prior < 1:
+            raise ValueError("foreign_prior must lie between 0 and 1")
+
+    def readable(self, texts: Assessment) -> np.ndarray:
+        """Which texts are in some learnt language; only these vote for their host's."""
+        familiar = (texts.familiar > 0) & (texts.familiar >= self.min_familiar)
+        foreign_odds = math.log(self.foreign_prior / (1 - self.foreign_prior))
+        return familiar & (texts.learnt_odds >= foreign_odds)
 
 
 def page_evidence(pages: DataFrame, identifier: Column) -> DataFrame:
@@ -102,8 +115,9 @@ def identify(
     profiles lack is ignored. A rejected row has the language ``und``; so has every text without
     letters, and every text if no language was learnt. Ties go to the first language by name.
 
-    ``confidence`` compares only the learnt languages. Text in another language of the same script
-    may be accepted as the nearest of them, so give the profiles examples of all that can occur.
+    Gibberish and languages that were not learnt are rejected, given enough words to tell.
+    ``confidence`` compares only the learnt languages, and a close relative of one may be accepted
+    as that one, so give the profiles examples of all that must be told apart.
     """
     if not profiles.languages:
         rejected = (f"'{UNDETERMINED}' AS language", "0D AS confidence", "false AS accepted")
@@ -131,12 +145,12 @@ def _assessed(evidence: DataFrame, profiles: LanguageProfiles, fusion: Fusion) -
     shared = evidence.sparkSession.sparkContext.broadcast(profiles)
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
-        likelihoods, familiar = shared.value.assess(batch["text"])
-        offsets = np.arange(batch.num_rows + 1) * likelihoods.shape[1]
+        texts = shared.value.assess(batch["text"])
+        offsets = np.arange(batch.num_rows + 1) * texts.likelihoods.shape[1]
         return (
             batch.drop_columns("text")
-            .append_column("likelihoods", lists(offsets, likelihoods.ravel()))
-            .append_column("readable", pa.array((familiar > 0) & (familiar >= fusion.min_familiar)))
+            .append_column("likelihoods", lists(offsets, texts.likelihoods.ravel()))
+            .append_column("readable", pa.array(fusion.readable(texts)))
         )
 
     rows = evidence.select("id", *(text_of(c).alias(c) for c in ("host", "declared", "text")))

@@ -20,15 +20,37 @@ MAX_LANGUAGES = 256
 _OVERLAP = 6
 _SMOOTHING = 0.01
 _CODE_BITS = 21
+_LONGEST_GRAM = 3
+# The most log odds that one word can give, so that a key or an address cannot outweigh a sentence.
+_WORD_ODDS = 2.0
+
+
+@dataclass(frozen=True)
+class Assessment:
+    """What the profiles make of each text of a batch.
+
+    Its ``likelihoods`` add up to 1, and ``familiar`` is the share of its n-grams that are known.
+    ``learnt_odds`` is the log likelihood ratio of its words being from learnt languages, in any
+    mixture, against their letters following none of those languages' habits.
+    """
+
+    likelihoods: np.ndarray
+    familiar: np.ndarray
+    learnt_odds: np.ndarray
 
 
 @dataclass(frozen=True)
 class LanguageProfiles:
-    """The ``log_chances`` of the sorted ``grams`` in each of the ``languages``."""
+    """The ``log_chances`` of the sorted ``grams`` in each of the ``languages``.
+
+    ``log_background`` holds their chances if the same letters were drawn independently, which
+    stands for gibberish and for all languages that were not learnt.
+    """
 
     languages: tuple[str, ...]
     grams: np.ndarray
     log_chances: np.ndarray
+    log_background: np.ndarray
 
     @classmethod
     def fit(
@@ -46,7 +68,7 @@ class LanguageProfiles:
             raise ValueError(f"the labels name more than {MAX_LANGUAGES} languages")
         languages = tuple(sorted(sizes))
         if not languages:
-            return cls((), np.zeros(0, np.int64), np.zeros((0, 0)))
+            return cls((), np.zeros(0, np.int64), np.zeros((0, 0)), np.zeros(0))
         number = (F.array_position(F.lit(list(languages)), F.col("lang")) - 1).cast("int")
         size = F.lit([sizes[language] for language in languages])[number]
         sample = rows.where(F.pmod(F.xxhash64("text"), size) < examples_per_language)
@@ -64,31 +86,48 @@ class LanguageProfiles:
         )
         counts = np.array([table[column].to_numpy() for column in columns])
         shares = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
-        chances = (1 - _SMOOTHING) * shares + _SMOOTHING * shares.mean(axis=0)
-        return cls(languages, table["gram"].to_numpy(), np.log(chances) / _OVERLAP)
+        grams, pooled = table["gram"].to_numpy(), shares.mean(axis=0)
+        chances = (1 - _SMOOTHING) * shares + _SMOOTHING * pooled
+        background = _independent_chances(grams, pooled)
+        return cls(languages, grams, np.log(chances) / _OVERLAP, np.log(background) / _OVERLAP)
 
-    def assess(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """For each text, its likelihoods, scaled to add up to 1, and its share of known n-grams.
-
-        A text without letters is equally likely in all languages, and its share is 0.
-        """
+    def assess(self, column: pa.Array) -> Assessment:
+        """Weigh whole texts. One without letters is equally likely in all, and not familiar."""
         words = split_words(column)
         grams, word = _letter_grams(words)
         place = pc.index_in(grams, pa.array(self.grams)).fill_null(-1).to_numpy()
-        known = place >= 0
+        known_word, place = word[place >= 0], place[place >= 0]
         owners = words.owners()
 
-        def per_text(of_word: np.ndarray, values: np.ndarray | None = None) -> np.ndarray:
-            per_word = np.bincount(of_word, values, len(words.distinct))
-            return np.bincount(owners, per_word[words.codes], len(column))
+        def per_word(of_grams: np.ndarray) -> np.ndarray:
+            return np.bincount(known_word, of_grams[place], len(words.distinct))
+
+        def per_text(of_words: np.ndarray) -> np.ndarray:
+            return np.bincount(owners, of_words[words.codes], len(column))
 
-        known_word, place = word[known], place[known]
         scores = np.zeros((len(column), len(self.languages)))
-        for language, log_chances in enumerate(self.log_chances):
-            scores[:, language] = per_text(known_word, log_chances[place])
+        at_best = np.full(len(words.distinct), -np.inf)
+        for language, word_scores in enumerate(map(per_word, self.log_chances)):
+            scores[:, language] = per_text(word_scores)
+            at_best = np.maximum(at_best, word_scores)
         likelihoods = np.exp(scores - scores.max(axis=1, keepdims=True, initial=-np.inf))
-        familiar = per_text(known_word) / np.maximum(per_text(word), 1)
-        return likelihoods / likelihoods.sum(axis=1, keepdims=True), familiar
+        n_grams, n_known = (np.bincount(w, minlength=len(at_best)) for w in (word, known_word))
+        # A learnt language gives an unknown n-gram only the smoothing's share of the background.
+        unknown = (n_grams - n_known) * np.log(_SMOOTHING) / _OVERLAP
+        odds = at_best + unknown - per_word(self.log_background)
+        return Assessment(
+            likelihoods=likelihoods / likelihoods.sum(axis=1, keepdims=True),
+            familiar=per_text(n_known) / np.maximum(per_text(n_grams), 1),
+            learnt_odds=per_text(odds.clip(-_WORD_ODDS, _WORD_ODDS)),
+        )
+
+
+def _independent_chances(grams: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    """The ``shares`` that the n-grams would have if no letter depended on its neighbours."""
+    letters = grams[:, None] >> _CODE_BITS * np.arange(_LONGEST_GRAM) & (1 << _CODE_BITS) - 1
+    present = letters > 0
+    uses = np.bincount(letters.ravel(), (shares[:, None] * present).ravel())
+    return np.prod(uses[letters] / uses.sum(), axis=1, where=present) / _LONGEST_GRAM
 
 
 def _count_grams(batches: Batches) -> Batches:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import string
 from collections import Counter
 
 import pyarrow as pa
@@ -11,10 +12,12 @@ from pyspark.sql import functions as F
 
 from ledgerspark.llm import language_id, queries
 from ledgerspark.llm.language_profiles import LanguageProfiles
-from tests.llm.corpus import SYLLABLES, awkward_rows, documents, prose
+from tests.llm.corpus import SYLLABLES, awkward_rows, documents, numbered, prose
 
 # A word that all three made-up languages use equally.
 SHARED_WORD = "pv"
+# A fourth made-up language, written with the letters of the other three.
+UNLEARNT_SYLLABLES = ["ka", "lo", "mi", "ru", "do", "zi", "fu", "co", "by", "wo"]
 
 
 @pytest.fixture(scope="module")
@@ -66,6 +69,42 @@ def test_context_decides_ambiguous_texts_and_not_clear_ones(spark, profiles):
     assert found == {case: language for case, (_, _, language) in cases.items()}
 
 
+def test_unlearnt_languages_go_and_mixed_or_short_texts_stay(spark, profiles):
+    rng = random.Random(15)
+
+    def invented(pieces, count: int, longest: int) -> str:
+        return " ".join(
+            "".join(rng.choices(pieces, k=rng.randint(2, longest))) for _ in range(count)
+        )
+
+    clean = [
+        prose(rng, 60),
+        prose(rng, 2, "de"),
+        f"{prose(rng, 30, 'de')} {prose(rng, 25, 'fr')}",
+        f"{prose(rng, 40)} {invented(UNLEARNT_SYLLABLES, 8, 4)}",
+        f"{prose(rng, 12)} {''.join(rng.choices(string.ascii_letters, k=60))}",
+    ]
+    foreign = [invented(UNLEARNT_SYLLABLES, 30, 4), invented(string.ascii_lowercase, 30, 9)]
+    by_odds_alone = language_id.Fusion(min_familiar=0)
+    kept = language_id.drop_unidentified(numbered(spark, clean + foreign), profiles, by_odds_alone)
+    assert sorted(row.text for row in kept.collect()) == sorted(clean)
+
+
+def test_a_language_left_out_of_training_is_rejected(spark, sample_books):
+    docs = queries.table(spark, sample_books, "documents")
+    profiles = LanguageProfiles.fit(docs.where("lang != 'de'"))
+    found = language_id.identify(language_id.document_evidence(docs, F.col("lang")), profiles)
+    accepted = dict(found.groupBy("id").agg(F.expr("avg(int(accepted))")).collect())
+    assert accepted.pop("de") <= 0.1
+    assert min(accepted.values()) >= 0.99
+
+
+@pytest.mark.parametrize("prior", [0, 1])
+def test_a_prior_that_no_text_could_change_is_refused(prior):
+    with pytest.raises(ValueError, match="foreign_prior"):
+        language_id.Fusion(foreign_prior=prior)
+
+
 def test_awkward_rows_without_a_known_language_go(spark, profiles):
     rows = awkward_rows()[:-1]
     docs = documents(spark, rows).withColumn("source", F.lit(None).cast("string"))
