@@ -11,6 +11,7 @@ chance. Unlike a count of the n-gram itself, this does not hide an item that lea
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,7 +25,6 @@ from ledgerspark.llm.scratch import store
 from ledgerspark.llm.tasks import (
     Batches,
     map_partitions,
-    map_texts,
     offsets_of,
     ranges,
     run_starts,
@@ -37,6 +37,7 @@ from ledgerspark.operators.frames import union_all
 MATCH, MISMATCH, GAP = 2, -1, -1
 
 _FILTER_BITS = 22
+_HITS_AT_ONCE = 1 << 18
 _ALIGNED_AT_ONCE = 1 << 19
 _MATCH_COLUMNS = "key binary, item_id long, score int, similarity double"
 
@@ -110,10 +111,14 @@ def _block_matches(docs: DataFrame, items: pa.Table, matching: Matching) -> Data
     ids = items["item_id"].combine_chunks()
     index = SeedIndex(ids, vocabulary[codes], words.offsets, chances, matching)
     shared = docs.sparkSession.sparkContext.broadcast(index)
+
+    def match(batches: Batches) -> Batches:
+        for batch in text_batches(batches):
+            yield from shared.value.match(batch)
+
     rows = docs.select(row_key().alias("key"), text_of().alias("text"))
-    found = map_texts(rows, lambda batch: shared.value.match(batch), _MATCH_COLUMNS)
     try:
-        return store(found, "leaks")
+        return store(map_partitions(rows, match, _MATCH_COLUMNS), "leaks")
     finally:
         shared.unpersist()
 
@@ -174,45 +179,74 @@ class SeedIndex:
         self._filter = np.zeros(1 << _FILTER_BITS, bool)
         self._filter[self._seeds >> np.uint64(64 - _FILTER_BITS)] = True
 
-    def match(self, batch: pa.RecordBatch) -> pa.RecordBatch:
+    def match(self, batch: pa.RecordBatch) -> Batches:
         """The ``key`` of each text with each item that it holds, and their best alignment."""
         words = plain_words(batch["text"])
         hashes = words.hashes()[words.codes]
-        doc, item, start, stop = self._passages(hashes, words.offsets)
+        for at, seed in self._hits(hashes):
+            yield self._copies(batch["key"], hashes, *self._passages(at, seed, words.offsets))
+
+    def _hits(self, hashes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The places where seeds occur, and which seeds, for some whole items at a time.
+
+        The items of a template can share a seed that many texts hold, so the hits are counted
+        before they are listed.
+        """
+        grams = hash_ngrams(hashes, self._matching.seed_words)
+        at = np.flatnonzero(self._filter[grams >> np.uint64(64 - _FILTER_BITS)])
+        at = at[np.argsort(grams[at])]
+        found, starts, counts = np.unique(grams[at], return_index=True, return_counts=True)
+        first = np.searchsorted(self._seeds, found)
+        n_seeds = np.searchsorted(self._seeds, found, "right") - first
+        seed, gram = ranges(first, n_seeds), np.repeat(np.arange(len(found)), n_seeds)
+        by_item = np.argsort(self._seed_items[seed])
+        seed, starts, counts = seed[by_item], starts[gram[by_item]], counts[gram[by_item]]
+        edges = np.append(run_starts(self._seed_items[seed]), len(seed))
+        for low, high in slices(np.diff(offsets_of(counts)[edges]), _HITS_AT_ONCE):
+            lot = slice(edges[low], edges[high])
+            yield at[ranges(starts[lot], counts[lot])], np.repeat(seed[lot], counts[lot])
+
+    def _copies(
+        self,
+        keys: pa.Array,
+        hashes: np.ndarray,
+        doc: np.ndarray,
+        item: np.ndarray,
+        start: np.ndarray,
+        stop: np.ndarray,
+    ) -> pa.RecordBatch:
+        """Align passages with their items, and keep each text's best if it amounts to a copy."""
         scores = np.zeros(len(doc), np.int64)
         for low, high in slices(stop - start, _ALIGNED_AT_ONCE):
             passages = hashes, start[low:high], (stop - start)[low:high]
             items = self._words, self._starts[item[low:high]], self._sizes[item[low:high]]
             scores[low:high] = smith_waterman(*passages, *items)
-        pairs = run_starts(item * batch.num_rows + doc)
+        pairs = run_starts(item * len(keys) + doc)
         doc, item, scores = doc[pairs], item[pairs], np.maximum.reduceat(scores, pairs)
         sizes, matching = self._sizes[item], self._matching
         needed = np.clip(matching.min_similarity * sizes, matching.short_run, matching.long_run)
         found = {
-            "key": batch["key"].take(doc),
+            "key": keys.take(doc),
             "item_id": self._item_ids.take(item),
             "score": scores.astype(np.int32),
             "similarity": scores / (MATCH * sizes),
         }
         return pa.record_batch(found).filter(pa.array(scores >= MATCH * np.minimum(needed, sizes)))
 
-    def _passages(self, hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+    def _passages(
+        self, at: np.ndarray, seed: np.ndarray, offsets: np.ndarray
+    ) -> tuple[np.ndarray, ...]:
         """The text, item, start and stop of each stretch around seeds, ordered by item and text.
 
         A stretch leaves room for a copy twice as long as the item. Overlapping ones are joined.
         """
-        grams = hash_ngrams(hashes, self._matching.seed_words)
-        at = np.flatnonzero(self._filter[grams >> np.uint64(64 - _FILTER_BITS)])
-        first = np.searchsorted(self._seeds, grams[at])
-        counts = np.searchsorted(self._seeds, grams[at], "right") - first
-        at, seed = np.repeat(at, counts), ranges(first, counts)
         item, before = self._seed_items[seed], self._seed_offsets[seed]
         doc = np.searchsorted(offsets, at, "right") - 1
         start = np.maximum(at - 2 * before, offsets[doc])
         stop = np.minimum(at + 2 * (self._sizes[item] - before), offsets[doc + 1])
         order = np.lexsort((start, item))
         doc, item, start, stop = doc[order], item[order], start[order], stop[order]
-        apart = item * len(hashes)
+        apart = item * offsets[-1]
         reached = np.maximum.accumulate(np.append(0, apart + stop))[:-1]
         heads = np.flatnonzero(apart + start >= reached)
         return doc[heads], item[heads], start[heads], np.maximum.reduceat(stop, heads)

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ledgerspark.llm import decontamination
-from ledgerspark.llm.decontamination import Matching, smith_waterman
+from ledgerspark.llm.decontamination import Matching, SeedIndex, plain_words, smith_waterman
 from tests.llm.corpus import awkward_rows, documents, numbered, prose, words
 from tests.support import rows_of
 
@@ -72,6 +74,20 @@ def test_an_item_that_leaked_into_most_documents_is_still_found(spark):
     assert [row.doc_id for row in kept.collect()] == [500]
 
 
+def test_a_seed_of_many_items_and_many_texts_takes_bounded_memory():
+    items = plain_words(pa.array([f"what is the a{n} b{n} c{n}" for n in range(1000)]))
+    hashes = items.hashes()[items.codes]
+    chances = np.full(len(hashes), 1e-4)
+    index = SeedIndex(pa.array(range(1000)), hashes, items.offsets, chances, Matching())
+    texts = [f"{'what is the ' * 3}a{n} b{n} c{n}" for n in range(1000)]
+    tracemalloc.start()
+    found = pa.concat_batches(index.match(pa.record_batch({"key": range(1000), "text": texts})))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert found["key"].to_pylist() == found["item_id"].to_pylist() == list(range(1000))
+    assert peak < 100 << 20
+
+
 def test_awkward_documents_and_items(spark):
     rows = awkward_rows()
     ending = " ".join(rows[-2][1].split()[-30:])
