@@ -2,7 +2,8 @@
 
 Each item is indexed by its rare word n-grams. A passage in which such a seed occurs is aligned
 with the item by Smith-Waterman, word by word. Words are compared in lower case, and without
-anything that is not a letter or a digit.
+anything that is not a letter or a digit. Any kind of space ends a word, and a Chinese character is
+a word by itself.
 
 An n-gram is rare if its words, at their frequencies in the whole corpus, would seldom meet by
 chance. Unlike a count of the n-gram itself, this does not hide an item that leaked many times.
@@ -36,6 +37,7 @@ from ledgerspark.operators.frames import union_all
 
 MATCH, MISMATCH, GAP = 2, -1, -1
 
+_WORD_BREAKS = r"(\p{Han})|[^\PZ ]"
 _FILTER_BITS = 22
 _HITS_AT_ONCE = 1 << 18
 _ALIGNED_AT_ONCE = 1 << 19
@@ -125,7 +127,7 @@ def _block_matches(docs: DataFrame, items: pa.Table, matching: Matching) -> Data
 
 def plain_words(column: pa.Array) -> Words:
     """The words of texts in lower case, with only their letters and digits."""
-    words = split_words(column)
+    words = split_words(pc.replace_substring_regex(column, _WORD_BREAKS, r" \1 "))
     bare = pc.replace_substring_regex(words.distinct, r"[^\pL\pN]+", "")
     return words.respelled(pc.utf8_lower(bare))
 

@@ -74,6 +74,20 @@ def test_an_item_that_leaked_into_most_documents_is_still_found(spark):
     assert [row.doc_id for row in kept.collect()] == [500]
 
 
+def test_copies_are_found_across_unusual_spaces_and_without_any(spark):
+    rng = random.Random(16)
+    spaced, unspaced = words(rng, 20), "一列火车从甲地开往乙地需要几个小时"
+    texts = [
+        *(space.join(spaced) for space in "\u00a0\u2009\u2028\u3000"),
+        f"题目：{unspaced}？答案",
+        unspaced.replace("火车", "汽车"),
+        "他每天坐火车上班，路上需要半个小时。",
+    ]
+    benchmark = benchmark_of(spark, [(1, " ".join(spaced)), (2, unspaced)])
+    found = decontamination.find_leaks(numbered(spark, texts), benchmark).orderBy("doc_id")
+    assert [row.item_id for row in found.collect()] == [1, 1, 1, 1, 2, 2, None]
+
+
 def test_a_seed_of_many_items_and_many_texts_takes_bounded_memory():
     items = plain_words(pa.array([f"what is the a{n} b{n} c{n}" for n in range(1000)]))
     hashes = items.hashes()[items.codes]
