@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerspark.llm.scratch import Scratch
 from ledgerspark.operators.joins import Lookup
+from ledgerspark.runtime import shuffle_partitions
 
 BROADCAST_KEYS = 200_000
 
@@ -44,6 +45,22 @@ def split_join(
     return Lookup(table, keys, max_rows=sys.maxsize).attach(facts, how)
 
 
+def fan_out(rows: DataFrame, count: str, number: str) -> DataFrame:
+    """As many copies of each row as its positive ``count`` says, each with a ``number`` from 0.
+
+    They are made in two steps with a shuffle between, so that the copies of one row are spread
+    over tasks in lots of the square root of their count.
+    """
+    stride = f"int(ceil(sqrt({count})))"
+    lot = f"sequence(_lowest, least(_lowest + {stride}, {count}) - 1)"
+    return (
+        rows.selectExpr("*", f"explode(sequence(0, {count} - 1, {stride})) AS _lowest")
+        # The number is given, or adaptive execution would merge these few rows into one task.
+        .repartition(shuffle_partitions(rows.sparkSession), *rows.columns, "_lowest")
+        .selectExpr(*rows.columns, f"explode({lot}) AS {number}")
+    )
+
+
 def keyed(docs: DataFrame) -> DataFrame:
     """Each document's ``key`` beside its whole ``row``, in which no column name can clash."""
     return docs.select(row_key().alias("key"), F.struct("*").alias("row"))

@@ -21,7 +21,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark.llm.documents import digest, keyed, only, row_key, split_join, text_of, without
+from ledgerspark.llm.documents import (
+    digest,
+    fan_out,
+    keyed,
+    only,
+    row_key,
+    split_join,
+    text_of,
+    without,
+)
 from ledgerspark.llm.scratch import Scratch, store
 from ledgerspark.llm.tasks import flat, offsets_of, ranges
 from ledgerspark.llm.weighted_shingles import Likeness, sketch_texts
@@ -146,7 +155,8 @@ def _verified(
     """Compare, under each leader, every ``pivot`` with the members that have another ``label``.
 
     They form a grid of tiles, in which a pivot has a row and a member a column. Where pivots are
-    few, and so cheap to send many times, the columns are narrower than memory requires.
+    few, and so cheap to send many times, the columns are narrower than memory requires. A row is
+    as long as its group is large, so no single task copies a pivot along it.
     """
     by_size = f"sum(size) / {likeness.tile_shingles}"
     by_count = f"count(*) / greatest(count_if(pivot), {_LEAST_COLUMN})"
@@ -154,15 +164,19 @@ def _verified(
         F.expr(f"int(ceil(sum(if(pivot, size, 0)) / {likeness.tile_shingles})) AS height"),
         F.expr(f"int(ceil(greatest({by_size}, {by_count}))) AS width"),
     )
-    column = "transform(sequence(0, height - 1), y -> struct(y AS y, own_x AS x))"
-    row = "transform(sequence(0, width - 1), x -> struct(own_y AS y, x AS x))"
-    seats = (
+    own_tile = "pmod(hash(node, 0), height) AS own_y", "pmod(hash(node), width) AS own_x"
+    placed = (
         split_join(members, grids.where("height > 0"), ["leader"])
-        .selectExpr("*", "pmod(hash(node, 0), height) AS own_y", "pmod(hash(node), width) AS own_x")
-        .selectExpr("*", f"inline(array_union({column}, if(pivot, {row}, array())))")
-        .selectExpr(*_TILE, "node", "label", "pivot", "y = own_y AS asks", "x = own_x AS answers")
+        .selectExpr("leader", "node", "label", "pivot", "height", "width", *own_tile)
+        .join(nodes.drop("key", "size"), "node")
+    )
+    in_column = placed.selectExpr("*", "own_x AS x", "explode(sequence(0, height - 1)) AS y")
+    in_row = fan_out(placed.where("pivot AND width > 1"), "width", "x").where("x != own_x")
+    tiles = (
+        in_column.unionByName(in_row.selectExpr("*", "own_y AS y"))
+        .selectExpr("*", "y = own_y AS asks", "x = own_x AS answers")
+        .groupBy(*_TILE)
     )
-    tiles = seats.join(nodes.drop("key", "size"), "node").groupBy(*_TILE)
     links = tiles.applyInArrow(lambda tile: _compare(tile, likeness.overlap_share), _LINK_COLUMNS)
     return scratch.store(links, "links")
 

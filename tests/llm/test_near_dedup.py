@@ -9,9 +9,11 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerspark.llm import documents as document_filters
 from ledgerspark.llm import near_dedup, queries
+from ledgerspark.llm.documents import fan_out
 from ledgerspark.llm.weighted_shingles import Likeness, weighted_samples
 from tests.llm.corpus import awkward_rows, documents, numbered, prose, words
 
@@ -92,3 +94,11 @@ def test_one_row_of_each_class_stays_among_awkward_rows(spark, monkeypatch):
     assert kept.dtypes == docs.dtypes
     expected = {*rows, (6, rows[-2][1] + " and more")} - {(2, ""), (None, None), rows[-2]}
     assert Counter(row[:2] for row in kept.collect()) == Counter(expected)
+
+
+def test_the_copies_of_one_row_are_all_made_and_not_by_one_task(spark):
+    widths = [1, 2, 3, 4, 5, 17, 10_000]
+    rows = spark.range(1).select(F.explode(F.lit(widths)).alias("width"))
+    copies = fan_out(rows, "width", "x").withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row[:2] for row in copies) == [(n, x) for n in widths for x in range(n)]
+    assert max(Counter(row.task for row in copies).values()) < 5000
