@@ -28,6 +28,7 @@ from ledgerspark.llm.tasks import (
     map_partitions,
     offsets_of,
     ranges,
+    run_heads,
     run_starts,
     slices,
     text_batches,
@@ -48,9 +49,11 @@ _MATCH_COLUMNS = "key binary, item_id long, score int, similarity double"
 class Matching:
     """What counts as a seed, and what as a copy.
 
-    A seed has ``seed_words`` words, a chance of at most ``seed_chance`` and stands in at most
-    ``seed_items`` places of the benchmark; an item's ``min_seeds`` rarest n-grams are seeds
-    anyway. An alignment is a copy if its ``similarity``, the share of the item's perfect score,
+    A seed has ``seed_words`` words and a chance of at most ``seed_chance``, however many items
+    share it. An item's ``min_seeds`` rarest n-grams, and the rarest of each run of its words that
+    would count as a copy, are seeds anyway.
+
+    An alignment is a copy if its ``similarity``, the share of the item's perfect score,
     reaches ``min_similarity``, or if it scores as much as ``long_run`` verbatim words. It must
     also score as much as ``short_run`` of them, or be the whole item. Items of fewer than
     ``seed_words`` words cannot be told from chance, and match nothing. The benchmark is broadcast
@@ -59,7 +62,6 @@ class Matching:
 
     seed_words: int = 3
     seed_chance: float = 1e-7
-    seed_items: int = 50
     min_seeds: int = 8
     min_similarity: float = 0.5
     long_run: int = 13
@@ -173,10 +175,17 @@ class SeedIndex:
         offset = place - self._starts[item]
         grams = hash_ngrams(words, matching.seed_words)[place]
         chance = np.prod([word_chances[place + n] for n in range(matching.seed_words)], axis=0)
-        _, gram, uses = np.unique(grams, return_inverse=True, return_counts=True)
-        is_seed = (chance <= matching.seed_chance) & (uses[gram] <= matching.seed_items)
-        is_seed[np.lexsort((chance, uses[gram], item))[offset < matching.min_seeds]] = True
-        seeds = np.flatnonzero(is_seed)[np.argsort(grams[is_seed])]
+        run = np.clip(matching.min_similarity * self._sizes, matching.short_run, matching.long_run)
+        self._needed = np.minimum(run, self._sizes)
+        span = np.maximum(np.ceil(self._needed).astype(int) - matching.seed_words + 1, 1)[item]
+        runs = np.flatnonzero(offset + span <= n_grams[item])
+        is_seed = chance <= matching.seed_chance
+        is_seed[np.lexsort((chance, item))[offset < matching.min_seeds]] = True
+        is_seed[_least_of_each(chance, runs, span[runs])] = True
+        seeds = np.flatnonzero(is_seed)[np.argsort(grams[is_seed], kind="stable")]
+        # Where an item repeats a seed, the stretches of its first and last place cover the others.
+        first = run_heads(grams[seeds]) | run_heads(item[seeds])
+        seeds = seeds[first | np.roll(first, -1)]
         self._seeds, self._seed_items, self._seed_offsets = grams[seeds], item[seeds], offset[seeds]
         self._filter = np.zeros(1 << _FILTER_BITS, bool)
         self._filter[self._seeds >> np.uint64(64 - _FILTER_BITS)] = True
@@ -225,15 +234,13 @@ class SeedIndex:
             scores[low:high] = smith_waterman(*passages, *items)
         pairs = run_starts(item * len(keys) + doc)
         doc, item, scores = doc[pairs], item[pairs], np.maximum.reduceat(scores, pairs)
-        sizes, matching = self._sizes[item], self._matching
-        needed = np.clip(matching.min_similarity * sizes, matching.short_run, matching.long_run)
         found = {
             "key": keys.take(doc),
             "item_id": self._item_ids.take(item),
             "score": scores.astype(np.int32),
-            "similarity": scores / (MATCH * sizes),
+            "similarity": scores / (MATCH * self._sizes[item]),
         }
-        return pa.record_batch(found).filter(pa.array(scores >= MATCH * np.minimum(needed, sizes)))
+        return pa.record_batch(found).filter(pa.array(scores >= MATCH * self._needed[item]))
 
     def _passages(
         self, at: np.ndarray, seed: np.ndarray, offsets: np.ndarray
@@ -254,6 +261,15 @@ class SeedIndex:
         return doc[heads], item[heads], start[heads], np.maximum.reduceat(stop, heads)
 
 
+def _least_of_each(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Where the least value of each slice stands."""
+    least = starts
+    for step in range(1, sizes.max(initial=0)):
+        other = starts + np.minimum(step, sizes - 1)
+        least = np.where(values[other] < values[least], other, least)
+    return least
+
+
 def smith_waterman(
     text: np.ndarray,
     text_starts: np.ndarray,

@@ -74,6 +74,28 @@ def test_an_item_that_leaked_into_most_documents_is_still_found(spark):
     assert [row.doc_id for row in kept.collect()] == [500]
 
 
+@pytest.mark.parametrize("block_bytes", [8 << 20, 40_000], ids=["one", "many"])
+def test_a_passage_that_many_items_share_is_credited_to_them_all(spark, block_bytes):
+    rng = random.Random(17)
+    context = prose(rng, 200)
+    items = [(n, f"{context} {' '.join(f'q{n}w{at}' for at in range(10))}") for n in range(60)]
+    docs = numbered(spark, [context, prose(rng, 200)])
+    matching = Matching(block_bytes=block_bytes)
+    found = rows_of(decontamination.find_leaks(docs, benchmark_of(spark, items), matching))
+    assert found == [(0, True, 60, 0, 400, 200 / 210), (1, False, 0, None, None, None)]
+
+
+def test_every_long_run_is_found_even_if_all_its_words_are_common():
+    item = [f"w{at}" for at in range(100)]
+    split = plain_words(pa.array([" ".join(item)]))
+    chances = np.random.default_rng(18).uniform(0.01, 0.02, len(item))
+    hashes = split.hashes()[split.codes]
+    index = SeedIndex(pa.array([1]), hashes, split.offsets, chances, Matching())
+    texts = [" ".join(item[at : at + 13]) for at in range(88)]
+    found = pa.concat_batches(index.match(pa.record_batch({"key": range(88), "text": texts})))
+    assert found["key"].to_pylist() == list(range(88))
+
+
 def test_copies_are_found_across_unusual_spaces_and_without_any(spark):
     rng = random.Random(16)
     spaced, unspaced = words(rng, 20), "一列火车从甲地开往乙地需要几个小时"
