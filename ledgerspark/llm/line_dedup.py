@@ -1,7 +1,7 @@
 """Removing lines that repeat an earlier line of the corpus, exactly or within a few edits.
 
 Near repeats are found by a segment-partition join (Li, Deng, Wang and Feng, 2011). A line is
-indexed by ``max_edits + 1`` disjoint segments, of which that many edits must leave one intact.
+indexed by disjoint segments, one more than the edits it is allowed, so that one must stay intact.
 Every line probes the index with the few substrings at which such a segment could then stand, and
 what it meets is verified by edit distance. Lines of a template would all meet under its segments,
 so they are indexed anew by their rarest short ones. All of it is DataFrame code, run in the JVM.
@@ -13,6 +13,7 @@ never lists pairs. Rows that agree in id and text are one document, and are all
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -40,15 +41,16 @@ _SHORT_SEGMENT = 4
 class LineRules:
     """What counts as a repeat. Lines end at LF, and lengths and edits are in characters.
 
-    Lines shorter than ``min_length`` coincide by chance, and always stay. Edits are allowed only
-    between lines of at least ``near_length``. The other two have no effect on the result: a
-    segment of more than ``template_lines`` lines is replaced by rarer ones, and one task joins at
-    most about ``tile_lines`` probing lines of a segment to as many indexed ones.
+    Lines shorter than ``min_length`` coincide by chance, and always stay. All ``max_edits`` are
+    allowed between lines of at least ``near_length``; below that, the shorter line's share of
+    them, rounded down. The other two have no effect on the result: a segment of more than
+    ``template_lines`` lines is replaced by rarer ones, and one task joins at most about
+    ``tile_lines`` probing lines of a segment to as many indexed ones.
     """
 
     max_edits: int = 3
     min_length: int = 10
-    near_length: int = 32
+    near_length: int = 24
     template_lines: int = 20_000
     tile_lines: int = 1000
 
@@ -56,6 +58,14 @@ class LineRules:
         if self.near_length < max(self.min_length, 2 * (self.max_edits + 1)):
             raise ValueError("near_length must reach min_length and two characters a segment")
 
+    def short_lengths(self) -> dict[int, range]:
+        """The lengths of the lines that are allowed each number of edits below ``max_edits``."""
+
+        def least(edits: int) -> int:
+            return max(math.ceil(edits * self.near_length / self.max_edits), self.min_length)
+
+        return {edits: range(least(edits), least(edits + 1)) for edits in range(1, self.max_edits)}
+
 
 def line_report(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
     """Each row's ``doc_id``, its ``n_lines``, how many of them went, and the ``text`` left.
@@ -150,36 +160,48 @@ def _distinct_lines(documents: DataFrame, rules: LineRules) -> DataFrame:
 
 
 def _with_signatures(lines: DataFrame, rules: LineRules) -> DataFrame:
-    """Add hashes of a line's ``max_edits + 1`` own segments, then of its other probing substrings.
+    """Add hashes of a line's own segments, then of its other probing substrings.
 
     Segments are laid from both ends of a line. Some intact one has no more edits between it and
     its end than it has segments there, which bounds how far it can have moved. Their width follows
     the line's length, so a line also probes with the widths of slightly shorter and longer lines.
+    Short lines have fewer segments, and are probed for by all lines within reach of their length.
     """
     edits, chars, size = rules.max_edits, F.col("chars"), F.col("size")
-    places = [
-        (segment, shift)
-        for shift in sorted(range(-edits, edits + 1), key=abs)
-        for segment in range(abs(shift), edits + 1 - abs(shift))
-    ]
 
-    def hashes(width: Column) -> Column:
+    def hashes(width: Column, edits: int = edits) -> Column:
         def start(segment: int) -> Column:
             return segment * width if 2 * segment <= edits else size - (edits + 1 - segment) * width
 
-        parts = ((at, part_of(chars, start(at) + shift, width)) for at, shift in places)
-        return F.array(*(F.xxhash64(F.lit(segment), part) for segment, part in parts))
+        parts = (
+            (segment, part_of(chars, start(segment) + shift, width))
+            for shift in sorted(range(-edits, edits + 1), key=abs)
+            for segment in range(abs(shift), edits + 1 - abs(shift))
+        )
+        return F.array(*(F.xxhash64(F.lit(edits << 8 | segment), part) for segment, part in parts))
+
+    def only_if(condition: Column, signatures: Column) -> Column:
+        return F.when(condition, signatures).otherwise(F.array())
+
+    own_short, other_short = [], []
+    for fewer, lengths in rules.short_lengths().items():
+        short = hashes(F.lit(lengths.start // (fewer + 1)), fewer)
+        among = size.between(lengths.start, lengths.stop - 1)
+        in_reach = size.between(lengths.start - fewer + 1, lengths.stop - 1 + fewer)
+        own_short.append(only_if(among, short))
+        other_short.append(only_if(in_reach & ~among, short))
 
     # Spelled out, because a function over an array of widths would keep this from being compiled.
     near = {"shorter": F.greatest(size - edits, F.lit(rules.near_length)), "longer": size + edits}
     own = F.col("own")
-    further = (F.when(w != own, hashes(w)).otherwise(F.array()) for w in map(F.col, near))
-    signatures = F.when(size >= rules.near_length, F.concat(hashes(own), *further))
+    further = (only_if(w != own, hashes(w)) for w in map(F.col, near))
+    full = only_if(size > rules.near_length - edits, F.concat(hashes(own), *further))
+    sizes = {"own": F.greatest(size, F.lit(rules.near_length)), **near}
     return (
         lines.withColumn("chars", utf32(F.col("line")))
         .withColumn("size", size_of(chars))
-        .withColumns({name: _segment_width(n, edits) for name, n in {"own": size, **near}.items()})
-        .withColumn("signatures", signatures)
+        .withColumns({name: _segment_width(n, edits) for name, n in sizes.items()})
+        .withColumn("signatures", F.concat(*own_short, full, *other_short))
     )
 
 
@@ -196,10 +218,12 @@ def _by_rarest_segments(lines: DataFrame, rules: LineRules) -> DataFrame:
     Any ``max_edits + 1`` disjoint segments will do, if each is probed for at every possible shift.
     """
     edits, chars = rules.max_edits, F.col("chars")
-    width = min(_SHORT_SEGMENT, rules.near_length // (edits + 1))
+    shares = (lengths.start // (fewer + 1) for fewer, lengths in rules.short_lengths().items())
+    width = min(_SHORT_SEGMENT, rules.near_length // (edits + 1), *shares)
 
     def hashes(shift: int) -> Column:
-        starts = F.sequence(F.lit(0), size_of(chars) - width - shift, F.lit(width))
+        last = F.greatest(size_of(chars) - width - shift, F.lit(0))
+        starts = F.sequence(F.lit(0), last, F.lit(width))
         return F.transform(starts, lambda at: F.xxhash64(at, part_of(chars, at + shift, width)))
 
     lines = lines.select(*_PLACE, utf32(F.col("line")).alias("chars"))
@@ -267,7 +291,7 @@ def _with_texts(meetings: DataFrame, documents: DataFrame) -> DataFrame:
 
 
 def _near_repeats(candidates: DataFrame, rules: LineRules) -> DataFrame:
-    """The places of lines within ``max_edits`` of an earlier one, once for each tile that says so.
+    """The places of lines close enough to an earlier one, once for each tile that says so.
 
     A large bucket is a grid of tiles. A probing line goes to one row of it, and an indexed line to
     one column, so that every two meet exactly once.
@@ -279,21 +303,23 @@ def _near_repeats(candidates: DataFrame, rules: LineRules) -> DataFrame:
     def every_tile(count: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.ceil(F.col(count) / rules.tile_lines) - 1))
 
-    entries = candidates.select("*", F.inline("buckets")).drop("buckets")
+    share = F.expr(f"least(size, {rules.near_length}) * {rules.max_edits} DIV {rules.near_length}")
+    allowed = "least(late.edits, early.edits)"
+    entries = candidates.select("*", share.alias("edits"), F.inline("buckets")).drop("buckets")
     probing = entries.withColumn("y", own_tile("n_probing"))
     probing = probing.withColumn("x", every_tile("n_indexed"))
     indexed = entries.where("indexed").withColumn("x", own_tile("n_indexed"))
     indexed = indexed.withColumn("y", every_tile("n_probing"))
     cheap_tests = [
         "late.bucket = early.bucket AND late.x = early.x AND late.y = early.y",
-        f"abs(late.size - early.size) <= {rules.max_edits}",
+        f"abs(late.size - early.size) <= {allowed}",
         *(
             f"coalesce(bit_count(late.sketch{gram} ^ early.sketch{gram}), 0)"
-            f" <= {2 * gram * rules.max_edits}"
+            f" <= {2 * gram} * {allowed}"
             for gram in _SKETCH_GRAMS
         ),
         "(early.id, early.tag, early.pos) < (late.id, late.tag, late.pos)",
     ]
     distance = banded_distance(F.col("late.line"), F.col("early.line"), rules.max_edits)
-    close = F.expr(" AND ".join(cheap_tests)) & (distance <= rules.max_edits)
+    close = F.expr(" AND ".join(cheap_tests)) & (distance <= F.expr(allowed))
     return probing.alias("late").join(indexed.alias("early"), close, "semi").select(*_PLACE)

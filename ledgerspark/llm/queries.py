@@ -67,7 +67,7 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document without the lines that are within three edits of an earlier line."""
+    """Every document without the lines that are within a few edits of an earlier line."""
     return line_dedup.line_report(table(spark, folder, "documents"))
 
 

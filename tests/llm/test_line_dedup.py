@@ -33,15 +33,19 @@ def within(a: str, b: str, edits: int) -> bool:
     return same is None or any(within(a[same + i :], b[same + j :], edits - 1) for i, j in steps)
 
 
+def allowed(a: str, b: str, rules: LineRules) -> int:
+    return min(len(a), len(b), rules.near_length) * rules.max_edits // rules.near_length
+
+
 def brute_force(texts: list[str], rules: LineRules) -> list[tuple]:
     seen, report = set(), []
     for doc_id, text in enumerate(texts):
         lines, kept, fates = text.split("\n"), [], Counter()
         for line in lines:
-            partners = (s for s in seen if min(len(s), len(line)) >= rules.near_length)
+            partners = (s for s in seen if min(len(s), len(line)) >= rules.min_length)
             if len(line) >= rules.min_length and line in seen:
                 fates["exact"] += 1
-            elif any(within(line, other, rules.max_edits) for other in partners):
+            elif any(within(line, other, allowed(line, other, rules)) for other in partners):
                 fates["near"] += 1
             else:
                 kept.append(line)
@@ -84,6 +88,21 @@ def test_lines_go_as_by_brute_force(spark, rules):
     assert sorted(line_dedup.line_report(numbered(spark, texts), rules).collect()) == expected
 
 
+def test_short_lines_are_allowed_fewer_edits(spark):
+    pairs = [
+        ("Read more", "Read mode", 0),
+        ("Contact us", "Contact Us", 1),
+        ("Opening hours", "Opening tour", 0),
+        ("Share this story", "Share this story!!", 1),
+        ("Back to the top", "Back to the top.", 1),
+        ("Print the whole page", "Print the whole book", 0),
+        ("Sign to leave a comment.", "Sign in to leave a comment.", 1),
+        ("All rights reserved by its maker", "All rights reserved by it maker", 1),
+    ]
+    report = line_dedup.line_report(numbered(spark, (f"{a}\n{b}" for a, b, _ in pairs)))
+    assert [row.n_near for row in sorted(report.collect())] == [near for *_, near in pairs]
+
+
 def test_a_counter_in_a_line_of_every_document_leaves_one_such_line(spark):
     rng = random.Random(3)
     footer = "You are visitor {:03} of this made-up site, welcome"
