@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import closing
 from urllib.parse import SplitResult
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,17 +68,29 @@ class Files:
         self._move(draft, path)
 
     def write_lines(self, path: str, lines: DataFrame) -> None:
-        """Write a one-partition frame of strings as one file, seen whole or not at all."""
+        """Write a frame of strings as one file, seen whole or not at all.
+
+        Its partitions are written side by side, and their bytes then joined in order.
+        """
         if self._fs.isDirectory(self._path(path)):
             raise IsADirectoryError(f"{path} is a folder")
         draft = _draft_beside(path)
         try:
             lines.write.option("maxRecordsPerFile", 0).text(draft, compression="none")
-            (part,) = (name for name in self.names(draft) if name.startswith("part-"))
-            self._move(f"{draft}/{part}", path)
+            names = (name for name in self.names(draft) if name.startswith("part-"))
+            parts = [f"{draft}/{name}" for name in sorted(names, key=_part_number)]
+            whole = parts[0] if len(parts) == 1 else self._concatenate(parts, f"{draft}/whole")
+            self._move(whole, path)
         finally:
             self._fs.delete(self._path(draft), True)
 
+    def _concatenate(self, parts: list[str], path: str) -> str:
+        with closing(self._fs.create(self._path(path))) as target:
+            for part in parts:
+                with closing(self._fs.open(self._path(part))) as source:
+                    self._hadoop("io.IOUtils").copyBytes(source, target, self._conf, False)
+        return path
+
     def remove_scratch(self, folder: str) -> None:
         """Remove a folder that this run has made in its own scratch space."""
         self._fs.delete(self._path(folder), True)
@@ -98,6 +111,10 @@ class Files:
             context.rename(source, target, options)
 
 
+def _part_number(name: str) -> int:
+    return int(name.split("-")[1])
+
+
 def _draft_beside(path: str) -> str:
     """A new name in the folder of ``path`` that Spark's readers pass over."""
     folder, slash, _ = path.rpartition("/")
