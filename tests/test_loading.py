@@ -224,6 +224,14 @@ def test_stray_quotes_cost_only_their_own_records(spark, warehouse, deliver, dam
     assert rows_of(refused, "position", "record", "reason") == expected
 
 
+def test_a_quoted_field_of_very_many_lines_loads_as_one_record(warehouse, deliver, monkeypatch):
+    monkeypatch.setattr(quoted_lines, "SLICE_LINES", 5000)
+    note = "\n".join(f"remark {n}" for n in range(12_000))
+    lines = [f"{POSTING_HEADER};note", f'1-1-2018;1;2;5;5;"{note}"', "1-1-2018;3;2;5;5;brief"]
+    load_extracts(warehouse, deliver(POSTINGS, *lines))
+    assert rows_of(warehouse.read(POSTINGS), "credit_account_rk") == [(1,), (3,)]
+
+
 def test_an_unclosed_quote_fails_a_strict_load(warehouse, deliver):
     fill(warehouse, postings=[posting(1, 1, 2, 5)])
     with pytest.raises(RefusedFileError, match="1 in ft_posting_f.csv"):
