@@ -9,11 +9,13 @@ are never listed:
    those it is already connected to and those whose weights rule a link out.
 
 So a group of copies costs about one comparison for each, and no link that matters is lost.
-Comparisons run in tiles of bounded size, however large a bucket is.
+Comparisons run in tiles of bounded size, however large a bucket is. In a family whose members are
+just too far apart, one matrix product rules out nearly all the pairs of a tile.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -37,6 +39,9 @@ from ledgerspark.llm.weighted_shingles import Likeness, sketch_texts
 from ledgerspark.operators.graphs import connected_components
 
 _LEAST_COLUMN = 50
+_FEW_PIVOTS = 8
+_MATRIX_CELLS = 2_000_000
+_ROUNDING = 1e-9
 _TILE = ("leader", "y", "x")
 _LINKS = pa.schema({"source": pa.int64(), "target": pa.int64(), "originality": pa.float64()})
 _LINK_COLUMNS = "source long, target long, originality double"
@@ -188,13 +193,18 @@ def _compare(tile: pa.Table, overlap_share: float) -> pa.Table:
         for name in ("node", "total", "shared", "pivot", "asks", "answers", "label")
     )
     bands = flat(tile["bands"])[1].reshape(len(node), -1)
-    overlaps = partial(_overlaps, *flat(tile["shingles"]), flat(tile["weights"])[1])
+    texts = *flat(tile["shingles"]), flat(tile["weights"])[1]
+    overlaps, asking = partial(_overlaps, *texts), np.flatnonzero(pivot & asks)
+    if len(asking) > _FEW_PIVOTS:
+        bounds = _overlap_bounds(*texts, asking)
+    else:
+        bounds = (np.minimum(shared[own], shared) for own in asking)
     links = []
-    for own in np.flatnonzero(pivot & asks):
+    for own, at_most in zip(asking, bounds, strict=True):
         needed = overlap_share * (total[own] + total)
         # Of two pivots, only the one with the lesser number asks.
         open_to_it = answers & ~(pivot & (node <= node[own]))
-        others = np.flatnonzero(open_to_it & (np.minimum(shared[own], shared) >= needed))
+        others = np.flatnonzero(open_to_it & (at_most >= needed))
         others = others[(bands[others] == bands[own]).any(axis=1)]
         step = 4
         while len(others := others[label[others] != label[own]]):
@@ -206,6 +216,29 @@ def _compare(tile: pa.Table, overlap_share: float) -> pa.Table:
     return pa.Table.from_struct_array(pa.array(links, pa.struct(_LINKS)))
 
 
+def _overlap_bounds(
+    edges: np.ndarray, shingles: np.ndarray, weights: np.ndarray, asking: np.ndarray
+) -> Iterator[np.ndarray]:
+    """For each ``asking`` text, an upper bound on its :func:`_overlaps` with every text.
+
+    The lesser of two weights is at most their geometric mean, so the commonest shingles make a
+    matrix product. The other repeated ones add no more than either text holds of them.
+    """
+    n_texts = len(edges) - 1
+    side = max(_MATRIX_CELLS // n_texts, 1)
+    owners = np.repeat(np.arange(n_texts), np.diff(edges))
+    _, codes, counts = np.unique(shingles, return_inverse=True, return_counts=True)
+    ranks = np.argsort(np.argsort(-counts))[codes]
+    n_repeated = np.count_nonzero(counts > 1)
+    roots = np.zeros((n_texts, min(side, n_repeated)))
+    common = ranks < roots.shape[1]
+    roots[owners[common], ranks[common]] = np.sqrt(weights[common])
+    rest = np.bincount(owners, weights * (~common & (ranks < n_repeated)), n_texts)
+    for low in range(0, len(asking), side):
+        own = asking[low : low + side]
+        yield from (roots[own] @ roots.T + np.minimum(rest[own, None], rest)) * (1 + _ROUNDING)
+
+
 def _overlaps(
     edges: np.ndarray, shingles: np.ndarray, weights: np.ndarray, own: int, others: np.ndarray
 ) -> np.ndarray:

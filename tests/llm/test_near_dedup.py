@@ -8,12 +8,14 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerspark.llm import documents as document_filters
 from ledgerspark.llm import near_dedup, queries
 from ledgerspark.llm.documents import fan_out
+from ledgerspark.llm.tasks import flat
 from ledgerspark.llm.weighted_shingles import Likeness, weighted_samples
 from tests.llm.corpus import awkward_rows, documents, numbered, prose, words
 
@@ -102,3 +104,41 @@ def test_the_copies_of_one_row_are_all_made_and_not_by_one_task(spark):
     copies = fan_out(rows, "width", "x").withColumn("task", F.spark_partition_id()).collect()
     assert sorted(row[:2] for row in copies) == [(n, x) for n in widths for x in range(n)]
     assert max(Counter(row.task for row in copies).values()) < 5000
+
+
+def tile_of(shingles: list[np.ndarray], weights: list[np.ndarray]) -> pa.Table:
+    """Texts that share a band, and of which none is known to be connected to another."""
+    nodes, totals = np.arange(len(shingles)), [own.sum() for own in weights]
+    return pa.table(
+        {"node": nodes, "label": nodes, "total": totals, "shared": totals}
+        | dict.fromkeys(("pivot", "asks", "answers"), nodes >= 0)
+        | {"bands": [[0]] * len(nodes), "shingles": shingles, "weights": weights}
+    )
+
+
+def test_a_family_just_too_far_apart_is_not_compared_pair_by_pair(monkeypatch):
+    rng, compared, overlaps = np.random.default_rng(4), [], near_dedup._overlaps
+    family = [np.sort(rng.choice(300, 225, replace=False)) for _ in range(200)]
+    family.append(family[17][5:])
+
+    def counted(*arguments):
+        compared.extend(arguments[-1])
+        return overlaps(*arguments)
+
+    monkeypatch.setattr(near_dedup, "_overlaps", counted)
+    tile = tile_of(family, [np.ones(len(own)) for own in family])
+    links = near_dedup._compare(tile, Likeness().overlap_share).to_pylist()
+    assert [(link["source"], link["target"]) for link in links] == [(17, 200)]
+    assert len(compared) < len(family)
+
+
+@pytest.mark.parametrize("cells", [1, 400, 2_000_000])
+def test_no_overlap_exceeds_its_bound(monkeypatch, cells):
+    monkeypatch.setattr(near_dedup, "_MATRIX_CELLS", cells)
+    rng, everyone = np.random.default_rng(cells), np.arange(40)
+    family = [np.unique(rng.geometric(0.05, rng.integers(1, 80))) for _ in everyone]
+    tile = tile_of(family, [rng.uniform(1, 6, len(own)) for own in family])
+    texts = *flat(tile["shingles"]), flat(tile["weights"])[1]
+    for own, bounds in zip(everyone, near_dedup._overlap_bounds(*texts, everyone), strict=True):
+        others = np.delete(everyone, own)
+        assert (near_dedup._overlaps(*texts, own, others) <= bounds[others]).all()
