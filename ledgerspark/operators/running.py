@@ -35,6 +35,21 @@ def with_run_start(
     return marked.selectExpr(*spans.columns, f"max(_break) {in_order} AS {name}")
 
 
+def merged_spans(spans: DataFrame, key: Sequence[str], same: Sequence[str]) -> DataFrame:
+    """One span for each run of :func:`with_run_start`, with the columns of ``key`` and ``same``.
+
+    A run's last span stands for it, so no task builds a table of its runs.
+    """
+    keys = ", ".join(key)
+    in_order = f"OVER (PARTITION BY {keys} ORDER BY valid_from)"
+    return (
+        with_run_start(spans, keys, same)
+        .selectExpr("*", f"lead(run_start) {in_order} <=> run_start AS _continues")
+        .where("NOT _continues")
+        .selectExpr(*key, "run_start AS valid_from", "valid_to", *same)
+    )
+
+
 def with_predecessor(
     rows: DataFrame, group: Sequence[str], serial: str, name: str, block_bits: int = 16
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerspark.functions import money
 from ledgerspark.functions.literals import literal
 from ledgerspark.operators.frames import summarize
-from ledgerspark.operators.running import with_run_start
+from ledgerspark.operators.running import merged_spans, with_run_start
 from ledgerspark.plans.valuation import Valuation, posting_legs
 from ledgerspark.schema import BALANCE_AMOUNTS, MONEY, TOTAL
 
@@ -96,13 +96,14 @@ def negative_spells(spans: DataFrame) -> DataFrame:
 
 
 def unchanged_intervals(spans: DataFrame) -> DataFrame:
-    """The longest runs of days over which both balances of an account stay the same."""
-    runs = summarize(
-        with_run_start(spans, "account_rk", same=BALANCE_AMOUNTS, name="first_day"),
-        ["account_rk", "first_day", *BALANCE_AMOUNTS],
-        "max(valid_to) AS last_day",
+    """The longest runs of days over which both balances of an account stay the same.
+
+    ``open_since`` changes only after a gap, so the spans are merged in the order they already have.
+    """
+    runs = merged_spans(spans, ["account_rk", "open_since"], BALANCE_AMOUNTS)
+    return runs.selectExpr(
+        "account_rk", "valid_from AS first_day", "valid_to AS last_day", *BALANCE_AMOUNTS
     )
-    return runs.select("account_rk", "first_day", "last_day", *BALANCE_AMOUNTS)
 
 
 def dormant_accounts(

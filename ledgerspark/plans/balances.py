@@ -84,15 +84,16 @@ def balance_spans(moves: DataFrame) -> DataFrame:
     The opening day has its own span. No span crosses a month end or a change of version, and all
     but the opening one carry the day's ``char_type``, ``currency_rk`` and ``is_rub``, and the
     rouble turnover of their first day, if any. An account has at most two movements a day, so the
-    window is bounded by the calendar.
+    window is bounded by the calendar. The spans come sorted by account, ``open_since`` and day.
     """
     in_run = "PARTITION BY account_rk, open_since ORDER BY on_date, moved NULLS FIRST"
     so_far = f"OVER ({in_run} ROWS UNBOUNDED PRECEDING)"
     # Partitioned by account alone, the spans need no further shuffle for any work per account.
     by_account = moves.repartition("account_rk")
-    return by_account.selectExpr(
+    spans = by_account.selectExpr(
         "account_rk",
-        "on_date AS valid_from",
+        "open_since",
+        "on_date",
         f"least(valid_to, date_sub(lead(on_date) OVER ({in_run}), 1)) AS valid_to",
         f"CAST(coalesce(sum(moved) {so_far}, 0) AS {MONEY}) AS balance_out",
         f"CAST(coalesce(sum(moved_rub) {so_far}, 0) AS {MONEY}) AS balance_out_rub",
@@ -100,7 +101,9 @@ def balance_spans(moves: DataFrame) -> DataFrame:
         "currency_rk",
         "is_rub",
         *_ROUBLE_TURNOVER,
-    ).where("valid_from <= valid_to")
+    )
+    # Renamed only after the window, or Spark would not know that the rows are sorted by it.
+    return spans.withColumnRenamed("on_date", "valid_from").where("valid_from <= valid_to")
 
 
 def daily_balances(spans: DataFrame) -> DataFrame:

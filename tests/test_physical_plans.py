@@ -113,3 +113,8 @@ def test_reading_a_day_lists_only_its_files(warehouse):
     fill(warehouse, postings=[posting(day, 1, 2, 5) for day in (1, 2, 3)])
     (file,) = warehouse.read(POSTINGS, [jan(2), jan(9)]).inputFiles()
     assert "oper_date=2018-01-02" in file
+
+
+def test_balance_intervals_end_with_one_sort_and_no_aggregate(spark, odd_books):
+    last_stage = plan_of(analysis.balance_intervals(spark, odd_books)).partition("Exchange")[0]
+    assert last_stage.count("Sort [") == 1 and "Aggregate" not in last_stage
