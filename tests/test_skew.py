@@ -95,3 +95,13 @@ def test_predecessors_across_blocks(spark):
     ]
     given = frame(spark, {"grp": "bigint", "serial": "bigint"}, rows)
     assert rows_of(with_predecessor(given, ["grp"], "serial", "before", block_bits=4)) == expected
+
+
+def test_the_steps_of_a_repeated_join_share_one_broadcast_limit(spark, facts, names):
+    broadcast = 0
+    with settings(spark, {BROADCAST_ROWS_SETTING: "1000"}), RepeatedJoin(facts, ["key"]) as steps:
+        for size in (5, 900, 900, 900, 5):
+            joined = steps.join(names.where(f"key < {size}"), size)
+            if "SortMergeJoin" not in joined._jdf.queryExecution().executedPlan().toString():
+                broadcast += size
+    assert 0 < broadcast <= 1000
