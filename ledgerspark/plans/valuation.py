@@ -10,9 +10,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from ledgerspark.functions import money
-from ledgerspark.operators.frames import summarize
 from ledgerspark.operators.joins import Lookup
-from ledgerspark.operators.running import with_run_start
+from ledgerspark.operators.running import merged_spans, with_run_start
 from ledgerspark.operators.versions import END, START, max_spans, monthly_spans, wanted_spans
 from ledgerspark.periods import Period, from_unix_date
 from ledgerspark.runtime import in_parallel, materialize_measured
@@ -20,7 +19,9 @@ from ledgerspark.schema import LEG_VALUE, RATE
 
 CREDIT, DEBIT = "credit", "debit"
 
+_SIDES = ("debet", "credit")
 _ACCOUNT_MONTH = ("account_rk", "month")
+_ACCOUNT_YEAR = ("account_rk", "year")
 _APPLIED_RATE = f"coalesce(quoted_rate, CAST(1 AS {RATE})) AS rate"
 
 
@@ -79,11 +80,11 @@ class Valuation:
     @classmethod
     def for_postings(cls, postings: DataFrame, accounts: DataFrame, rates: DataFrame) -> Valuation:
         """For each account, only the months in which it has a leg, however far apart they lie."""
-        posted = summarize(
-            posting_legs(postings),
-            ["account_rk", "trunc(on_date, 'month') AS month"],
-            "min(on_date) AS first_day",
-            "max(on_date) AS last_day",
+        # The months are whole, so that the spans of consecutive ones touch and can be merged.
+        posted = (
+            posting_legs(postings)
+            .selectExpr("account_rk", "trunc(on_date, 'month') AS month")
+            .distinct()
         )
         measure = "struct(count(*), collect_set(unix_date(month)))"
         (wanted, (count, firsts)), version_count = in_parallel(
@@ -91,6 +92,7 @@ class Valuation:
             partial(materialize_measured, posted, "account-months", measure),
             accounts.count,
         )
+        wanted = wanted.selectExpr("*", "month AS first_day", "last_day(month) AS last_day")
         spans = wanted_spans(_account_versions(accounts), "account_rk", wanted).drop(START, END)
         months = [Period.month_of(from_unix_date(first)) for first in sorted(firsts)]
         # A span begins with its month, or where a version starts or has just ended.
@@ -102,6 +104,15 @@ class Valuation:
         stores = (partial(Lookup.stored, x.rows, x.keys) for x in (self.accounts, self.rates))
         return Valuation(*in_parallel(self.accounts.rows.sparkSession, *stores))
 
+    def ledger_spans(self) -> Lookup:
+        """The spans, merged within a ``year`` while ``ledger_account`` and ``currency_rk`` stay.
+
+        Most accounts then have one row a year, and none has more than one a day.
+        """
+        spans = self.accounts.rows.selectExpr("*", "year(month) AS year")
+        merged = merged_spans(spans, _ACCOUNT_YEAR, ["ledger_account", "currency_rk"])
+        return Lookup.bounded(merged, _ACCOUNT_YEAR, self.accounts.max_rows)
+
     def with_account(
         self,
         facts: DataFrame,
@@ -162,20 +173,29 @@ def valued_legs(postings: DataFrame, valuation: Valuation) -> DataFrame:
 def valued_postings(postings: DataFrame, valuation: Valuation) -> DataFrame:
     """Every posting with ``debet_ledger``, ``debet_rub``, ``credit_ledger`` and ``credit_rub``.
 
-    Both columns of a side are null if its account is not in force on the day.
+    Both columns of a side are null if its account is not in force on the day. Where the accounts
+    are too many to broadcast, a posting is shuffled once for each side. So its keys are not copied,
+    and its amounts are converted only afterwards.
     """
-    valued = postings
-    for side in ("debet", "credit"):
-        keys = ("oper_date AS on_date", f"{side}_account_rk AS account_rk")
-        keyed = valued.selectExpr("*", *keys)
-        known = valuation.with_account(keyed, "left", keys_like=postings.selectExpr(*keys))
+    spans = valuation.ledger_spans()
+    known = dated = postings.selectExpr("*", "year(oper_date) AS _year")
+    for side in _SIDES:
+        keys = [f"{side}_account_rk", "_year"]
+        own = spans.rows.toDF(*keys, "_from", "_to", f"{side}_ledger", f"_{side}_currency")
+        known = (
+            Lookup(own, keys, spans.max_rows)
+            .attach(known, "left", "oper_date >= _from AND oper_date <= _to", keys_like=dated)
+            .drop("_from", "_to")
+        )
+    valued = known
+    for side in _SIDES:
+        keyed = valued.selectExpr("*", "oper_date AS on_date", f"_{side}_currency AS currency_rk")
         value = money.in_roubles(f"{side}_amount", "quoted_rate", LEG_VALUE)
-        valued = valuation.with_rate(known).selectExpr(
-            *valued.columns,
-            f"ledger_account AS {side}_ledger",
-            f"if(ledger_account IS NULL, NULL, {value}) AS {side}_rub",
+        valued = valuation.with_rate(keyed).selectExpr(
+            *valued.columns, f"if({side}_ledger IS NULL, NULL, {value}) AS {side}_rub"
         )
-    return valued
+    added = (f"{side}_{name}" for side in _SIDES for name in ("ledger", "rub"))
+    return valued.select(*postings.columns, *added)
 
 
 def daily_rates(accounts: DataFrame, rates: DataFrame, period: Period) -> DataFrame:

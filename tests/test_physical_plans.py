@@ -11,11 +11,11 @@ from ledgerspark.operators.constraints import enforce
 from ledgerspark.operators.joins import BROADCAST_ROWS_SETTING
 from ledgerspark.plans import balances, cleaning
 from ledgerspark.plans.turnover import daily_turnover, leg_sums
-from ledgerspark.plans.valuation import Valuation
+from ledgerspark.plans.valuation import Valuation, valued_postings
 from ledgerspark.queries import analysis, audit, inbox, loading, marts, reports
 from ledgerspark.queries.quarter import JANUARY, PlannedMarts
 from ledgerspark.schema import ACCOUNTS, BALANCES, POSTING_EXTRACT, POSTINGS, RATES, TURNOVER
-from tests.support import fill, frame, jan, posting, rate, settings, version
+from tests.support import fill, frame, jan, posting, rate, rows_of, settings, version
 
 
 def plan_of(rows) -> str:
@@ -118,3 +118,19 @@ def test_reading_a_day_lists_only_its_files(warehouse):
 def test_balance_intervals_end_with_one_sort_and_no_aggregate(spark, odd_books):
     last_stage = plan_of(analysis.balance_intervals(spark, odd_books)).partition("Exchange")[0]
     assert last_stage.count("Sort [") == 1 and "Aggregate" not in last_stage
+
+
+def test_postings_are_not_shuffled_just_because_accounts_post_in_many_months(spark):
+    renumbered = version(0, first=41, last=45, ledger="20202")
+    accounts = frame(spark, ACCOUNTS, [renumbered, *map(version, range(100))])
+    sent = [posting(day, account, 0, 5) for day in (9, 42, 70) for account in range(1, 100)]
+    postings = frame(spark, POSTINGS, sent)
+    with settings(spark, {BROADCAST_ROWS_SETTING: "150"}):
+        valuation = Valuation.for_postings(postings, accounts, frame(spark, RATES, []))
+        valued = valued_postings(postings, valuation)
+        assert "SortMergeJoin" not in plan_of(valued)
+    assert rows_of(valued.select("oper_date", "debet_ledger", "credit_ledger").distinct()) == [
+        (jan(9), "10101", "10101"),
+        (jan(42), "10101", "20202"),
+        (jan(70), "10101", "10101"),
+    ]
