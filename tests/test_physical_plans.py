@@ -9,13 +9,13 @@ import pytest
 from ledgerspark import Books, Period
 from ledgerspark.operators.constraints import enforce
 from ledgerspark.operators.joins import BROADCAST_ROWS_SETTING
-from ledgerspark.plans import balances, cleaning
+from ledgerspark.plans import balances, cleaning, posting_audit
 from ledgerspark.plans.turnover import daily_turnover, leg_sums
 from ledgerspark.plans.valuation import Valuation, valued_postings
 from ledgerspark.queries import analysis, audit, inbox, loading, marts, reports
 from ledgerspark.queries.quarter import JANUARY, PlannedMarts
 from ledgerspark.schema import ACCOUNTS, BALANCES, POSTING_EXTRACT, POSTINGS, RATES, TURNOVER
-from tests.support import fill, frame, jan, posting, rate, rows_of, settings, version
+from tests.support import DOLLAR, fill, frame, jan, posting, rate, rows_of, settings, version
 
 
 def plan_of(rows) -> str:
@@ -134,3 +134,15 @@ def test_postings_are_not_shuffled_just_because_accounts_post_in_many_months(spa
         (jan(42), "10101", "20202"),
         (jan(70), "10101", "10101"),
     ]
+
+
+def test_postings_that_must_be_shuffled_are_converted_afterwards(spark):
+    accounts = frame(spark, ACCOUNTS, [version(0, currency=DOLLAR), *map(version, range(1, 100))])
+    postings = frame(spark, POSTINGS, [posting(1, 0, account, 5) for account in range(1, 101)])
+    rates = frame(spark, RATES, [rate(1, 31, 2)])
+    with settings(spark, {BROADCAST_ROWS_SETTING: "50"}):
+        valued = valued_postings(postings, Valuation.for_postings(postings, accounts, rates))
+        checked = posting_audit.double_entry(valued)
+        shuffled = plan_of(checked).partition("SortMergeJoin")[2]
+    assert shuffled and "debet_rub" not in shuffled
+    assert rows_of(checked) == [(jan(1), 100, 1, 99, 990, 495, 495)]
