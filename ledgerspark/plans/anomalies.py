@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from datetime import date
 
 from pyspark.sql import DataFrame, Row
@@ -25,6 +26,8 @@ _DAY_KIND = (
     "CASE WHEN weekday(oper_date) >= 5 THEN 0"
     " WHEN datediff(last_day(oper_date), oper_date) < 3 THEN 1 ELSE 2 END"
 )
+_UNCONVERTED = "coalesce(debet_amount, credit_amount, 0)"
+_SIZE = f"log1p(abs(coalesce(converted, double({_UNCONVERTED}))))"
 _PAIR = ("debet_ledger", "credit_ledger")
 _ACCOUNTS = ("debet_account_rk", "credit_account_rk")
 
@@ -68,31 +71,35 @@ def anomaly_scores(valued_postings: DataFrame) -> DataFrame:
     A pair with little history leans on the figures of the whole bank. An account that is not in
     force has the ledger account ``?``; if neither is, the amount is taken unconverted.
     """
-    size = "coalesce(debet_rub, credit_rub, debet_amount, credit_amount, 0)"
+    amount = f"coalesce(debet_rub, credit_rub, {_UNCONVERTED})"
+    # What a posting's own columns tell is neither stored nor shuffled, but computed where needed.
     described = valued_postings.selectExpr(
         *POSTINGS.columns,
         *(f"coalesce({ledger}, '?') AS {ledger}" for ledger in _PAIR),
-        f"log1p(abs({size})) AS size",
-        f"{_DAY_KIND} AS day_kind",
+        f"double(nullif({amount}, {_UNCONVERTED})) AS converted",
     )
-    day_shares = ", ".join(f"avg(CAST(day_kind = {kind} AS int))" for kind in _DAY_KINDS)
+    day_shares = ", ".join(f"avg(CAST({_DAY_KIND} = {kind} AS int))" for kind in _DAY_KINDS)
     postings, bank = materialize_measured(
         described,
         "described-postings",
-        "struct(count(*) AS postings, avg(size) AS size, var_pop(size) AS variance,"
+        f"struct(count(*) AS postings, avg({_SIZE}) AS size, var_pop({_SIZE}) AS variance,"
         f" array({day_shares}) AS day_shares)",
     )
+    traits = "*", f"{_SIZE} AS size", f"{_DAY_KIND} AS day_kind"
     pairs, couples = in_parallel(
-        postings.sparkSession, lambda: _pair_profiles(postings, bank), lambda: _couples(postings)
+        postings.sparkSession,
+        lambda: _pair_profiles(postings.selectExpr(*traits), bank),
+        lambda: _couples(postings),
     )
     squared_score = "pow(size - usual_size, 2) / greatest(size_variance, 1e-6)"
-    scored = pairs.attach(couples.attach(postings), keys_like=postings).selectExpr(
+    coupled = couples.attach(postings).selectExpr(*traits)
+    scored = pairs.attach(coupled, keys_like=postings).selectExpr(
         *POSTINGS.columns,
         *_PAIR,
         f"ln({bank.postings} / pair_postings) AS pair_surprise",
         f"({_SIZE_FREEDOM} + 1) / 2 * log1p({squared_score} / {_SIZE_FREEDOM}) AS size_surprise",
         "-ln(day_shares[day_kind]) AS timing_surprise",
-        "counterparty_surprise",
+        "ln(chances / dealings) AS counterparty_surprise",
     )
     return scored.selectExpr("*", f"{' + '.join(SURPRISES)} AS anomaly_score")
 
@@ -125,6 +132,6 @@ def _couples(postings: DataFrame) -> Lookup:
         totals = summarize(couples, [account], f"sum(dealings) AS {total}")
         lookup = Lookup.bounded(totals, [account], couple_count)
         with_totals = lookup.attach(with_totals, keys_like=couples)
-    chances = f"least(paid, received) + {_PRIOR_POSTINGS}"
-    surprise = f"ln(({chances}) / dealings) AS counterparty_surprise"
-    return Lookup(with_totals.selectExpr(*_ACCOUNTS, surprise), _ACCOUNTS, couple_count)
+    chances = f"least(paid, received) + {_PRIOR_POSTINGS} AS chances"
+    # Couples are of the order of the postings, so they are never sent through the driver.
+    return Lookup(with_totals.selectExpr(*_ACCOUNTS, "dealings", chances), _ACCOUNTS, sys.maxsize)

@@ -12,7 +12,7 @@ from ledgerspark.operators.joins import BROADCAST_ROWS_SETTING
 from ledgerspark.plans import balances, cleaning, posting_audit
 from ledgerspark.plans.turnover import daily_turnover, leg_sums
 from ledgerspark.plans.valuation import Valuation, valued_postings
-from ledgerspark.queries import analysis, audit, inbox, loading, marts, reports
+from ledgerspark.queries import analysis, audit, inbox, loading, marts, models, reports
 from ledgerspark.queries.quarter import JANUARY, PlannedMarts
 from ledgerspark.schema import ACCOUNTS, BALANCES, POSTING_EXTRACT, POSTINGS, RATES, TURNOVER
 from tests.support import DOLLAR, fill, frame, jan, posting, rate, rows_of, settings, version
@@ -146,3 +146,9 @@ def test_postings_that_must_be_shuffled_are_converted_afterwards(spark):
         shuffled = plan_of(checked).partition("SortMergeJoin")[2]
     assert shuffled and "debet_rub" not in shuffled
     assert rows_of(checked) == [(jan(1), 100, 1, 99, 990, 495, 495)]
+
+
+def test_postings_meet_their_couples_by_shuffle_and_without_derived_columns(spark, odd_books):
+    plan = plan_of(models.posting_anomaly_scores(spark, odd_books))
+    shuffled = plan.partition("SortMergeJoin [debet_account_rk")[2]
+    assert shuffled and not re.search(r"\b(size|day_kind)#", shuffled)
