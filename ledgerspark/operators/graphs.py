@@ -124,9 +124,10 @@ def earliest_arrivals(edges: DataFrame, origins: DataFrame) -> DataFrame:
                 break
             frontier = reader.parquet(f"{folder}/{hops}").selectExpr("node AS source", "arrival")
             onward = graph.join(frontier, seen.get["rows"]).where("on_date >= arrival")
+            # Left to itself, Spark would send all known arrivals through the driver at every step.
             fresh = (
                 summarize(onward, ["target"], "min(on_date) AS on_date")
-                .join(known, F.expr("node = target AND arrival <= on_date"), "anti")
+                .join(known.hint("merge"), F.expr("node = target AND arrival <= on_date"), "anti")
                 .selectExpr("target AS node", "on_date AS arrival", f"{hops + 1} AS hops")
             )
     reached = known.where("hops > 0")

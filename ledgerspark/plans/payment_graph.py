@@ -28,5 +28,6 @@ def unknown_funds(postings: DataFrame, accounts: DataFrame) -> DataFrame:
     paid = postings.where("debet_amount > 0 AND debet_account_rk != credit_account_rk")
     transfers = materialize(paid.selectExpr(*_ENDS, "oper_date AS on_date").distinct(), "transfers")
     payers = transfers.selectExpr("explode(array(source, target)) AS node").distinct()
-    unknown = payers.join(accounts.selectExpr("account_rk AS node").distinct(), "node", "anti")
+    known = accounts.selectExpr("account_rk AS node").distinct()
+    unknown = payers.join(known.hint("merge"), "node", "anti")
     return graphs.earliest_arrivals(transfers, unknown).withColumnRenamed("node", "account_rk")
