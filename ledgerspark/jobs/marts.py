@@ -121,7 +121,9 @@ def _fill_balances(
             logger.warning("no balances are stored for %s, so all start from 0", period.eve)
         moves = balances.movements(opening, turnover, resolved)
         spans = balances.balance_spans(moves).where(period.covers("valid_from"))
-        return warehouse.replace_days(BALANCES, balances.daily_balances(spans), period.days())
+        # The spans are spread by account, and their many days are written where they are made.
+        daily = balances.daily_balances(spans)
+        return warehouse.replace_days(BALANCES, daily, period.days(), rebalance=False)
 
     return _log_days(warehouse, BALANCE_TASK, period.days(), fill)
 

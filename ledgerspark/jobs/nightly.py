@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 from ledgerspark.functions import fields
 from ledgerspark.functions.literals import literal
 from ledgerspark.jobs import marts
+from ledgerspark.operators.frames import summarize
+from ledgerspark.operators.joins import Lookup
 from ledgerspark.periods import ONE_DAY, Period
 from ledgerspark.schema import BALANCES, POSTINGS, Field, Table
 from ledgerspark.sources.warehouse import Warehouse
@@ -45,15 +47,12 @@ def run_night(
     """
     period = _days_to_fill(warehouse, night, look_back)
     intake = _post_last_intake(warehouse) + 1
-    new = (
-        arrivals.where(f"{fields.utc_day('arrived_at')} <= {literal(night)}")
-        .join(warehouse.read(TAKEN_ARRIVALS), "arrival_id", "anti")
-        .selectExpr(
-            "*",
-            f"{literal(night)} AS night",
-            f"oper_date < {literal(period.first)} AS too_late",
-            f"{intake} AS intake",
-        )
+    arrived = arrivals.where(f"{fields.utc_day('arrived_at')} <= {literal(night)}")
+    new = _not_taken(arrived, warehouse.read(TAKEN_ARRIVALS)).selectExpr(
+        "*",
+        f"{literal(night)} AS night",
+        f"oper_date < {literal(period.first)} AS too_late",
+        f"{intake} AS intake",
     )
     warehouse.append_once(TAKEN_ARRIVALS, new, str(intake))
     _post_last_intake(warehouse)
@@ -68,6 +67,27 @@ def late_postings(warehouse: Warehouse) -> DataFrame:
     return warehouse.read(TAKEN_ARRIVALS).where("too_late").drop("too_late", "intake")
 
 
+def _not_taken(arrived: DataFrame, taken: DataFrame) -> DataFrame:
+    """The arrivals whose id is not among those ``taken``.
+
+    Ids are compared as bits, 64 to a word, so the journal's old postings need not be shuffled.
+    An arrival without an id is kept, for the table to refuse.
+    """
+    if taken.isEmpty():
+        return arrived
+    word, bit = "shiftright(arrival_id, 6) AS _word", "shiftleft(1L, int(arrival_id & 63))"
+    ids = arrived.selectExpr(word, f"{bit} AS sent", "0L AS taken").union(
+        taken.selectExpr(word, "0L", bit)
+    )
+    words = summarize(ids, ["_word"], "bit_or(sent) & ~bit_or(taken) AS _new").where("_new != 0")
+    return (
+        Lookup.stored(words, ["_word"])
+        .attach(arrived.selectExpr("*", word), "left", skewed=False)
+        .where(f"arrival_id IS NULL OR (_new & {bit}) != 0")
+        .select(*arrived.columns)
+    )
+
+
 def _post_last_intake(warehouse: Warehouse) -> int:
     """Add the last intake to the postings unless it is there. Returns its number, or 0."""
     intake = int(warehouse.last_addition(TAKEN_ARRIVALS) or 0)

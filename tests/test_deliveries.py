@@ -6,8 +6,8 @@ from datetime import UTC, datetime
 
 import pytest
 
-from ledgerspark import schema
-from ledgerspark.jobs import nightly
+from ledgerspark import Period, schema
+from ledgerspark.jobs import marts, nightly
 from ledgerspark.jobs.deliveries import load_inbox
 from ledgerspark.jobs.loading import refused_table
 from ledgerspark.schema import BALANCES, POSTINGS, SNAPSHOTS
@@ -81,3 +81,27 @@ def test_nights_take_each_posting_once_and_report_those_too_late(spark, warehous
     assert rows_of(warehouse.read(POSTINGS), "debet_amount") == [(1,), (1,), (10,), (100,)]
     assert [row[2] for row in rows_of(warehouse.read(BALANCES))] == [1000, 1002, 1002, 1012, 1012]
     assert rows_of(nightly.late_postings(warehouse), "arrival_id", "night") == [(3, jan(4))]
+
+
+def test_new_arrivals_are_found_without_shuffling_the_journal(spark):
+    old, new = [-(2**63), -64, 0, 62, 64, 10**15], [-65, -1, 1, 63, 63, 2**63 - 1, None]
+    journal, taken = (
+        frame(spark, {"arrival_id": "bigint"}, zip(ids)) for ids in (old + new, [*old, 0, 7])
+    )
+    found = nightly._not_taken(journal, taken)
+    assert "hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+    assert rows_of(found) == list(zip(new))
+
+
+def test_daily_balances_are_written_without_a_shuffle_of_their_own(spark, warehouse, monkeypatch):
+    fill(warehouse, accounts=[version(1)], balances=[(jan(0), 1, 7, 7)])
+    kind = type(spark.range(0))
+    hints, hint = [], kind.hint
+
+    def noted(rows, name, *arguments):
+        hints.append(name)
+        return hint(rows, name, *arguments)
+
+    monkeypatch.setattr(kind, "hint", noted)
+    assert marts.fill_balances(warehouse, Period(jan(1), jan(2))) == {jan(1): 1, jan(2): 1}
+    assert "rebalance" not in hints
