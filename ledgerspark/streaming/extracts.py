@@ -125,7 +125,9 @@ def _follow(
 
     def merge(batch: Batch) -> None:
         parsed = cleaning.parse(batch.rows, extract, cleaning.delivered_values(extract))
-        with cached(parsed) as rows:
+        # Only a refusal quotes the delivered text, which is larger than all the rest of a record.
+        quoted = f"if({faulty}, field_values, NULL) AS field_values"
+        with cached(parsed.selectExpr("* EXCEPT (field_values)", quoted)) as rows:
             invalid = cleaning.with_reason(rows.where(f"{faulty} AND NOT {undated}"), extract)
             in_parallel(
                 warehouse.spark,

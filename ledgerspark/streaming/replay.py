@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 
 from ledgerspark.runtime import scratch_path
 
+MAX_FILE_ROWS = 250_000
+
 _MIN_FILES_PER_BATCH = 4
 
 
@@ -15,11 +17,12 @@ def as_stream(rows: DataFrame, batches: int = 3) -> DataFrame:
     """The same rows as a file stream that delivers them in about ``batches`` parts.
 
     Nothing is shuffled: each task cuts its rows into files, and a batch takes its share of those.
+    More rows make more files rather than larger ones, so that all cores can share a batch.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "replay")
     rows_per_file = math.ceil(rows.count() / (batches * _MIN_FILES_PER_BATCH))
-    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
+    rows.write.option("maxRecordsPerFile", min(rows_per_file, MAX_FILE_ROWS)).parquet(path)
     file_count = len(spark.read.schema(rows.schema).parquet(path).inputFiles())
     reader = spark.readStream.schema(rows.schema)
     return reader.option("maxFilesPerTrigger", math.ceil(file_count / batches)).parquet(path)

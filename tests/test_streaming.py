@@ -22,7 +22,7 @@ from ledgerspark.schema import (
     TURNOVER,
 )
 from ledgerspark.sources.books import INBOX, STAGING_TABLES, as_records
-from ledgerspark.streaming import extracts, marts, reports
+from ledgerspark.streaming import extracts, marts, replay, reports
 from ledgerspark.streaming.runner import SETTLE_BATCHES_SETTING
 from tests.support import (
     DOLLAR,
@@ -224,3 +224,27 @@ def test_a_hundredth_of_the_input_writes_only_its_own_rows_once(warehouse, arriv
     after = set(Path(warehouse.root).rglob("*.parquet"))
     assert before < after
     assert sum(pq.read_metadata(file).num_rows for file in after - before) == 10 * tables_changed
+
+
+def test_a_longer_replay_has_more_files_and_not_larger_ones(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(replay, "MAX_FILE_ROWS", 10)
+    monkeypatch.setattr(replay, "scratch_path", lambda *_: str(tmp_path / "replay"))
+    replay.as_stream(spark.range(360, numPartitions=1))
+    sizes = [pq.read_metadata(file).num_rows for file in tmp_path.glob("replay/*.parquet")]
+    assert sizes == [10] * 36
+
+
+def test_only_faulty_records_keep_their_delivered_text_in_the_cache(spark, warehouse, monkeypatch):
+    # The records, and the unreadable amount of the second, are made up for the test.
+    sent = [(1, "1-1-2018", "1", "2", "5", "5"), (2, "1-1-2018", "1", "2", "five", "5")]
+    held, cached = [], extracts.cached
+
+    def noted(rows):
+        held.extend(rows_of(rows, "line_no", "field_values"))
+        return cached(rows)
+
+    monkeypatch.setattr(extracts, "cached", noted)
+    records = as_records(frame(spark, STAGING_TABLES[POSTING_EXTRACT], sent))
+    extracts.follow_posting_records(warehouse, replay.as_stream(records, 1)).awaitTermination()
+    assert held == [(1, None), (2, list(sent[1][1:]))]
+    assert rows_of(extracts.accepted_postings(warehouse), "line_no") == [(1,)]
