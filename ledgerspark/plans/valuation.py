@@ -37,6 +37,20 @@ def _account_versions(accounts: DataFrame) -> DataFrame:
     )
 
 
+def _with_month(facts: DataFrame) -> DataFrame:
+    if "month" in facts.columns:
+        return facts
+    return facts.selectExpr("*", "trunc(on_date, 'month') AS month")
+
+
+def by_account_month(facts: DataFrame) -> DataFrame:
+    """The facts with their ``month``, spread as :meth:`Valuation.with_account` would shuffle them.
+
+    They must have few rows per account and day.
+    """
+    return _with_month(facts).repartition(*_ACCOUNT_MONTH)
+
+
 def quoted_rates(rates: DataFrame, months: Sequence[Period]) -> DataFrame:
     """``rate_start`` and ``quoted_rate`` for each currency and day with a rate row in force."""
     versions = rates.select("currency_rk", START, END, "reduced_cource")
@@ -121,12 +135,11 @@ class Valuation:
         skewed: bool = True,
     ) -> DataFrame:
         """Add the span of ``account_rk`` that covers ``on_date``; see :meth:`Lookup.attach`."""
-        month = "trunc(on_date, 'month') AS month"
         return self.accounts.attach(
-            facts.selectExpr("*", month),
+            _with_month(facts),
             how,
             where="on_date >= valid_from AND on_date <= valid_to",
-            keys_like=None if keys_like is None else keys_like.selectExpr("*", month),
+            keys_like=None if keys_like is None else _with_month(keys_like),
             skewed=skewed,
         )
 

@@ -10,11 +10,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerspark.functions import money
 from ledgerspark.operators.frames import no_rows, summarize, union_all
-from ledgerspark.operators.upsert import upsert
+from ledgerspark.operators.upsert import latest_per_key, upsert
 from ledgerspark.periods import Period
 from ledgerspark.plans import balances, trial_balance
 from ledgerspark.plans.turnover import leg_sums
-from ledgerspark.plans.valuation import Valuation
+from ledgerspark.plans.valuation import Valuation, by_account_month
 from ledgerspark.runtime import cached, in_parallel
 from ledgerspark.schema import (
     ACCOUNTS,
@@ -91,22 +91,37 @@ def _add_turnover(batch: Batch, accounts: DataFrame, rates: DataFrame) -> DataFr
 
     The sums in account currency are exact, so the batch is added to them and they are converted
     anew. The rouble amounts are thus rounded once, wherever the batch boundaries fall.
+
+    The stored rows and the batch's sums are shuffled once, by account and month. That serves to
+    pick each key's latest row, to add the batch to it, and to join the account.
     """
     old = {name: f"old_{name}" for name in TURNOVER_AMOUNTS}
     with cached(leg_sums(batch.rows, money.total).select(*TURNOVER.key, *_SUMS)) as added:
         stored, valuation = in_parallel(
             batch.warehouse.spark,
-            lambda: batch.stored_like(TURNOVER, added),
+            lambda: batch.versions_near(TURNOVER, added),
             lambda: Valuation.for_postings(batch.rows, accounts, rates),
         )
-        sums = summarize(
-            union_all([stored.selectExpr("*", *(f"{name} AS {old[name]}" for name in old)), added]),
-            TURNOVER.key,
-            *(f"{money.total(name)} AS {name}" for name in (*_SUMS, *old.values())),
+        both = by_account_month(union_all([stored, added]))
+        is_new = f"{AMENDMENT} IS NULL"
+        touched = summarize(
+            both,
+            [*TURNOVER.key, "month"],
+            f"bool_or({is_new}) AS touched",
+            *(f"{money.total(name, is_new)} AS {name}" for name in _SUMS),
+            *(f"coalesce(max_by({name}, {AMENDMENT}), 0) AS {old[name]}" for name in old),
+        ).where("touched")
+        sums = touched.selectExpr(
+            *TURNOVER.key,
+            "month",
+            *(f"CAST({name} + {old[name]} AS {TOTAL}) AS {name}" for name in _SUMS),
+            *old.values(),
         )
         rated = valuation.with_rate(valuation.with_account(sums, skewed=False))
-        amended = batch.amend(TURNOVER, rated.selectExpr(*sums.columns, *map(_valued, _SUMS)))
-    return amended.selectExpr(*TURNOVER.key, *(f"{name} - {old[name]} AS {name}" for name in old))
+        valued = rated.selectExpr(*sums.columns, "valid_from", *map(_valued, _SUMS)).drop("month")
+        amended = batch.amend(TURNOVER, valued)
+    changes = (f"{name} - {old[name]} AS {name}" for name in old)
+    return amended.selectExpr(*TURNOVER.key, "valid_from AS span", *changes)
 
 
 def _valued(name: str) -> str:
@@ -120,14 +135,29 @@ def _movements(
 ) -> DataFrame:
     """The movements of a ``change`` in turnover; without one, those of the stored marts."""
     if change is None:
-        turnover = _running_sums(warehouse, TURNOVER, period)
+        turnover = _running_turnover(warehouse, period)
         opening = warehouse.read(BALANCES, [period.eve])
     else:
-        turnover = change.where(period.covers("on_date"))
+        # The days of one span of an account move the period's totals alike, so they travel as one.
+        turnover = summarize(
+            change.where(period.covers("on_date")),
+            ["account_rk", "span"],
+            "min(on_date) AS on_date",
+            *(f"{money.total(name)} AS {name}" for name in TURNOVER_AMOUNTS),
+        )
         opening = no_rows(warehouse.spark, BALANCES)
     return balances.movements(opening, valuation.with_account(turnover, skewed=False), valuation)
 
 
+def _running_turnover(warehouse: Warehouse, period: Period) -> DataFrame:
+    """The turnover's :func:`_running_sums`, spread so that joining accounts moves them no more."""
+    settled, amended = warehouse.read_layers(TURNOVER, period.days())
+    if amended is None:
+        return settled
+    versions = by_account_month(runner.all_versions(settled, amended))
+    return latest_per_key(versions, [*TURNOVER.key, "month"], AMENDMENT)
+
+
 def _running_sums(warehouse: Warehouse, table: Table, period: Period) -> DataFrame:
     """The table's rows for some days, even if some are too wide for it."""
     settled, amended = warehouse.read_layers(table, period.days())

@@ -12,18 +12,20 @@ from pyspark.errors import PySparkException, StreamingQueryException
 
 from ledgerspark import Period
 from ledgerspark.jobs.marts import fill_turnover
+from ledgerspark.plans.valuation import Valuation
 from ledgerspark.schema import (
     ACCOUNT_EXTRACT,
     ACCOUNTS,
     BALANCES,
     POSTING_EXTRACT,
     POSTINGS,
+    RATES,
     REPORT,
     TURNOVER,
 )
 from ledgerspark.sources.books import INBOX, STAGING_TABLES, as_records
 from ledgerspark.streaming import extracts, marts, replay, reports
-from ledgerspark.streaming.runner import SETTLE_BATCHES_SETTING
+from ledgerspark.streaming.runner import SETTLE_BATCHES_SETTING, Batch
 from tests.support import (
     DOLLAR,
     arrow_table,
@@ -248,3 +250,18 @@ def test_only_faulty_records_keep_their_delivered_text_in_the_cache(spark, wareh
     extracts.follow_posting_records(warehouse, replay.as_stream(records, 1)).awaitTermination()
     assert held == [(1, None), (2, list(sent[1][1:]))]
     assert rows_of(extracts.accepted_postings(warehouse), "line_no") == [(1,)]
+
+
+def test_a_large_batch_amends_its_own_keys_and_moves_a_span_once(spark, warehouse, no_broadcasts):
+    accounts, rates = frame(spark, ACCOUNTS, [version(1), version(2)]), frame(spark, RATES, [])
+    days = (1, 2, 3)
+    sent = [[posting(1, 1, 2, 5)], [posting(1, 1, 9, 1)], [posting(day, 1, 9, 10) for day in days]]
+    for number, rows in enumerate(sent):
+        batch = Batch("postings", number, frame(spark, POSTINGS, rows), warehouse)
+        change = marts._add_turnover(batch, accounts, rates)
+    assert rows_of(change, *TURNOVER.key, "debet_amount") == [(jan(day), 1, 10) for day in days]
+    stored = rows_of(warehouse.read(TURNOVER), "account_rk", "debet_amount")
+    assert stored == [(1, 10), (1, 10), (1, 16), (2, 0)]
+    period = Period(jan(2), jan(31))
+    moves = marts._movements(warehouse, change, period, Valuation.over(period, accounts, rates))
+    assert rows_of(moves.where("moved IS NOT NULL"), "account_rk", "moved") == [(1, 20)]
