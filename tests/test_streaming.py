@@ -31,6 +31,7 @@ from tests.support import (
     arrow_table,
     chart_row,
     fill,
+    frame,
     jan,
     posting,
     rate,
