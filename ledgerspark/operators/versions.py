@@ -54,18 +54,30 @@ def monthly_spans(versions: DataFrame, key: str, months: Sequence[Period]) -> Da
     A month's days are held as bits, with day *d* at bit *d*; a version owns those of its days that
     no later one covers. ``contested_days`` has the days on which several versions are in force.
     """
-    bounds = ", ".join(f"struct({literal(m.first)}, {literal(m.last)})" for m in months)
-    every_month = f"inline(CAST(array({bounds}) AS array<struct<_from: date, _to: date>>))"
+    every_month = f"inline({_bounds(months)})"
     return _spans(versions, versions.repartition(key).selectExpr("*", every_month), key)
 
 
-def wanted_spans(versions: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
-    """Like :func:`monthly_spans`, but with each key's own months.
+def wanted_spans(
+    versions: DataFrame, key: str, wanted: DataFrame, common: Sequence[Period] = ()
+) -> DataFrame:
+    """Like :func:`monthly_spans`, but with each key's own months besides the ``common`` ones.
 
-    ``wanted`` has the key, ``first_day`` and ``last_day``, in at most one row per key and month.
+    ``wanted`` has the key, ``first_day`` and ``last_day``, in at most one row per key and month,
+    and in none for a common month.
     """
     months = wanted.selectExpr(key, "first_day AS _from", "last_day AS _to")
-    return _spans(versions, versions.repartition(key).join(months, key), key)
+    by_key = versions.repartition(key)
+    if not common:
+        return _spans(versions, by_key.join(months, key), key)
+    own = summarize(months.repartition(key), [key], "collect_list(struct(_from, _to)) AS _own")
+    every_month = f"inline({_bounds(common)} || coalesce(_own, array()))"
+    return _spans(versions, by_key.join(own, key, "left").selectExpr("*", every_month), key)
+
+
+def _bounds(months: Sequence[Period]) -> str:
+    bounds = ", ".join(f"struct({literal(m.first)}, {literal(m.last)})" for m in months)
+    return f"CAST(array({bounds}) AS array<struct<_from: date, _to: date>>)"
 
 
 def _spans(versions: DataFrame, with_months: DataFrame, key: str) -> DataFrame:

@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 
 from ledgerspark.functions import money
+from ledgerspark.functions.literals import literals
 from ledgerspark.operators.joins import Lookup
 from ledgerspark.operators.running import merged_spans, with_run_start
 from ledgerspark.operators.versions import END, START, max_spans, monthly_spans, wanted_spans
@@ -67,12 +68,32 @@ def _rate_lookup(rates: DataFrame, months: Sequence[Period]) -> Lookup:
     return Lookup.bounded(quoted_rates(rates, months), ["currency_rk", "on_date"], bound)
 
 
+def _monthly_counts(postings: DataFrame) -> dict[Period, int]:
+    """The number of postings in each calendar month that has any, in order."""
+    months = postings.selectExpr("unix_date(trunc(oper_date, 'month')) AS month")
+    counts = months.groupBy("month").count().collect()
+    dated = sorted(row for row in counts if row.month is not None)
+    return {Period.month_of(from_unix_date(first)): count for first, count in dated}
+
+
 @dataclass(frozen=True)
 class Valuation:
-    """Account versions and rates, resolved once for the days that a job works on."""
+    """Account versions and rates, resolved once for the days that a job works on.
+
+    ``spans`` that are ``deferred`` are only a plan with a loose bound, until :attr:`accounts`
+    is asked for.
+    """
 
-    accounts: Lookup
+    spans: Lookup
     rates: Lookup
+    deferred: bool = False
+
+    @cached_property
+    def accounts(self) -> Lookup:
+        """The accounts' monthly spans, ready to be joined."""
+        if not self.deferred:
+            return self.spans
+        return Lookup.bounded(self.spans.rows, self.spans.keys, self.spans.max_rows)
 
     @classmethod
     def over(cls, period: Period, accounts: DataFrame, rates: DataFrame) -> Valuation:
@@ -93,39 +114,44 @@ class Valuation:
 
     @classmethod
     def for_postings(cls, postings: DataFrame, accounts: DataFrame, rates: DataFrame) -> Valuation:
-        """For each account, only the months in which it has a leg, however far apart they lie."""
+        """For the months that have postings, however far apart they lie.
+
+        A month with more postings than there are account versions is resolved for all accounts,
+        which spares shuffling its legs. Any other is resolved for the accounts with a leg in it.
+        """
         # The months are whole, so that the spans of consecutive ones touch and can be merged.
-        posted = (
-            posting_legs(postings)
-            .selectExpr("account_rk", "trunc(on_date, 'month') AS month")
-            .distinct()
+        months, version_count = in_parallel(
+            postings.sparkSession, partial(_monthly_counts, postings), accounts.count
         )
-        measure = "struct(count(*), collect_set(unix_date(month)))"
-        (wanted, (count, firsts)), version_count = in_parallel(
+        busy = [month for month, count in months.items() if count > version_count]
+        posted = _with_month(posting_legs(postings)).select(*_ACCOUNT_MONTH)
+        if busy:
+            posted = posted.where(f"month NOT IN ({literals(month.first for month in busy)})")
+        (wanted, count), rate_lookup = in_parallel(
             postings.sparkSession,
-            partial(materialize_measured, posted, "account-months", measure),
-            accounts.count,
+            partial(materialize_measured, posted.distinct(), "account-months", "count(*)"),
+            partial(_rate_lookup, rates, list(months)),
         )
         wanted = wanted.selectExpr("*", "month AS first_day", "last_day(month) AS last_day")
-        spans = wanted_spans(_account_versions(accounts), "account_rk", wanted).drop(START, END)
-        months = [Period.month_of(from_unix_date(first)) for first in sorted(firsts)]
+        spans = wanted_spans(_account_versions(accounts), "account_rk", wanted, busy)
         # A span begins with its month, or where a version starts or has just ended.
-        bound = count + 2 * version_count
-        return cls(Lookup.bounded(spans, _ACCOUNT_MONTH, bound), _rate_lookup(rates, months))
+        bound = count + (len(busy) + 2) * version_count
+        lookup = Lookup(spans.drop(START, END), _ACCOUNT_MONTH, bound)
+        return cls(lookup, rate_lookup, deferred=True)
 
     def stored(self) -> Valuation:
         """The same valuation, computed once for the many actions that will use it."""
-        stores = (partial(Lookup.stored, x.rows, x.keys) for x in (self.accounts, self.rates))
-        return Valuation(*in_parallel(self.accounts.rows.sparkSession, *stores))
+        stores = (partial(Lookup.stored, x.rows, x.keys) for x in (self.spans, self.rates))
+        return Valuation(*in_parallel(self.spans.rows.sparkSession, *stores))
 
     def ledger_spans(self) -> Lookup:
         """The spans, merged within a ``year`` while ``ledger_account`` and ``currency_rk`` stay.
 
         Most accounts then have one row a year, and none has more than one a day.
         """
-        spans = self.accounts.rows.selectExpr("*", "year(month) AS year")
+        spans = self.spans.rows.selectExpr("*", "year(month) AS year")
         merged = merged_spans(spans, _ACCOUNT_YEAR, ["ledger_account", "currency_rk"])
-        return Lookup.bounded(merged, _ACCOUNT_YEAR, self.accounts.max_rows)
+        return Lookup.bounded(merged, _ACCOUNT_YEAR, self.spans.max_rows)
 
     def with_account(
         self,

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from ledgerspark import Books, Period
@@ -152,3 +153,30 @@ def test_postings_meet_their_couples_by_shuffle_and_without_derived_columns(spar
     plan = plan_of(models.posting_anomaly_scores(spark, odd_books))
     shuffled = plan.partition("SortMergeJoin [debet_account_rk")[2]
     assert shuffled and not re.search(r"\b(size|day_kind)#", shuffled)
+
+
+def test_busy_months_are_valued_without_listing_the_accounts_that_post(spark, tmp_path):
+    versions = [version(0, first=41, last=45, currency=DOLLAR), *map(version, range(100))]
+    sent = [posting(day, account, 0, 5) for day in (9, 42, 70) for account in range(1, 101)]
+    accounts, postings = frame(spark, ACCOUNTS, versions), frame(spark, POSTINGS, sent * 2)
+    rates = frame(spark, RATES, [rate(1, 90, 2)])
+    with (
+        settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}),
+        settings(spark, {BROADCAST_ROWS_SETTING: "150", "spark.checkpoint.dir": str(tmp_path)}),
+    ):
+        valued = valued_postings(postings, Valuation.for_postings(postings, accounts, rates))
+    assert rows_of(posting_audit.double_entry(valued)) == [
+        (jan(9), 200, 2, 0, 990, 990, 0),
+        (jan(42), 200, 2, 198, 990, 1980, -990),
+        (jan(70), 200, 2, 0, 990, 990, 0),
+    ]
+    # One span for each account, and two more for the one that changes its currency.
+    assert sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")) == 102
+
+
+def test_a_stray_date_beside_a_busy_month_adds_only_its_own_accounts(spark):
+    accounts = frame(spark, ACCOUNTS, [version(account, last=9999) for account in range(5)])
+    postings = frame(spark, POSTINGS, [posting(1, 1, 2, 5)] * 6 + [posting(5000, 3, 3, 5)])
+    spans = Valuation.for_postings(postings, accounts, frame(spark, RATES, [])).accounts.rows
+    stray = (jan(5000).replace(day=1), 3)
+    assert rows_of(spans, "month", "account_rk") == [*((jan(1), n) for n in range(5)), stray]
