@@ -7,6 +7,7 @@ rows are the same few. Workers on one machine share the mapped pages, and load o
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import pairwise
@@ -17,8 +18,8 @@ import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 
-from ledgerspark.llm.tasks import lists, offsets_of, run_heads
-from ledgerspark.llm.words import hash_rows, sort_order
+from ledgerspark.llm.tasks import lists, offsets_of
+from ledgerspark.llm.words import hash_rows, number_hashes
 from ledgerspark.runtime import scratch_path
 from ledgerspark.sources.files import Files
 
@@ -28,13 +29,20 @@ _MAPPED_FILES = 30_000
 
 def by_shard(keys: np.ndarray, n_shards: int) -> tuple[np.ndarray, list[tuple[int, slice]]]:
     """An order of the keys by shard, and each shard that has any with its slice of that order."""
-    shards = (keys % np.uint64(n_shards)).astype(np.min_scalar_type(n_shards))
+    # numpy divides by a constant much faster than it takes the remainder.
+    divisor = np.uint64(n_shards)
+    shards = (keys - keys // divisor * divisor).astype(np.min_scalar_type(n_shards))
     edges = pairwise(offsets_of(np.bincount(shards)).tolist())
     parts = [(shard, slice(low, high)) for shard, (low, high) in enumerate(edges) if low < high]
     return np.argsort(shards, kind="stable"), parts
 
 
-def shard_file(keys: np.ndarray, columns: np.ndarray, key_bits: int) -> bytes:
+def narrowed(values: np.ndarray) -> np.ndarray:
+    """Values that are not negative, in the smallest unsigned type that holds them all."""
+    return values.astype(np.min_scalar_type(values.max(initial=0)))
+
+
+def shard_file(keys: np.ndarray, columns: Sequence[np.ndarray], key_bits: int) -> bytes:
     """The content of one shard, from its sorted distinct ``keys`` and their ``columns``.
 
     With 64 ``key_bits`` keys are kept whole. With 32, an absent key is mistaken for a present one
@@ -42,16 +50,13 @@ def shard_file(keys: np.ndarray, columns: np.ndarray, key_bits: int) -> bytes:
     """
     bucket_bits = max((len(keys) // _BUCKET_KEYS).bit_length(), 1)
     buckets, rests = _cut(keys, bucket_bits, key_bits)
-    row_hashes = hash_rows(columns)
-    order = sort_order(row_hashes)
-    heads = run_heads(row_hashes[order])
-    codes = np.zeros(len(keys), np.int64)
-    codes[order] = np.cumsum(heads) - 1
+    firsts, codes = number_hashes(hash_rows(columns))
+    rows = np.array([column.take(firsts) for column in columns], np.int64).T
     arrays = {
-        "buckets": _narrowed(offsets_of(np.bincount(buckets, minlength=1 << bucket_bits))),
+        "buckets": narrowed(offsets_of(np.bincount(buckets, minlength=1 << bucket_bits))),
         "rests": rests,
-        "codes": _narrowed(codes),
-        "rows": _narrowed(columns[:, order[heads]].T.ravel()),
+        "codes": narrowed(codes),
+        "rows": narrowed(rows.ravel()),
     }
     batch = pa.record_batch({name: lists([0, len(a)], a) for name, a in arrays.items()})
     content = pa.BufferOutputStream()
@@ -87,31 +92,36 @@ class HashArrays:
         return cls(Path(location.path).name, False, n_shards, n_columns)
 
     def lookup(self, keys: np.ndarray) -> np.ndarray:
-        """The row of each key; zeros for one that is absent."""
+        """The row of each key, in a :func:`narrowed` type; zeros for one that is absent."""
         folder = self.folder if self.mounted else SparkFiles.get(self.folder)
-        found = np.zeros((len(keys), self.n_columns), np.int64)
         order, parts = by_shard(keys, self.n_shards)
+        found, n_found = [np.zeros((1, self.n_columns), np.uint8)], 1
+        row_of = np.zeros(len(keys), np.int32)
         for shard, part in parts:
             if arrays := _mapped(f"{folder}/shard={shard}"):
                 buckets, rests, codes, rows = arrays
                 asked = order[part]
-                places, present = _search(buckets, rests, keys[asked])
-                rows = rows.reshape(-1, self.n_columns)
-                found[asked[present]] = rows.take(codes.take(places[present]), axis=0)
-        return found
+                places, present = _search(buckets, rests, keys.take(asked))
+                found.append(rows.reshape(-1, self.n_columns).take(codes.take(places), axis=0))
+                row_of[asked.take(present)] = np.arange(n_found, n_found + len(present))
+                n_found += len(present)
+        return np.concatenate(found).take(row_of, axis=0)
 
 
 def _search(
     buckets: np.ndarray, rests: np.ndarray, keys: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Bisect each key's bucket; returns its place there, and the indices of the keys present."""
+    """Bisect each key's bucket; returns the places of the keys present, and their indices."""
     bucket, rest = _cut(keys, len(buckets).bit_length() - 1, 8 * rests.itemsize)
-    low, end = buckets.take(bucket).astype(np.int64), buckets.take(bucket + 1).astype(np.int64)
-    last = end - 1
-    for power in reversed(range(int((last - low).max()).bit_length())):
-        probe = np.minimum(low + (1 << power), last)
-        low += (probe - low) * ((rests.take(probe) <= rest) & (probe > low))
-    return low, np.flatnonzero((low < end) & (rests.take(low, mode="clip") == rest))
+    first = buckets.take(bucket).astype(np.int64)
+    last = buckets[1:].take(bucket).astype(np.int64) - 1
+    low = first.copy()
+    for power in reversed(range(int((last - first).max()).bit_length())):
+        step = 1 << power
+        low += (rests.take(np.minimum(low + step, last)) <= rest) * step
+    low = np.minimum(low, last)
+    present = np.flatnonzero((low >= first) & (rests.take(low) == rest))
+    return low.take(present), present
 
 
 def _cut(keys: np.ndarray, bucket_bits: int, key_bits: int) -> tuple[np.ndarray, np.ndarray]:
@@ -119,10 +129,6 @@ def _cut(keys: np.ndarray, bucket_bits: int, key_bits: int) -> tuple[np.ndarray,
     return (keys >> np.uint64(64 - bucket_bits)).view(np.int64), rests.astype(f"u{key_bits // 8}")
 
 
-def _narrowed(values: np.ndarray) -> np.ndarray:
-    return values.astype(np.min_scalar_type(values.max()))
-
-
 @lru_cache(_MAPPED_FILES)
 def _mapped(folder: str) -> tuple[np.ndarray, ...]:
     """The arrays of the shard in ``folder``; none for a shard that got no keys."""

@@ -112,7 +112,7 @@ def _interpolated(
     order: Order, counts: np.ndarray, contexts: np.ndarray, lower: np.ndarray
 ) -> np.ndarray:
     """Discounted counts, plus all that was discounted in their context, shared as ``lower``."""
-    taken = np.array([0, *discounts(order.histogram)])
+    taken, counts = np.array([0, *discounts(order.histogram)]), counts.astype(np.int64)
     mass = counts - taken.take(counts, mode="clip") + contexts[:, FOLLOWERS] @ taken[1:] * lower
     totals = contexts[:, TOTAL]
     return np.where(totals > 0, mass / np.maximum(totals, 1), lower)

@@ -6,7 +6,7 @@ context loads no shard more than another. A shard writes its sorted array, and t
 how often each suffix was continued and what followed each context.
 
 Records travel in compressed blocks. Words are numbered roughly by frequency, which keeps the high
-bytes of a block nearly constant.
+bytes of a block nearly constant. In memory, each field is an array no wider than its values need.
 """
 
 from __future__ import annotations
@@ -23,10 +23,10 @@ import xxhash
 import zstandard
 from pyspark.sql import DataFrame
 
-from ledgerspark.llm.hash_arrays import HashArrays, by_shard, shard_file
+from ledgerspark.llm.hash_arrays import HashArrays, by_shard, narrowed, shard_file
 from ledgerspark.llm.scratch import Scratch
 from ledgerspark.llm.tasks import map_texts, offsets_of, ranges, run_starts
-from ledgerspark.llm.words import hash_rows, sort_order, split_words
+from ledgerspark.llm.words import hash_rows, hash_words, number_hashes, sort_hashes
 from ledgerspark.operators.frames import union_all
 from ledgerspark.runtime import shuffle_partitions
 
@@ -47,6 +47,7 @@ _OUTPUT = pa.struct(
 )
 
 _Blocks = Iterator[tuple[int, bytes]]
+_Records = list[np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -65,13 +66,14 @@ class Tokens:
     @classmethod
     def of(cls, column: pa.Array, padding: int) -> Tokens:
         """Split a column of texts."""
-        words = split_words(pc.ascii_lower(column))
-        edges = offsets_of(padding + words.sizes + 1)
+        words, sizes = hash_words(pc.ascii_lower(column))
+        firsts, word_codes = number_hashes(words)
+        edges = offsets_of(padding + sizes + 1)
         codes = np.full(edges[-1], -1)
-        codes[ranges(edges[:-1] + padding, words.sizes)] = words.codes
-        codes[edges[1:] - 1] = len(words.distinct)
-        hashes = np.append(words.hashes(), np.uint64(_END_HASH))
-        return cls(hashes, codes, np.flatnonzero(codes >= 0), words.sizes + 1)
+        codes[ranges(edges[:-1] + padding, sizes)] = word_codes
+        codes[edges[1:] - 1] = len(firsts)
+        hashes = np.append(words.take(firsts), np.uint64(_END_HASH))
+        return cls(hashes, codes, np.flatnonzero(codes >= 0), sizes + 1)
 
 
 @dataclass(frozen=True)
@@ -84,8 +86,9 @@ class Vocabulary:
 
     def describe(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
         """The number and the corpus count of each code; padding is numbered ``BEGIN``."""
-        numbers, counts = np.vstack([self.table.lookup(tokens.hashes), [BEGIN, 0]]).T
-        return numbers, counts
+        rows = self.table.lookup(tokens.hashes).astype(np.int64)
+        numbers, counts = np.vstack([rows, [BEGIN, 0]]).T
+        return narrowed(numbers), counts
 
 
 @dataclass(frozen=True)
@@ -109,13 +112,14 @@ def count_words(texts: DataFrame) -> Vocabulary:
         tokens = Tokens.of(batch["text"], padding=0)
         counts = np.bincount(tokens.codes)
         used = np.flatnonzero(counts)
-        records = np.vstack([tokens.hashes.view(np.int64)[used], counts[used]])
+        records = [tokens.hashes[used], narrowed(counts[used])]
         return _block_batch(_blocks(tokens.hashes[used], records, n_shards))
 
-    def gather(shard: int, records: np.ndarray) -> tuple[bytes, list[int], _Blocks]:
-        hashes, (_, counts) = _added_up(records[0].view(np.uint64), records, 1)
+    def gather(shard: int, records: _Records) -> tuple[bytes, list[int], _Blocks]:
+        hashes, (counts,) = _added_up(records[0].astype(np.uint64), records[1:], 0)
+        counts = counts.astype(np.int64)
         ranks = np.argsort(np.argsort(-counts, kind="stable"))
-        columns = np.vstack([FIRST_WORD + ranks * n_shards + shard, counts])
+        columns = [FIRST_WORD + ranks * n_shards + shard, counts]
         return shard_file(hashes, columns, key_bits=64), [len(counts), counts.sum()], iter(())
 
     with Scratch() as scratch:
@@ -133,7 +137,7 @@ def count_ngrams(
         tokens = Tokens.of(batch["text"], padding=order - 1)
         numbers = vocabulary.describe(tokens)[0][tokens.codes]
         grams = [numbers[tokens.places - back] for back in reversed(range(order))]
-        records = np.vstack([*grams, np.ones_like(tokens.places)])
+        records = [*grams, np.ones(len(tokens.places), np.uint8)]
         return _block_batch(_blocks(*_added_up(hash_rows(grams), records, order), n_shards))
 
     orders, waves = [], [[map_texts(texts, send, _BLOCKS)]]
@@ -150,38 +154,41 @@ def count_ngrams(
 
 
 def _gather(
-    n: int, n_shards: int, _shard: int, records: np.ndarray
+    n: int, n_shards: int, _shard: int, records: _Records
 ) -> tuple[bytes, list[int], _Blocks]:
     """One shard of the n-grams of length ``n``: its file, its tally and what it passes down."""
     keys, records = _added_up(hash_rows(records[:n]), records, n)
     file = shard_file(keys, records[n:], key_bits=32)
-    seen = records[: n + 1].compress(records[n] > 0, axis=1)
-    counts = seen[n, seen[1] != BEGIN] if n > 1 else seen[n]
-    tally = [counts.sum(), *np.bincount(np.minimum(counts, 5), minlength=6)[1:]]
-    return file, tally, _passed_down(seen[:n], seen[n], n_shards) if n > 1 else iter(())
+    seen = records[n] > 0
+    *grams, counts = (field[seen] for field in records[: n + 1])
+    own = (counts[grams[1] != BEGIN] if n > 1 else counts).astype(np.int64)
+    tally = [own.sum(), *np.bincount(np.minimum(own, 5), minlength=6)[1:]]
+    return file, tally, _passed_down(grams, counts, n_shards) if n > 1 else iter(())
 
 
-def _passed_down(grams: np.ndarray, counts: np.ndarray, n_shards: int) -> _Blocks:
+def _passed_down(grams: _Records, counts: np.ndarray, n_shards: int) -> _Blocks:
     """What distinct n-grams add to the rows of their suffixes and of their contexts.
 
     A suffix counts the different words before it. Nothing comes before the beginning of a text, so
     an n-gram that is only padded to its length hands its count to its suffix, and has no context.
     """
     shorter, padded = len(grams) - 1, grams[1] == BEGIN
-    as_suffix = np.vstack([grams[1:], np.where(padded, counts, 1)])
+    as_suffix = [*grams[1:], np.where(padded, counts, 1)]
     keys, records = _added_up(hash_rows(grams[1:]), as_suffix, shorter)
-    yield from _blocks(keys, np.pad(records, [(0, N_COLUMNS - 1), (0, 0)]), n_shards)
-    contexts, counts = grams[:-1].compress(~padded, axis=1), counts[~padded]
-    as_context = np.vstack([contexts, counts, counts == 1, counts == 2, counts > 2])
+    records += [np.zeros(len(keys), np.uint8)] * (N_COLUMNS - 1)
+    yield from _blocks(keys, records, n_shards)
+    *contexts, counts = (field[~padded] for field in [*grams[:-1], counts])
+    as_context = [*contexts, counts, counts == 1, counts == 2, counts > 2]
     keys, records = _added_up(hash_rows(contexts), as_context, shorter)
-    yield from _blocks(keys, np.insert(records, shorter + COUNT, 0, axis=0), n_shards)
+    records.insert(shorter + COUNT, np.zeros(len(keys), np.uint8))
+    yield from _blocks(keys, records, n_shards)
 
 
 def _reduce(
     blocks: Sequence[DataFrame],
     n_shards: int,
     n_waves: int,
-    gather: Callable[[int, np.ndarray], tuple[bytes, list[int], _Blocks]],
+    gather: Callable[[int, _Records], tuple[bytes, list[int], _Blocks]],
     scratch: Scratch,
 ) -> list[DataFrame]:
     """Use up the blocks of one wave, with a task for each shard that runs ``gather``.
@@ -191,7 +198,8 @@ def _reduce(
 
     def work(received: pa.Table) -> pa.Table:
         shard = received["shard"][0].as_py()
-        records = np.hstack([_unpacked(block.as_py()) for block in received["content"]])
+        unpacked = (_unpacked(block.as_py()) for block in received["content"])
+        records = [np.concatenate(pieces) for pieces in zip(*unpacked, strict=True)]
         file, tally, passed_on = gather(shard, records)
         rows = [("files", shard, file, tally)]
         rows += [(_WAVES[to % len(_WAVES)], to, block, None) for to, block in passed_on]
@@ -209,27 +217,25 @@ def _tally(files: DataFrame, size: int) -> Sequence[int]:
     return files.selectExpr(*(f"coalesce(sum(tally[{n}]), 0)" for n in range(size))).first()
 
 
-def _added_up(keys: np.ndarray, records: np.ndarray, n_named: int) -> tuple[np.ndarray, np.ndarray]:
+def _added_up(keys: np.ndarray, records: _Records, n_named: int) -> tuple[np.ndarray, _Records]:
     """Sort records by key and merge equal ones, summing all but their first ``n_named`` fields."""
-    order = sort_order(keys)
-    starts = run_starts(keys[order])
-    firsts, edges = order[starts], np.append(starts, len(keys))
-    merged = np.empty((len(records), len(starts)), np.int64)
-    for n, field in enumerate(records):
-        merged[n] = field[firsts] if n < n_named else np.diff(offsets_of(field[order])[edges])
-    return keys[firsts], merged
+    keys, order = sort_hashes(keys)
+    starts = run_starts(keys)
+    firsts, edges = order.take(starts), np.append(starts, len(keys))
+    named = [field.take(firsts) for field in records[:n_named]]
+    sums = (np.diff(offsets_of(field.take(order)).take(edges)) for field in records[n_named:])
+    return keys.take(starts), [*named, *map(narrowed, sums)]
 
 
-def _blocks(keys: np.ndarray, records: np.ndarray, n_shards: int) -> _Blocks:
+def _blocks(keys: np.ndarray, records: _Records, n_shards: int) -> _Blocks:
     """Each shard's records: the byte width of each field, then its bytes plane by plane."""
     order, parts = by_shard(keys, n_shards)
-    largest = records.view(np.uint64).max(axis=1, initial=0)
-    widths = [(most.bit_length() + 7) // 8 for most in largest.tolist()]
-    planes = [
-        plane
-        for field, width in zip(records, widths, strict=True)
-        for plane in field[order].view(np.uint8).reshape(-1, 8)[:, :width].T.copy()
-    ]
+    widths = [(int(field.max(initial=0)).bit_length() + 7) // 8 for field in records]
+    planes = []
+    for field, width in zip(records, widths, strict=True):
+        if width:
+            dealt = field.take(order)
+            planes += [(dealt >> 8 * byte).astype(np.uint8) for byte in range(width)]
     compressor = zstandard.ZstdCompressor(level=1)
     for shard, part in parts:
         stream, pieces = compressor.compressobj(), [bytes([len(widths), *widths])]
@@ -238,15 +244,16 @@ def _blocks(keys: np.ndarray, records: np.ndarray, n_shards: int) -> _Blocks:
         yield shard, b"".join([*pieces, stream.flush()])
 
 
-def _unpacked(block: bytes) -> np.ndarray:
+def _unpacked(block: bytes) -> _Records:
     widths, frame = block[1 : 1 + block[0]], block[1 + block[0] :]
     content = zstandard.ZstdDecompressor().decompressobj().decompress(frame)
     planes = iter(np.frombuffer(content, np.uint8).reshape(sum(widths), -1))
-    records = np.zeros((len(widths), len(content) // sum(widths), 8), np.uint8)
+    size = len(content) // sum(widths)
+    records = [np.zeros(size, np.min_scalar_type(256**width - 1)) for width in widths]
     for field, width in zip(records, widths, strict=True):
         for byte in range(width):
-            field[:, byte] = next(planes)
-    return records.view(np.int64)[:, :, 0]
+            field.view(np.uint8)[byte :: field.itemsize] = next(planes)
+    return records
 
 
 def _block_batch(blocks: _Blocks) -> pa.RecordBatch:

@@ -10,12 +10,17 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from ledgerspark.llm.tasks import offsets_of
+from ledgerspark.llm.tasks import offsets_of, run_heads
 
 # The multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
+# So many hashes stay in the processor's cache from one step of mixing to the next.
+_ROWS_AT_ONCE = 12_000
+
+_LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
+
 
 @dataclass(frozen=True)
 class Words:
@@ -54,6 +59,34 @@ def split_words(column: pa.Array) -> Words:
     return words.respelled(words.distinct)
 
 
+def hash_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of every word that :func:`split_words` finds, and the number of words in each text.
+
+    No word is copied out of its text. The hashes are not those of :meth:`Words.hashes`.
+    """
+    spelled = column.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    content = b" ".join([b"", *spelled, b" " * 8])
+    data = np.frombuffer(content, np.uint8)
+    blank = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
+    edges = np.flatnonzero(blank[1:] != blank[:-1])
+    starts, lengths = edges[::2] + 1, edges[1::2] - edges[::2]
+    offsets = np.searchsorted(starts, offsets_of(pc.binary_length(column).to_numpy() + 1))
+    return _hash_strings(content, starts, lengths), np.diff(offsets)
+
+
+def _hash_strings(
+    content: bytes, starts: np.ndarray, lengths: np.ndarray, steps: int = 6
+) -> np.ndarray:
+    """Hash strings together, eight bytes at each of the ``steps``, and what is left one by one."""
+    if not steps:
+        bounds = zip(starts.tolist(), (starts + lengths).tolist(), strict=True)
+        return np.array([xxhash.xxh3_64_intdigest(content[a:b]) for a, b in bounds], np.uint64)
+    eights = np.ndarray(len(content) - 7, "<u8", content, strides=(1,))
+    tails, longer = lengths.astype(np.uint64), np.flatnonzero(lengths > 8)
+    tails[longer] = _hash_strings(content, starts[longer] + 8, lengths[longer] - 8, steps - 1)
+    return hash_rows([tails, eights[starts] & _LOW_BYTES.take(lengths, mode="clip")])
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit values, one to one."""
     values = (values ^ (values >> np.uint64(30))) * _MIXERS[0]
@@ -63,9 +96,12 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 def hash_rows(columns: Iterable[np.ndarray]) -> np.ndarray:
     """One hash for each row of some equally long integer columns."""
-    hashes = np.zeros(1, np.uint64)
-    for column in columns:
-        hashes = mix(hashes + GOLDEN + column.astype(np.uint64, copy=False))
+    columns = list(columns)
+    hashes = np.zeros(columns[0].shape, np.uint64)
+    for start in range(0, len(hashes), _ROWS_AT_ONCE):
+        part = slice(start, start + _ROWS_AT_ONCE)
+        for column in columns:
+            hashes[part] = mix(hashes[part] + GOLDEN + column[part].astype(np.uint64, copy=False))
     return hashes
 
 
@@ -75,12 +111,34 @@ def hash_ngrams(values: np.ndarray, n: int) -> np.ndarray:
     return hash_rows(values[shift : shift + count] for shift in range(n))
 
 
-def sort_order(hashes: np.ndarray) -> np.ndarray:
-    """A stable argsort of hashes.
+def sort_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes in order, and their stable argsort.
 
-    numpy sorts values several times faster than indices, so the indices ride in the low bits. A
-    second sort, which finds nearly everything in place, settles what those bits would have.
+    numpy sorts values several times faster than indices, so the indices ride in the low bits. Where
+    those bits would have decided, a second sort, which finds nearly everything in place, does.
     """
     low = np.uint64((1 << len(hashes).bit_length()) - 1)
-    order = (np.sort(hashes & ~low | np.arange(len(hashes), dtype=np.uint64)) & low).view(np.int64)
-    return order[np.argsort(hashes[order], kind="stable")]
+    packed = hashes & ~low
+    packed |= np.arange(len(hashes), dtype=np.uint64)
+    packed.sort()
+    packed &= low
+    order = packed.view(np.int64)
+    ordered = hashes.take(order)
+    if (ordered[1:] >= ordered[:-1]).all():
+        return ordered, order
+    settled = np.argsort(ordered, kind="stable")
+    return ordered.take(settled), order.take(settled)
+
+
+def sort_order(hashes: np.ndarray) -> np.ndarray:
+    """A stable argsort of hashes."""
+    return sort_hashes(hashes)[1]
+
+
+def number_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each distinct hash first stands, and for every hash which of these it is."""
+    ordered, order = sort_hashes(hashes)
+    heads = run_heads(ordered)
+    codes = np.empty(len(hashes), np.int32)
+    codes[order] = np.cumsum(heads, dtype=np.int32) - 1
+    return order.compress(heads), codes

@@ -4,15 +4,21 @@ from __future__ import annotations
 
 import math
 import random
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
+from unittest import mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
+import xxhash
 
 from ledgerspark.llm import queries
 from ledgerspark.llm.hash_arrays import HashArrays, shard_file
 from ledgerspark.llm.kneser_ney import FALLBACK_DISCOUNTS, KneserNey, discounts
+from ledgerspark.llm.ngram_counts import Tokens
+from ledgerspark.llm.words import sort_order
 from tests.llm.corpus import awkward_rows, documents, numbered, prose
 from tests.support import settings
 
@@ -129,3 +135,54 @@ def test_a_model_in_a_folder_that_only_spark_can_open_is_fetched(spark, tmp_path
     assert not model.vocabulary.table.mounted
     score = model.score(numbered(spark, texts)).first().score
     assert score == pytest.approx(PlainModel(texts, 2).row(texts[0])[3])
+
+
+def test_ordinary_words_are_not_hashed_one_by_one():
+    column = pa.array([" ".join(f"word{n}" for n in range(5000))])
+    with mock.patch("xxhash.xxh3_64_intdigest", wraps=xxhash.xxh3_64_intdigest) as hash_one:
+        tokens = Tokens.of(column, padding=2)
+    assert len(set(tokens.hashes)) == 5001
+    assert hash_one.call_count == 0
+
+
+def test_a_token_has_one_hash_of_its_own_wherever_it_stands():
+    # Made up for the test: words that differ in a single byte, or only in length.
+    words = [f"{'a' * at}{odd}{'a' * n}" for at in range(70) for n in (0, 9) for odd in "aB\0é\x1c"]
+    hashes = {}
+    for blank in " \t\n\v\f\r":
+        texts = ["left out", blank.join(words), "", blank, *words, blank * 3 + words[-1]]
+        tokens = Tokens.of(pa.array(texts)[1:], padding=2)
+        expected = [tokens_of(text) for text in texts[1:]]
+        assert tokens.sizes.tolist() == list(map(len, expected))
+        found = tokens.hashes[tokens.codes[tokens.places]].tolist()
+        for token, value in zip((t for text in expected for t in text), found, strict=True):
+            assert hashes.setdefault(token, value) == value
+    assert len(set(hashes.values())) == len(hashes)
+
+
+def test_hashes_that_differ_only_in_their_low_bits_are_sorted():
+    hashes = np.random.default_rng(9).integers(50, size=1000, dtype="u8")
+    assert (sort_order(hashes) == np.argsort(hashes, kind="stable")).all()
+
+
+def test_small_counts_are_looked_up_in_little_memory(spark):
+    keys = np.unique(np.random.default_rng(10).integers(2**64, size=200_000, dtype="u8"))
+    shards = [keys[keys % 16 == shard] for shard in range(16)]
+    files = [(n, shard_file(k, np.ones((5, len(k)), int), 32)) for n, k in enumerate(shards)]
+    table = HashArrays.publish(spark.createDataFrame(files, "shard int, content binary"), 16, 5)
+    tracemalloc.start()
+    try:
+        rows = table.lookup(keys)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert (rows == 1).all()
+    assert peak < 40 * len(keys)
+
+
+@pytest.mark.parametrize("count", [255, 65_535])
+def test_counts_at_the_limit_of_a_narrow_type_do_not_wrap(spark, count):
+    texts = ["a " * count, "b " * (count + 2), "b b b", "", "c"]
+    model, plain = KneserNey.fit(numbered(spark, texts)), PlainModel(texts, 3)
+    for row in model.score(numbered(spark, texts)).collect():
+        assert tuple(row)[1:5] == pytest.approx(plain.row(texts[row.doc_id]), rel=1e-9)
