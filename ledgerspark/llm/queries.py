@@ -109,13 +109,19 @@ def document_perplexities(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
-    """How much of each document lies in repeats of 400 bytes, and a digest of what is left."""
-    return substring_dedup.remove_repeats(table(spark, folder, "documents")).selectExpr(
+    """How much of each document lies in repeats of 400 bytes, and a digest of what is left.
+
+    ``n_repeated_words`` counts its words in repeated passages of over 50 words. Such a passage
+    may have fewer than 400 bytes, and then stays in the text.
+    """
+    docs = table(spark, folder, "documents")
+    return substring_dedup.remove_repeats(docs, report=substring_dedup.WordRepeats()).selectExpr(
         "doc_id",
         "n_bytes",
         "n_bytes - length(kept) AS n_removed",
         "bigint(size(spans)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
+        "aggregate(word_spans, 0L, (n, span) -> n + span.stop - span.start) AS n_repeated_words",
     )
 
 

@@ -9,6 +9,8 @@ Equal windows have equal anchors, so only passages whose anchor is in several sh
 * Different passages with one anchor are sent to the same bucket. There they are suffix-sorted in
   the order of their shards, and the shards are merged by binary search.
 * An anchor with too many passages for a bucket has them searched anew, by longer anchors.
+
+The same search finds repeated runs of words, in texts that are spelled with one hash for each word.
 """
 
 from __future__ import annotations
@@ -16,7 +18,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cache, partial
-from itertools import count
+from itertools import count, pairwise
+from typing import ClassVar
 
 import numpy as np
 import pyarrow as pa
@@ -32,13 +35,14 @@ from ledgerspark.llm.suffix_arrays import MAX_SHARD_BYTES, repeated_windows, win
 from ledgerspark.llm.tasks import (
     Batches,
     map_partitions,
+    map_texts,
     offsets_of,
     ranges,
     run_heads,
     run_starts,
     slices,
 )
-from ledgerspark.llm.words import GOLDEN
+from ledgerspark.llm.words import GOLDEN, hash_words
 from ledgerspark.operators.frames import union_all
 
 # The windows of the text ``key`` that begin from ``start`` up to, but not at, ``stop``.
@@ -58,30 +62,55 @@ class Repeats:
     shard_bytes: int = 1 << 18
     bucket_bytes: int = 1 << 20
 
+    # The bytes of one symbol. Lengths and positions count symbols.
+    width: ClassVar[int] = 1
+
     def __post_init__(self) -> None:
         if self.length < 1 or 2 * self.shard_bytes + self.length > MAX_SHARD_BYTES:
             raise ValueError(f"a window and two shards must take 1 to {MAX_SHARD_BYTES} bytes")
 
+    @property
+    def shard_symbols(self) -> int:
+        """How many symbols fill a shard."""
+        return -(-self.shard_bytes // self.width)
+
     def anchor_lengths(self) -> list[int]:
         """Half a window, and then ever nearer to a whole one."""
         return sorted({self.length - (self.length >> shift) for shift in range(1, 24, 2)})
 
 
-def remove_repeats(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
+@dataclass(frozen=True)
+class WordRepeats(Repeats):
+    """The ``length`` in words from which a repeat is reported, however few bytes it has.
+
+    Words are separated by any ASCII white space, and compared by their 64-bit hashes.
+    """
+
+    length: int = 51
+
+    width: ClassVar[int] = 8
+
+
+def remove_repeats(
+    docs: DataFrame, repeats: Repeats = Repeats(), report: WordRepeats | None = None
+) -> DataFrame:
     """Cut from each text every byte of a window that also starts anywhere else in the corpus.
 
     All occurrences go, also overlapping ones and those in the same or a repeated row. Returns for
     each row ``doc_id``, ``n_bytes``, the maximal removed ``spans`` (zero-based ``start`` and
     exclusive ``stop``) and the bytes ``kept``, which may end inside a character. Texts are taken
     as their bytes, and a null one has none.
+
+    A ``report`` adds ``word_spans``: the maximal spans, counted in words of the input, covered by
+    runs of that many words that also start anywhere else. It has no effect on what is cut.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
     rows = docs.select(F.col("doc_id").cast("long"), digest(text).alias("key"), text.alias("text"))
-    with Scratch() as scratch:
-        runs = _repeated_runs(rows.drop("doc_id"), repeats, repeats.anchor_lengths(), scratch)
-        listed = runs.groupBy("key").agg(F.collect_set(F.struct("start", "stop")).alias("runs"))
-        schema = "key binary, spans array<struct<start: int, stop: int>>"
-        spans = store(map_partitions(listed, partial(_spans, repeats.length), schema), "spans")
+    texts = rows.drop("doc_id")
+    spans, reported = _repeated_spans(texts, repeats), []
+    if report:
+        spans = spans.join(_repeated_words(texts, report), "key", "full")
+        reported = ["coalesce(word_spans, array()) AS word_spans"]
     gaps = (
         "zip_with(array(0) || spans.stop, spans.start || array(length(text)),"
         " (start, stop) -> string(substring(text, start + 1, stop - start)))"
@@ -94,10 +123,32 @@ def remove_repeats(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
             "bigint(length(text)) AS n_bytes",
             "spans",
             f"binary(concat_ws('', {gaps})) AS kept",
+            *reported,
         )
     )
 
 
+def _repeated_spans(texts: DataFrame, repeats: Repeats) -> DataFrame:
+    """The maximal ``spans`` that repeated windows cover, for each ``key`` that has any."""
+    with Scratch() as scratch:
+        runs = _repeated_runs(texts, repeats, repeats.anchor_lengths(), scratch)
+        listed = runs.groupBy("key").agg(F.collect_set(F.struct("start", "stop")).alias("runs"))
+        schema = "key binary, spans array<struct<start: int, stop: int>>"
+        return store(map_partitions(listed, partial(_spans, repeats.length), schema), "spans")
+
+
+def _repeated_words(texts: DataFrame, repeats: WordRepeats) -> DataFrame:
+    with Scratch() as scratch:
+        spelled = scratch.store(map_texts(texts, _as_hashes, "key binary, text binary"), "words")
+        return _repeated_spans(spelled, repeats).toDF("key", "word_spans")
+
+
+def _as_hashes(batch: pa.RecordBatch) -> pa.RecordBatch:
+    hashes, sizes = hash_words(batch["text"])
+    spelled = [hashes[low:high].tobytes() for low, high in pairwise(offsets_of(sizes).tolist())]
+    return pa.record_batch({"key": batch["key"], "text": pa.array(spelled, pa.binary())})
+
+
 def _repeated_runs(
     texts: DataFrame, repeats: Repeats, anchor_lengths: Sequence[int], scratch: Scratch
 ) -> DataFrame:
@@ -132,7 +183,7 @@ def _across_shards(
         occurrences.groupBy("anchor", "passage")
         .agg(F.count("*").alias("copies"), F.min(F.struct("shard", *_RUN)).alias("first"))
         .selectExpr("anchor", "passage", "copies", "first.*")
-        .selectExpr("*", f"stop - start + {repeats.length - 1} AS size"),
+        .selectExpr("*", f"(stop - start + {repeats.length - 1}) * {repeats.width} AS size"),
         "distinct-passages",
     )
     crowded = (F.sum("size") > repeats.bucket_bytes) & F.lit(bool(longer_anchors))
@@ -145,7 +196,7 @@ def _across_shards(
     )
     cut = (
         "transform(wanted, w -> struct(w.passage AS key, w.anchor AS anchor, w.shard AS shard,"
-        " w.crowded AS crowded, substring(text, w.start + 1, w.size) AS text))"
+        f" w.crowded AS crowded, substring(text, w.start * {repeats.width} + 1, w.size) AS text))"
     )
     fetched = texts.dropDuplicates(["key"]).join(requests, "key").selectExpr(f"inline({cut})")
     fetched, n_crowded = scratch.measure(fetched, "rival-passages", "count_if(crowded)")
@@ -164,11 +215,13 @@ def _across_shards(
 class _Pieces:
     """Pieces of keyed texts, laid end to end; each begins at its ``offset`` within its text."""
 
-    def __init__(self, keys: pa.Array, offsets: np.ndarray, contents: Sequence[bytes]) -> None:
+    def __init__(
+        self, keys: pa.Array, offsets: np.ndarray, contents: Sequence[bytes], width: int
+    ) -> None:
         self._keys, self._offsets = keys, offsets
         self.content = b"".join(contents)
-        self.data = np.frombuffer(self.content, np.uint8)
-        self.sizes = np.fromiter(map(len, contents), np.int64)
+        self.data = np.frombuffer(self.content, f"u{width}")
+        self.sizes = np.fromiter(map(len, contents), np.int64) // width
 
     def runs(self, starts: np.ndarray, stops: np.ndarray) -> dict[str, pa.Array | np.ndarray]:
         """Ranges of positions here, each within one piece, as runs of the texts."""
@@ -188,22 +241,25 @@ class _Pieces:
 
     def repeated_runs(self, repeats: Repeats) -> dict[str, pa.Array | np.ndarray]:
         """The runs of windows that occur more than once in these pieces."""
-        repeated = repeated_windows(self.data, self.sizes, repeats.length, repeats.shard_bytes)
+        repeated = repeated_windows(self.data, self.sizes, repeats.length, repeats.shard_symbols)
         return self.runs(*self.stretches(repeated, repeated))
 
 
 def _scan_shards(repeats: Repeats, anchor_length: int, batches: Batches) -> Batches:
     """For each shard, the runs repeated within it (with no anchor), and then all its passages."""
     numbers = count(TaskContext.get().partitionId() << 32)
-    step, overlap = repeats.shard_bytes, repeats.length - 1
+    step, overlap, width = repeats.shard_symbols, repeats.length - 1, repeats.width
     for batch in batches:
-        windows = pc.binary_length(batch["text"]).to_numpy() - overlap
+        windows = pc.binary_length(batch["text"]).to_numpy() // width - overlap
         cuts = [(row, at) for row, stop in enumerate(windows) for at in range(0, stop, step)]
         rows, offsets = np.array(cuts, np.int64).reshape(-1, 2).T
-        contents = [batch["text"][row].as_buffer()[at : at + step + overlap] for row, at in cuts]
-        for low, high in slices(np.fromiter(map(len, contents), np.int64), step):
+        contents = [
+            batch["text"][row].as_buffer()[at * width : (at + step + overlap) * width]
+            for row, at in cuts
+        ]
+        for low, high in slices(np.fromiter(map(len, contents), np.int64), repeats.shard_bytes):
             keys = batch["key"].take(rows[low:high])
-            shard = _Pieces(keys, offsets[low:high], contents[low:high])
+            shard = _Pieces(keys, offsets[low:high], contents[low:high], width)
             runs = shard.repeated_runs(repeats)
             no_number, no_bytes = (pa.nulls(len(runs["key"]), t) for t in (pa.int64(), pa.binary()))
             yield pa.record_batch(runs | dict(shard=no_number, anchor=no_number, passage=no_bytes))
@@ -217,7 +273,8 @@ def _passages(shard: _Pieces, number: int, length: int, anchor_length: int) -> p
     pieces = -((starts - stops) // length)
     starts = np.repeat(starts, pieces) + length * ranges(np.zeros_like(pieces), pieces)
     stops = np.minimum(starts + length, np.repeat(stops, pieces))
-    bounds = zip(starts.tolist(), (stops + length - 1).tolist(), strict=True)
+    width = shard.data.itemsize
+    bounds = zip((starts * width).tolist(), ((stops + length - 1) * width).tolist(), strict=True)
     digests = [xxhash.xxh3_128_digest(shard.content[start:stop]) for start, stop in bounds]
     described = {
         "shard": np.full(len(starts), number),
@@ -228,8 +285,8 @@ def _passages(shard: _Pieces, number: int, length: int, anchor_length: int) -> p
 
 
 def _anchors(data: np.ndarray, length: int, anchor_length: int) -> np.ndarray:
-    """At each position, the least polynomial hash of ``anchor_length`` of the next bytes."""
-    padded = np.append(data, np.zeros(length - 1, np.uint8))
+    """At each position, the least polynomial hash of ``anchor_length`` of the next symbols."""
+    padded = np.append(data, np.zeros(length - 1, data.dtype)).astype(np.int64)
     powers, inverses = _powers(1 << len(padded).bit_length())
     sums = offsets_of(padded * powers[: len(padded)])
     least = sums[anchor_length:] - sums[:-anchor_length]
@@ -256,7 +313,8 @@ def _merge_buckets(repeats: Repeats, batches: Batches) -> Batches:
 
     def merged(bucket: pa.RecordBatch) -> pa.RecordBatch:
         bucket = bucket.sort_by("shard")
-        pieces = _Pieces(bucket["key"], np.zeros(len(bucket), int), bucket["text"].to_pylist())
+        contents = bucket["text"].to_pylist()
+        pieces = _Pieces(bucket["key"], np.zeros(len(bucket), int), contents, repeats.width)
         return pa.record_batch(pieces.repeated_runs(repeats))
 
     unfinished: list[pa.RecordBatch] = []
@@ -273,7 +331,7 @@ def _merge_buckets(repeats: Repeats, batches: Batches) -> Batches:
 
 
 def _spans(length: int, batches: Batches) -> Batches:
-    """Turn each text's runs of windows into the maximal spans of bytes that they cover."""
+    """Turn each text's runs of windows into the maximal spans of symbols that they cover."""
 
     def covered(runs: list[dict[str, int]]) -> list[tuple[int, int]]:
         spans: list[tuple[int, int]] = []

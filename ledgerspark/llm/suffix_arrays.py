@@ -1,4 +1,7 @@
-"""Finding the repeated windows of a bounded amount of text, with suffix arrays in numpy."""
+"""Finding the repeated windows of a bounded amount of text, with suffix arrays in numpy.
+
+Positions and lengths count *symbols*: bytes, or wider integers that each stand for a word.
+"""
 
 from __future__ import annotations
 
@@ -6,6 +9,7 @@ import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
 from ledgerspark.llm.tasks import offsets_of, run_heads, slices
+from ledgerspark.llm.words import number_hashes
 
 MAX_SHARD_BYTES = (1 << 21) - 1
 
@@ -18,7 +22,7 @@ def suffix_array(data: np.ndarray) -> np.ndarray:
 
     Suffixes are first sorted by as many symbols as fit in a word. A suffix's rank is where its
     group of ties begins. Each pass sorts only the groups that are still tied, by the ranks
-    ``depth`` bytes further on, which doubles the depth.
+    ``depth`` symbols further on, which doubles the depth.
     """
     size = len(data)
     if size > MAX_SHARD_BYTES:
@@ -55,14 +59,14 @@ def _leading_symbols(data: np.ndarray, bits: int) -> tuple[np.ndarray, int]:
 
 
 def common_prefixes(data: np.ndarray, order: np.ndarray, limit: int) -> np.ndarray:
-    """How many bytes, up to ``limit``, each suffix in ``order`` shares with the one before it.
+    """How many symbols, up to ``limit``, each suffix in ``order`` shares with the one before it.
 
-    By Kasai and others (2001), a suffix shares at most one byte fewer than the suffix one position
+    By Kasai and others (2001), a suffix shares at most one symbol fewer than the one a position
     earlier, so comparing resumes there. The text is cut into lanes that take each step together.
     """
     size = len(data)
-    padded = np.append(data, np.zeros(_LANE_STEPS + 2 * limit + 24, np.uint8))
-    words = np.ndarray(len(padded) - 7, "<u8", padded, strides=(1,)).copy()
+    padded = np.append(data, np.zeros(_LANE_STEPS + 2 * limit + 24, data.dtype))
+    words = np.ndarray(len(padded) - 7, "<u8", padded, strides=padded.strides).copy()
     lanes = np.arange(0, size, _LANE_STEPS)
     before = np.full(len(lanes) * _LANE_STEPS, size, np.int32)
     before[order[1:]] = order[:-1]
@@ -71,7 +75,7 @@ def common_prefixes(data: np.ndarray, order: np.ndarray, limit: int) -> np.ndarr
     for step, others in enumerate(before.reshape(-1, _LANE_STEPS).T.astype(np.int64, order="C")):
         own = lanes + step
         difference = words.take(own + known) ^ words.take(others + known)
-        known += np.bitwise_count((difference - np.uint64(1)) & ~difference) >> 3
+        known += np.bitwise_count((difference - np.uint64(1)) & ~difference) // (8 * data.itemsize)
         far = np.flatnonzero((difference == 0) & (known < limit))
         unequal = stretches[own[far] + known[far]] != stretches[others[far] + known[far]]
         unequal[:, -1] = True
@@ -82,16 +86,16 @@ def common_prefixes(data: np.ndarray, order: np.ndarray, limit: int) -> np.ndarr
 
 
 def window_starts(sizes: np.ndarray, length: int) -> np.ndarray:
-    """Where, in pieces of these ``sizes`` laid end to end, ``length`` bytes lie within a piece."""
+    """Where, in pieces of these ``sizes`` laid end to end, ``length`` symbols lie in one piece."""
     inside = np.maximum(sizes - length + 1, 0)
     runs = np.column_stack([inside, sizes - inside]).ravel()
     return np.repeat(np.tile([True, False], len(sizes)), runs)
 
 
 def repeated_windows(
-    data: np.ndarray, sizes: np.ndarray, length: int, shard_bytes: int
+    data: np.ndarray, sizes: np.ndarray, length: int, shard_size: int
 ) -> np.ndarray:
-    """Where a window of ``length`` bytes starts that also starts elsewhere in ``data``.
+    """Where a window of ``length`` symbols starts that also starts elsewhere in ``data``.
 
     The data are pieces of these ``sizes``, and no window crosses from one into the next. Within a
     shard of pieces, equal windows are neighbours in its suffix array. Its distinct windows are
@@ -99,8 +103,8 @@ def repeated_windows(
     """
     is_window, edges = window_starts(sizes, length), offsets_of(sizes)
     repeated, merged = np.zeros(len(data), bool), np.zeros(0, np.int64)
-    for first, last in slices(sizes, shard_bytes):
-        start, shard = edges[first], data[edges[first] : edges[last]]
+    for first, last in slices(sizes, shard_size):
+        start, shard = edges[first], _small_symbols(data[edges[first] : edges[last]])
         order = suffix_array(shard)
         kinds = np.cumsum(common_prefixes(shard, order, length) < length, dtype=np.int32)
         whole = np.flatnonzero(is_window[start:].take(order))
@@ -110,14 +114,20 @@ def repeated_windows(
     return repeated
 
 
+def _small_symbols(data: np.ndarray) -> np.ndarray:
+    """Bytes as they are, and unsigned 64-bit symbols as their ranks, which sort alike."""
+    return data if data.itemsize == 1 else number_hashes(data)[1]
+
+
 def _merge(
     data: np.ndarray, length: int, merged: np.ndarray, added: np.ndarray, repeated: np.ndarray
 ) -> np.ndarray:
     """Merge two sorted lists of distinct windows, marking those in both as ``repeated``."""
     if not len(merged) or not len(added):
         return np.append(merged, added)
-    strings = np.ndarray(len(data) - length + 1, f"S{length}", data, strides=(1,))
     rows = sliding_window_view(data, length)
+    big_endian = data.astype(data.dtype.newbyteorder(">"), copy=False)
+    strings = np.ndarray(len(rows), f"S{rows[0].nbytes}", big_endian, strides=(data.itemsize,))
     sorter = np.pad(merged, (0, len(strings) - len(merged)), "edge")
     places, found = np.zeros(len(added), np.int64), np.zeros(len(added), bool)
     for low in range(0, len(added), _PROBES_AT_ONCE):

@@ -29,7 +29,7 @@ COLUMNS = {
     queries.url_verdicts: "page_id bigint, host string, path string, rule string,"
     " verdict string, log_odds double, words string",
     queries.repeated_substrings: "doc_id bigint, n_bytes bigint, n_removed bigint,"
-    " n_spans bigint, kept_sha256 string",
+    " n_spans bigint, kept_sha256 string, n_repeated_words bigint",
     queries.encoding_digests: "doc_id bigint, n_tokens bigint, ids_sha256 string,"
     " decoded_sha256 string",
     corpus_pipeline.run: "doc_id bigint, n_tokens bigint, token_ids array<int>",
